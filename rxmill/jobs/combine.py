@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxmill.functions.text import null_if_missing
 from rxmill.operators import combining
 from rxmill.operators.totals import or_zero
-from rxmill.schemas import COMBINED, FILE_KEY, LINE_COLUMNS, TEXT, struct
+from rxmill.schemas import LINE_COLUMNS, TEXT, struct
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import materialize
 
@@ -48,12 +48,11 @@ def combine(files: DataFrame, output: Output) -> CombineReport:
     return report
 
 
-def read_combined(spark: SparkSession, combined: Output, with_origin: bool = True) -> DataFrame:
-    """The lines of a combined extract, as text.
+def read_combined(spark: SparkSession, combined: Output) -> DataFrame:
+    """The five columns of a combined extract, as text.
 
-    Without ``with_origin`` the extract is taken to have only the five columns, as other tools
-    write it, and no site and filename before them.
+    A CSV extract from another tool may have them in any order and case, and among other columns.
     """
-    schema = COMBINED if with_origin else struct(**dict.fromkeys(LINE_COLUMNS, TEXT))
-    lines = combined.read(spark, schema).drop(*FILE_KEY)
-    return lines.withColumns({name: null_if_missing(F.col(name)) for name in LINE_COLUMNS})
+    names = combined.column_names(spark) if combined.format == "csv" else LINE_COLUMNS
+    lines = combined.read(spark, struct(**dict.fromkeys(names, TEXT)))
+    return lines.select(*(null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS))

@@ -93,7 +93,9 @@ def load_forecast(warehouse: Warehouse, output: Output | None, national: bool) -
     return None if run is None else _insert(warehouse.create(), "forecasts", run)
 
 
-def upsert_forecast(warehouse: Warehouse, output: Output, national: bool) -> MergeReport | None:
+def upsert_forecast(
+    warehouse: Warehouse, output: Output | None, national: bool
+) -> MergeReport | None:
     """Merge a forecast output into the table, so that arrived actuals replace stale months.
 
     Readers switch to the merged table only when all of it is written, so a stop loses nothing.

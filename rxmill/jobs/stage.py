@@ -35,7 +35,7 @@ def stage(lines: DataFrame, substances: staging.Substances, output: Output) -> S
         F.count("items").alias("staged"),
         *(staging.lines_with(verdict).alias(verdict) for verdict in verdicts),
     )
-    output.write(staging.finish(staging.exact_sums(entries)))
+    output.write(staging.staged_rows(entries))
 
     counts = tally.get
     report = StagingReport(

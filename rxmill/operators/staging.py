@@ -82,9 +82,14 @@ def finish(sums: DataFrame) -> DataFrame:
     )
 
 
+def staged_rows(entries: DataFrame) -> DataFrame:
+    """The staged table that a ledger comes to."""
+    return finish(exact_sums(entries)).select(STAGED.names)
+
+
 def stage(lines: DataFrame, substances: Substances) -> DataFrame:
     """One clean row per month, region and listed substance."""
-    return finish(exact_sums(ledger(lines, substances)))
+    return staged_rows(ledger(lines, substances))
 
 
 def lines_with(*verdicts: str) -> Column:

@@ -13,7 +13,8 @@ from rxmill.plans.defaults import (
     RAW_REGIONS,
     STUDY_YEAR,
 )
-from rxmill.sources.tables import read_table, read_tables
+from rxmill.plans.inputs import extract
+from rxmill.sources.tables import read_table
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def monthly_coverage_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_cpi_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate spread of cost per item over the lines of each listed substance."""
-    return profiling.drug_cpi_quartiles_approx(*_extract(spark, folder))
+    return profiling.drug_cpi_quartiles_approx(*extract(spark, folder))
 
 
 def exploration_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +138,5 @@ def drug_cpi_histogram(
     return exploration.drug_cpi_histogram(_study(spark, folder), drug, bins)
 
 
-def _extract(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return read_tables(spark, folder, "prescribing_rows", "substance_list")
-
-
 def _study(spark: SparkSession, folder: str) -> DataFrame:
-    return exploration.study_lines(*_extract(spark, folder))
+    return exploration.study_lines(*extract(spark, folder))

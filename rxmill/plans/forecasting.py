@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmill.functions.trend_model import TrendModel
 from rxmill.jobs import forecast
 from rxmill.operators import backtesting, forecasting, spikes
-from rxmill.plans.ingestion import staged_rows
+from rxmill.plans.inputs import dated_facts, staged_rows, write_regional_forecast
 from rxmill.schemas import NATIONAL_FORECAST, REGIONAL_FORECAST
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import scratch_folder
-from rxmill.sources.tables import read_tables
+from rxmill.sources.tables import read_facts_with
 
 REGION = ("region_id",)
 REGION_AND_DRUG = ("region_id", "drug_id")
@@ -47,22 +47,15 @@ def forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return write_regional_forecast(spark, folder).read(spark, REGIONAL_FORECAST)
 
 
-def write_regional_forecast(spark: SparkSession, folder: str) -> Output:
-    """Forecast every region of a data folder's warehouse into the scratch folder."""
-    output = Output(scratch_folder(spark, "regional-forecast"))
-    forecast.forecast_tables(_dated_facts(spark, folder), REGION, output)
-    return output
-
-
 def forecast_region_drug_series(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted and future values of every region and drug, short and gappy series included."""
     output = Output(scratch_folder(spark, "series-forecast"))
-    return forecast.forecast_series(_dated_facts(spark, folder), REGION_AND_DRUG, output).written
+    return forecast.forecast_series(dated_facts(spark, folder), REGION_AND_DRUG, output).written
 
 
 def series_too_short(spark: SparkSession, folder: str) -> DataFrame:
     """The region and drug series that have too few months to be forecast."""
-    histories = forecasting.histories(_dated_facts(spark, folder), REGION_AND_DRUG)
+    histories = forecasting.histories(dated_facts(spark, folder), REGION_AND_DRUG)
     return forecasting.too_short(forecasting.series(histories))
 
 
@@ -97,13 +90,8 @@ def forecast_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_without_cost_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Months whose cost jumps while items do not, and a cost forecast that leaves them out."""
-    return spikes.forecast_without_cost_spikes(*read_tables(spark, folder, "prescriptions", "dates"))
-
-
-def _dated_facts(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dates = read_tables(spark, folder, "prescriptions", "dates")
-    return facts.join(dates, "date_id")
+    return spikes.forecast_without_cost_spikes(*read_facts_with(spark, folder, "dates"))
 
 
 def _regional_histories(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.histories(_dated_facts(spark, folder), REGION)
+    return forecasting.histories(dated_facts(spark, folder), REGION)

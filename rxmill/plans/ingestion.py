@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmill.jobs import collect, combine, stage
 from rxmill.operators import combining, discovery, downloads, staging
 from rxmill.operators.discovery import FIRST_MONTH
+from rxmill.plans.inputs import continue_landing_zone, extract, write_staged
 from rxmill.schemas import COMBINED, STAGED
-from rxmill.sources.landing import LandingZone
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import materialize, scratch_folder
 from rxmill.sources.tables import read_table, read_tables
@@ -56,15 +56,6 @@ def collect_monthly_files(
     return collect.collect(read_table(spark, folder, "portal_responses"), zone, start_month)
 
 
-def continue_landing_zone(spark: SparkSession, folder: str, target: str) -> LandingZone:
-    """A landing zone at ``target`` that carries on from a data folder's files and download log."""
-    earlier_log, earlier_files = read_tables(spark, folder, "download_log", "landed_files")
-    zone = LandingZone(spark, target, archive=earlier_files)
-    if not zone.log.loads():
-        zone.log.append(earlier_log)
-    return zone
-
-
 def ingest_summary(spark: SparkSession, folder: str, start_month: str = FIRST_MONTH) -> DataFrame:
     """Per site: months found, saved and failed, files read and failed, and rows combined."""
     responses, log, files = read_tables(
@@ -106,16 +97,4 @@ def stage_prescribing(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Where the extract's lines go: incomplete, invalid month, not listed or retained."""
-    return staging.funnel(*read_tables(spark, folder, "prescribing_rows", "substance_list"))
-
-
-def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged rows of a data folder's extract, not written, for queries that read them once."""
-    return staging.stage(*read_tables(spark, folder, "prescribing_rows", "substance_list"))
-
-
-def write_staged(spark: SparkSession, folder: str) -> Output:
-    """Stage a data folder's extract into the scratch folder."""
-    output = Output(scratch_folder(spark, "staged"))
-    stage.stage(*read_tables(spark, folder, "prescribing_rows", "substance_list"), output)
-    return output
+    return staging.funnel(*extract(spark, folder))

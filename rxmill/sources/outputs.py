@@ -37,6 +37,12 @@ class Output:
         options = _CSV_WRITING if self.format == "csv" else {}
         rows.write.save(self.path, format=self.format, mode="overwrite", **options)
 
+    def column_names(self, spark: SparkSession) -> list[str]:
+        """The names in a header or footer of the output; no rows are read."""
+        filesystem.require(spark, self.path, "input")
+        options = _CSV if self.format == "csv" else {}
+        return spark.read.load(self.path, format=self.format, **options).columns
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the rows with a declared schema; ``FileNotFoundError`` if there is no output."""
         filesystem.require(spark, self.path, "input")
