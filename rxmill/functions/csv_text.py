@@ -13,29 +13,25 @@ from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_BYTE_ORDER_MARK = r"(?:\A\ufeff)?+"
-_LINE_BREAKS = r"(?:\r?\n)*+"
-_NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}{_LINE_BREAKS}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_START_OF_RECORD = r"\G(?:\A\x{feff})?+(?:\r?\n)*+(?!\z)"
 
 
 def first_record(content: Column) -> Column:
     """The first record of a file, or ``''`` if it has none."""
-    return F.regexp_extract(content, _NEXT_RECORD, 1)
+    return F.regexp_extract(content, rf"{_START_OF_RECORD}({_FIELD}(?:,{_FIELD})*+)", 1)
 
 
-def records(content: Column) -> Column:
-    """All records of a well-formed file, header included and empty lines left out."""
-    return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
+def records(content: Column, width: Column) -> Column:
+    """The records of a file, header included, without empty lines or a byte-order mark.
 
-
-def is_well_formed(content: Column, width: Column) -> Column:
-    """Whether every quote is closed and no record has more than ``width`` fields."""
+    At an unclosed quote, or a record of more than ``width`` fields, the list ends with ``''``.
+    """
     pattern = F.concat(
-        F.lit(rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}(?:,{_FIELD}){{0,"),
+        F.lit(rf"{_START_OF_RECORD}(?:({_FIELD}(?:,{_FIELD}){{0,"),
         (width - 1).cast("string"),
-        F.lit(r"}+(?:\r?\n|\z))*+\z"),
+        F.lit(r"}+)(?=\r?\n|\z)|(?s).*+)"),
     )
-    return F.regexp_like(content, pattern)
+    return F.regexp_extract_all(content, pattern, 1)
 
 
 def fields(record: Column) -> Column:

@@ -50,7 +50,7 @@ def period_in_title(title: Column) -> Column:
 
     Only the first place that looks like a month and year counts, and only an exact abbreviation.
     """
-    names = F.array(*map(F.lit, ABBREVIATIONS))
+    names = F.lit([*ABBREVIATIONS])
     month = F.array_position(names, F.regexp_extract(title, TITLE_MONTH, 1))
     year = F.regexp_extract(title, TITLE_MONTH, 2)
     return F.when(month > 0, F.concat(year, F.lpad(month.cast("string"), 2, "0")))

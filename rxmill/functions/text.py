@@ -20,7 +20,8 @@ PLAIN_NUMBER = r"\A[+-]?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
@@ -36,15 +37,20 @@ def title_case(text: Column) -> Column:
 def title_key(text: Column) -> Column:
     """A grouping key that two names share exactly when their title case is the same.
 
-    For ASCII names it is just their lower case, which is far cheaper per line than title-casing.
-    ``title_from_key`` then finishes the name once per group.
+    For nearly all names it is just their lower case, which is far cheaper per line than
+    title-casing. ``title_from_key`` then finishes the name once per group.
     """
-    return F.when(_is_ascii(text), F.lower(text)).otherwise(_lower_if_ascii(title_case(text)))
+    titled = title_case(text)
+    return (
+        F.when(_has_simple_case(text), F.lower(text))
+        .when(_has_simple_case(titled), F.lower(titled))
+        .otherwise(titled)
+    )
 
 
 def title_from_key(key: Column) -> Column:
     """The title-cased name behind a ``title_key``."""
-    return F.when(_is_ascii(key), title_case(key)).otherwise(key)
+    return F.when(_has_simple_case(key), title_case(key)).otherwise(key)
 
 
 def null_if_missing(text: Column) -> Column:
@@ -57,9 +63,7 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("decimal(18,6)"))
 
 
-def _is_ascii(text: Column) -> Column:
-    return F.length(text) == F.octet_length(text)
-
-
-def _lower_if_ascii(text: Column) -> Column:
-    return F.when(_is_ascii(text), F.lower(text)).otherwise(text)
+def _has_simple_case(text: Column) -> Column:
+    """Whether the text is ASCII, or Latin-1 without the three letters that have no capital in it."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return is_ascii | text.rlike(r"\A[\x00-\xff&&[^\xb5\xdf\xff]]*+\z")

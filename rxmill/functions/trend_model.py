@@ -3,7 +3,7 @@
 Following Taylor and Letham, "Forecasting at Scale" (2018), time ``t`` runs from 0 to 1 over a
 series' history, values are divided by their largest magnitude, and
 
-    y = m + k * t + delta * max(t - s, 0) + sum(beta * waves) + noise(sigma)
+    y = m + k * t + delta * max(t - s, 0) + season(beta) + noise(sigma)
 
 The fit is the posterior mode, with a Laplace prior on the bend ``delta`` and normal priors on the
 rest. Fitting is a column function over one array per series, solved for a whole Arrow batch at a
@@ -11,7 +11,7 @@ time. Predictions and intervals are plain column expressions over the fitted coe
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from statistics import NormalDist
 
@@ -29,9 +29,7 @@ SEASON_PRIOR = 10.0
 NOISE_PRIOR = 0.5
 NOISE_RANGE = (0.001, 1.0)
 
-# Ticks per year and number of waves for each clock. Six waves on the month clock can give every
-# calendar month its own effect; the day clock is the paper's default.
-CLOCKS = {"month": (12, 6), "day": (365.25, 10)}
+# A shorter history could not tell a full season from noise, and gets one wave per whole year.
 MONTHS_FOR_FULL_SEASON = 24
 MONTHS_PER_WAVE = 12
 
@@ -41,12 +39,55 @@ _SERIES_PER_SOLVE = 512
 _SEARCH_GRIDS = (48, 12, 12, 12, 12)
 
 
+class CalendarMonths:
+    """A season of six waves over the twelve months; ``beta`` is then each month's own effect."""
+
+    waves = 6
+
+    def basis(self, day: np.ndarray, waves: int) -> np.ndarray:
+        """The first waves on the given days since 1970."""
+        month = day.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
+        return _waves(np.arange(12) / 12, waves)[month]
+
+    def beta(self, weights: np.ndarray) -> np.ndarray:
+        """The twelve effects that the waves' weights come to."""
+        return np.einsum("sw,mw->sm", weights, _waves(np.arange(12) / 12, self.waves))
+
+    def value(self, beta: Column, day: Column) -> Column:
+        """The seasonal part on a date."""
+        return F.element_at(beta, F.month(day))
+
+
+class DaysOfYear:
+    """The paper's season of ten waves over 365.25 days; ``beta`` weighs their sines and cosines."""
+
+    waves = 10
+    period = 365.25
+
+    def basis(self, day: np.ndarray, waves: int) -> np.ndarray:
+        """The first waves on the given days since 1970."""
+        return _waves(day / self.period, waves)
+
+    def beta(self, weights: np.ndarray) -> np.ndarray:
+        """The waves' weights as they are."""
+        return weights
+
+    def value(self, beta: Column, day: Column) -> Column:
+        """The seasonal part on a date."""
+
+        def add_wave(so_far: Column, wave: Column) -> Column:
+            angle = F.unix_date(day) * (2 * math.pi / self.period) * (wave + 1)
+            return so_far + beta[2 * wave] * F.sin(angle) + beta[2 * wave + 1] * F.cos(angle)
+
+        return F.aggregate(F.lit([*range(self.waves)]), F.lit(0.0), add_wave)
+
+
 @dataclass(frozen=True)
 class TrendModel:
-    """The model's settings. The month clock has fewer coefficients and so overfits less."""
+    """The model's settings. On monthly data, calendar months overfit less than days of the year."""
 
     changepoint: date = date(2022, 1, 1)
-    clock: str = "month"
+    season: CalendarMonths | DaysOfYear = field(default_factory=CalendarMonths)
     interval_width: float = 0.8
 
     def fit(self, days: Column, values: Column, bend_prior: Column) -> Column:
@@ -63,15 +104,9 @@ class TrendModel:
 
     def predict(self, fitted: Column, day: Column) -> Column:
         """The model's value on a date."""
-        ticks, waves = CLOCKS[self.clock]
-        tick = F.month(day) - 1 if self.clock == "month" else F.unix_date(day)
         since_bend = F.greatest(F.unix_date(day) - self._bend_day, F.lit(0)) / fitted["span_days"]
-        value = fitted["m"] + fitted["k"] * _time(fitted, day) + fitted["delta"] * since_bend
-        for wave in range(waves):
-            angle = tick * (2 * math.pi * (wave + 1) / ticks)
-            value += fitted["beta"][2 * wave] * F.sin(angle)
-            value += fitted["beta"][2 * wave + 1] * F.cos(angle)
-        return value * fitted["y_scale"]
+        trend = fitted["m"] + fitted["k"] * _time(fitted, day) + fitted["delta"] * since_bend
+        return (trend + self.season.value(fitted["beta"], day)) * fitted["y_scale"]
 
     def margin(self, fitted: Column, day: Column) -> Column:
         """Half the width of the interval around the model's value on a date.
@@ -101,14 +136,15 @@ class TrendModel:
 
         scalars = np.zeros((len(_SCALARS), len(values)))
         scalars[_SCALARS.index("span_days")] = 1
-        beta = np.zeros((len(values), 2 * CLOCKS[self.clock][1]))
+        weights = np.zeros((len(values), 2 * self.season.waves))
         for n in np.unique(lengths[lengths > 0]):
             alike = np.flatnonzero(lengths == n)
             for rows in np.array_split(alike, math.ceil(len(alike) / _SERIES_PER_SOLVE)):
                 points = starts[rows, None] + np.arange(n)
-                found, weights = self._fit_stack(day[points], value[points], bend_prior[rows])
-                scalars[:, rows], beta[rows, : weights.shape[1]] = found, weights
+                found, seasonal = self._fit_stack(day[points], value[points], bend_prior[rows])
+                scalars[:, rows], weights[rows, : seasonal.shape[1]] = found, seasonal
 
+        beta = self.season.beta(weights)
         offsets = np.arange(len(values) + 1, dtype=np.int32) * beta.shape[1]
         columns = [*map(pa.array, scalars), pa.ListArray.from_arrays(offsets, beta.ravel())]
         return pa.StructArray.from_arrays(columns, _FITTED.names)
@@ -120,15 +156,9 @@ class TrendModel:
         y, t = value / np.where(y_scale > 0, y_scale, 1), (day - first) / span
         bend = np.maximum(day - self._bend_day, 0) / span * (first < self._bend_day)
 
-        ticks, waves = CLOCKS[self.clock]
-        waves = waves if n >= MONTHS_FOR_FULL_SEASON else n // MONTHS_PER_WAVE
-        tick = day.astype("M8[D]").astype("M8[M]").astype(int) % 12 if ticks == 12 else day
-        distinct, where = np.unique(tick, return_inverse=True)
-        angle = np.outer(distinct, 2 * np.pi * np.arange(1, waves + 1) / ticks)
-        season = np.stack([np.sin(angle), np.cos(angle)], -1).reshape(len(distinct), 2 * waves)
-
+        waves = self.season.waves if n >= MONTHS_FOR_FULL_SEASON else n // MONTHS_PER_WAVE
         priors = np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * waves)
-        design = np.dstack([np.ones_like(t), t, season[where.reshape(tick.shape)]]) * priors
+        design = np.dstack([np.ones_like(t), t, self.season.basis(day, waves)]) * priors
         weights, delta, sigma, dof = _posterior_mode(design, bend, y, bend_prior)
         weights = weights * priors
         m = y[:, 0] if n == 1 else weights[:, 0]
@@ -140,6 +170,12 @@ def _time(fitted: Column, day: Column) -> Column:
     return (F.unix_date(day) - fitted["first_day"]) / fitted["span_days"]
 
 
+def _waves(years: np.ndarray, count: int) -> np.ndarray:
+    """Sine and cosine of the first, then the second, and so on, harmonic of the year."""
+    angle = 2 * np.pi * years[..., None] * np.arange(1, count + 1)
+    return np.stack([np.sin(angle), np.cos(angle)], axis=-1).reshape(*years.shape, 2 * count)
+
+
 def _posterior_mode(design: np.ndarray, bend: np.ndarray, y: np.ndarray, bend_prior: np.ndarray):
     """Weights, bend, noise and degrees of freedom for a stack of series with unit-normal weights.
 

@@ -24,7 +24,7 @@ def collect(
     """
     zone.log.create()
     offered = discovery.resolve_download_urls(responses, start_month)
-    with_state = downloads.with_download_state(offered, zone.log.read(), zone.names())
+    with_state = downloads.with_download_state(offered, zone.log.read(), zone.holdings().names)
     worklist = materialize(with_state, "download-worklist")
 
     receipts = save_files(downloads.fetch(worklist, responses), zone.raw_folder)
@@ -40,4 +40,5 @@ def collect(
 
 def saved_files(zone: LandingZone, outcomes: DataFrame) -> DataFrame:
     """The files that a run vouches for, without copies, leftovers or months no longer offered."""
-    return zone.files().join(outcomes.where(F.col("outcome") != FAILED), [*FILE_KEY], "semi")
+    saved = outcomes.where(F.col("outcome") != FAILED)
+    return zone.holdings().files.join(saved, [*FILE_KEY], "semi")

@@ -69,8 +69,12 @@ def forecast_tables(
 def forecast_series(
     rows: DataFrame, keys: Sequence[str], output: Output, model: TrendModel = DEFAULT_MODEL
 ) -> KeyedReport:
-    """Write the unrounded predictions of every key and measure, one row per month."""
-    packed = forecasting.series(forecasting.histories(rows, keys))
+    """Write the unrounded predictions of every key and measure, one row per month.
+
+    Meant for keys so fine that each has about one row a month. Summing before the shuffle would
+    save nothing then, so one shuffle by key serves both the sums and the packing.
+    """
+    packed = forecasting.series(forecasting.histories(rows.repartition(*keys), keys))
     return _write(packed, lambda fit: forecasting.forecast_series(fit, model), output)
 
 

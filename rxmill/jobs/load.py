@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rxmill import schemas
 from rxmill.operators import loading
 from rxmill.operators.loading import INSERTED, KEPT, REPLACED
+from rxmill.operators.totals import or_zero, sum_where
 from rxmill.session import run_together
 from rxmill.sources.outputs import Output
 from rxmill.sources.tables import Load
@@ -75,16 +76,13 @@ def load_dimensions(warehouse: Warehouse, staged: DataFrame) -> dict[str, Load]:
 def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
     """Add each staged row whose month, region and drug are known and have no fact yet."""
     looked_up = loading.with_ids(staged, *warehouse.dimensions())
-    facts, unresolved = run_together(
-        warehouse.spark,
-        [
-            partial(_insert, warehouse, "prescriptions", looked_up.where(loading.is_resolved())),
-            looked_up.where(~loading.is_resolved()).count,
-        ],
-    )
-    if unresolved:
-        log.warning("Skipped %d staged rows whose month, region or drug has no id", unresolved)
-    return LoadReport({"prescriptions": facts}, unresolved)
+    absent = loading.new_rows(looked_up, warehouse.read("prescriptions"), "prescriptions")
+    tally, resolved = Observation(), loading.is_resolved()
+    counted = absent.observe(tally, or_zero(sum_where(~resolved, "times_offered")).alias("skipped"))
+    facts = warehouse.append("prescriptions", counted.where(resolved))
+    if skipped := tally.get["skipped"]:
+        log.warning("Skipped %d staged rows whose month, region or drug has no id", skipped)
+    return LoadReport({"prescriptions": facts}, skipped)
 
 
 def load_forecast(warehouse: Warehouse, output: Output | None, national: bool) -> Load | None:
@@ -113,9 +111,7 @@ def upsert_forecast(
 
 
 def _insert(warehouse: Warehouse, table: str, offered: DataFrame) -> Load:
-    added = warehouse.append(table, loading.new_rows(offered, warehouse.read(table), table))
-    log.info("%s: %d rows inserted", table, added.rows)
-    return added
+    return warehouse.append(table, loading.new_rows(offered, warehouse.read(table), table))
 
 
 def _read_forecast(warehouse: Warehouse, output: Output | None, national: bool) -> DataFrame | None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions import csv_text
+from rxmill.functions.evaluation import evaluated_once
 from rxmill.functions.text import null_if_missing
 from rxmill.operators.discovery import FILE_PREFIX, FILE_SUFFIX
 from rxmill.schemas import FILE_KEY, LINE_COLUMNS
@@ -27,15 +28,16 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Per CSV file: its period and size, whether it can be read, its records and what it lacks."""
     period = F.replace(F.replace("filename", F.lit(FILE_PREFIX)), F.lit(FILE_SUFFIX))
     size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
-    data_records = F.size(csv_text.records(F.col("content"))) - 1
-    missing = F.array_except(F.array(*map(F.lit, HEADER_NAMES)), "header")
+    missing = F.array_except(F.lit([*HEADER_NAMES]), "header")
     return _inspected(files).select(
         *FILE_KEY,
         period.alias("period"),
         size.cast("long").alias("size_bytes"),
-        "status",
-        F.when(_is_read(), data_records).cast("long").alias("row_count"),
-        F.when(_is_read(), F.array_join(missing, ",")).alias("missing_columns"),
+        evaluated_once(
+            F.col("status"),
+            F.when(_is_read(), F.size("records") - 1).cast("long").alias("row_count"),
+            F.when(_is_read(), F.array_join(missing, ",")).alias("missing_columns"),
+        ),
     )
 
 
@@ -51,7 +53,7 @@ def file_records(files: DataFrame, keep: Sequence[str] = FILE_KEY) -> DataFrame:
     """
     places = [F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES]
     located = _inspected(files).withColumn("places", F.array(*places))
-    usable_records = F.when(_is_read(), csv_text.records(F.col("content")))
+    usable_records = F.when(_is_read(), F.col("records"))
     records = located.select(
         *keep, "status", "places", F.posexplode_outer(usable_records).alias("index", "record")
     )
@@ -61,35 +63,28 @@ def file_records(files: DataFrame, keep: Sequence[str] = FILE_KEY) -> DataFrame:
     values = fields.withColumns(
         {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(LINE_COLUMNS)}
     ).withColumns({name: csv_text.unquote(F.col(name)) for name in LINE_COLUMNS})
-    return values.select(
-        *keep,
-        F.when(~_is_read(), F.col("status")).alias("skip_reason"),
-        _evaluated_once(*(null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS)),
-    )
+    skip_reason = F.when(~_is_read(), F.col("status")).alias("skip_reason")
+    line = (null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS)
+    return values.select(*keep, evaluated_once(skip_reason, *line))
 
 
 def _inspected(files: DataFrame) -> DataFrame:
-    """The CSV files with their ``header`` and ``status``."""
-    content, header = F.col("content"), F.col("header")
-    well_formed = csv_text.is_well_formed(content, F.array_size(header))
+    """The CSV files with their ``header``, ``records`` and ``status``."""
+    content, header, records = F.col("content"), F.col("header"), F.col("records")
     status = (
-        F.when(~well_formed.eqNullSafe(True), UNREADABLE)
-        .when(F.col("first_record") == "", EMPTY)
-        .when(F.arrays_overlap(header, F.array(*map(F.lit, HEADER_NAMES))), READ)
+        F.when(records.isNull() | (F.try_element_at(records, F.lit(-1)) == ""), UNREADABLE)
+        .when(F.size(records) == 0, EMPTY)
+        .when(F.arrays_overlap(header, F.lit([*HEADER_NAMES])), READ)
         .otherwise(NO_COLUMNS)
     )
     return (
         files.where(F.col("filename").endswith(FILE_SUFFIX))
         .withColumn("first_record", csv_text.first_record(content))
         .withColumn("header", F.transform(csv_text.fields(F.col("first_record")), csv_text.unquote))
-        .select("*", _evaluated_once(status.alias("status")))
+        .withColumn("records", csv_text.records(content, F.size(header)))
+        .withColumn("status", status)
     )
 
 
 def _is_read() -> Column:
     return F.col("status") == READ
-
-
-def _evaluated_once(*columns: Column) -> Column:
-    """Emit columns from a generator, so that a later filter does not repeat the parsing in them."""
-    return F.inline(F.array(F.struct(*columns)))

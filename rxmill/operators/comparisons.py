@@ -155,9 +155,8 @@ def region_titles(items: Column, base_items: Column, target_items: Column) -> di
 
 def _award(rows: DataFrame, titles: dict[str, Column], name: str, *details: str) -> DataFrame:
     """One row per title that has a candidate, all decided in one pass over the rows."""
-    payload = F.struct(name, *details).alias("winner")
-    winners = rows.agg(
-        *(ranking.highest(score, name, payload)["winner"].alias(t) for t, score in titles.items())
-    )
-    awarded = winners.unpivot([], list(titles), "title", "winner").dropna()
+    candidate = F.struct(name, *details).alias("winner")
+    winners = [ranking.highest(score, name, candidate)["winner"] for score in titles.values()]
+    awards = rows.agg(F.map_from_arrays(F.lit([*titles]), F.array(*winners)).alias("awards"))
+    awarded = awards.select(F.explode("awards").alias("title", "winner")).dropna()
     return awarded.select("title", "winner.*")

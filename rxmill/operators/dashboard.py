@@ -10,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmill.functions.evaluation import evaluated_once
 from rxmill.functions.months import month_index
 from rxmill.functions.ratios import percent, percent_change, ratio
 from rxmill.operators import comparisons, forecast_reports, ranking, totals
@@ -18,71 +19,65 @@ from rxmill.schemas import NATIONAL_REGION_ID, SUBSTANCE
 
 SLICERS = ("year", "region_name", SUBSTANCE)
 _SERIES = ("region_name", SUBSTANCE)
+_ROLLING = "items_3m_avg"
 
 
 def monthly_trends(
     facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame
 ) -> DataFrame:
-    """The monthly series of every region and drug selection, with its change and rolling mean."""
+    """The monthly items and cost of every region and drug selection."""
     month = ("year", "year_month")
     choices = [(), ("region_name",), (SUBSTANCE,), _SERIES]
-    cube = (
+    return (
         totals.named(facts, dates, regions, drugs)
         .groupingSets([(*month, *choice) for choice in choices], *month, *_SERIES)
         .agg(*totals.sums())
     )
+
+
+def monthly_chart(
+    trends: DataFrame, year: int | None = None, region: str | None = None, drug: str | None = None
+) -> DataFrame:
+    """One selection's months with their change and rolling mean, which reach back past New Year."""
     in_order = Window.partitionBy(*_SERIES).orderBy(month_index(F.col("year_month")))
     quarter = in_order.rangeBetween(-2, 0)
-    compared = with_base(cube, in_order.rangeBetween(-1, -1)).withColumns(
-        {"span_items": F.sum("items").over(quarter), "span_months": F.count("*").over(quarter)}
-    )
-    return compared.select(
-        *SLICERS,
+    series = trends.where(_is_chosen(region_name=region, bnf_chemical_substance=drug))
+    chart = with_base(series, in_order.rangeBetween(-1, -1)).select(
+        "year",
         "year_month",
-        "items",
-        "nic",
-        *changes_on_base("mom_pct")[:2],
-        ratio("span_items", "span_months").rounded(2).alias("items_3m_avg"),
+        *totals.headline(),
+        *changes_on_base("mom_pct"),
+        ratio(F.sum("items").over(quarter), F.count("*").over(quarter)).rounded(2).alias(_ROLLING),
     )
+    return chart.where(F.lit(True) if year is None else _is_chosen(year=year)).orderBy("year_month")
 
 
 def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
     """One row per selection with the cards that need no other selection: totals, growth, seasons.
 
     The current year is the selected one, or the latest with facts where all years are selected.
+    A series has one row per month, and one shuffle by series serves every step.
     """
-    items = F.col("items")
-    latest_month = F.struct(
-        F.col("year_month").alias("latest_month"), "items_mom_pct", "cost_mom_pct", "items_3m_avg"
+    month = F.struct(month_index(F.col("year_month")).alias("index"), "year_month", "items", "nic")
+    years = (
+        trends.repartition(*_SERIES)
+        .groupBy(*SLICERS)
+        .agg(*totals.sums(), F.sort_array(F.collect_list(month)).alias("months"))
     )
-    years = trends.groupBy(*SLICERS).agg(
-        *totals.sums(),
-        F.max(latest_month).alias("latest"),
-        ranking.highest(items, "year_month").alias("peak"),
-        ranking.lowest(items, "year_month").alias("trough"),
-    )
-
     series = Window.partitionBy(*_SERIES)
-    current = F.struct(
-        F.col("year").alias("current_year"),
-        items.alias("current_items"),
-        F.col("nic").alias("current_cost"),
-        totals.cost_per_item().rounded(2).alias("current_cpi"),
-        F.col("base_items").alias("previous_items"),
-        F.col("base_nic").alias("previous_cost"),
-        ratio("base_nic", "base_items").rounded(2).alias("previous_cpi"),
-        *changes_on_base("yoy_pct"),
-    )
-    span = {
+    year_before = series.orderBy("year").rangeBetween(-1, -1)
+    growth_ends = {
         f"{label}_{measure}": totals.or_zero(totals.in_year(measure, year).over(series))
         for label, year in (("first", base_year), ("last", target_year))
         for measure in ("items", "nic")
     }
+    earlier_months = F.coalesce(F.lag("months").over(series.orderBy("year")), F.array())
     return (
-        with_base(years, series.orderBy("year").rangeBetween(-1, -1))
-        .withColumns({"current": current, **span})
+        with_base(years, year_before)
+        .withColumns({"recent_months": F.concat(earlier_months, "months"), **growth_ends})
+        .select(*SLICERS, "items", "nic", *growth_ends, evaluated_once(*_cards_of_one_year()))
         .withColumn("year", F.explode(F.array("year", F.lit(None))))
-        .groupBy(*SLICERS, *span)
+        .groupBy(*SLICERS, *growth_ends)
         .agg(
             *totals.sums(),
             *(F.max(card).alias(card) for card in ("current", "latest")),
@@ -115,14 +110,54 @@ def cards(selections: DataFrame, regions: DataFrame, forecasts: DataFrame) -> Da
     )
 
 
-def select(
-    table: DataFrame, year: int | None = None, region: str | None = None, drug: str | None = None
+def cards_of(
+    all_cards: DataFrame, year: int | None = None, region: str | None = None, drug: str | None = None
 ) -> DataFrame:
-    """The rows of ``cards`` or ``monthly_trends`` for one setting of the slicers."""
-    chosen = dict(zip(SLICERS, (year, region, drug)))
-    if year is None and "year_month" in table.columns:
-        del chosen["year"]
-    return table.where(reduce(and_, (F.col(n).eqNullSafe(value) for n, value in chosen.items())))
+    """The row of ``cards`` for one setting of the slicers; none if it has no facts."""
+    return all_cards.where(_is_chosen(year=year, region_name=region, bnf_chemical_substance=drug))
+
+
+def _is_chosen(**slicers: int | str | None) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in slicers.items()))
+
+
+def _cards_of_one_year() -> list[Column]:
+    """Each card is a struct whose first field decides which year's card stands for all years."""
+    months, recent = F.col("months"), F.col("recent_months")
+    last = F.element_at(months, -1)
+
+    def first_with(among: Column, field: str, value: Column) -> Column:
+        return F.get(among, F.array_position(among[field], value).cast("int") - 1)
+
+    def extreme(items: Column, sign: int) -> Column:
+        label = first_with(months, "items", items)["year_month"]
+        return F.struct((sign * items).alias("score"), label.alias("year_month"))
+
+    one_before, two_before = (first_with(recent, "index", last["index"] - back) for back in (1, 2))
+    quarter = [month["items"] for month in (last, one_before, two_before)]
+    rolling = ratio(sum(map(totals.or_zero, quarter)), sum(n.isNotNull().cast("int") for n in quarter))
+    latest = F.struct(
+        last["year_month"].alias("latest_month"),
+        percent_change(last["items"], one_before["items"]).rounded(1).alias("items_mom_pct"),
+        percent_change(last["nic"], one_before["nic"]).rounded(1).alias("cost_mom_pct"),
+        rolling.rounded(2).alias(_ROLLING),
+    )
+    current = F.struct(
+        F.col("year").alias("current_year"),
+        F.col("items").alias("current_items"),
+        F.col("nic").alias("current_cost"),
+        totals.cost_per_item().rounded(2).alias("current_cpi"),
+        F.col("base_items").alias("previous_items"),
+        F.col("base_nic").alias("previous_cost"),
+        ratio("base_nic", "base_items").rounded(2).alias("previous_cpi"),
+        *changes_on_base("yoy_pct"),
+    )
+    return [
+        current.alias("current"),
+        latest.alias("latest"),
+        extreme(F.array_max(months["items"]), -1).alias("peak"),
+        extreme(F.array_min(months["items"]), 1).alias("trough"),
+    ]
 
 
 def _beside_other_drugs(selections: DataFrame) -> DataFrame:
@@ -169,7 +204,9 @@ def _outlooks(regions: DataFrame, forecasts: DataFrame) -> DataFrame:
         for name in ("current_items", "current_cost", "forecast_items", "forecast_cost")
     ]
     measures = []
-    for name, (current, forecast) in forecast_reports.outlook_measures().items():
+    for name in forecast_reports.OUTLOOK_MEASURES:
+        current = forecast_reports.outlook_value(F.lit(name), "current")
+        forecast = forecast_reports.outlook_value(F.lit(name), "forecast")
         label = forecast_reports.arrow_label(forecast.percent_above(current).rounded(1))
         measures += [forecast.rounded(2).alias(f"forecast_{name}"), label.alias(f"{name}_outlook")]
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions import html_text, urls
+from rxmill.functions.evaluation import evaluated_once
 from rxmill.functions.months import period_in_title
 from rxmill.functions.text import strip
 
@@ -42,7 +43,7 @@ def discover_resources(responses: DataFrame, index_path: str = INDEX_PATH) -> Da
         F.col("link_text").alias("title"),
         _absolute_href().alias("resource_url"),
         F.substring_index("href", "/", -1).alias("resource_id"),
-        period_in_title(F.col("link_text")).alias("year_month"),
+        evaluated_once(period_in_title(F.col("link_text")).alias("year_month")),
     )
 
 
@@ -104,18 +105,18 @@ def resolve_download_urls(
 
 
 def _links(responses: DataFrame) -> DataFrame:
-    anchors = responses.where(is_answered()).select(
-        "site", "url", F.posexplode(html_text.anchors(F.col("body"))).alias("index", "anchor")
-    )
-    encoded = anchors.withColumns(
-        {"href": html_text.raw_href(F.col("anchor")), "text": html_text.raw_text(F.col("anchor"))}
-    )
-    return encoded.select(
-        "site",
-        F.col("url").alias("page_url"),
-        (F.col("index") + 1).alias("position"),
-        html_text.decode_attribute(F.col("href")).alias("href"),
-        strip(html_text.decode_text(F.col("text"))).alias("link_text"),
+    anchor, href, text = F.col("anchor"), F.col("href"), F.col("link_text")
+    keys = ("site", "page_url", "position")
+    return (
+        responses.where(is_answered())
+        .select("site", "url", F.posexplode(html_text.anchors(F.col("body"))))
+        .toDF(*keys, "anchor")
+        .withColumn("position", F.col("position") + 1)
+        .withColumns({"href": html_text.raw_href(anchor), "link_text": html_text.raw_text(anchor)})
+        .withColumns(
+            {"href": html_text.decode_attribute(href), "link_text": html_text.decode_text(text)}
+        )
+        .select(*keys, evaluated_once(href, strip(text).alias("link_text")))
     )
 
 

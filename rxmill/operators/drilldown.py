@@ -1,11 +1,9 @@
 """Breaking the national total down by drug, then region, then year, then month."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.operators import totals
+from rxmill.operators import ranking, totals
 from rxmill.schemas import SUBSTANCE
 
 LEVELS = (SUBSTANCE, "region_name", "year", "year_month")
@@ -32,24 +30,36 @@ def drill_path(
     The tree itself is never built: sums per drug and region settle the upper levels, and only the
     facts of the winning pair are summed by month.
     """
-    dated = facts.join(dates, "date_id")
-    pairs = _items_by(dated, "drug_id", "region_id").join(regions, "region_id").join(drugs, "drug_id")
-    per_drug = _items_by(pairs, SUBSTANCE).withColumn("all_items", totals.over_all_drugs("items"))
-    drug = _largest(per_drug, SUBSTANCE)
-    region = _largest(pairs.join(drug, SUBSTANCE, "semi"), "region_name")
-    months = _items_by(dated.join(region, ["drug_id", "region_id"], "semi"), "year", "year_month")
-    year = _largest(_items_by(months, "year"), "year")
-    month = _largest(months.join(year, "year", "semi"), "year_month")
-
-    steps = [drug.select(F.lit(0), F.lit("Total"), "all_items")]
-    for level, (winner, member) in enumerate(zip((drug, region, year, month), LEVELS), start=1):
-        steps.append(winner.select(F.lit(level), F.col(member).cast("string"), "items"))
-    return reduce(DataFrame.union, steps).toDF("level", "member", "total_items")
-
+    dated, items = facts.join(dates, "date_id"), F.col("items")
+    best_region = ranking.highest(items, "region_name", "region_id", "items")
+    upper_levels = F.array(
+        _step(F.lit("Total"), totals.over_all_drugs(items)),
+        _step(F.col(SUBSTANCE), items),
+        _step(F.col("region.region_name"), F.col("region.items")),
+    )
+    winning_pair = (
+        totals.by_region(dated, regions, "drug_id")
+        .groupBy("drug_id")
+        .agg(F.sum(items).alias("items"), best_region.alias("region"))
+        .join(drugs, "drug_id")
+        .withColumn("upper_levels", upper_levels)
+        .orderBy(items.desc(), SUBSTANCE)
+        .limit(1)
+        .select("drug_id", "region.region_id", "upper_levels")
+    )
 
-def _items_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("items").alias("items"))
+    its_facts = dated.join(F.broadcast(winning_pair), ["drug_id", "region_id"])
+    year, year_items = F.col("year").cast("string"), F.col("year_items")
+    lower_levels = F.array(_step(year, year_items), _step(F.col("year_month"), items))
+    return (
+        totals.sum_by(its_facts, "upper_levels", "year", "year_month")
+        .withColumn("year_items", F.sum(items).over(Window.partitionBy("year")))
+        .orderBy(year_items.desc(), year, items.desc(), "year_month")
+        .limit(1)
+        .select(F.posexplode(F.concat("upper_levels", lower_levels)).alias("level", "step"))
+        .select("level", "step.*")
+    )
 
 
-def _largest(children: DataFrame, member: str) -> DataFrame:
-    return children.orderBy(F.desc("items"), F.col(member).cast("string")).limit(1)
+def _step(member: Column, items: Column) -> Column:
+    return F.struct(member.alias("member"), items.alias("total_items"))

@@ -9,6 +9,7 @@ from rxmill.operators.totals import sum_where
 from rxmill.schemas import MONEY, NATURAL_KEYS
 
 KEY = NATURAL_KEYS["forecasts"]
+OUTLOOK_MEASURES = ("items", "cost", "cpi")
 
 
 def forecast_overview(forecasts: DataFrame) -> DataFrame:
@@ -92,31 +93,30 @@ def outlook(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def outlook_measures() -> dict[str, tuple[Ratio, Ratio]]:
-    """The current and the forecast value of items, cost and cost per item on an outlook row."""
-    one = F.lit(1)
-    return {
-        "items": (ratio("current_items", one), ratio("forecast_items", one)),
-        "cost": (ratio("current_cost", one), ratio("forecast_cost", one)),
-        "cpi": (ratio("current_cost", "current_items"), ratio("forecast_cost", "forecast_items")),
-    }
+def outlook_value(measure: Column, period: str) -> Ratio:
+    """One of the ``OUTLOOK_MEASURES`` on an outlook row, for ``current`` or for ``forecast``."""
+    items, cost = F.col(f"{period}_items"), F.col(f"{period}_cost")
+    amount = F.when(measure == "items", items).otherwise(cost)
+    return ratio(amount, F.when(measure == "cpi", items).otherwise(1))
 
 
 def forecast_vs_current_year(forecasts: DataFrame) -> DataFrame:
     """Each region's forecast against its latest actual year, one row per measure."""
-    comparisons = [
-        F.struct(
-            F.lit(measure).alias("measure"),
+    current, forecast = (outlook_value(F.col("measure"), when) for when in ("current", "forecast"))
+    return (
+        outlook(forecasts)
+        .withColumn("measure", F.explode(F.lit([*OUTLOOK_MEASURES])))
+        .select(
+            "region_id",
+            "measure",
             "current_year",
             "actual_months",
             current.rounded(4, precision=22).alias("current_value"),
             forecast.rounded(4, precision=22).alias("forecast_value"),
             forecast.percent_above(current).rounded(1).alias("pct_change"),
         )
-        for measure, (current, forecast) in outlook_measures().items()
-    ]
-    per_measure = outlook(forecasts).select("region_id", F.inline(F.array(*comparisons)))
-    return per_measure.withColumn("label", arrow_label(F.col("pct_change")))
+        .withColumn("label", arrow_label(F.col("pct_change")))
+    )
 
 
 def arrow_label(pct_change: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rxmill.functions import months
+from rxmill.functions.evaluation import evaluated_once
 from rxmill.functions.ratios import ratio
 from rxmill.functions.trend_model import TrendModel
 from rxmill.operators import totals
@@ -136,20 +137,29 @@ def forecast_table(
 
 
 def evaluate(dated: DataFrame, model: TrendModel, *fits: str) -> DataFrame:
-    """Add ``<fit>_value`` and ``<fit>_margin`` at ``ds`` for each column of coefficients."""
+    """Swap each column of coefficients for ``<fit>_value`` and ``<fit>_margin`` at ``ds``."""
     day = F.col("ds")
-    values = {f"{name}_value": model.predict(F.col(name), day) for name in fits}
-    margins = {f"{name}_margin": model.margin(F.col(name), day) for name in fits}
-    return dated.withColumns(values | margins)
+    values = [model.predict(F.col(name), day).alias(f"{name}_value") for name in fits]
+    margins = [model.margin(F.col(name), day).alias(f"{name}_margin") for name in fits]
+    return dated.select("*", evaluated_once(*values, *margins)).drop(*fits)
 
 
 def stored_forecast(fit: str, kind: DecimalType) -> list[Column]:
-    """An evaluated fit as forecast, lower and upper bound. Only the upper one can be negative."""
+    """An evaluated fit as forecast, lower and upper bound, to two places with halves to even.
+
+    Only the upper bound can be negative. A runaway projection stops at what the type can hold.
+    """
     value, margin = F.col(f"{fit}_value"), F.col(f"{fit}_margin")
+    most = 0.99999999 * 10 ** (kind.precision - kind.scale)
+
+    def stored(amount: Column, least: float) -> Column:
+        clipped = F.least(F.greatest(amount, F.lit(least)), F.lit(most))
+        return (F.rint(clipped * 100).cast("long") * Decimal("0.01")).cast(kind)
+
     return [
-        _to_hundredths(F.greatest(value, F.lit(0)), kind).alias(f"{fit}_forecast"),
-        _to_hundredths(F.greatest(value - margin, F.lit(0)), kind).alias(f"{fit}_lower"),
-        _to_hundredths(value + margin, kind).alias(f"{fit}_upper"),
+        stored(value, 0.0).alias(f"{fit}_forecast"),
+        stored(value - margin, 0.0).alias(f"{fit}_lower"),
+        stored(value + margin, -most).alias(f"{fit}_upper"),
     ]
 
 
@@ -202,12 +212,3 @@ def planning_summary(national_forecast: DataFrame, mapes: DataFrame) -> DataFram
 
 def _actual(value: Column) -> Column:
     return value.cast("double").alias("actual")
-
-
-def _to_hundredths(value: Column, kind: DecimalType) -> Column:
-    """Two places, halves to even. A runaway projection stops at what the type can hold."""
-    limit = 10 ** (kind.precision - kind.scale + 2) - 1
-    hundredths = F.when(F.abs(value) * 100 < limit, F.rint(value * 100).cast("long")).otherwise(
-        F.signum(value).cast("long") * limit
-    )
-    return (hundredths * Decimal("0.01")).cast(kind)

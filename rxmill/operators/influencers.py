@@ -68,7 +68,7 @@ def key_influencer_model(
     shared = _shared_effects(dates, drugs)
     size = shared.count()
     if size > MAX_SHARED_EFFECTS:
-        raise ValueError(f"{size} drugs and months exceed the limit of {MAX_SHARED_EFFECTS}")
+        raise ValueError(f"The model takes at most {MAX_SHARED_EFFECTS} drugs and months together")
 
     margins = materialize(_two_way_margins(facts, shared, regions), "model-margins")
     per_region = (

@@ -27,10 +27,14 @@ def members(staged: DataFrame, dimension: str) -> DataFrame:
 
 
 def new_rows(offered: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    """The offered rows whose natural key a warehouse table lacks, once each and with fresh ids."""
+    """The offered rows whose natural key a warehouse table lacks, once each and with fresh ids.
+
+    ``times_offered`` tells how many offered rows had that key.
+    """
     key, id_column = NATURAL_KEYS[table], ID_COLUMNS[table]
-    absent = offered.dropDuplicates(key).join(stored, key, "anti")
-    return absent.withColumn(id_column, fresh_id(stored, id_column))
+    values = (F.first(name).alias(name) for name in stored.columns if name not in (id_column, *key))
+    distinct = offered.groupBy(key).agg(F.count("*").alias("times_offered"), *values)
+    return distinct.join(stored, key, "anti").withColumn(id_column, fresh_id(stored, id_column))
 
 
 def fresh_id(stored: DataFrame, id_column: str) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxmill.functions import months
 from rxmill.operators import staging
-from rxmill.operators.totals import or_zero
 from rxmill.schemas import LINE_COLUMNS, SUBSTANCE
 from rxmill.sources.scratch import materialize
 
@@ -48,39 +47,25 @@ def describe(numbers: DataFrame) -> DataFrame:
     counted first and the counts are summed per narrow band of values. The bands' running total
     tells which few bands hold the quartiles, and only the distinct values of those are sorted.
     """
-    value, count = F.col("value"), F.col("count")
-    stacked = numbers.unpivot([], numbers.columns, "column_name", "value")
-    band = (F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).cast("long")
+    value = F.col("value")
+    stacked = numbers.unpivot([], numbers.columns, "column_name", "value").dropna()
     counted = materialize(stacked.groupBy("column_name", "value").count(), "value-counts")
-    counted = counted.withColumn("band", band)
-    bands = materialize(_value_bands(counted), "value-bands")
+    band = (F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).cast("long")
+    banded = counted.withColumn("band", band)
+    bands = materialize(_value_bands(banded), "value-bands")
 
-    size = F.col("value_count")
     moments = bands.groupBy("column_name", "value_count", "mean").agg(
-        F.sqrt(F.try_divide(F.sum("squared_deviations"), size - 1)).alias("std"),
+        F.sqrt(F.try_divide(F.sum("squared_deviations"), F.col("value_count") - 1)).alias("std"),
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
     )
-
-    positions = {name: (size - 1) * share for name, share in QUARTILES.items()}
-    neighbours = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
-    in_order = Window.partitionBy("column_name", "band").orderBy(value)
-    candidates = (
-        bands.where(F.greatest(*(_holds(place, F.col("size")) for place in neighbours)))
-        .join(counted, ["column_name", "band"])
-        .withColumn("before", F.col("before") + F.sum(count).over(in_order) - count)
-    )
-
-    def interpolated(position: Column) -> Column:
-        below = F.max(F.when(_holds(F.floor(position), count), value))
-        above = F.max(F.when(_holds(F.ceil(position), count), value))
-        return below + (above - below) * (position % 1)
-
-    quartiles = candidates.groupBy("column_name", "value_count").agg(
-        *(interpolated(position).alias(name) for name, position in positions.items())
-    )
-    return moments.join(quartiles, ["column_name", "value_count"], "left").select(
-        "column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
+    names = numbers.sparkSession.range(1).select(F.explode(F.lit(numbers.columns)))
+    return (
+        names.toDF("column_name")
+        .join(moments, "column_name", "left")
+        .join(_exact_quartiles(bands, banded), "column_name", "left")
+        .fillna({"value_count": 0})
+        .select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
 
@@ -144,7 +129,7 @@ def _value_bands(counted: DataFrame) -> DataFrame:
     edge = F.signum("band") * F.expm1(F.abs("band") / BANDS_PER_LOG_UNIT)
     offset, count, size = F.col("value") - edge, F.col("count"), F.col("size")
     bands = counted.groupBy("column_name", "band").agg(
-        or_zero(F.sum(F.when(F.col("value").isNotNull(), count))).alias("size"),
+        F.sum(count).alias("size"),
         F.sum(count * F.col("value")).alias("total"),
         F.sum(count * offset).alias("first_moment"),
         F.sum(count * offset * offset).alias("second_moment"),
@@ -155,16 +140,37 @@ def _value_bands(counted: DataFrame) -> DataFrame:
     placed = bands.withColumns(
         {
             "value_count": F.sum(size).over(column),
-            "mean": F.try_divide(F.sum("total").over(column), F.sum(size).over(column)),
+            "mean": F.sum("total").over(column) / F.sum(size).over(column),
             "before": F.sum(size).over(column.orderBy("band")) - size,
         }
     )
-    within = F.col("second_moment") - F.try_divide(F.col("first_moment") ** 2, size)
+    within = F.col("second_moment") - F.col("first_moment") ** 2 / size
     within = F.when(F.col("low") == F.col("high"), 0.0).otherwise(F.abs(within))
-    between = size * (F.try_divide("total", size) - F.col("mean")) ** 2
+    between = size * (F.col("total") / size - F.col("mean")) ** 2
     return placed.withColumn("squared_deviations", within + between)
 
 
+def _exact_quartiles(bands: DataFrame, counted: DataFrame) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    positions = {name: (F.col("value_count") - 1) * share for name, share in QUARTILES.items()}
+    neighbours = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
+    in_order = Window.partitionBy("column_name", "band").orderBy(value)
+
+    def interpolated(position: Column) -> Column:
+        below = F.max(F.when(_holds(F.floor(position), count), value))
+        above = F.max(F.when(_holds(F.ceil(position), count), value))
+        return below + (above - below) * (position % 1)
+
+    return (
+        bands.where(F.greatest(*(_holds(place, F.col("size")) for place in neighbours)))
+        .join(counted, ["column_name", "band"])
+        .withColumn("before", F.col("before") + F.sum(count).over(in_order) - count)
+        .groupBy("column_name", "value_count")
+        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
+        .drop("value_count")
+    )
+
+
 def _holds(place: Column, size: Column) -> Column:
     """Whether a zero-based place in the sorted values falls into this row's run of them."""
     return (F.col("before") <= place) & (place < F.col("before") + size)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmill.functions.trend_model import TrendModel
+from rxmill.functions.trend_model import DaysOfYear, TrendModel
 from rxmill.jobs import forecast
 from rxmill.operators import backtesting, forecasting, spikes
 from rxmill.plans.inputs import dated_facts, staged_rows, write_regional_forecast
@@ -67,7 +67,7 @@ def forecast_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """Growth, bend, noise and ten day-of-year waves of each region's items."""
-    model = TrendModel(clock="day")
+    model = TrendModel(season=DaysOfYear())
     return forecasting.items_coefficients(_regional_histories(spark, folder), model)
 
 

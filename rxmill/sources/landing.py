@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rxmill import schemas
 from rxmill.schemas import BIGINT, FILE_KEY, INSTANT, TEXT
 from rxmill.sources import filesystem
+from rxmill.sources.scratch import materialize
 from rxmill.sources.tables import StoredTable, table_in
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,6 +31,14 @@ MAX_BATCH_BYTES = 32 * 1024 * 1024
 _SAFE_NAME = re.compile(r"[^./\\\x00][^/\\\x00]*")
 
 
+@dataclass(frozen=True)
+class Holdings:
+    """The files of a landing zone: ``names`` has site and filename, ``files`` the content too."""
+
+    names: DataFrame
+    files: DataFrame
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """A folder with the raw files under ``raw`` and the download log beside them.
@@ -52,22 +61,20 @@ class LandingZone:
         """The download log, which only ever grows."""
         return table_in(self.spark, self.folder, "download_log")
 
-    def names(self) -> DataFrame:
-        """Site and filename of every file in the zone; no content is read."""
-        return self._with_archive(list_folder, list(FILE_KEY))
-
-    def files(self) -> DataFrame:
-        """Site, filename and content of every file in the zone."""
-        return self._with_archive(read_folder, [*FILE_KEY, "content"])
-
-    def _with_archive(self, scan, columns: list[str]) -> DataFrame:
+    def holdings(self) -> Holdings:
+        """What the zone holds at this moment. The folder is listed once, and no file is read yet."""
         archive = self.archive
         if archive is None:
             archive = self.spark.createDataFrame([], schemas.LANDED_FILES).limit(0)
+        archived = archive.select(*FILE_KEY, "content")
         if not filesystem.exists(self.spark, self.raw_folder):
-            return archive.select(columns)
-        not_replaced = archive.join(list_folder(self.spark, self.raw_folder), [*FILE_KEY], "anti")
-        return not_replaced.select(columns).union(scan(self.spark, self.raw_folder).select(columns))
+            return Holdings(archived.select(*FILE_KEY), archived)
+        listing = materialize(list_folder(self.spark, self.raw_folder), "listing")
+        archived = archived.join(listing, [*FILE_KEY], "anti")
+        return Holdings(
+            archived.select(*FILE_KEY).union(listing.select(*FILE_KEY)),
+            archived.union(_with_content(listing, self.raw_folder).select(archived.columns)),
+        )
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +89,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of a landing folder with each file's text, null if that is not UTF-8."""
-    listing = _spread(list_folder(spark, folder), *FILE_KEY)
-    return listing.mapInArrow(partial(_read_files, filesystem.uri(spark, folder)), FILES)
+    """The files that a landing folder has now, each with its text; null if that is not UTF-8."""
+    return _with_content(materialize(list_folder(spark, folder), "listing"), folder)
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +121,11 @@ def save_files(files: DataFrame, folder: str) -> DataFrame:
     return bodies.mapInArrow(partial(_save_files, root), RECEIPTS)
 
 
+def _with_content(listing: DataFrame, folder: str) -> DataFrame:
+    root = filesystem.uri(listing.sparkSession, folder)
+    return _spread(listing, *FILE_KEY).mapInArrow(partial(_read_files, root), FILES)
+
+
 def _spread(names: DataFrame, *columns: str) -> DataFrame:
     """A fixed partition count: judged by their size, mere names would all go to one task."""
     spark = names.sparkSession

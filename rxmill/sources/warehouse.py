@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from rxmill.session import run_together
 from rxmill.sources import filesystem
 from rxmill.sources.tables import Load, StoredTable, read_tables, table_in
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables ``dates``, ``regions``, ``drugs``, ``prescriptions`` and ``forecasts``.
@@ -71,6 +74,7 @@ class Warehouse:
         """Add rows to a table."""
         load = self.table(name).append(rows)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        log.info("%s: %d rows inserted", name, load.rows)
         return load
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def test_a_stop_before_logging_is_made_good_by_the_next_run(spark, awkward, tmp_
         collect(responses, zone)
     assert zone.log.read().isEmpty()
     outcomes = collect(responses, zone)
-    assert bag(zone.names()) == bag(outcomes.where("outcome = 'success'").select("site", "filename"))
+    saved = outcomes.where("outcome = 'success'").select("site", "filename")
+    assert bag(zone.holdings().names) == bag(saved)
     assert zone.log.read().count() == outcomes.count()
 
 
