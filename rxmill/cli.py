@@ -21,7 +21,7 @@ from rxmill.sources.outputs import FORMATS, Output
 from rxmill.sources.substances import ANTIDEPRESSANTS, read_substances
 from rxmill.sources.tables import read_table, read_warehouse
 from rxmill.sources.warehouse import Warehouse
-from rxmill.streaming.file_loads import follow_landed_files
+from rxmill.streaming.file_loads import follow_landing_folder
 
 Arguments = argparse.Namespace
 
@@ -124,8 +124,8 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
 
 def run_follow_files(spark: SparkSession, args: Arguments) -> None:
     """Load the files that have landed since the last run into the warehouse."""
-    files = landing.stream_folder(spark, args.files)
-    follow_landed_files(files, _substances(spark, args), args.warehouse, args.database)
+    substances = _substances(spark, args)
+    follow_landing_folder(spark, args.files, substances, args.warehouse, args.database)
 
 
 def run_publish(spark: SparkSession, args: Arguments) -> None:

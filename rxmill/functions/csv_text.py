@@ -1,39 +1,56 @@
 """Cutting the text of a CSV file into records and fields with JVM expressions.
 
 Spark's CSV reader binds columns by position across all files of one read and cannot reject a file
-as a whole. Landed files need both, so they are handled as one text value per file.
+as a whole. Landed files need both, so they are handled as text that starts with its own header.
 
 A field that starts with a double quote runs to the closing quote and may hold commas, line breaks
-and doubled quotes; any other quote is plain text. Every repetition below is possessive, so
-matching takes linear time and constant stack however long the file is.
+and doubled quotes; any other quote is plain text. No repetition below ever gives back what it has
+matched, so matching takes linear time and constant stack however long the text is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_START_OF_RECORD = r"\G(?:\A\x{feff})?+(?:\r?\n)*+(?!\z)"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+_PLAIN = r"(?>[^,\r\n]*)"
+_INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}(?:\r(?!\n){_PLAIN})*+'
+_BEFORE_FIELD = rf"\A|\A{BYTE_ORDER_MARK}|[,\n]"
+_START_OF_RECORD = rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)"
+_END_OF_RECORD = r"(?=\r?\n|\z)"
 
 
 def first_record(content: Column) -> Column:
-    """The first record of a file, or ``''`` if it has none."""
-    return F.regexp_extract(content, rf"{_START_OF_RECORD}({_FIELD}(?:,{_FIELD})*+)", 1)
+    """The first record of a text, or ``''`` if it has no whole one."""
+    record = rf"({_FIELD}(?:,{_FIELD})*+){_END_OF_RECORD}"
+    return F.regexp_extract(content, _START_OF_RECORD + record, 1)
 
 
 def records(content: Column, width: Column) -> Column:
-    """The records of a file, header included, without empty lines or a byte-order mark.
+    """The records of a text, header included, without empty lines or a byte-order mark.
 
     At an unclosed quote, or a record of more than ``width`` fields, the list ends with ``''``.
     """
     pattern = F.concat(
         F.lit(rf"{_START_OF_RECORD}(?:({_FIELD}(?:,{_FIELD}){{0,"),
         (width - 1).cast("string"),
-        F.lit(r"}+)(?=\r?\n|\z)|(?s).*+)"),
+        F.lit(rf"}}+){_END_OF_RECORD}|(?s).*+)"),
     )
     return F.regexp_extract_all(content, pattern, 1)
 
 
+def is_broken(found: Column) -> Column:
+    """Whether ``records`` stopped at a fault, or had no text to work on."""
+    return F.coalesce(F.array_contains(found, ""), F.lit(True))
+
+
+def ends_inside_quotes(content: Column) -> Column:
+    """Whether a quoted field is still open at the end of a text."""
+    quoted_or_plain = rf'(?<={_BEFORE_FIELD})"{_INSIDE_QUOTES}"|(?<!{_BEFORE_FIELD})"'
+    return ~content.rlike(rf'\A(?>[^"]*)(?:(?:{quoted_or_plain})[^"]*)*+\z')
+
+
 def fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -5,33 +5,34 @@ import re
 from collections.abc import Callable
 from html.entities import html5
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Runs of characters are atomic groups, which Java matches in a tight loop and never re-enters.
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
-_ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE}|(?!\s*+=))"
-_REST_OF_TAG = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
+_VALUE = r"""(?:"(?>[^"]*)"|'(?>[^']*)'|(?!["'])(?>[^\s>]*))"""
+_ATTRIBUTE = rf"[\s/]*+[^\s/>](?>[^\s/>=]*)(?:\s*+=\s*+{_VALUE}|(?!\s*+=))"
+_REST_OF_TAG = rf"(?>[^=>]*)(?:=\s*+{_VALUE}[^=>]*)*+>"
 _HREF = r"[\s/]*+href(?=[\s/>=])"
 _UP_TO_HREF = rf"<a{_NAME_END}(?:(?!{_HREF}){_ATTRIBUTE})*+{_HREF}"
 _MARKUP = (
     r"<(?:!--(?:-?>|.*?(?:--!?>|\z))"
-    rf"|script{_NAME_END}{_REST_OF_TAG}.*?(?:</script{_NAME_END}[^>]*+>|\z)"
-    rf"|style{_NAME_END}{_REST_OF_TAG}.*?(?:</style{_NAME_END}[^>]*+>|\z)"
-    rf"|[a-z][^\s/>]*+{_REST_OF_TAG}"
-    r"|[/!?][^>]*+>)"
+    r"|[/!?](?>[^>]*)>"
+    rf"|script{_NAME_END}{_REST_OF_TAG}(?>[^<]*)(?:<(?!/script{_NAME_END})[^<]*)*+"
+    rf"|style{_NAME_END}{_REST_OF_TAG}(?>[^<]*)(?:<(?!/style{_NAME_END})[^<]*)*+"
+    rf"|[a-z]{_REST_OF_TAG})"
 )
-_PIECE = rf"(?>[^<]++|<(?![a-z/!?])|{_MARKUP})"
+_PIECE = rf"(?>(?:{_MARKUP}|<(?![a-z/!?]))[^<]*)"
 
 # Each match starts where the last one ended and steps over whole comments, scripts and tags, so
 # text in them that merely looks like a link is never taken for one.
 _NEXT_LINK = (
-    rf"(?is)\G(?:(?!{_UP_TO_HREF}){_PIECE})*+"
-    rf"(<a{_NAME_END}{_REST_OF_TAG}(?:(?!</?a{_NAME_END}){_PIECE})*+)"
+    rf"(?is)\G(?>[^<]*)(?:(?!{_UP_TO_HREF}){_PIECE})*+"
+    rf"(<a{_NAME_END}{_REST_OF_TAG}(?>[^<]*)(?:(?!</?a{_NAME_END}){_PIECE})*+)"
 )
-_HREF_VALUE = rf"""(?i)\A{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_HREF_VALUE = rf"""(?i)\A{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 
 _ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([0-9A-Za-z]+[;=]?))")
 
@@ -64,9 +65,11 @@ def decode_attribute(value: Column) -> Column:
 def _decoded(text: Column, unescape: Callable[[str], str]) -> Column:
     """Only values with an ampersand are sent to Python, which has the table of entities."""
 
-    @F.pandas_udf(StringType())
-    def decode_entities(values: pd.Series) -> pd.Series:
-        return values.map(unescape, na_action="ignore")
+    @F.arrow_udf(StringType())
+    def decode_entities(values: pa.Array) -> pa.Array:
+        distinct = values.dictionary_encode()
+        decoded = pa.array(map(unescape, distinct.dictionary.to_pylist()), pa.string())
+        return decoded.take(distinct.indices)
 
     return F.coalesce(decode_entities(F.when(text.contains("&"), text)), text)
 

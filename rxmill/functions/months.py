@@ -45,6 +45,11 @@ def month_index(label: Column) -> Column:
     return year_of(label) * 12 + _month_of(label)
 
 
+def label_of_index(index: Column) -> Column:
+    """The label of the month with a given ``month_index``."""
+    return label_of_date(F.add_months(F.lit("0000-01-01").cast("date"), index - 1))
+
+
 def period_in_title(title: Column) -> Column:
     """The period that a title such as ``Costs - Jan 2021`` names, else null.
 

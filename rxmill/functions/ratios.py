@@ -13,23 +13,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from rxmill.schemas import MONEY
+
 
 @dataclass(frozen=True)
 class Ratio:
-    """A quotient of two decimal columns; the denominator is null where it would be zero."""
+    """A decimal numerator over a denominator that is null where it would be zero."""
 
     numerator: Column
     denominator: Column
 
-    def percent(self) -> Ratio:
-        """This ratio times 100."""
-        return Ratio(self.numerator * 100, self.denominator)
-
     def minus(self, other: Ratio) -> Ratio:
         """The difference of two ratios."""
         return Ratio(
             self.numerator * other.denominator - other.numerator * self.denominator,
-            self.denominator * other.denominator,
+            _as_decimal(self.denominator) * other.denominator,
         )
 
     def percent_above(self, base: Ratio) -> Ratio:
@@ -56,18 +54,17 @@ class Ratio:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Ratio:
     """The quotient of two whole-number or decimal columns, null at a zero denominator."""
-    divisor = _as_decimal(denominator)
-    return Ratio(_as_decimal(numerator), F.when(divisor != 0, divisor))
+    return Ratio(_as_decimal(numerator), _unless_zero(denominator))
 
 
 def percent(part: Column | str, whole: Column | str) -> Ratio:
     """``part`` as a percentage of ``whole``."""
-    return ratio(part, whole).percent()
+    return Ratio(_column(part) * Decimal(100), _unless_zero(whole))
 
 
 def percent_change(new: Column | str, old: Column | str) -> Ratio:
     """The change from ``old`` to ``new`` as a percentage of ``old``."""
-    return percent(_as_decimal(new) - _as_decimal(old), old)
+    return percent(_column(new) - _column(old), old)
 
 
 def sortable_quotient(amount: Column | str, count: Column | str) -> Column:
@@ -75,6 +72,31 @@ def sortable_quotient(amount: Column | str, count: Column | str) -> Column:
     return F.try_divide(amount, _as_decimal(count))
 
 
+def unit_cost(
+    cost: Column | str,
+    items: Column | str,
+    places: int = 2,
+    *,
+    precision: int = 18,
+    half_even: bool = False,
+) -> Column:
+    """Money per whole number of items, rounded like a ``Ratio`` but several times faster.
+
+    This quotient gets 22 places, which is enough to tell any other value from an exact half.
+    """
+    quotient = F.try_divide(_column(cost).cast(MONEY), items)
+    rounding = F.bround if half_even else F.round
+    return rounding(quotient, places).cast(DecimalType(precision, places))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _unless_zero(value: Column | str) -> Column:
+    return F.when(_column(value) != 0, _column(value))
+
+
 def _as_decimal(value: Column | str) -> Column:
     """Widen whole numbers to decimals, so that products cannot overflow; scales stay."""
-    return (F.col(value) if isinstance(value, str) else value) * Decimal(1)
+    return _column(value) * Decimal(1)

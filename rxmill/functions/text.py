@@ -17,21 +17,21 @@ MISSING_TOKENS = (
 
 PLAIN_NUMBER = r"\A[+-]?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
 
+# Latin-1, without the three letters that have no capital in it.
+_SIMPLE_CASE = r"\A[\x00-\xff&&[^\xb5\xdf\xff]]*\z"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
-    has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    has_plain_ends = text.between("!", "~") & last_byte.between(b"!", b"~")
     return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
-    """Capitalise every run of letters: ``ULM'S-END`` gives ``Ulm'S-End``.
-
-    ``initcap`` starts words only after spaces, so each run is lent a space for the call.
-    """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    general = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(general)
+    """Capitalise every run of letters: ``ULM'S-END`` gives ``Ulm'S-End``."""
+    only_words = text.rlike(r"\A[A-Za-z ]*\z")
+    return F.when(only_words, F.initcap(text)).otherwise(_capitalise_runs(text))
 
 
 def title_key(text: Column) -> Column:
@@ -40,10 +40,10 @@ def title_key(text: Column) -> Column:
     For nearly all names it is just their lower case, which is far cheaper per line than
     title-casing. ``title_from_key`` then finishes the name once per group.
     """
-    titled = title_case(text)
+    titled = _capitalise_runs(text)
     return (
         F.when(_has_simple_case(text), F.lower(text))
-        .when(_has_simple_case(titled), F.lower(titled))
+        .when(titled.rlike(_SIMPLE_CASE), F.lower(titled))
         .otherwise(titled)
     )
 
@@ -63,7 +63,12 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("decimal(18,6)"))
 
 
+def _capitalise_runs(text: Column) -> Column:
+    """``initcap`` starts words only after spaces, so each run is lent a space for the call."""
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+
 def _has_simple_case(text: Column) -> Column:
-    """Whether the text is ASCII, or Latin-1 without the three letters that have no capital in it."""
     is_ascii = F.length(text) == F.octet_length(text)
-    return is_ascii | text.rlike(r"\A[\x00-\xff&&[^\xb5\xdf\xff]]*+\z")
+    return is_ascii | text.rlike(_SIMPLE_CASE)

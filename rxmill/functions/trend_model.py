@@ -6,8 +6,8 @@ series' history, values are divided by their largest magnitude, and
     y = m + k * t + delta * max(t - s, 0) + season(beta) + noise(sigma)
 
 The fit is the posterior mode, with a Laplace prior on the bend ``delta`` and normal priors on the
-rest. Fitting is a column function over one array per series, solved for a whole Arrow batch at a
-time. Predictions and intervals are plain column expressions over the fitted coefficients.
+rest. The model is a column function over one array per series: Spark groups and spreads the
+series, and each task solves a whole Arrow batch of them at a time.
 """
 
 import math
@@ -33,14 +33,16 @@ NOISE_RANGE = (0.001, 1.0)
 MONTHS_FOR_FULL_SEASON = 24
 MONTHS_PER_WAVE = 12
 
-_SCALARS = ("first_day", "span_days", "y_scale", "n", "dof", "m", "k", "delta", "sigma")
-_FITTED = struct(**dict.fromkeys(_SCALARS, DoubleType()), beta=ArrayType(DoubleType()))
+_PARAMETERS = ("m", "k", "delta", "sigma")
+_FIT_FIELDS = ("first_day", "span_days", "y_scale", "n", "dof", *_PARAMETERS)
+_COEFFICIENTS = struct(**dict.fromkeys(_PARAMETERS, DoubleType()), beta=ArrayType(DoubleType()))
+_PREDICTION = struct(value=DoubleType(), margin=DoubleType())
 _SERIES_PER_SOLVE = 512
 _SEARCH_GRIDS = (48, 12, 12, 12, 12)
 
 
 class CalendarMonths:
-    """A season of six waves over the twelve months; ``beta`` is then each month's own effect."""
+    """A season of six waves over the twelve months, which gives each month its own effect."""
 
     waves = 6
 
@@ -49,37 +51,31 @@ class CalendarMonths:
         month = day.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
         return _waves(np.arange(12) / 12, waves)[month]
 
-    def beta(self, weights: np.ndarray) -> np.ndarray:
-        """The twelve effects that the waves' weights come to."""
-        return np.einsum("sw,mw->sm", weights, _waves(np.arange(12) / 12, self.waves))
-
-    def value(self, beta: Column, day: Column) -> Column:
-        """The seasonal part on a date."""
-        return F.element_at(beta, F.month(day))
-
 
 class DaysOfYear:
-    """The paper's season of ten waves over 365.25 days; ``beta`` weighs their sines and cosines."""
+    """The paper's season of ten waves over 365.25 days."""
 
     waves = 10
-    period = 365.25
 
     def basis(self, day: np.ndarray, waves: int) -> np.ndarray:
         """The first waves on the given days since 1970."""
-        return _waves(day / self.period, waves)
+        return _waves(day / 365.25, waves)
 
-    def beta(self, weights: np.ndarray) -> np.ndarray:
-        """The waves' weights as they are."""
-        return weights
 
-    def value(self, beta: Column, day: Column) -> Column:
-        """The seasonal part on a date."""
+@dataclass(frozen=True)
+class Series:
+    """What is fitted: an array of ascending dates, one of values, and the scale of the bend prior.
+
+    Null values are left out. A single value predicts itself, and none predicts zero.
+    """
 
-        def add_wave(so_far: Column, wave: Column) -> Column:
-            angle = F.unix_date(day) * (2 * math.pi / self.period) * (wave + 1)
-            return so_far + beta[2 * wave] * F.sin(angle) + beta[2 * wave + 1] * F.cos(angle)
+    days: Column
+    values: Column
+    bend_prior: Column | float
 
-        return F.aggregate(F.lit([*range(self.waves)]), F.lit(0.0), add_wave)
+    def arguments(self) -> list[Column]:
+        """The three parts in the types that the fit takes."""
+        return [self.days, self.values.cast("array<double>"), F.lit(self.bend_prior)]
 
 
 @dataclass(frozen=True)
@@ -90,84 +86,110 @@ class TrendModel:
     season: CalendarMonths | DaysOfYear = field(default_factory=CalendarMonths)
     interval_width: float = 0.8
 
-    def fit(self, days: Column, values: Column, bend_prior: Column) -> Column:
-        """Coefficients for a series given as arrays of ascending dates and of values.
+    def coefficients(self, series: Series) -> Column:
+        """A struct of ``m``, ``k``, ``delta``, ``sigma`` and the waves' weights ``beta``."""
 
-        Null values are left out. A single value predicts itself, and none predicts zero.
-        """
+        @F.arrow_udf(_COEFFICIENTS)
+        def fit_trend(days: pa.Array, values: pa.Array, prior: pa.Array) -> pa.Array:
+            fits = self._fit_batch(days, values, prior.to_numpy())
+            beta = _lists(fits["beta"].ravel(), np.full(len(fits), 2 * self.season.waves))
+            parameters = [pa.array(fits[name].copy()) for name in _PARAMETERS]
+            return pa.StructArray.from_arrays([*parameters, beta], _COEFFICIENTS.names)
 
-        @F.arrow_udf(_FITTED)
-        def fit_trend(days: pa.Array, values: pa.Array, bend_prior: pa.Array) -> pa.Array:
-            return self._fit_batch(days, values, bend_prior.to_numpy())
+        return fit_trend(*series.arguments())
 
-        return fit_trend(days, values.cast("array<double>"), bend_prior)
+    def predict(self, series: Series, on_days: Column) -> Column:
+        """For each of an array of dates, the ``value`` and half the interval's width, ``margin``."""
 
-    def predict(self, fitted: Column, day: Column) -> Column:
-        """The model's value on a date."""
-        since_bend = F.greatest(F.unix_date(day) - self._bend_day, F.lit(0)) / fitted["span_days"]
-        trend = fitted["m"] + fitted["k"] * _time(fitted, day) + fitted["delta"] * since_bend
-        return (trend + self.season.value(fitted["beta"], day)) * fitted["y_scale"]
+        @F.arrow_udf(ArrayType(_PREDICTION))
+        def predict_trend(
+            days: pa.Array, values: pa.Array, prior: pa.Array, wanted: pa.Array
+        ) -> pa.Array:
+            fits = self._fit_batch(days, values, prior.to_numpy())
+            columns = self._evaluate(fits, _owners(wanted), _day_numbers(wanted))
+            predictions = pa.StructArray.from_arrays(columns, _PREDICTION.names)
+            return _lists(predictions, wanted.value_lengths().to_numpy())
 
-    def margin(self, fitted: Column, day: Column) -> Column:
-        """Half the width of the interval around the model's value on a date.
+        return predict_trend(*series.arguments(), on_days)
 
-        Within the history this is the noise. Beyond it, the error in the coefficients and the
-        chance of further bends add to that. Nothing is simulated, so reruns agree.
-        """
-        t, n, dof = _time(fitted, day), F.greatest(fitted["n"], F.lit(1)), fitted["dof"]
-        unseen_noise = (n + dof - 1 + 12 * (t - 0.5) ** 2) / F.greatest(n - dof, F.lit(1))
-        further_bends = 2 * fitted["delta"] ** 2 * (t - 1) ** 3 / 3
-        ahead = F.sqrt(fitted["sigma"] ** 2 * unseen_noise + further_bends)
-        z = NormalDist().inv_cdf(0.5 + self.interval_width / 2)
-        return F.when(t > 1, ahead).otherwise(fitted["sigma"]) * fitted["y_scale"] * z
+    def _days_since_bend(self, day: np.ndarray) -> np.ndarray:
+        return day - (self.changepoint - date(1970, 1, 1)).days
 
-    @property
-    def _bend_day(self) -> int:
-        return (self.changepoint - date(1970, 1, 1)).days
-
-    def _fit_batch(self, days: pa.Array, values: pa.Array, bend_prior: np.ndarray) -> pa.Array:
-        """Series of equal length are stacked and solved together, each on its own numbers."""
+    def _fit_batch(self, days: pa.Array, values: pa.Array, bend_prior: np.ndarray) -> np.ndarray:
+        """One record per series. Those of equal length are stacked and solved together."""
         value = values.flatten().to_numpy(zero_copy_only=False)
         known = ~np.isnan(value)
-        day, value = days.flatten().cast(pa.int32()).to_numpy()[known], value[known]
-        owner = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
-        lengths = np.bincount(owner[known], minlength=len(values))
+        day, value = _day_numbers(days)[known], value[known]
+        lengths = np.bincount(_owners(values)[known], minlength=len(values))
         starts = lengths.cumsum() - lengths
 
-        scalars = np.zeros((len(_SCALARS), len(values)))
-        scalars[_SCALARS.index("span_days")] = 1
-        weights = np.zeros((len(values), 2 * self.season.waves))
+        fits = self._blank_fits(len(values))
         for n in np.unique(lengths[lengths > 0]):
             alike = np.flatnonzero(lengths == n)
             for rows in np.array_split(alike, math.ceil(len(alike) / _SERIES_PER_SOLVE)):
                 points = starts[rows, None] + np.arange(n)
-                found, seasonal = self._fit_stack(day[points], value[points], bend_prior[rows])
-                scalars[:, rows], weights[rows, : seasonal.shape[1]] = found, seasonal
+                fits[rows] = self._fit_stack(day[points], value[points], bend_prior[rows])
+        return fits
 
-        beta = self.season.beta(weights)
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * beta.shape[1]
-        columns = [*map(pa.array, scalars), pa.ListArray.from_arrays(offsets, beta.ravel())]
-        return pa.StructArray.from_arrays(columns, _FITTED.names)
+    def _blank_fits(self, count: int) -> np.ndarray:
+        numbers = [(name, float) for name in _FIT_FIELDS]
+        fits = np.zeros(count, [*numbers, ("beta", float, 2 * self.season.waves)])
+        fits["span_days"] = 1
+        return fits
 
-    def _fit_stack(self, day: np.ndarray, value: np.ndarray, bend_prior: np.ndarray) -> tuple:
+    def _fit_stack(self, day: np.ndarray, value: np.ndarray, bend_prior: np.ndarray) -> np.ndarray:
         count, n = value.shape
-        first, last = day[:, :1], day[:, -1:]
-        span, y_scale = np.maximum(last - first, 1), np.abs(value).max(axis=1, keepdims=True)
+        first, since_bend = day[:, :1], self._days_since_bend(day)
+        span, y_scale = np.maximum(day[:, -1:] - first, 1), np.abs(value).max(axis=1, keepdims=True)
         y, t = value / np.where(y_scale > 0, y_scale, 1), (day - first) / span
-        bend = np.maximum(day - self._bend_day, 0) / span * (first < self._bend_day)
+        bend = np.maximum(since_bend, 0) / span * (since_bend[:, :1] < 0)
 
         waves = self.season.waves if n >= MONTHS_FOR_FULL_SEASON else n // MONTHS_PER_WAVE
         priors = np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * waves)
         design = np.dstack([np.ones_like(t), t, self.season.basis(day, waves)]) * priors
-        weights, delta, sigma, dof = _posterior_mode(design, bend, y, bend_prior)
-        weights = weights * priors
-        m = y[:, 0] if n == 1 else weights[:, 0]
-        found = first[:, 0], span[:, 0], y_scale[:, 0], np.full(count, n), dof, m, weights[:, 1]
-        return (*found, delta, sigma), weights[:, 2:]
+        fits = self._blank_fits(count)
+        unit_weights, fits["delta"], fits["sigma"], fits["dof"] = _posterior_mode(
+            design, bend, y, bend_prior
+        )
+        weights = unit_weights * priors
+        fits["m"], fits["k"] = y[:, 0] if n == 1 else weights[:, 0], weights[:, 1]
+        fits["beta"][:, : 2 * waves] = weights[:, 2:]
+        fits["first_day"], fits["span_days"] = first[:, 0], span[:, 0]
+        fits["y_scale"], fits["n"] = y_scale[:, 0], n
+        return fits
+
+    def _evaluate(self, fits: np.ndarray, owner: np.ndarray, day: np.ndarray) -> list[np.ndarray]:
+        """Value and margin on each day, under the fit that owns it.
+
+        Within the history the margin is the noise. Beyond it, the error in the coefficients and
+        the chance of further bends add to that. Nothing is simulated, so reruns agree.
+        """
+        first, span, y_scale, n, dof, m, k, delta, sigma = (fits[f][owner] for f in _FIT_FIELDS)
+        t = (day - first) / span
+        value = m + k * t + delta * np.maximum(self._days_since_bend(day), 0) / span
+        distinct_days, place = np.unique(day, return_inverse=True)
+        waves = self.season.basis(distinct_days, self.season.waves)
+        for weight, wave in zip(fits["beta"].T, waves.T):
+            value += weight[owner] * wave[place]
+
+        unseen_noise = (n + dof - 1 + 12 * (t - 0.5) ** 2) / np.maximum(n - dof, 1)
+        further_bends = 2 * (delta * (t - 1)) ** 2 * (t - 1) / 3
+        variance = np.where(t > 1, sigma**2 * unseen_noise + further_bends, sigma**2)
+        z = NormalDist().inv_cdf(0.5 + self.interval_width / 2)
+        return [value * y_scale, z * np.sqrt(variance) * y_scale]
+
+
+def _day_numbers(days: pa.Array) -> np.ndarray:
+    return days.flatten().cast(pa.int32()).to_numpy()
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened lists, the number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
-def _time(fitted: Column, day: Column) -> Column:
-    return (F.unix_date(day) - fitted["first_day"]) / fitted["span_days"]
+def _lists(elements: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), elements)
 
 
 def _waves(years: np.ndarray, count: int) -> np.ndarray:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rxmill.operators import discovery, downloads
 from rxmill.operators.downloads import FAILED, SKIPPED, SUCCESS
-from rxmill.schemas import FILE_KEY
-from rxmill.sources.landing import LandingZone, save_files
+from rxmill.sources.folders import save_files
+from rxmill.sources.landing import LandingZone
 from rxmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def collect(
     """
     zone.log.create()
     offered = discovery.resolve_download_urls(responses, start_month)
-    with_state = downloads.with_download_state(offered, zone.log.read(), zone.holdings().names)
+    with_state = downloads.with_download_state(offered, zone.log.read(), zone.names())
     worklist = materialize(with_state, "download-worklist")
 
     receipts = save_files(downloads.fetch(worklist, responses), zone.raw_folder)
@@ -40,5 +40,4 @@ def collect(
 
 def saved_files(zone: LandingZone, outcomes: DataFrame) -> DataFrame:
     """The files that a run vouches for, without copies, leftovers or months no longer offered."""
-    saved = outcomes.where(F.col("outcome") != FAILED)
-    return zone.holdings().files.join(saved, [*FILE_KEY], "semi")
+    return zone.read(outcomes.where(F.col("outcome") != FAILED))

@@ -3,48 +3,62 @@
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.functions.text import null_if_missing
 from rxmill.operators import combining
+from rxmill.operators.combining import HEADER_NAMES, READ, SKIP_REASONS
 from rxmill.operators.totals import or_zero
 from rxmill.schemas import LINE_COLUMNS, TEXT, struct
 from rxmill.sources.outputs import Output
-from rxmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CombineReport:
-    """What was combined. ``problems`` audits each file that was skipped or lacked a column."""
+    """What was combined, and how many files were skipped for each reason or lacked each column."""
 
     files_read: int
     files_failed: int
     files_missing_columns: int
     rows_combined: int
-    problems: DataFrame = field(repr=False, compare=False)
+    skipped_as: dict[str, int]
+    lacking: dict[str, int]
+    files: DataFrame = field(repr=False, compare=False)
+
+    @property
+    def problems(self) -> DataFrame:
+        """The audit of each file that was skipped or lacked a column; it reads the files again."""
+        return combining.audit_files(self.files).where(~F.col("missing_columns").eqNullSafe(""))
 
 
 def combine(files: DataFrame, output: Output) -> CombineReport:
-    """Write the records of all usable files. If there is none, an earlier output is left alone."""
-    skipped, incomplete = F.col("status") != combining.READ, F.col("missing_columns") != ""
-    tally = Observation()
-    audit = combining.audit_files(files).observe(
-        tally,
-        F.count_if(~skipped).alias("files_read"),
-        F.count_if(skipped).alias("files_failed"),
-        F.count_if(incomplete).alias("files_missing_columns"),
-        or_zero(F.sum("row_count")).alias("rows_combined"),
-    )
-    problems = materialize(audit.where(skipped | incomplete), "file-problems")
-    report = CombineReport(**tally.get, problems=problems)
-    if report.files_read:
-        output.write(combining.combine_files(files))
-        log.info("Combined into %s: %s", output.path, report)
+    """Write the records of all usable files. If there is none, an earlier output is left alone.
+
+    The search for a usable file ends at the first, and the counts come from the pass that writes.
+    """
+    inspected, tally = combining.inspect(files), Observation()
+    lines = combining.usable_lines(inspected.observe(tally, *_file_counts()))
+    if _has_usable_file(inspected):
+        output.write(lines)
     else:
-        log.warning("No usable file, so nothing was written: %s", report)
+        log.warning("No file is usable, so %s stays as it is", output.path)
+        lines.write.save(format="noop", mode="append")
+
+    counts = tally.get
+    report = CombineReport(
+        files_read=counts[READ],
+        files_failed=sum(counts[reason] for reason in SKIP_REASONS),
+        files_missing_columns=counts["incomplete"],
+        rows_combined=counts["rows"],
+        skipped_as={reason: counts[reason] for reason in SKIP_REASONS if counts[reason]},
+        lacking={name: counts[name] for name in HEADER_NAMES if counts[name]},
+        files=files,
+    )
+    level = logging.WARNING if report.skipped_as or report.lacking else logging.INFO
+    log.log(level, "Combined for %s: %s", output.path, report)
     return report
 
 
@@ -56,3 +70,17 @@ def read_combined(spark: SparkSession, combined: Output) -> DataFrame:
     names = combined.column_names(spark) if combined.format == "csv" else LINE_COLUMNS
     lines = combined.read(spark, struct(**dict.fromkeys(names, TEXT)))
     return lines.select(*(null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS))
+
+
+def _has_usable_file(inspected: DataFrame) -> bool:
+    """The sort makes a task read its few files to the end, instead of cutting its reader off."""
+    usable = inspected.where(combining.is_usable()).select("filename")
+    return bool(usable.sortWithinPartitions("filename").take(1))
+
+
+def _file_counts() -> list[Column]:
+    kinds = {status: F.col("status") == status for status in (READ, *SKIP_REASONS)}
+    kinds |= {name: F.array_contains("missing", name) for name in HEADER_NAMES}
+    kinds["incomplete"] = F.array_size("missing") > 0
+    files = [F.count_if(kind & ~F.col("continues")).alias(name) for name, kind in kinds.items()]
+    return [*files, or_zero(F.sum(F.array_size("records"))).alias("rows")]

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from rxmill.functions.trend_model import TrendModel
 from rxmill.operators import backtesting, forecasting
 from rxmill.operators.forecasting import BEND_PRIORS, DEFAULT_MODEL
-from rxmill.schemas import NATIONAL_FORECAST
+from rxmill.session import run_together
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import materialize
 
@@ -46,11 +47,13 @@ def forecast_national(
 ) -> NationalReport:
     """Write the national forecast table, validate it walk-forward and report what lies ahead."""
     history = national_history(staged)
-    output.write(forecasting.forecast_table(history, model))
+    table = forecasting.forecast_table(history, model)
 
-    written = output.read(staged.sparkSession, NATIONAL_FORECAST)
-    errors = backtesting.with_smoothed_mape(backtesting.held_out_predictions(history, model))
-    summary = forecasting.planning_summary(written, errors).take(forecasting.MONTHS_AHEAD + 1)
+    def summarise() -> list[Row]:
+        errors = backtesting.with_smoothed_mape(backtesting.held_out_predictions(history, model))
+        return forecasting.planning_summary(table, errors).take(forecasting.MONTHS_AHEAD + 1)
+
+    _, summary = run_together(staged.sparkSession, [partial(output.write, table), summarise])
     mape = {name: summary[0][f"mape_{name}"] if summary else None for name in BEND_PRIORS}
     log.info("Forecast into %s; walk-forward error in percent: %s", output.path, mape)
     for line in summary:

@@ -49,8 +49,9 @@ class MergeReport:
 def load(warehouse: Warehouse, staged: Output, forecast: Output | None = None) -> LoadReport:
     """Load the staged output, which must exist, and the national forecast output if it does."""
     rows = staged.read(warehouse.spark, schemas.STAGED)
-    report = load_staged(warehouse.create(), rows)
-    forecast_load = load_forecast(warehouse, forecast, national=True)
+    warehouse.create()
+    steps = partial(load_staged, warehouse, rows), partial(load_forecast, warehouse, forecast, True)
+    report, forecast_load = run_together(warehouse.spark, steps)
     if forecast_load:
         return LoadReport({**report.loads, "forecasts": forecast_load}, report.rows_unresolved)
     return report
@@ -74,12 +75,24 @@ def load_dimensions(warehouse: Warehouse, staged: DataFrame) -> dict[str, Load]:
 
 
 def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
-    """Add each staged row whose month, region and drug are known and have no fact yet."""
-    looked_up = loading.with_ids(staged, *warehouse.dimensions())
-    absent = loading.new_rows(looked_up, warehouse.read("prescriptions"), "prescriptions")
+    """Add each staged row whose month, region and drug are known and have no fact yet.
+
+    Only the stored facts of the staged months are compared, so a month's load does not grow with
+    the history. Facts are written in order of month, which lets the scan skip the others.
+    """
+    dates, regions, drugs = warehouse.dimensions()
+    months = loading.members(staged, "dates").join(dates, "year_month")
+    in_staged_months = F.col("date_id").isin([month.date_id for month in months.collect()])
+    absent = loading.new_rows(
+        loading.with_ids(staged, dates, regions, drugs),
+        warehouse.read("prescriptions").where(in_staged_months),
+        "prescriptions",
+        warehouse.used_ids("prescriptions"),
+    )
     tally, resolved = Observation(), loading.is_resolved()
     counted = absent.observe(tally, or_zero(sum_where(~resolved, "times_offered")).alias("skipped"))
-    facts = warehouse.append("prescriptions", counted.where(resolved))
+    ordered = counted.where(resolved).sortWithinPartitions(loading.FACT_KEY)
+    facts = warehouse.append("prescriptions", ordered)
     if skipped := tally.get["skipped"]:
         log.warning("Skipped %d staged rows whose month, region or drug has no id", skipped)
     return LoadReport({"prescriptions": facts}, skipped)
@@ -111,7 +124,8 @@ def upsert_forecast(
 
 
 def _insert(warehouse: Warehouse, table: str, offered: DataFrame) -> Load:
-    return warehouse.append(table, loading.new_rows(offered, warehouse.read(table), table))
+    absent = loading.new_rows(offered, warehouse.read(table), table, warehouse.used_ids(table))
+    return warehouse.append(table, absent)
 
 
 def _read_forecast(warehouse: Warehouse, output: Output | None, national: bool) -> DataFrame | None:

@@ -52,4 +52,4 @@ def stage(lines: DataFrame, substances: staging.Substances, output: Output) -> S
 
 def stage_files(files: DataFrame, substances: staging.Substances, output: Output) -> StagingReport:
     """Stage raw files directly, without writing the combined extract in between."""
-    return stage(combining.file_records(files), substances, output)
+    return stage(combining.lines_and_skipped_files(combining.inspect(files)), substances, output)

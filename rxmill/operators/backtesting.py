@@ -61,25 +61,25 @@ def held_out_predictions(
     testing = F.filter(
         "history", lambda month: F.datediff(month["ds"], cutoff).between(1, schedule.horizon)
     )
-    tested = (
+    refit = model.predict(forecasting.measure_of(F.col("training")), F.col("testing.ds"))
+    fold = (*keys_of(packed), "measure", "cutoff")
+    return (
         forecasting.series(packed)
         .withColumn("cutoff", F.explode(schedule.cutoffs(F.col("history.ds"))))
         .withColumns({"training": training, "testing": testing})
         .withColumn("naive", F.try_element_at("training", F.lit(-1))["actual"])
-        .withColumn("fitted", forecasting.fit_measure(model, F.col("training")))
-        .select(*keys_of(packed), "measure", "cutoff", "naive", "fitted", F.inline("testing"))
-    )
-    return forecasting.evaluate(tested, model, "fitted").select(
-        *keys_of(packed),
-        "measure",
-        "cutoff",
-        "ds",
-        F.datediff("ds", cutoff).alias("horizon_days"),
-        "actual",
-        F.col("fitted_value").alias("yhat"),
-        _percentage_error("fitted_value").alias("ape"),
-        F.col("fitted_margin").alias("margin"),
-        "naive",
+        .select(*fold, "naive", F.inline(F.arrays_zip("testing", refit.alias("predicted"))))
+        .select(*fold, "naive", "testing.*", "predicted.*")
+        .select(
+            *fold,
+            "ds",
+            F.datediff("ds", cutoff).alias("horizon_days"),
+            "actual",
+            F.col("value").alias("yhat"),
+            _percentage_error("value").alias("ape"),
+            "margin",
+            "naive",
+        )
     )
 
 

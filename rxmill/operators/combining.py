@@ -1,7 +1,8 @@
 """Reading monthly CSV files whose columns drift.
 
-The input is one row per file, with ``site``, ``filename`` and ``content``. Every file is matched
-against its own header where it is read: nothing is shuffled and nothing leaves the JVM.
+The input has ``site``, ``filename`` and ``content``. A large file may come as several rows, of
+which all but the first are marked as ``continues``. Every text is matched against its own header
+where it is read: no record is shuffled and none leaves the JVM.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from rxmill.functions import csv_text
 from rxmill.functions.evaluation import evaluated_once
 from rxmill.functions.text import null_if_missing
-from rxmill.operators.discovery import FILE_PREFIX, FILE_SUFFIX
-from rxmill.schemas import FILE_KEY, LINE_COLUMNS
+from rxmill.schemas import FILE_KEY, FILE_PREFIX, FILE_SUFFIX, LINE_COLUMNS
 
 HEADER_NAMES = tuple(name.upper() for name in LINE_COLUMNS)
 
@@ -24,67 +24,90 @@ NO_COLUMNS = "no_columns"
 SKIP_REASONS = (UNREADABLE, EMPTY, NO_COLUMNS)
 
 
+def inspect(files: DataFrame) -> DataFrame:
+    """The CSV files, with their content swapped for what it holds.
+
+    All get a ``status``. Usable ones also get their data ``records``, the ``places`` of the five
+    columns in them, and the names of those that are ``missing``.
+    """
+    content, header, records = F.col("content"), F.col("header"), F.col("all_records")
+    required = F.lit([*HEADER_NAMES])
+    status = (
+        F.when(csv_text.is_broken(records), UNREADABLE)
+        .when(F.size(records) == 0, EMPTY)
+        .when(F.arrays_overlap(header, required), READ)
+        .otherwise(NO_COLUMNS)
+    )
+    findings = {
+        "records": F.slice(records, 2, F.size(records)),
+        "places": F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1),
+        "missing": F.array_except(required, header),
+    }
+    implied = {"size_bytes": F.octet_length(content).cast("long"), "continues": F.lit(False)}
+    described = files.where(F.col("filename").endswith(FILE_SUFFIX)).withColumns(
+        {name: value for name, value in implied.items() if name not in files.columns}
+    )
+    if_usable = (F.when(is_usable(), finding).alias(name) for name, finding in findings.items())
+    return (
+        described.withColumn("first_record", csv_text.first_record(content))
+        .withColumn("header", F.transform(csv_text.fields(F.col("first_record")), csv_text.unquote))
+        .withColumn("all_records", csv_text.records(content, F.size(header)))
+        .withColumn("status", status)
+        .select(*described.drop("content").columns, evaluated_once(F.col("status"), *if_usable))
+    )
+
+
+def is_usable() -> Column:
+    """Whether an inspected file can be combined."""
+    return F.col("status") == READ
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per CSV file: its period and size, whether it can be read, its records and what it lacks."""
     period = F.replace(F.replace("filename", F.lit(FILE_PREFIX)), F.lit(FILE_SUFFIX))
-    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
-    missing = F.array_except(F.lit([*HEADER_NAMES]), "header")
-    return _inspected(files).select(
+    audit = inspect(files).select(
         *FILE_KEY,
         period.alias("period"),
-        size.cast("long").alias("size_bytes"),
-        evaluated_once(
-            F.col("status"),
-            F.when(_is_read(), F.size("records") - 1).cast("long").alias("row_count"),
-            F.when(_is_read(), F.array_join(missing, ",")).alias("missing_columns"),
-        ),
+        "size_bytes",
+        "status",
+        F.array_size("records").cast("long").alias("row_count"),
+        F.array_join("missing", ",").alias("missing_columns"),
     )
+    if "continues" not in files.columns:
+        return audit
+    per_file = audit.groupBy(audit.drop("row_count").columns)
+    return per_file.agg(F.sum("row_count").alias("row_count")).select(audit.columns)
 
 
 def combine_files(files: DataFrame) -> DataFrame:
     """One row per data record of every usable file: its origin and five values as text."""
-    return file_records(files).where(F.col("skip_reason").isNull()).drop("skip_reason")
+    return usable_lines(inspect(files))
 
 
-def file_records(files: DataFrame, keep: Sequence[str] = FILE_KEY) -> DataFrame:
-    """The records of usable files, and for each other CSV file one row with its ``skip_reason``.
+def usable_lines(inspected: DataFrame, keep: Sequence[str] = FILE_KEY) -> DataFrame:
+    """The five values of every record. ``keep`` names the file's columns that it carries along."""
+    return _values(inspected.withColumn("record", F.explode("records")), keep)
 
-    ``keep`` names the columns of a file that its rows carry along.
-    """
-    places = [F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES]
-    located = _inspected(files).withColumn("places", F.array(*places))
-    usable_records = F.when(_is_read(), F.col("records"))
-    records = located.select(
-        *keep, "status", "places", F.posexplode_outer(usable_records).alias("index", "record")
-    )
-    fields = records.where(~F.col("index").eqNullSafe(0)).withColumn(
-        "fields", csv_text.fields(F.col("record"))
+
+def lines_and_skipped_files(inspected: DataFrame) -> DataFrame:
+    """The ``usable_lines``, and for each other file one row that has only a ``skip_reason``."""
+    reasons = inspected.where((F.size("records") > 0) | ~(is_usable() | F.col("continues")))
+    return _values(
+        reasons.select(
+            F.when(~is_usable(), F.col("status")).alias("skip_reason"),
+            "places",
+            F.explode_outer("records").alias("record"),
+        ),
+        ["skip_reason"],
     )
-    values = fields.withColumns(
-        {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(LINE_COLUMNS)}
-    ).withColumns({name: csv_text.unquote(F.col(name)) for name in LINE_COLUMNS})
-    skip_reason = F.when(~_is_read(), F.col("status")).alias("skip_reason")
-    line = (null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS)
-    return values.select(*keep, evaluated_once(skip_reason, *line))
 
 
-def _inspected(files: DataFrame) -> DataFrame:
-    """The CSV files with their ``header``, ``records`` and ``status``."""
-    content, header, records = F.col("content"), F.col("header"), F.col("records")
-    status = (
-        F.when(records.isNull() | (F.try_element_at(records, F.lit(-1)) == ""), UNREADABLE)
-        .when(F.size(records) == 0, EMPTY)
-        .when(F.arrays_overlap(header, F.lit([*HEADER_NAMES])), READ)
-        .otherwise(NO_COLUMNS)
-    )
+def _values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    picked = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(LINE_COLUMNS)}
+    line = (null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS)
     return (
-        files.where(F.col("filename").endswith(FILE_SUFFIX))
-        .withColumn("first_record", csv_text.first_record(content))
-        .withColumn("header", F.transform(csv_text.fields(F.col("first_record")), csv_text.unquote))
-        .withColumn("records", csv_text.records(content, F.size(header)))
-        .withColumn("status", status)
+        records.withColumn("fields", csv_text.fields(F.col("record")))
+        .withColumns(picked)
+        .withColumns({name: csv_text.unquote(F.col(name)) for name in LINE_COLUMNS})
+        .select(*keep, evaluated_once(*line))
     )
-
-
-def _is_read() -> Column:
-    return F.col("status") == READ

@@ -10,28 +10,41 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.functions.evaluation import evaluated_once
-from rxmill.functions.months import month_index
-from rxmill.functions.ratios import percent, percent_change, ratio
+from rxmill.functions.months import label_of_index, month_index, year_of
+from rxmill.functions.ratios import percent, percent_change, ratio, unit_cost
 from rxmill.operators import comparisons, forecast_reports, ranking, totals
 from rxmill.operators.time_measures import changes_on_base, with_base
 from rxmill.schemas import NATIONAL_REGION_ID, SUBSTANCE
 
 SLICERS = ("year", "region_name", SUBSTANCE)
+ROLLING_MONTHS = 3
+
 _SERIES = ("region_name", SUBSTANCE)
-_ROLLING = "items_3m_avg"
+_ROLLING = f"items_{ROLLING_MONTHS}m_avg"
 
 
 def monthly_trends(
     facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame
 ) -> DataFrame:
-    """The monthly items and cost of every region and drug selection."""
-    month = ("year", "year_month")
-    choices = [(), ("region_name",), (SUBSTANCE,), _SERIES]
+    """One row per choice of region and drug with its sums, and with those of its ``years``.
+
+    Each year in turn holds its ``months``. A series is as long as the calendar, not as the data.
+    """
+    calendar = dates.withColumn("index", month_index(F.col("year_month")))
+    month, ids = ("year", "index"), ("region_id", "drug_id")
+    choices = [(), ("region_id",), ("drug_id",), ids]
     return (
-        totals.named(facts, dates, regions, drugs)
-        .groupingSets([(*month, *choice) for choice in choices], *month, *_SERIES)
+        totals.named(facts, calendar, regions, drugs)
+        .groupingSets([(*month, *choice) for choice in choices], *month, *ids)
         .agg(*totals.sums())
+        .repartition(*ids)
+        .groupBy(*ids, "year")
+        .agg(*totals.sums(), _in_order("index", "items", "nic").alias("months"))
+        .groupBy(*ids)
+        .agg(*totals.sums(), _in_order("year", "items", "nic", "months").alias("years"))
+        .join(regions, "region_id", "left")
+        .join(drugs, "drug_id", "left")
+        .select(*_SERIES, "items", "nic", "years")
     )
 
 
@@ -39,49 +52,52 @@ def monthly_chart(
     trends: DataFrame, year: int | None = None, region: str | None = None, drug: str | None = None
 ) -> DataFrame:
     """One selection's months with their change and rolling mean, which reach back past New Year."""
-    in_order = Window.partitionBy(*_SERIES).orderBy(month_index(F.col("year_month")))
-    quarter = in_order.rangeBetween(-2, 0)
+    in_order = Window.partitionBy(*_SERIES).orderBy("index")
+    span = in_order.rangeBetween(1 - ROLLING_MONTHS, 0)
     series = trends.where(_is_chosen(region_name=region, bnf_chemical_substance=drug))
-    chart = with_base(series, in_order.rangeBetween(-1, -1)).select(
-        "year",
-        "year_month",
+    months = series.select(*_SERIES, F.inline(F.flatten("years.months")))
+    label = label_of_index(F.col("index"))
+    chart = with_base(months, in_order.rangeBetween(-1, -1)).select(
+        year_of(label).alias("year"),
+        label.alias("year_month"),
         *totals.headline(),
         *changes_on_base("mom_pct"),
-        ratio(F.sum("items").over(quarter), F.count("*").over(quarter)).rounded(2).alias(_ROLLING),
+        ratio(F.sum("items").over(span), F.count("*").over(span)).rounded(2).alias(_ROLLING),
     )
     return chart.where(F.lit(True) if year is None else _is_chosen(year=year)).orderBy("year_month")
 
 
 def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
-    """One row per selection with the cards that need no other selection: totals, growth, seasons.
+    """One row per selection with the cards that its own series gives, so nothing is shuffled.
 
     The current year is the selected one, or the latest with facts where all years are selected.
-    A series has one row per month, and one shuffle by series serves every step.
     """
-    month = F.struct(month_index(F.col("year_month")).alias("index"), "year_month", "items", "nic")
-    years = (
-        trends.repartition(*_SERIES)
-        .groupBy(*SLICERS)
-        .agg(*totals.sums(), F.sort_array(F.collect_list(month)).alias("months"))
-    )
-    series = Window.partitionBy(*_SERIES)
-    year_before = series.orderBy("year").rangeBetween(-1, -1)
-    growth_ends = {
-        f"{label}_{measure}": totals.or_zero(totals.in_year(measure, year).over(series))
-        for label, year in (("first", base_year), ("last", target_year))
-        for measure in ("items", "nic")
-    }
-    earlier_months = F.coalesce(F.lag("months").over(series.orderBy("year")), F.array())
+    year, current, chosen = F.col("year"), F.col("current"), F.col("chosen")
+    years_and_all = F.array_append("years.year", F.lit(None).cast("int"))
+    latest = F.element_at(current["months"], -1)["index"]
+    recent = [_entry("months", "index", latest - back) for back in range(ROLLING_MONTHS)]
     return (
-        with_base(years, year_before)
-        .withColumns({"recent_months": F.concat(earlier_months, "months"), **growth_ends})
-        .select(*SLICERS, "items", "nic", *growth_ends, evaluated_once(*_cards_of_one_year()))
-        .withColumn("year", F.explode(F.array("year", F.lit(None))))
-        .groupBy(*SLICERS, *growth_ends)
-        .agg(
-            *totals.sums(),
-            *(F.max(card).alias(card) for card in ("current", "latest")),
-            *(F.min(card)["year_month"].alias(f"{card}_month") for card in ("peak", "trough")),
+        trends.withColumns({"first": _year_or_zeros(base_year), "last": _year_or_zeros(target_year)})
+        .withColumn("growth", F.struct(*_changes(F.col("last"), F.col("first"), "growth_pct")))
+        .withColumn("months", F.flatten("years.months"))
+        .withColumn("year", F.explode(years_and_all))
+        .withColumn("current", _entry("years", "year", F.coalesce(year, F.array_max("years.year"))))
+        .withColumns(
+            {
+                "items": F.nvl2(year, current["items"], "items"),
+                "nic": F.nvl2(year, current["nic"], "nic"),
+                "chosen": F.nvl2(year, current["months"], "months"),
+                "previous": _entry("years", "year", current["year"] - 1),
+                "recent": F.array(*recent),
+            }
+        )
+        .select(
+            *SLICERS,
+            *("items", "nic", "first", "last", "growth"),
+            _year_card(current, F.col("previous")).alias("current"),
+            _month_card(F.col("recent")).alias("latest"),
+            _first_month_with(F.array_max(chosen["items"])).alias("peak_month"),
+            _first_month_with(F.array_min(chosen["items"])).alias("trough_month"),
         )
     )
 
@@ -89,19 +105,15 @@ def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
 def cards(selections: DataFrame, regions: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The measures of all five pages for each row of the ``overview``."""
     compared = _beside_other_regions(_beside_other_drugs(selections), selections)
-    with_outlook = _join_selections(compared, _outlooks(regions, forecasts), _SERIES)
-    one_drug, one_region = F.col(SUBSTANCE).isNotNull(), F.col("region_name").isNotNull()
-    items_share = percent("items", F.when(one_drug, F.col("all_drugs.items")))
-    cost_share = percent("nic", F.when(one_drug, F.col("all_drugs.nic")))
-    return with_outlook.select(
+    premium = comparisons.premium_over(F.col("cheapest"))
+    return _join_selections(compared, _outlooks(regions, forecasts), _SERIES).select(
         *SLICERS,
         *totals.headline(),
         "current.*",
-        *comparisons.efficiency(items_share, cost_share, comparisons.EFFICIENCY_THRESHOLD),
+        "efficiency.*",
         *(f"{title}_drug" for title in comparisons.drug_titles()),
-        percent_change("last_items", "first_items").rounded(1).alias("items_growth_pct"),
-        percent_change("last_nic", "first_nic").rounded(1).alias("cost_growth_pct"),
-        F.when(one_region, comparisons.premium_over(F.col("cheapest"))).alias("cpi_premium_pct"),
+        "growth.*",
+        F.when(F.col("region_name").isNotNull(), premium).alias("cpi_premium_pct"),
         *(f"{title}_region" for title in _region_titles()),
         "latest.*",
         "peak_month",
@@ -121,56 +133,75 @@ def _is_chosen(**slicers: int | str | None) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in slicers.items()))
 
 
-def _cards_of_one_year() -> list[Column]:
-    """Each card is a struct whose first field decides which year's card stands for all years."""
-    months, recent = F.col("months"), F.col("recent_months")
-    last = F.element_at(months, -1)
+def _in_order(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
 
-    def first_with(among: Column, field: str, value: Column) -> Column:
-        return F.get(among, F.array_position(among[field], value).cast("int") - 1)
 
-    def extreme(items: Column, sign: int) -> Column:
-        label = first_with(months, "items", items)["year_month"]
-        return F.struct((sign * items).alias("score"), label.alias("year_month"))
+def _entry(periods: str, field: str, value: Column | int) -> Column:
+    """The first of an array of periods whose field has the value; null if there is none."""
+    return F.get(periods, F.array_position(F.col(periods)[field], value).cast("int") - 1)
 
-    one_before, two_before = (first_with(recent, "index", last["index"] - back) for back in (1, 2))
-    quarter = [month["items"] for month in (last, one_before, two_before)]
-    rolling = ratio(sum(map(totals.or_zero, quarter)), sum(n.isNotNull().cast("int") for n in quarter))
-    latest = F.struct(
-        last["year_month"].alias("latest_month"),
-        percent_change(last["items"], one_before["items"]).rounded(1).alias("items_mom_pct"),
-        percent_change(last["nic"], one_before["nic"]).rounded(1).alias("cost_mom_pct"),
-        rolling.rounded(2).alias(_ROLLING),
-    )
-    current = F.struct(
-        F.col("year").alias("current_year"),
-        F.col("items").alias("current_items"),
-        F.col("nic").alias("current_cost"),
-        totals.cost_per_item().rounded(2).alias("current_cpi"),
-        F.col("base_items").alias("previous_items"),
-        F.col("base_nic").alias("previous_cost"),
-        ratio("base_nic", "base_items").rounded(2).alias("previous_cpi"),
-        *changes_on_base("yoy_pct"),
-    )
+
+def _year_or_zeros(year: int) -> Column:
+    sums = _entry("years", "year", year)
+    return F.struct(*(totals.or_zero(sums[name]).alias(name) for name in ("items", "nic")))
+
+
+def _first_month_with(items: Column) -> Column:
+    return label_of_index(_entry("chosen", "items", items)["index"])
+
+
+def _changes(new: Column, old: Column, suffix: str) -> list[Column]:
     return [
-        current.alias("current"),
-        latest.alias("latest"),
-        extreme(F.array_max(months["items"]), -1).alias("peak"),
-        extreme(F.array_min(months["items"]), 1).alias("trough"),
+        percent_change(new[measure], old[measure]).rounded(1).alias(f"{label}_{suffix}")
+        for measure, label in (("items", "items"), ("nic", "cost"))
     ]
 
 
+def _year_card(current: Column, previous: Column) -> Column:
+    figures = [
+        figure.alias(f"{label}_{name}")
+        for label, year in (("current", current), ("previous", previous))
+        for name, figure in (
+            ("items", year["items"]),
+            ("cost", year["nic"]),
+            ("cpi", unit_cost(year["nic"], year["items"])),
+        )
+    ]
+    cpi, cpi_before = (ratio(year["nic"], year["items"]) for year in (current, previous))
+    return F.struct(
+        current["year"].alias("current_year"),
+        *figures,
+        *_changes(current, previous, "yoy_pct"),
+        cpi.percent_above(cpi_before).rounded(1).alias("cpi_yoy_pct"),
+    )
+
+
+def _month_card(recent: Column) -> Column:
+    """``recent`` is the latest month and the calendar months before it, null where missing."""
+    items = [recent[back]["items"] for back in range(ROLLING_MONTHS)]
+    present = sum(amount.isNotNull().cast("int") for amount in items)
+    return F.struct(
+        label_of_index(recent[0]["index"]).alias("latest_month"),
+        *_changes(recent[0], recent[1], "mom_pct"),
+        ratio(sum(map(totals.or_zero, items)), present).rounded(2).alias(_ROLLING),
+    )
+
+
 def _beside_other_drugs(selections: DataFrame) -> DataFrame:
-    """Add the total and the leaders among the drugs of the same year and region."""
-    same_place = Window.partitionBy("year", "region_name")
+    """Add a drug's shares of, and the leaders among, the drugs of the same year and region."""
+    same_place = Window.partitionBy("region_name", "year")
     one_drug = F.col(SUBSTANCE).isNotNull()
     leaders = {
         f"{title}_drug": ranking.highest(F.when(one_drug, score), SUBSTANCE).over(same_place)
         for title, score in comparisons.drug_titles().items()
     }
     all_drugs = F.max(F.when(~one_drug, F.struct("items", "nic"))).over(same_place)
+    shares = percent("items", "all_drugs.items"), percent("nic", "all_drugs.nic")
+    efficiency = F.struct(*comparisons.efficiency(*shares, comparisons.EFFICIENCY_THRESHOLD))
     names = {title: leader[SUBSTANCE] for title, leader in leaders.items()}
-    return selections.withColumns({"all_drugs": all_drugs, **names})
+    compared = selections.withColumns({"all_drugs": F.when(one_drug, all_drugs), **names})
+    return compared.withColumn("efficiency", efficiency)
 
 
 def _beside_other_regions(rows: DataFrame, selections: DataFrame) -> DataFrame:
@@ -190,7 +221,7 @@ def _beside_other_regions(rows: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def _region_titles() -> dict[str, Column]:
-    return comparisons.region_titles(F.col("items"), F.col("first_items"), F.col("last_items"))
+    return comparisons.region_titles(F.col("items"), F.col("first.items"), F.col("last.items"))
 
 
 def _outlooks(regions: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -7,16 +7,17 @@ from rxmill.functions import html_text, urls
 from rxmill.functions.evaluation import evaluated_once
 from rxmill.functions.months import period_in_title
 from rxmill.functions.text import strip
+from rxmill.schemas import FILE_PREFIX, FILE_SUFFIX
 
-# How the publishing sites lay out and title their monthly resources, and how we name the files.
+# How the publishing sites lay out and title their monthly resources.
 INDEX_PATH = "/dataset/monthly-costs"
 RESOURCE_SEGMENT = "/resource/"
 TITLE_MARKERS = ("PCA", "202")
-FILE_PREFIX = "PCA_"
-FILE_SUFFIX = ".csv"
 
 FIRST_MONTH = "202101"
 
+_LINK_KEY = ("site", "page_url", "position")
+
 
 def is_answered() -> Column:
     """Whether a response is a real answer, and neither an error page nor a timeout."""
@@ -78,7 +79,8 @@ def resolve_download_urls(
     """
     href = F.col("href")
     first_downloads = (
-        _links(responses)
+        _anchors(responses)
+        .select(*_LINK_KEY, evaluated_once(html_text.decode_attribute(href).alias("href")))
         .where(href.endswith(FILE_SUFFIX) | F.lower(href).contains("download"))
         .groupBy(F.col("page_url").alias("resource_url"))
         .agg(F.min_by("site", "position").alias("site"), F.min_by(href, "position").alias("href"))
@@ -104,19 +106,25 @@ def resolve_download_urls(
     )
 
 
-def _links(responses: DataFrame) -> DataFrame:
-    anchor, href, text = F.col("anchor"), F.col("href"), F.col("link_text")
-    keys = ("site", "page_url", "position")
+def _anchors(responses: DataFrame) -> DataFrame:
+    """One row per link, with its source as ``anchor`` and its ``href`` not yet decoded."""
     return (
         responses.where(is_answered())
         .select("site", "url", F.posexplode(html_text.anchors(F.col("body"))))
-        .toDF(*keys, "anchor")
+        .toDF(*_LINK_KEY, "anchor")
         .withColumn("position", F.col("position") + 1)
-        .withColumns({"href": html_text.raw_href(anchor), "link_text": html_text.raw_text(anchor)})
-        .withColumns(
-            {"href": html_text.decode_attribute(href), "link_text": html_text.decode_text(text)}
-        )
-        .select(*keys, evaluated_once(href, strip(text).alias("link_text")))
+        .withColumn("href", html_text.raw_href(F.col("anchor")))
+    )
+
+
+def _links(responses: DataFrame) -> DataFrame:
+    href, text = F.col("href"), F.col("link_text")
+    decoded = {"href": html_text.decode_attribute(href), "link_text": html_text.decode_text(text)}
+    return (
+        _anchors(responses)
+        .withColumn("link_text", html_text.raw_text(F.col("anchor")))
+        .withColumns(decoded)
+        .select(*_LINK_KEY, evaluated_once(href, strip(text).alias("link_text")))
     )
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rxmill.functions import months
-from rxmill.functions.evaluation import evaluated_once
-from rxmill.functions.ratios import ratio
-from rxmill.functions.trend_model import TrendModel
+from rxmill.functions.ratios import unit_cost
+from rxmill.functions.trend_model import Series, TrendModel
 from rxmill.operators import totals
 from rxmill.schemas import MONEY, UNIT_COST
 
@@ -32,7 +31,7 @@ def monthly_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Items, cost and cost per item per key and month, dated ``ds``, from labelled months."""
     return totals.sum_by(rows, *keys, "year_month").withColumns(
         {
-            "cpi": ratio("nic", "items").rounded(4, precision=22, half_even=True),
+            "cpi": unit_cost("nic", "items", 4, precision=22, half_even=True),
             "ds": months.first_day(F.col("year_month")),
         }
     )
@@ -63,10 +62,15 @@ def series(packed: DataFrame) -> DataFrame:
     return packed.select(*keys_of(packed), F.inline(F.array(*split)))
 
 
-def fit_measure(model: TrendModel, points: Column) -> Column:
-    """The model fitted to some of the months on a row of ``series``."""
+def measure_of(points: Column) -> Series:
+    """Some of the months on a row of ``series``, with the prior that goes with its measure."""
     priors = F.create_map(*(F.lit(part) for pair in BEND_PRIORS.items() for part in pair))
-    return model.fit(points["ds"], points["actual"], priors[F.col("measure")])
+    return Series(points["ds"], points["actual"], priors[F.col("measure")])
+
+
+def field_of_history(name: str, bend_prior: float) -> Series:
+    """One field of the months on a row of ``histories``."""
+    return Series(F.col("history.ds"), F.col("history")[name], bend_prior)
 
 
 def is_long_enough() -> Column:
@@ -81,27 +85,29 @@ def too_short(packed: DataFrame) -> DataFrame:
 
 
 def calendar(packed: DataFrame, months_ahead: int = MONTHS_AHEAD) -> DataFrame:
-    """One row per observed month of each history, as ``month``, and per month after its last."""
-    observed = F.size("history")
-    places = F.sequence(F.lit(0), observed + months_ahead - 1)
-    ahead = F.add_months(F.element_at("history", -1)["ds"], F.col("place") - observed + 1)
-    return (
-        packed.withColumn("place", F.explode(places))
-        .withColumn("month", F.get("history", F.col("place")))
-        .withColumns({"ds": F.coalesce("month.ds", ahead), "is_forecast": F.isnull("month")})
-        .drop("history", "place")
-    )
+    """The months that a forecast covers: those observed, and those after a history's last."""
+    return _months(packed, _covered_days(months_ahead)).drop("month")
+
+
+def predicted_months(
+    packed: DataFrame, model: TrendModel, months_ahead: int = MONTHS_AHEAD, **fits: Series
+) -> DataFrame:
+    """The ``calendar`` of every history that is long enough, with a prediction per named series.
+
+    ``month`` holds what was observed, and is null for the future.
+    """
+    days = _covered_days(months_ahead)
+    predictions = (model.predict(fit, days).alias(name) for name, fit in fits.items())
+    return _months(packed.where(is_long_enough()), days, *predictions)
 
 
 def forecast_series(
     measure_series: DataFrame, model: TrendModel = DEFAULT_MODEL, months_ahead: int = MONTHS_AHEAD
 ) -> DataFrame:
     """The fitted and future values of every row of ``series``, with intervals and unclipped."""
-    fitted = measure_series.where(is_long_enough()).withColumn(
-        "fitted", fit_measure(model, F.col("history"))
-    )
-    yhat, margin = F.col("fitted_value"), F.col("fitted_margin")
-    return evaluate(calendar(fitted, months_ahead), model, "fitted").select(
+    rows = predicted_months(measure_series, model, months_ahead, fit=measure_of(F.col("history")))
+    yhat, margin = F.col("fit.value"), F.col("fit.margin")
+    return rows.select(
         *keys_of(measure_series),
         "ds",
         "month.actual",
@@ -119,13 +125,8 @@ def forecast_table(
 
     Cost per item is modelled as a series of its own, not derived from the other two.
     """
-    history = F.col("history")
-    fits = {
-        measure: model.fit(history["ds"], history[measure], F.lit(prior))
-        for measure, prior in BEND_PRIORS.items()
-    }
-    fitted = packed.where(is_long_enough()).withColumns(fits)
-    return evaluate(calendar(fitted, months_ahead), model, *fits).select(
+    fits = {measure: field_of_history(measure, prior) for measure, prior in BEND_PRIORS.items()}
+    return predicted_months(packed, model, months_ahead, **fits).select(
         *keys_of(packed),
         months.label_of_date(F.col("ds")).alias("year_month"),
         F.col("month.items").alias("actual_items"),
@@ -136,20 +137,12 @@ def forecast_table(
     )
 
 
-def evaluate(dated: DataFrame, model: TrendModel, *fits: str) -> DataFrame:
-    """Swap each column of coefficients for ``<fit>_value`` and ``<fit>_margin`` at ``ds``."""
-    day = F.col("ds")
-    values = [model.predict(F.col(name), day).alias(f"{name}_value") for name in fits]
-    margins = [model.margin(F.col(name), day).alias(f"{name}_margin") for name in fits]
-    return dated.select("*", evaluated_once(*values, *margins)).drop(*fits)
-
-
 def stored_forecast(fit: str, kind: DecimalType) -> list[Column]:
-    """An evaluated fit as forecast, lower and upper bound, to two places with halves to even.
+    """A prediction as forecast, lower and upper bound, to two places with halves to even.
 
     Only the upper bound can be negative. A runaway projection stops at what the type can hold.
     """
-    value, margin = F.col(f"{fit}_value"), F.col(f"{fit}_margin")
+    value, margin = F.col(fit)["value"], F.col(fit)["margin"]
     most = 0.99999999 * 10 ** (kind.precision - kind.scale)
 
     def stored(amount: Column, least: float) -> Column:
@@ -167,7 +160,7 @@ def items_coefficients(packed: DataFrame, model: TrendModel, min_months: int = 3
     """Level, growth, bend, noise and season of the items of every history that is long enough."""
     history = F.col("history")
     largest = F.greatest(F.array_max(history["items"]), -F.array_min(history["items"]))
-    fitted = model.fit(history["ds"], history["items"], F.lit(BEND_PRIORS["items"]))
+    fitted = model.coefficients(field_of_history("items", BEND_PRIORS["items"]))
     return (
         packed.where((F.size(history) >= min_months) & (largest > 0))
         .withColumn("fitted", fitted)
@@ -175,7 +168,7 @@ def items_coefficients(packed: DataFrame, model: TrendModel, min_months: int = 3
             *keys_of(packed),
             F.size(history).cast("long").alias("n_months"),
             largest.alias("y_scale"),
-            *(f"fitted.{name}" for name in ("m", "k", "delta", "sigma", "beta")),
+            "fitted.*",
         )
     )
 
@@ -210,5 +203,17 @@ def planning_summary(national_forecast: DataFrame, mapes: DataFrame) -> DataFram
     )
 
 
+def _covered_days(months_ahead: int) -> Column:
+    last, one_month = F.array_max("history.ds"), F.make_ym_interval(months=F.lit(1))
+    from_last = F.sequence(last, F.add_months(last, months_ahead), one_month)
+    return F.array_union("history.ds", from_last)
+
+
+def _months(packed: DataFrame, days: Column, *per_day: Column) -> DataFrame:
+    side_by_side = F.arrays_zip(days.alias("ds"), F.col("history").alias("month"), *per_day)
+    unpacked = packed.select(*keys_of(packed), F.inline(side_by_side))
+    return unpacked.withColumn("is_forecast", F.isnull("month"))
+
+
 def _actual(value: Column) -> Column:
     return value.cast("double").alias("actual")

@@ -26,20 +26,20 @@ def members(staged: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def new_rows(offered: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    """The offered rows whose natural key a warehouse table lacks, once each and with fresh ids.
+def new_rows(offered: DataFrame, stored: DataFrame, table: str, used_ids: DataFrame) -> DataFrame:
+    """The offered rows whose natural key the stored ones lack, once each and with fresh ids.
 
     ``times_offered`` tells how many offered rows had that key.
     """
     key, id_column = NATURAL_KEYS[table], ID_COLUMNS[table]
     values = (F.first(name).alias(name) for name in stored.columns if name not in (id_column, *key))
     distinct = offered.groupBy(key).agg(F.count("*").alias("times_offered"), *values)
-    return distinct.join(stored, key, "anti").withColumn(id_column, fresh_id(stored, id_column))
+    return distinct.join(stored, key, "anti").withColumn(id_column, fresh_id(used_ids, id_column))
 
 
-def fresh_id(stored: DataFrame, id_column: str) -> Column:
-    """A positive id above all stored ones. Tasks draw from ranges of their own, leaving holes."""
-    highest = stored.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
+def fresh_id(used_ids: DataFrame, id_column: str) -> Column:
+    """A positive id above all used ones. Tasks draw from ranges of their own, leaving holes."""
+    highest = used_ids.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
     return highest + 1 + F.monotonically_increasing_id()
 
 

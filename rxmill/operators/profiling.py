@@ -94,7 +94,9 @@ def monthly_coverage_approx(lines: DataFrame) -> DataFrame:
     def distinct(name: str) -> Column:
         # Sketches skip empty text, which is a value here, so they are fed hashes.
         fingerprint = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, SKETCH_BITS))
+        sketch = F.hll_sketch_agg(fingerprint, SKETCH_BITS)
+        # Only a merged sketch gives an estimate that does not depend on the order of the rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         lines.where(F.col("year_month").isNotNull())

@@ -76,19 +76,13 @@ def forecast_without_cost_spikes(
         "excess_nic",
         F.when(~F.col("is_spike"), F.col("nic")).alias("regular_nic"),
     )
-    history, prior = F.col("history"), F.lit(forecasting.BEND_PRIORS["nic"])
+    flagged = flag_cost_spikes(monthly, "region_id", rule)
+    packed = flagged.groupBy("region_id").agg(F.sort_array(F.collect_list(month)).alias("history"))
     fits = {
-        "nic": model.fit(history["ds"], history["regular_nic"], prior),
-        "with_spikes": model.fit(history["ds"], history["nic"], prior),
+        name: forecasting.field_of_history(values, forecasting.BEND_PRIORS["nic"])
+        for name, values in (("nic", "regular_nic"), ("with_spikes", "nic"))
     }
-    fitted = (
-        flag_cost_spikes(monthly, "region_id", rule)
-        .groupBy("region_id")
-        .agg(F.sort_array(F.collect_list(month)).alias("history"))
-        .where(forecasting.is_long_enough())
-        .withColumns(fits)
-    )
-    return forecasting.evaluate(forecasting.calendar(fitted), model, *fits).select(
+    return forecasting.predicted_months(packed, model, **fits).select(
         F.when(F.col("region_id").isNull(), "national").otherwise("region").alias("scope"),
         "region_id",
         months.label_of_date(F.col("ds")).alias("year_month"),

@@ -123,12 +123,13 @@ def _judged(lines: DataFrame, substances: Substances) -> DataFrame:
     if "skip_reason" in lines.columns:
         verdict = F.coalesce("skip_reason", verdict)
     prepared = {
-        "region_name": text.strip(F.col("region_name")),
         SUBSTANCE: text.strip(F.col(SUBSTANCE)),
         "items_value": number(lines, "items"),
         "nic_value": number(lines, "nic"),
     }
-    return lines.withColumns(prepared).withColumn("verdict", verdict)
+    judged = lines.withColumns(prepared).withColumn("verdict", verdict)
+    region = F.when(F.col("verdict") == RETAINED, text.strip(F.col("region_name")))
+    return judged.withColumn("region_name", region)
 
 
 def _any_null(*names: str) -> Column:

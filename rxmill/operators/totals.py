@@ -8,7 +8,7 @@ Facts whose id a joined dimension lacks drop out.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.functions.ratios import Ratio, ratio
+from rxmill.functions.ratios import Ratio, ratio, unit_cost
 from rxmill.schemas import MONEY, SUBSTANCE
 
 
@@ -84,4 +84,4 @@ def volume_and_cost() -> list[Column]:
 
 def headline() -> list[Column]:
     """Items, cost and cost per item as reports show them."""
-    return [*volume_and_cost(), cost_per_item().rounded(2).alias("mean_cost_per_item")]
+    return [*volume_and_cost(), unit_cost("nic", "items").alias("mean_cost_per_item")]

@@ -61,8 +61,7 @@ def series_too_short(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The months that each region's forecast covers: those observed and the twelve after them."""
-    months = forecasting.calendar(_regional_histories(spark, folder))
-    return months.select(*REGION, "ds", "is_forecast")
+    return forecasting.calendar(_regional_histories(spark, folder))
 
 
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:

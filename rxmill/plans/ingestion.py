@@ -9,12 +9,12 @@ from rxmill.plans.inputs import continue_landing_zone, extract, write_staged
 from rxmill.schemas import COMBINED, STAGED
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import materialize, scratch_folder
-from rxmill.sources.tables import read_table, read_tables
+from rxmill.sources.tables import read_table, read_tables, read_texts
 
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every link on the fetched pages, with its text and absolute address."""
-    return discovery.extract_links(read_table(spark, folder, "portal_responses"))
+    return discovery.extract_links(read_texts(spark, folder, "portal_responses"))
 
 
 def discover_resources(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def resolve_download_urls(
     spark: SparkSession, folder: str, start_month: str = FIRST_MONTH
 ) -> DataFrame:
     """The address of the CSV file of each site and month from the start month on."""
-    responses = read_table(spark, folder, "portal_responses")
+    responses = read_texts(spark, folder, "portal_responses")
     return discovery.resolve_download_urls(responses, start_month)
 
 
@@ -53,22 +53,21 @@ def collect_monthly_files(
 ) -> DataFrame:
     """Fetch the months that are still missing into a landing folder, and log every attempt."""
     zone = continue_landing_zone(spark, folder, target or scratch_folder(spark, "landing"))
-    return collect.collect(read_table(spark, folder, "portal_responses"), zone, start_month)
+    return collect.collect(read_texts(spark, folder, "portal_responses"), zone, start_month)
 
 
 def ingest_summary(spark: SparkSession, folder: str, start_month: str = FIRST_MONTH) -> DataFrame:
     """Per site: months found, saved and failed, files read and failed, and rows combined."""
-    responses, log, files = read_tables(
-        spark, folder, "portal_responses", "download_log", "landed_files"
-    )
+    responses = read_texts(spark, folder, "portal_responses")
+    log, files = read_tables(spark, folder, "download_log", "landed_files")
     offered = discovery.resolve_download_urls(responses, start_month)
     worklist = materialize(downloads.with_download_state(offered, log, files), "download-worklist")
-    return downloads.ingest_summary(worklist, responses, files)
+    return downloads.ingest_summary(worklist, responses, read_texts(spark, folder, "landed_files"))
 
 
 def landed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed CSV file's period, size, records, missing columns and whether it can be read."""
-    return combining.audit_files(read_table(spark, folder, "landed_files"))
+    return combining.audit_files(read_texts(spark, folder, "landed_files"))
 
 
 def landing_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,14 +78,15 @@ def landing_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def combine_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
     """All usable landed files as one five-column extract, written as CSV and read back."""
     output = Output(scratch_folder(spark, "combined"), "csv")
-    report = combine.combine(read_table(spark, folder, "landed_files"), output)
+    report = combine.combine(read_texts(spark, folder, "landed_files"), output)
     return output.read(spark, COMBINED) if report.files_read else spark.createDataFrame([], COMBINED)
 
 
 def stage_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows straight from the text of the landed files."""
     output = Output(scratch_folder(spark, "staged"))
-    stage.stage_files(*read_tables(spark, folder, "landed_files", "substance_list"), output)
+    files = read_texts(spark, folder, "landed_files")
+    stage.stage_files(files, read_table(spark, folder, "substance_list"), output)
     return output.read(spark, STAGED)
 
 

@@ -7,15 +7,14 @@ from rxmill.operators import staging
 from rxmill.sources.landing import LandingZone
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import scratch_folder
-from rxmill.sources.tables import read_facts_with, read_tables
+from rxmill.sources.tables import read_facts_with, read_table, read_tables, read_texts
 
 
 def continue_landing_zone(spark: SparkSession, folder: str, target: str) -> LandingZone:
     """A landing zone at ``target`` that carries on from the folder's files and download log."""
-    earlier_log, earlier_files = read_tables(spark, folder, "download_log", "landed_files")
-    zone = LandingZone(spark, target, archive=earlier_files)
+    zone = LandingZone(spark, target, archive=read_texts(spark, folder, "landed_files"))
     if not zone.log.loads():
-        zone.log.append(earlier_log)
+        zone.log.append(read_table(spark, folder, "download_log"))
     return zone
 
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.jobs import export
-from rxmill.operators import comparisons, drilldown, forecast_reports, influencers, time_measures
+from rxmill.operators import (
+    comparisons,
+    cost_causes,
+    drilldown,
+    forecast_reports,
+    influencers,
+    time_measures,
+)
 from rxmill.plans.defaults import BASE_YEAR, PRICE_BREAK_YEAR, TARGET_YEAR, WAREHOUSE_YEARS
 from rxmill.schemas import DIMENSIONS
 from rxmill.sources.scratch import scratch_folder
@@ -55,6 +62,26 @@ def cost_change_attribution(
     return comparisons.cost_change_attribution(*tables, base_year, target_year)
 
 
+def cost_change_bridge(
+    spark: SparkSession, folder: str, base_year: int = BASE_YEAR, target_year: int = TARGET_YEAR
+) -> DataFrame:
+    """Each drug's change in cost between two years, split into volume, mix and price."""
+    tables = read_facts_with(spark, folder, "dates", "drugs")
+    return cost_causes.cost_change_bridge(*tables, base_year, target_year)
+
+
+def region_cost_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a region is dear because of the drugs it prescribes or the prices it pays."""
+    return cost_causes.region_cost_bridge(*read_facts_with(spark, folder, "regions", "drugs"))
+
+
+def drug_price_shifts(
+    spark: SparkSession, folder: str, months: int = cost_causes.SHIFT_MONTHS
+) -> DataFrame:
+    """The month at which each drug's cost per item shifted most: where a forecast should bend."""
+    return cost_causes.drug_price_shifts(*read_facts_with(spark, folder, "dates", "drugs"), months)
+
+
 def drug_efficiency(
     spark: SparkSession, folder: str, threshold: float = comparisons.EFFICIENCY_THRESHOLD
 ) -> DataFrame:

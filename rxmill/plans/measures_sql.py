@@ -87,6 +87,73 @@ FROM (FROM yearly WHERE year = {BASE_YEAR}) old
 FULL JOIN (FROM yearly WHERE year = {PRICE_BREAK_YEAR}) t USING (bnf_chemical_substance)
 """
 
+COST_CHANGE_BRIDGE = f"""
+WITH yearly AS (
+    SELECT bnf_chemical_substance, year, {SUMS}
+    FROM prescriptions JOIN dates USING (date_id) JOIN drugs USING (drug_id) GROUP BY ALL
+), paired AS (
+    SELECT bnf_chemical_substance, coalesce(old.pence, 0) AS old_pence,
+        old.items AS old_items, nullif(t.items, 0) AS new_items,
+        sum(old.items) OVER () AS all_old, coalesce(sum(t.items) OVER (), 0) AS all_new,
+        {pounds("coalesce(old.pence, 0)")} AS base_cost,
+        {pounds("coalesce(t.pence, 0)")} AS target_cost
+    FROM (FROM yearly WHERE year = {BASE_YEAR}) old
+    FULL JOIN (FROM yearly WHERE year = {TARGET_YEAR}) t USING (bnf_chemical_substance)
+), steps AS (
+    SELECT *,
+        coalesce({rounded("old_pence * all_new", "100 * all_old", 2)}, target_cost) AS in_step,
+        coalesce({rounded("old_pence * new_items", "100 * old_items", 2)}, target_cost) AS remixed
+    FROM paired
+)
+SELECT bnf_chemical_substance, base_cost,
+    CAST(in_step - base_cost AS DECIMAL(18, 2)) AS volume_effect,
+    CAST(remixed - in_step AS DECIMAL(18, 2)) AS mix_effect,
+    CAST(target_cost - remixed AS DECIMAL(18, 2)) AS price_effect, target_cost
+FROM steps
+"""
+
+REGION_COST_BRIDGE = f"""
+WITH cells AS (
+    SELECT *, sum(items) OVER same_drug AS drug_items, sum(pence) OVER same_drug AS drug_pence,
+        sum(items) OVER () AS all_items, sum(pence) OVER () AS all_pence
+    FROM (
+        SELECT region_name, drug_id, {SUMS}
+        FROM prescriptions JOIN regions USING (region_id) JOIN drugs USING (drug_id) GROUP BY ALL
+    ) WINDOW same_drug AS (PARTITION BY drug_id)
+), per_region AS (
+    SELECT region_name, all_items, all_pence, CAST(sum(items) AS BIGINT) AS total_items,
+        {pounds("sum(pence)")} AS total_cost_gbp,
+        sum(coalesce({rounded("drug_pence * items", "100 * drug_items", 2)}, {pounds("pence")}))
+            AS expected
+    FROM cells GROUP BY 1, 2, 3
+)
+SELECT region_name, total_items,
+    {rounded("all_pence * total_items", "100 * all_items", 2)} AS cost_at_national_cpi,
+    CAST(expected - cost_at_national_cpi AS DECIMAL(18, 2)) AS mix_effect,
+    CAST(total_cost_gbp - expected AS DECIMAL(18, 2)) AS price_effect, total_cost_gbp
+FROM per_region
+"""
+
+DRUG_PRICE_SHIFTS = f"""
+WITH monthly AS (
+    SELECT bnf_chemical_substance, year_month, year * 12 + month AS month_index, {SUMS}
+    FROM prescriptions JOIN dates USING (date_id) JOIN drugs USING (drug_id) GROUP BY ALL
+), spans AS (
+    SELECT bnf_chemical_substance, t.year_month, near.month_index >= t.month_index AS is_after,
+        {rounded("sum(near.pence)", "100 * sum(near.items)", 4, 22)} AS cpi
+    FROM monthly t JOIN monthly near USING (bnf_chemical_substance)
+    WHERE near.month_index - t.month_index BETWEEN -6 AND 5 GROUP BY 1, 2, 3 HAVING count(*) > 3
+)
+SELECT bnf_chemical_substance, year_month, old.cpi AS cpi_before, t.cpi AS cpi_after,
+    {change("t.cpi * 10000", "old.cpi * 10000")} AS pct_change
+FROM spans old JOIN spans t USING (bnf_chemical_substance, year_month)
+WHERE t.is_after AND NOT old.is_after AND old.cpi > 0 AND t.cpi > 0
+QUALIFY row_number() OVER (
+    PARTITION BY bnf_chemical_substance
+    ORDER BY (greatest(old.cpi, t.cpi) * 10000) / (least(old.cpi, t.cpi) * 10000) DESC, year_month
+) = 1
+"""
+
 DRUG_EFFICIENCY = f"""
 SELECT bnf_chemical_substance, CAST(items AS BIGINT) AS total_items,
     {rounded("100 * items", "all_items", 3)} AS pct_of_items,

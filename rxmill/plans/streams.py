@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmill.operators import totals
 from rxmill.schemas import FILE_KEY, LINE_COLUMNS
 from rxmill.sources.scratch import scratch_folder
-from rxmill.sources.tables import read_table, stream_table
+from rxmill.sources.tables import for_parsing, read_table, stream_table
 from rxmill.streaming.file_loads import follow_landed_files
 from rxmill.streaming.running_totals import follow_download_status, follow_staged_totals
 
@@ -18,7 +18,7 @@ def stream_landed_files_load(
 ) -> DataFrame:
     """The facts after loading each landed file once, with the file that each fact came from."""
     warehouse = follow_landed_files(
-        stream_table(spark, folder, "landed_files"),
+        for_parsing(stream_table(spark, folder, "landed_files"), folder, "landed_files"),
         read_table(spark, folder, "substance_list"),
         target or scratch_folder(spark, "streamed-warehouse"),
     )

@@ -1,7 +1,6 @@
 """Declared schemas of every table and file that the library reads or writes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -17,6 +16,10 @@ GRAIN = ("year_month", "region_name", SUBSTANCE)
 LINE_COLUMNS = (*GRAIN, "items", "nic")
 FILE_KEY = ("site", "filename")
 
+# A month's file is saved as PCA_<YYYYMM>.csv.
+FILE_PREFIX = "PCA_"
+FILE_SUFFIX = ".csv"
+
 
 def struct(**fields: T.DataType) -> T.StructType:
     """A schema with the given columns, in order."""
@@ -30,7 +33,8 @@ def concatenate(*schemas: T.StructType) -> T.StructType:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
 
 
 PORTAL_RESPONSES = struct(url=TEXT, site=TEXT, fetched_at=INSTANT, http_status=INT, body=TEXT)
@@ -56,6 +60,7 @@ PRESCRIBING_ROWS = struct(
 )
 SUBSTANCE_LIST = struct(bnf_chemical_substance=TEXT)
 
+FILE_LISTING = struct(site=TEXT, filename=TEXT, landed_at=INSTANT, size_bytes=BIGINT)
 COMBINED = struct(**dict.fromkeys((*FILE_KEY, *LINE_COLUMNS), TEXT))
 STAGED = struct(
     year=INT,

@@ -9,6 +9,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with more in it than markers and unfinished work."""
+    store, target = _locate(spark, path)
+    if not store.isDirectory(target):
+        return store.exists(target)
+    return len(store.listStatus(target, _names_like(spark, "[!_.]*"))) > 0
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError``, saying what is missing, unless the path exists."""
     if not exists(spark, path):
@@ -39,8 +47,7 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     if not store.isDirectory(target):
         return []
     prefix = f"{column}="
-    only_partitions = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-    found = store.listStatus(target, only_partitions)
+    found = store.listStatus(target, _names_like(spark, f"{prefix}*"))
     return [status.getPath().getName().removeprefix(prefix) for status in found]
 
 
@@ -65,6 +72,10 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def _names_like(spark: SparkSession, pattern: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
+
 def _locate(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,42 +1,18 @@
-"""The landing zone: raw files exactly as they were received, and the log of every download.
+"""The landing zone: raw files exactly as they were received, and the log of every download."""
 
-Files lie at ``<folder>/<site>/<filename>``. Executors list, read and save them themselves, because
-Spark's own file sources leave out empty files and its writers choose their own file names.
-"""
-
-import re
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill import schemas
-from rxmill.schemas import BIGINT, FILE_KEY, INSTANT, TEXT
-from rxmill.sources import filesystem
+from rxmill.schemas import FILE_KEY, FILE_SUFFIX, INSTANT, LANDED_FILES
+from rxmill.sources import filesystem, folders, pieces
 from rxmill.sources.scratch import materialize
 from rxmill.sources.tables import StoredTable, table_in
 
-Batches = Iterator[pa.RecordBatch]
-
-LISTING = schemas.struct(site=TEXT, filename=TEXT, landed_at=INSTANT, size_bytes=BIGINT)
-FILES = schemas.concatenate(LISTING, schemas.struct(content=TEXT))
-RECEIPTS = schemas.struct(site=TEXT, filename=TEXT, size_bytes=BIGINT, error=TEXT)
-
-MAX_BATCH_BYTES = 32 * 1024 * 1024
-_SAFE_NAME = re.compile(r"[^./\\\x00][^/\\\x00]*")
-
-
-@dataclass(frozen=True)
-class Holdings:
-    """The files of a landing zone: ``names`` has site and filename, ``files`` the content too."""
-
-    names: DataFrame
-    files: DataFrame
+PIECE_BYTES = 32 * 1024 * 1024
+TASK_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,40 +37,48 @@ class LandingZone:
         """The download log, which only ever grows."""
         return table_in(self.spark, self.folder, "download_log")
 
-    def holdings(self) -> Holdings:
-        """What the zone holds at this moment. The folder is listed once, and no file is read yet."""
-        archive = self.archive
-        if archive is None:
-            archive = self.spark.createDataFrame([], schemas.LANDED_FILES).limit(0)
-        archived = archive.select(*FILE_KEY, "content")
+    def names(self) -> DataFrame:
+        """The site and filename of every file that the zone holds."""
+        archived = self._archived().select(*FILE_KEY)
         if not filesystem.exists(self.spark, self.raw_folder):
-            return Holdings(archived.select(*FILE_KEY), archived)
-        listing = materialize(list_folder(self.spark, self.raw_folder), "listing")
-        archived = archived.join(listing, [*FILE_KEY], "anti")
-        return Holdings(
-            archived.select(*FILE_KEY).union(listing.select(*FILE_KEY)),
-            archived.union(_with_content(listing, self.raw_folder).select(archived.columns)),
-        )
+            return archived
+        saved = folders.list_files(self.spark, self.raw_folder).select(*FILE_KEY)
+        return archived.union(saved).distinct()
 
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The text of the files with the wanted sites and filenames; no other file is opened."""
+        key = [*FILE_KEY]
+        if not filesystem.exists(self.spark, self.raw_folder):
+            return self._archived().join(wanted, key, "semi")
+        listing = folders.list_files(self.spark, self.raw_folder).join(wanted, key, "semi")
+        saved = _Snapshot.of(listing)
+        archived = self._archived().join(wanted.join(saved.listing, key, "anti"), key, "semi")
+        whole = archived.withColumn("continues", F.lit(False))
+        return whole.union(saved.read(self.raw_folder, PIECE_BYTES).select(whole.columns))
+
+    def _archived(self) -> DataFrame:
+        rows = self.archive
+        if rows is None:
+            rows = self.spark.createDataFrame([], LANDED_FILES).limit(0)
+        return rows.select(*FILE_KEY, "content")
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a landing folder, empty ones included and hidden ones left out.
 
-    Files that lie directly in the folder have the site ``''``.
+def read_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The CSV files that a landing folder has now, with their text; null if that is not UTF-8.
+
+    A file of more than ``piece_bytes`` comes as several rows, each starting with the header.
+    ``continues`` marks all but the first of them.
     """
-    filesystem.require(spark, folder, "landing folder")
-    root = filesystem.uri(spark, folder)
-    sites = spark.range(1, numPartitions=1).mapInArrow(partial(_list_sites, root), "site string")
-    return _spread(sites, "site").mapInArrow(partial(_list_files, root), LISTING)
+    return read_listed(folders.list_files(spark, folder), folder, piece_bytes)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that a landing folder has now, each with its text; null if that is not UTF-8."""
-    return _with_content(materialize(list_folder(spark, folder), "listing"), folder)
+def read_listed(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Like ``read_folder``, for the listed files only."""
+    return _Snapshot.of(listing).read(folder, piece_bytes)
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the site folders of a landing folder: each new, non-empty file is read once."""
+def stream_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the site folders of a landing folder: each new, non-empty file is listed once."""
     filesystem.require(spark, folder, "landing folder")
     files = spark.readStream.load(
         f"{folder}/*/*",
@@ -106,109 +90,34 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.element_at(F.split("path", "/"), -2).alias("site"),
         F.element_at(F.split("path", "/"), -1).alias("filename"),
         F.col("modificationTime").cast(INSTANT).alias("landed_at"),
-        F.try_validate_utf8(F.col("content").cast(TEXT)).alias("content"),
+        F.col("length").alias("size_bytes"),
     )
 
 
-def save_files(files: DataFrame, folder: str) -> DataFrame:
-    """Save each ``content`` under its site and filename when the result is computed.
-
-    Gives one receipt per file, with its size and the error if it could not be saved. A file takes
-    its name only once it is whole, so tasks can be lost or repeated at any point.
-    """
-    root = filesystem.uri(files.sparkSession, folder)
-    bodies = files.select(*FILE_KEY, F.col("content").cast("binary"))
-    return bodies.mapInArrow(partial(_save_files, root), RECEIPTS)
-
-
-def _with_content(listing: DataFrame, folder: str) -> DataFrame:
-    root = filesystem.uri(listing.sparkSession, folder)
-    return _spread(listing, *FILE_KEY).mapInArrow(partial(_read_files, root), FILES)
-
-
-def _spread(names: DataFrame, *columns: str) -> DataFrame:
-    """A fixed partition count: judged by their size, mere names would all go to one task."""
-    spark = names.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return names.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
-
-
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
-
-
-def _site_folder(base: str, site: str) -> str:
-    return f"{base}/{site}" if site else base
-
-
-def _visible(store: fs.FileSystem, folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
-    entries = store.get_file_info(fs.FileSelector(folder))
-    return [entry for entry in entries if entry.type == kind and entry.base_name[0] != "."]
-
-
-def _list_sites(root: str, _: Batches) -> Batches:
-    store, base = _connect(root)
-    sites = [entry.base_name for entry in _visible(store, base, fs.FileType.Directory)]
-    yield pa.record_batch({"site": ["", *sites]})
-
-
-def _list_files(root: str, batches: Batches) -> Batches:
-    store, base = _connect(root)
-    for batch in batches:
-        for site in batch["site"].to_pylist():
-            found = _visible(store, _site_folder(base, site), fs.FileType.File)
-            if found:
-                columns = [
-                    [site] * len(found),
-                    [entry.base_name for entry in found],
-                    [entry.mtime.replace(tzinfo=None) for entry in found],
-                    [entry.size for entry in found],
-                ]
-                yield pa.record_batch(columns, names=LISTING.names)
-
-
-def _read_files(root: str, batches: Batches) -> Batches:
-    store, base = _connect(root)
-    for batch in batches:
-        texts, held_bytes = [], 0
-        for done, file in enumerate(batch.to_pylist(), start=1):
-            texts.append(_read_text(store, f"{_site_folder(base, file['site'])}/{file['filename']}"))
-            held_bytes += file["size_bytes"]
-            if held_bytes >= MAX_BATCH_BYTES or done == len(batch):
-                listed = batch.slice(done - len(texts), len(texts))
-                yield listed.append_column("content", pa.array(texts, pa.string()))
-                texts, held_bytes = [], 0
-
-
-def _read_text(store: fs.FileSystem, path: str) -> str | None:
-    with store.open_input_stream(path, compression=None) as stream:
-        try:
-            return stream.read().decode("utf-8")
-        except UnicodeDecodeError:
-            return None
-
-
-def _save_files(root: str, batches: Batches) -> Batches:
-    store, base = _connect(root)
-    for batch in batches:
-        files = batch.to_pylist()
-        sizes = pa.array([len(file["content"]) for file in files], pa.int64())
-        errors = pa.array([_save_file(store, base, **file) for file in files], pa.string())
-        yield pa.record_batch([batch["site"], batch["filename"], sizes, errors], RECEIPTS.names)
-
-
-def _save_file(
-    store: fs.FileSystem, base: str, site: str, filename: str, content: bytes
-) -> str | None:
-    """Returns what went wrong, if anything, so that one file cannot stop the others."""
-    if not (_SAFE_NAME.fullmatch(site) and _SAFE_NAME.fullmatch(filename)):
-        return f"Not a usable file name: {site}/{filename}"
-    unfinished = f"{base}/{site}/.{uuid.uuid4().hex}.part"
-    try:
-        store.create_dir(f"{base}/{site}")
-        with store.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
-        store.move(unfinished, f"{base}/{site}/{filename}")
-    except OSError as error:
-        return f"Could not save the file: {error}"
-    return None
+@dataclass(frozen=True)
+class _Snapshot:
+    """A listing of CSV files that is written down, so that every later pass sees the same ones."""
+
+    listing: DataFrame
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, listing: DataFrame) -> "_Snapshot":
+        sizes = Observation()
+        measured = listing.where(F.col("filename").endswith(FILE_SUFFIX)).observe(
+            sizes, F.sum("size_bytes").alias("total"), F.max("size_bytes").alias("largest")
+        )
+        written = materialize(measured, "listing")
+        return cls(written, sizes.get["total"] or 0, sizes.get["largest"] or 0)
+
+    def read(self, folder: str, piece_bytes: int) -> DataFrame:
+        cores = self.listing.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self.total_bytes // TASK_BYTES)
+        read = partial(folders.read_pieces, folder=folder, tasks=tasks)
+        is_large = F.col("size_bytes") > piece_bytes
+        parts = pieces.uncut(self.listing.where(~is_large))
+        if self.largest_bytes > piece_bytes:
+            parts = parts.union(pieces.cut(self.listing.where(is_large), read, piece_bytes))
+        continues = (F.col("start") > 0).alias("continues")
+        return read(parts).select(*self.listing.columns, "content", continues)

@@ -29,8 +29,8 @@ class Output:
             raise ValueError(f"Unknown format {self.format!r}; choose one of {FORMATS}")
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether the stage has written anything here."""
-        return filesystem.exists(spark, self.path)
+        """Whether the stage has written anything here; the leftovers of a failure do not count."""
+        return filesystem.has_data(spark, self.path)
 
     def write(self, rows: DataFrame) -> None:
         """Write the rows in place of an earlier output. CSV files start with a header."""
@@ -39,12 +39,16 @@ class Output:
 
     def column_names(self, spark: SparkSession) -> list[str]:
         """The names in a header or footer of the output; no rows are read."""
-        filesystem.require(spark, self.path, "input")
+        self._require(spark)
         options = _CSV if self.format == "csv" else {}
         return spark.read.load(self.path, format=self.format, **options).columns
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the rows with a declared schema; ``FileNotFoundError`` if there is no output."""
-        filesystem.require(spark, self.path, "input")
+        self._require(spark)
         options = {**_CSV_READING, "mode": "FAILFAST"} if self.format == "csv" else {}
         return spark.read.load(self.path, format=self.format, schema=schema, **options)
+
+    def _require(self, spark: SparkSession) -> None:
+        if not self.exists(spark):
+            raise FileNotFoundError(f"No input at {self.path}; run the stage that writes it first")

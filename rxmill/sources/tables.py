@@ -22,6 +22,12 @@ COMPLETE_MARKER = "_COMPLETE"
 LOOKUP_TABLES = ("dates", "drugs", "substance_list")
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
+# Tables whose rows are whole pages or files, with their keys. Spark gives a task at least 4 MiB of
+# a table, but 64 KiB of such well compressed text is already worth a task of its own.
+TEXT_TABLES = {"portal_responses": ("url",), "landed_files": schemas.FILE_KEY}
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+MIN_TEXT_TASK_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class Load:
@@ -130,6 +136,20 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of pages or files for parsing."""
+    return for_parsing(read_table(spark, folder, name), folder, name)
+
+
+def for_parsing(texts: DataFrame, folder: str, name: str) -> DataFrame:
+    """Spread a table's rows over the cores if its scan cannot fill them; a large one stays put."""
+    spark = texts.sparkSession
+    size = filesystem.size_in_bytes(spark, table_in(spark, folder, name).path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TEXT_TASK_BYTES)
+    scan_tasks = size // MIN_SPLIT_BYTES + 1
+    return texts.repartition(tasks, *TEXT_TABLES[name]) if tasks > scan_tasks else texts
+
+
 def read_facts_with(spark: SparkSession, folder: str, *dimensions: str) -> list[DataFrame]:
     """The fact table of a data folder, followed by the named dimensions."""
     return read_tables(spark, folder, "prescriptions", *dimensions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,14 +37,18 @@ class Warehouse:
         fingerprint = hashlib.sha256(self.folder.encode()).hexdigest()[:12]
         self.database = database or f"prescribing_{fingerprint}"
         self._schemas = {**schemas.TABLES, "prescriptions": fact_schema}
+        self._is_registered = False
 
     def create(self) -> Warehouse:
         """Create whichever of the five tables are absent, and register all with the catalog."""
+        if self._is_registered:
+            return self
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
             {"name": self.database, "folder": f"{self.folder}/_catalog"},
         )
         run_together(self.spark, (partial(self._create, name) for name in schemas.WAREHOUSE_TABLES))
+        self._is_registered = True
         return self
 
     def copy_from(self, folder: str, names: Sequence[str] = schemas.WAREHOUSE_TABLES) -> Warehouse:
@@ -70,6 +74,12 @@ class Warehouse:
         """``dates``, ``regions`` and ``drugs`` as they are now, ready for joining."""
         return read_tables(self.spark, self.folder, *schemas.DIMENSIONS)
 
+    def used_ids(self, name: str) -> DataFrame:
+        """A table's ids, and those that other tables still refer to although their row is gone."""
+        column = schemas.ID_COLUMNS[name]
+        holders = [table for table in schemas.WAREHOUSE_TABLES if column in self._schemas[table].names]
+        return reduce(DataFrame.union, (self.read(table).select(column) for table in holders))
+
     def append(self, name: str, rows: DataFrame) -> Load:
         """Add rows to a table."""
         load = self.table(name).append(rows)

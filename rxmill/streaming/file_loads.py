@@ -1,11 +1,14 @@
 """Loading each landed file into the star schema once, as it arrives."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.jobs.load import load_staged
 from rxmill.operators import combining, staging
 from rxmill.schemas import FILE_KEY, GRAIN, TRACED_PRESCRIPTIONS
+from rxmill.sources import landing
 from rxmill.sources.scratch import materialize
 from rxmill.sources.warehouse import Warehouse
 from rxmill.streaming.batches import process_available
@@ -16,18 +19,27 @@ ARRIVAL_ORDER = ("landed_at", *FILE_KEY)
 def follow_landed_files(
     files: DataFrame, substances: staging.Substances, folder: str, database: str | None = None
 ) -> Warehouse:
-    """Load the files that have arrived into the warehouse in ``folder``, and return it.
+    """Load the files that have arrived in a stream into the warehouse in ``folder``.
 
     Each fact keeps the site and filename it came from. The load adds only absent keys, so a batch
     that is repeated after a stop doubles nothing. There is no watermark: old months are welcome.
     """
-    warehouse = Warehouse(files.sparkSession, folder, database, TRACED_PRESCRIPTIONS).create()
+    return _follow(files, lambda arrived: first_arrivals(arrived, substances), folder, database)
 
-    def handle(arrived: DataFrame, _batch: int) -> None:
-        load_staged(warehouse, materialize(first_arrivals(arrived, substances), "arrived-rows"))
 
-    process_available(files, handle, f"{folder}/_progress")
-    return warehouse
+def follow_landing_folder(
+    spark: SparkSession,
+    raw_folder: str,
+    substances: staging.Substances,
+    folder: str,
+    database: str | None = None,
+) -> Warehouse:
+    """Like ``follow_landed_files``, for the files that appear in the site folders of a folder."""
+
+    def stage(listing: DataFrame) -> DataFrame:
+        return first_arrivals(landing.read_listed(listing, raw_folder), substances)
+
+    return _follow(landing.stream_listing(spark, raw_folder), stage, folder, database)
 
 
 def first_arrivals(files: DataFrame, substances: staging.Substances) -> DataFrame:
@@ -35,7 +47,19 @@ def first_arrivals(files: DataFrame, substances: staging.Substances) -> DataFram
 
     This gives for a batch of files what loading them one by one would give.
     """
-    records = combining.file_records(files, keep=ARRIVAL_ORDER)
+    records = combining.usable_lines(combining.inspect(files), keep=ARRIVAL_ORDER)
     per_file = staging.exact_sums(staging.ledger(records, substances, by=ARRIVAL_ORDER))
     earliest = F.min(F.struct(*ARRIVAL_ORDER, "items", "nic")).alias("earliest")
     return staging.finish(per_file.groupBy(*GRAIN).agg(earliest).select(*GRAIN, "earliest.*"))
+
+
+def _follow(
+    arrivals: DataFrame, stage: Callable[[DataFrame], DataFrame], folder: str, database: str | None
+) -> Warehouse:
+    warehouse = Warehouse(arrivals.sparkSession, folder, database, TRACED_PRESCRIPTIONS).create()
+
+    def handle(arrived: DataFrame, _batch: int) -> None:
+        load_staged(warehouse, materialize(stage(arrived), "arrived-rows"))
+
+    process_available(arrivals, handle, f"{folder}/_progress")
+    return warehouse

@@ -77,7 +77,7 @@ def test_bodies_are_saved_unchanged_and_replace_leftovers(spark, awkward, tmp_pa
     assert leftover.name in fetched
     assert {path.name: path.read_bytes() for path in leftover.parent.iterdir()} == fetched
     vouched_for = [(site, name, body) for site, _, name, _, _, body in months if body is not None]
-    assert bag(saved_files(zone, outcomes)) == bag(vouched_for)
+    assert bag(saved_files(zone, outcomes)) == bag((*file, False) for file in vouched_for)
 
 
 def test_a_stop_before_logging_is_made_good_by_the_next_run(spark, awkward, tmp_path, monkeypatch):
@@ -88,7 +88,7 @@ def test_a_stop_before_logging_is_made_good_by_the_next_run(spark, awkward, tmp_
     assert zone.log.read().isEmpty()
     outcomes = collect(responses, zone)
     saved = outcomes.where("outcome = 'success'").select("site", "filename")
-    assert bag(zone.holdings().names) == bag(saved)
+    assert bag(zone.names()) == bag(saved)
     assert zone.log.read().count() == outcomes.count()
 
 

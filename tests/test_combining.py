@@ -1,11 +1,14 @@
 """Auditing and combining CSV files. All damaged file contents are made up for these tests."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxmill.jobs.combine import combine
+from rxmill.jobs.stage import stage_files
 from rxmill.operators import combining
 from rxmill.plans import ingestion
 from rxmill.schemas import COMBINED
@@ -45,15 +48,26 @@ def test_combined_extract(spark, folder):
     assert bag(ingestion.combine_monthly_files(spark, folder)) == bag(expected)
 
 
-def test_scrambled_files_agree_with_a_character_by_character_reader(spark, tmp_path):
+def scrambled(count, length):
     chance, mark = random.Random(3), chr(0xFEFF)
     headers = ["", mark, HEADER + "\n", f'{mark}\r\n"NIC",x,ITEMS,NIC,REGION_NAME\r\n', "a,b\n"]
     pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r", "a", " ", "é", "NA", "\\", "#", "ITEMS"]
-    contents = {
+    return {
         ("s", f"{number}.csv"): chance.choice(headers)
-        + "".join(chance.choices(pieces, k=chance.randrange(14)))
-        for number in range(4000)
+        + "".join(chance.choices(pieces, k=chance.randrange(length)))
+        for number in range(count)
     }
+
+
+def write_files(folder, contents):
+    for (site, name), content in contents.items():
+        (folder / site).mkdir(parents=True, exist_ok=True)
+        (folder / site / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def test_scrambled_files_agree_with_a_character_by_character_reader(spark, tmp_path):
+    contents = scrambled(4000, 14)
     files, output = as_files(spark, contents), Output(str(tmp_path / "combined"), "csv")
     assert bag(combining.audit_files(files)) == bag(expected_audit(contents))
     assert bag(combining.combine_files(files)) == bag(expected_rows(contents))
@@ -71,9 +85,7 @@ def test_a_very_long_file_is_judged_by_its_last_record(spark):
 
 def test_a_real_folder_gives_the_same_as_the_table(spark, awkward, tmp_path):
     contents = brute_force.landed(awkward) | {("", "loose.csv"): f"{HEADER}\n202101,R,A,1,2\n"}
-    for (site, name), content in contents.items():
-        (tmp_path / "raw" / site).mkdir(parents=True, exist_ok=True)
-        (tmp_path / "raw" / site / name).write_bytes(content.encode())
+    write_files(tmp_path / "raw", contents)
     (tmp_path / "raw" / "latin.csv").write_bytes(f"{HEADER}\n202101,CÔTE,A,1,2".encode("latin-1"))
 
     files = landing.read_folder(spark, str(tmp_path / "raw"))
@@ -86,10 +98,44 @@ def test_a_real_folder_gives_the_same_as_the_table(spark, awkward, tmp_path):
     assert report.files_read == sum(row[4] == "read" for row in audit)
     assert report.files_failed == len(audit) - report.files_read
     assert report.files_missing_columns == 1
+    assert report.lacking == dict.fromkeys(brute_force.COLUMNS[:3], 1)
     assert report.rows_combined == len(expected_rows(contents))
     assert bag(report.problems) == bag(row for row in audit if row[6] != "")
 
 
+@pytest.mark.parametrize("piece_bytes", [3, 25])
+def test_files_cut_into_pieces_give_the_same_as_whole_ones(spark, tmp_path, piece_bytes):
+    mark = chr(0xFEFF)
+    contents = scrambled(1500, 60) | {
+        ("s", "marks.csv"): f'{mark}{mark}NIC,ITEMS\r\r\n{mark}"a,1\n' + "b,2\n" * 9,
+        ("s", "tall.csv"): f'{mark}"a\nb",ITEMS\n' + '",\n",1\n' * 9,
+    }
+    files = landing.read_folder(spark, write_files(tmp_path / "raw", contents), piece_bytes)
+    assert files.where("continues").count() > len(contents) / 10
+    audit = list(expected_audit(contents))
+    assert bag(combining.audit_files(files)) == bag(audit)
+
+    output = Output(str(tmp_path / "combined"))
+    report = combine(files, output)
+    assert bag(output.read(spark, COMBINED)) == bag(expected_rows(contents))
+    assert {"read": report.files_read, **report.skipped_as} == Counter(row[4] for row in audit)
+    staged = stage_files(files, ["a"], Output(str(tmp_path / "staged")))
+    assert (staged.rows_loaded, staged.files_skipped) == (report.rows_combined, report.skipped_as)
+
+
+def test_a_large_file_is_shared_among_tasks_and_judged_as_a_whole(spark, tmp_path):
+    body = HEADER + '\n202101,"Two\nlines",A,1,2' * 20_000
+    endings = {"sound": "", "long": ",3", "open": '\n"', "latin": ""}
+    raw = write_files(tmp_path, {("", f"{name}.csv"): body + end for name, end in endings.items()})
+    (tmp_path / "latin.csv").write_bytes(f"{body}\nÔ".encode("latin-1"))
+
+    files = landing.read_folder(spark, raw, piece_bytes=5_001)
+    tasks, longest = files.select(F.spark_partition_id(), F.length("content")).toArrow().columns
+    assert len(tasks.unique()) > 1 and max(longest.drop_null().to_pylist()) < len(body) / 5
+    audit = combining.audit_files(files).select("period", "row_count")
+    assert dict(audit.collect()) == dict.fromkeys(endings) | {"sound": 20_000}
+
+
 def test_the_output_is_replaced_unless_no_file_is_usable(spark, tmp_path):
     output = Output(str(tmp_path / "combined"), "csv")
     unusable = as_files(spark, {("s", "empty.csv"): ""})

@@ -81,6 +81,18 @@ def test_approximate_distinct_counts(spark, folder):
         assert estimates[row[:2]] == pytest.approx(row[2:], rel=0.05)
 
 
+def test_repeated_or_reordered_rows_leave_large_estimates_unchanged(spark):
+    names = ("bnf_chemical_substance", "region_name", "practice_code")
+    lines = spark.range(40_000, numPartitions=1).selectExpr(
+        "'202101' AS year_month", *(f"concat('{name}', id) AS {name}" for name in names)
+    )
+    once, twice = (
+        profiling.monthly_coverage_approx(rows).first()[2:]
+        for rows in (lines, lines.union(lines).repartition(3))
+    )
+    assert once == twice == pytest.approx([40_000] * 3, rel=0.05)
+
+
 @pytest.mark.parametrize(
     ("costs", "expected"),
     [

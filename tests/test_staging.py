@@ -73,6 +73,14 @@ def test_a_missing_extract_is_an_error(spark, tmp_path):
         read_combined(spark, Output(str(tmp_path / "nowhere"), "csv"))
 
 
+def test_what_a_failed_stage_left_behind_is_no_input(spark, tmp_path):
+    output = Output(str(tmp_path / "staged"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        output.write(spark.range(1).select(F.raise_error("stopped on purpose").cast("int")))
+    with pytest.raises(FileNotFoundError):
+        output.read(spark, STAGED)
+
+
 def test_a_csv_with_swapped_columns_is_refused(spark, tmp_path):
     swapped = "year,year_month,region_name,bnf_chemical_substance,nic,items\n2021,2021-01,R,A,1,2\n"
     (tmp_path / "staged.csv").write_text(swapped)

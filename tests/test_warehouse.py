@@ -94,6 +94,19 @@ def test_a_second_load_adds_nothing_and_revisions_are_ignored(spark, warehouse,
     assert snapshot(warehouse) == before
 
 
+def test_a_new_member_never_adopts_rows_whose_own_member_is_gone(warehouse, staged, tmp_path):
+    orphans = [(number, number, number, number, 9, 9) for number in range(1, 5)]
+    warehouse.copy_from(write_folder(tmp_path / "orphans", prescriptions=orphans))
+    load.load(warehouse, staged)
+    assert named_facts(warehouse) == bag(row[1:] for row in BATCH)
+
+
+def test_facts_of_a_later_month_get_ids_of_their_own(spark, warehouse):
+    for row in BATCH:
+        load.load_staged(warehouse.create(), frame(spark, STAGED, [row]))
+    assert len(bag(warehouse.read("prescriptions").select("prescription_id"))) == len(BATCH)
+
+
 def test_a_key_that_is_staged_twice_is_loaded_once(spark, warehouse):
     load.load_staged(warehouse.create(), frame(spark, STAGED, BATCH + BATCH))
     assert named_facts(warehouse) == bag(row[1:] for row in BATCH)
