@@ -2,11 +2,14 @@
 
 import argparse
 import ast
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmill.functions.trend_model import TrendModel
 from rxmill.jobs import collect, combine, export, forecast, load, publish, refresh, stage
 from rxmill.operators import combining, exploration
 from rxmill.operators.discovery import FIRST_MONTH
@@ -19,7 +22,7 @@ from rxmill.sources import landing
 from rxmill.sources.database import Database
 from rxmill.sources.outputs import FORMATS, Output
 from rxmill.sources.substances import ANTIDEPRESSANTS, read_substances
-from rxmill.sources.tables import read_table, read_warehouse
+from rxmill.sources.tables import read_texts, read_warehouse
 from rxmill.sources.warehouse import Warehouse
 from rxmill.streaming.file_loads import follow_landing_folder
 
@@ -27,6 +30,7 @@ Arguments = argparse.Namespace
 
 OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
+    "statement": {"help": "a Spark SQL query over the five warehouse tables"},
     "--data": {"required": True, "help": "folder of <table>.parquet tables"},
     "--landing": {"required": True, "help": "landing zone: raw files and the download log"},
     "--files": {"required": True, "help": "folder of CSV files, with one subfolder per site"},
@@ -44,6 +48,12 @@ OPTIONS = {
     "--drug": {"default": defaults.DRUG, "help": "subject of the single-drug reports"},
     "--base-year": {"type": int, "default": defaults.BASE_YEAR},
     "--target-year": {"type": int, "default": defaults.TARGET_YEAR},
+    "--changepoint": {
+        "type": date.fromisoformat,
+        "default": TrendModel.changepoint,
+        "metavar": "YYYY-MM-DD",
+        "help": "the date at which the trend may bend",
+    },
     "--per-drug": {"action": "store_true", "help": "one series per region and drug"},
     "--regional": {"action": "store_true", "help": "the forecast has one table per region"},
     "--replace": {"action": "store_true", "help": "let the new run replace stored months"},
@@ -53,7 +63,7 @@ OPTIONS = {
 
 def run_collect(spark: SparkSession, args: Arguments) -> None:
     """Save the monthly files that are still missing, and log every attempt."""
-    responses = read_table(spark, args.data, "portal_responses")
+    responses = read_texts(spark, args.data, "portal_responses")
     collect.collect(responses, landing.LandingZone(spark, args.landing), args.start_month)
 
 
@@ -83,16 +93,17 @@ def run_explore(spark: SparkSession, args: Arguments) -> None:
 def run_forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast and validate the national series of the staged rows."""
     staged = Output(args.staged, args.format).read(spark, STAGED)
-    forecast.forecast_national(staged, Output(args.out, args.format))
+    forecast.forecast_national(staged, Output(args.out, args.format), TrendModel(args.changepoint))
 
 
 def run_forecast_regions(spark: SparkSession, args: Arguments) -> None:
     """Forecast every region of the warehouse, or every region and drug."""
     facts, output = inputs.dated_facts(spark, args.warehouse), Output(args.out, args.format)
+    model = TrendModel(args.changepoint)
     if args.per_drug:
-        report = forecast.forecast_series(facts, ["region_id", "drug_id"], output)
+        report = forecast.forecast_series(facts, ["region_id", "drug_id"], output, model)
     else:
-        report = forecast.forecast_tables(facts, ["region_id"], output)
+        report = forecast.forecast_tables(facts, ["region_id"], output, model)
     if report.series_too_short:
         report.too_short.show()
 
@@ -113,7 +124,7 @@ def run_load_forecast(spark: SparkSession, args: Arguments) -> None:
 def run_refresh(spark: SparkSession, args: Arguments) -> None:
     """Collect, combine, stage, forecast and load, stopping at the first failure."""
     refresh.refresh(
-        read_table(spark, args.data, "portal_responses"),
+        read_texts(spark, args.data, "portal_responses"),
         _substances(spark, args),
         landing.LandingZone(spark, f"{args.target}/landing"),
         refresh.Handovers.under(args.target, args.format),
@@ -139,7 +150,8 @@ def run_publish(spark: SparkSession, args: Arguments) -> None:
 def run_export(spark: SparkSession, args: Arguments) -> None:
     """Write the 22 standard reports, each to its own folder."""
     tables = read_warehouse(spark, args.warehouse)
-    export.export_reports(tables, args.out, args.drug, args.base_year, args.target_year, args.format)
+    years = args.base_year, args.target_year
+    export.export_reports(tables, args.out, args.drug, *years, args.format)
 
 
 def run_dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -150,8 +162,16 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder or a warehouse."""
-    parameters = dict(map(_parameter, args.set))
-    _emit(named_queries()[args.name](spark, args.data, **parameters), args)
+    query = named_queries()[args.name]
+    parameters = dict(_parameter(query, assignment) for assignment in args.set)
+    _emit(query(spark, args.data, **parameters), args)
+
+
+def run_sql(spark: SparkSession, args: Arguments) -> None:
+    """Run your own SQL on the warehouse's tables."""
+    for name, rows in read_warehouse(spark, args.warehouse).items():
+        rows.createOrReplaceTempView(name)
+    _emit(spark.sql(args.statement), args)
 
 
 COMMANDS = {
@@ -160,8 +180,11 @@ COMMANDS = {
     "combine": (run_combine, "--files --out --format"),
     "stage": (run_stage, "--combined --out --substances --format"),
     "explore": (run_explore, "--combined --substances --save --format"),
-    "forecast": (run_forecast, "--staged --out --format"),
-    "forecast-regions": (run_forecast_regions, "--warehouse --out --per-drug --format"),
+    "forecast": (run_forecast, "--staged --out --changepoint --format"),
+    "forecast-regions": (
+        run_forecast_regions,
+        "--warehouse --out --per-drug --changepoint --format",
+    ),
     "load": (run_load, "--staged --warehouse --forecast --database --format"),
     "load-forecast": (
         run_load_forecast,
@@ -173,6 +196,7 @@ COMMANDS = {
     "export": (run_export, "--warehouse --out --drug --base-year --target-year --format"),
     "dashboard": (run_dashboard, "--warehouse --out --base-year --target-year"),
     "query": (run_query, "name --data --set --save --format"),
+    "sql": (run_sql, "statement --warehouse --save --format"),
 }
 
 
@@ -204,13 +228,14 @@ def _forecast_output(args: Arguments) -> Output | None:
     return Output(args.forecast, args.format) if args.forecast else None
 
 
-def _parameter(assignment: str) -> tuple[str, object]:
-    """``count=5`` gives a number and ``years=[2021,2022]`` a list; anything else is text."""
+def _parameter(query: Callable[..., DataFrame], assignment: str) -> tuple[str, object]:
+    """Text stays as it is; other parameters take literals such as ``5`` or ``[2021, 2022]``."""
     name, _, text = assignment.partition("=")
-    try:
-        return name, ast.literal_eval(text)
-    except (ValueError, SyntaxError):
-        return name, text
+    settable = dict(list(inspect.signature(query).parameters.items())[2:])
+    if name not in settable:
+        raise SystemExit(f"{query.__name__} has no parameter {name!r}; it takes {list(settable)}")
+    is_text = isinstance(settable[name].default, str | None)
+    return name, text if is_text else ast.literal_eval(text)
 
 
 def _emit(rows: DataFrame, args: Arguments) -> None:

@@ -1,4 +1,4 @@
-"""Months as publishers write them (period, ``202101``) and as we store them (label, ``2021-01``)."""
+"""Months as they are published (period, ``202101``) and as they are stored (label, ``2021-01``)."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -99,7 +99,7 @@ class TrendModel:
         return fit_trend(*series.arguments())
 
     def predict(self, series: Series, on_days: Column) -> Column:
-        """For each of an array of dates, the ``value`` and half the interval's width, ``margin``."""
+        """For each date of an array, the ``value`` and half the interval's width, ``margin``."""
 
         @F.arrow_udf(ArrayType(_PREDICTION))
         def predict_trend(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rxmill.operators import discovery, downloads
-from rxmill.operators.downloads import FAILED, SKIPPED, SUCCESS
+from rxmill.operators.downloads import FAILED, OUTCOMES
 from rxmill.sources.folders import save_files
 from rxmill.sources.landing import LandingZone
 from rxmill.sources.scratch import materialize
@@ -29,7 +29,7 @@ def collect(
 
     receipts = save_files(downloads.fetch(worklist, responses), zone.raw_folder)
     tally = Observation()
-    counts = (F.count_if(F.col("outcome") == kind).alias(kind) for kind in (SUCCESS, SKIPPED, FAILED))
+    counts = (F.count_if(F.col("outcome") == kind).alias(kind) for kind in OUTCOMES)
     counted = downloads.outcomes(worklist, responses, receipts).observe(tally, *counts)
     outcomes = materialize(counted, "download-outcomes")
 

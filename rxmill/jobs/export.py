@@ -65,9 +65,11 @@ def _written(rows: DataFrame, output: Output) -> DataFrame:
 def _report_definitions(
     tables: Mapping[str, DataFrame], drug: str, base_year: int, target_year: int
 ) -> dict[str, Callable[[], DataFrame]]:
-    """The fourteen national reports share one small roll-up instead of scanning the facts each."""
+    """Seventeen of the reports share two roll-ups instead of scanning the facts each."""
     dates, regions, drugs, facts, forecasts = (tables[name] for name in WAREHOUSE_TABLES)
-    national = materialize(totals.sum_by(facts, "date_id", "drug_id"), "national-rollup")
+    rollups = (totals.sum_by(facts, "date_id", key) for key in ("drug_id", "region_id"))
+    writes = (partial(materialize, rollup, "rollup") for rollup in rollups)
+    national, regional = run_together(facts.sparkSession, writes)
     years = (base_year, target_year)
     return {
         "national_totals": partial(reports.national_totals, national),
@@ -80,9 +82,9 @@ def _report_definitions(
         "top_drugs_by_cost": partial(reports.top_drugs, national, drugs, "nic"),
         "drug_shares": partial(reports.drug_shares, national, drugs),
         "top_drugs_annual_trend": partial(reports.top_drugs_annual_trend, national, dates, drugs),
-        "region_annual_summary": partial(reports.region_annual_summary, facts, dates, regions),
-        "region_change": partial(reports.region_change, facts, dates, regions, *years),
-        "region_monthly_summary": partial(reports.region_monthly_summary, facts, dates, regions),
+        "region_annual_summary": partial(reports.region_annual_summary, regional, dates, regions),
+        "region_change": partial(reports.region_change, regional, dates, regions, *years),
+        "region_monthly_summary": partial(reports.region_monthly_summary, regional, dates, regions),
         "drug_summary": partial(reports.drug_summary, national, drugs, drug),
         "drug_annual_trend": partial(reports.drug_annual_trend, national, dates, drugs, drug),
         "drug_monthly_trend": partial(reports.drug_monthly_trend, national, dates, drugs, drug),

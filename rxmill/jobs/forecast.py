@@ -56,8 +56,8 @@ def forecast_national(
     _, summary = run_together(staged.sparkSession, [partial(output.write, table), summarise])
     mape = {name: summary[0][f"mape_{name}"] if summary else None for name in BEND_PRIORS}
     log.info("Forecast into %s; walk-forward error in percent: %s", output.path, mape)
-    for line in summary:
-        log.info("%s: %.3f million items, %.3f million pounds", line.label, line.items_m, line.cost_m)
+    for row in summary:
+        log.info("%s: %.3f million items, %.3f million pounds", row.label, row.items_m, row.cost_m)
     return NationalReport(mape, summary)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rxmill import schemas
 from rxmill.operators import loading
-from rxmill.operators.loading import INSERTED, KEPT, REPLACED
 from rxmill.operators.totals import or_zero, sum_where
 from rxmill.session import run_together
 from rxmill.sources.outputs import Output
@@ -84,7 +83,7 @@ def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
     months = loading.members(staged, "dates").join(dates, "year_month")
     in_staged_months = F.col("date_id").isin([month.date_id for month in months.collect()])
     absent = loading.new_rows(
-        loading.with_ids(staged, dates, regions, drugs),
+        loading.once_per_key(loading.with_ids(staged, dates, regions, drugs), "prescriptions"),
         warehouse.read("prescriptions").where(in_staged_months),
         "prescriptions",
         warehouse.used_ids("prescriptions"),
@@ -101,7 +100,9 @@ def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
 def load_forecast(warehouse: Warehouse, output: Output | None, national: bool) -> Load | None:
     """Add the months of a forecast output that are not stored yet; without one, change nothing."""
     run = _read_forecast(warehouse, output, national)
-    return None if run is None else _insert(warehouse.create(), "forecasts", run)
+    if run is None:
+        return None
+    return _insert(warehouse.create(), "forecasts", loading.once_per_key(run, "forecasts"))
 
 
 def upsert_forecast(
@@ -115,7 +116,7 @@ def upsert_forecast(
     if run is None:
         return None
     tally = Observation()
-    counts = (F.count_if(F.col("action") == kind).alias(kind) for kind in (INSERTED, REPLACED, KEPT))
+    counts = (F.count_if(F.col("action") == kind).alias(kind) for kind in loading.ACTIONS)
     merged = loading.merged_forecasts(warehouse.create().read("forecasts"), run)
     rows = warehouse.replace("forecasts", merged.observe(tally, *counts))
     report = MergeReport(**tally.get, rows=rows)
@@ -123,8 +124,8 @@ def upsert_forecast(
     return report
 
 
-def _insert(warehouse: Warehouse, table: str, offered: DataFrame) -> Load:
-    absent = loading.new_rows(offered, warehouse.read(table), table, warehouse.used_ids(table))
+def _insert(warehouse: Warehouse, table: str, distinct: DataFrame) -> Load:
+    absent = loading.new_rows(distinct, warehouse.read(table), table, warehouse.used_ids(table))
     return warehouse.append(table, absent)
 
 

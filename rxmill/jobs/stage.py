@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxmill.operators import combining, staging
 from rxmill.operators.combining import SKIP_REASONS
-from rxmill.operators.staging import DROP_REASONS, RETAINED, UNLISTED
+from rxmill.operators.staging import DROP_REASONS, UNLISTED
 from rxmill.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -29,20 +29,21 @@ class StagingReport:
 def stage(lines: DataFrame, substances: staging.Substances, output: Output) -> StagingReport:
     """Write the staged rows of typed or text lines. The report comes from the same single pass."""
     tally = Observation()
-    verdicts = (*SKIP_REASONS, *DROP_REASONS, UNLISTED, RETAINED)
+    faults = (*SKIP_REASONS, *DROP_REASONS, UNLISTED)
     entries = staging.ledger(lines, substances).observe(
         tally,
         F.count("items").alias("staged"),
-        *(staging.lines_with(verdict).alias(verdict) for verdict in verdicts),
+        staging.lines_with().alias("retained"),
+        *(staging.lines_with(fault).alias(fault) for fault in faults),
     )
     output.write(staging.staged_rows(entries))
 
     counts = tally.get
     report = StagingReport(
-        rows_loaded=sum(counts[verdict] for verdict in (*DROP_REASONS, UNLISTED, RETAINED)),
+        rows_loaded=sum(counts[fate] for fate in (*DROP_REASONS, UNLISTED, "retained")),
         rows_dropped={reason: counts[reason] for reason in DROP_REASONS},
         rows_removed=counts[UNLISTED],
-        rows_retained=counts[RETAINED],
+        rows_retained=counts["retained"],
         rows_staged=counts["staged"],
         files_skipped={reason: counts[reason] for reason in SKIP_REASONS if counts[reason]},
     )

@@ -93,6 +93,7 @@ def with_smoothed_mape(predictions: DataFrame, *keys: str) -> DataFrame:
     so_far = whole.orderBy("horizon_days")
     own_horizon = so_far.rangeBetween(0, 0)
     reached, needed = F.col("reached"), F.col("needed")
+    share = F.floor(F.count("ape").over(whole) / SMOOTHING_SHARE)
     horizon_mean = F.when(F.col("ape").isNotNull(), F.avg("ape").over(own_horizon))
     trailing = F.slice("means_so_far", reached - needed + 1, needed)
     smoothed = F.aggregate(trailing, F.lit(0.0), lambda total, error: total + error) / needed
@@ -104,7 +105,7 @@ def with_smoothed_mape(predictions: DataFrame, *keys: str) -> DataFrame:
                 "horizon_mean": horizon_mean,
                 "horizon_errors": F.count("ape").over(own_horizon),
                 "reached": F.count("ape").over(so_far),
-                "needed": F.greatest(F.floor(F.count("ape").over(whole) / SMOOTHING_SHARE), F.lit(1)),
+                "needed": F.greatest(share, F.lit(1)),
             }
         )
         .withColumn("means_so_far", F.collect_list("horizon_mean").over(so_far))

@@ -40,7 +40,7 @@ def inspect(files: DataFrame) -> DataFrame:
     )
     findings = {
         "records": F.slice(records, 2, F.size(records)),
-        "places": F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1),
+        "places": F.transform(required, lambda n: F.array_position(header, n).cast("int") - 1),
         "missing": F.array_except(required, header),
     }
     implied = {"size_bytes": F.octet_length(content).cast("long"), "continues": F.lit(False)}

@@ -1,13 +1,13 @@
 """The rules that a relational schema would enforce, counted over Parquet tables that cannot."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.operators.loading import FACT_KEY, with_ids
-from rxmill.schemas import DIMENSIONS, ID_COLUMNS, NATURAL_KEYS, SUBSTANCE, TABLES
+from rxmill.schemas import DIMENSIONS, ID_COLUMNS, NATURAL_KEYS, SUBSTANCE, TABLES, stack
+from rxmill.sources.scratch import materialize
 
 RULES = (
     "not_null",
@@ -33,9 +33,10 @@ _EXISTS_RULES = {"dates": "date_exists", "regions": "region_exists", "drugs": "d
 
 def check_constraints(tables: Mapping[str, DataFrame], staged: DataFrame) -> DataFrame:
     """Per rule, how many rows of the five stored tables and of a staged batch break it."""
-    stored = [_stored_breaches(name, tables) for name in NATURAL_KEYS]
+    repeats = _repeated_keys(tables)
+    stored = [_stored_breaches(name, tables, repeats) for name in NATURAL_KEYS]
     batch = _batch_breaches(staged, tables).withColumn("in_batch", F.lit(True))
-    breaches = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [batch, *stored])
+    breaches = stack([batch, *stored])
     in_batch = F.col("in_batch").isNotNull()
     counts = [
         F.struct(
@@ -48,11 +49,29 @@ def check_constraints(tables: Mapping[str, DataFrame], staged: DataFrame) -> Dat
     return breaches.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def _stored_breaches(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _unique_keys(name: str) -> dict[str, list[str]]:
+    return {"id_repeats": [ID_COLUMNS[name]], "key_repeats": NATURAL_KEYS[name]}
+
+
+def _repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids and natural keys that occur more than once. They are counted, never gathered.
+
+    Writing them shows Spark their size. While they are few, no table is shuffled to meet them.
+    """
+    counts = stack(
+        tables[name].groupBy(key).count().withColumn("kind", F.lit(f"{name} {flag}"))
+        for name in NATURAL_KEYS
+        for flag, key in _unique_keys(name).items()
+    )
+    return materialize(counts.where(F.col("count") > 1), "repeated-keys")
+
+
+def _stored_breaches(name: str, tables: Mapping[str, DataFrame], repeats: DataFrame) -> DataFrame:
     """One row of flags per stored row."""
-    table = tables[name]
-    rows = _flag_repeats(table, table, [ID_COLUMNS[name]], "id_repeats")
-    rows = _flag_repeats(rows, table, NATURAL_KEYS[name], "key_repeats")
+    rows = tables[name]
+    for flag, key in _unique_keys(name).items():
+        repeated = repeats.where(F.col("kind") == f"{name} {flag}")
+        rows = rows.join(repeated.select(*key, F.lit(True).alias(flag)), key, "left")
     rules = _value_rules(TABLES[name].names)
     rules["unique_key"] = F.col("id_repeats") | F.col("key_repeats")
     if name == "prescriptions":
@@ -85,9 +104,3 @@ def _value_rules(columns: list[str]) -> dict[str, Column]:
     rules = dict(limits[name] for name in columns if name in limits)
     rules["not_null"] = F.greatest(*(F.isnull(name) for name in columns if name not in NULLABLE))
     return rules
-
-
-def _flag_repeats(rows: DataFrame, table: DataFrame, key: list[str], flag: str) -> DataFrame:
-    """Mark the rows whose key occurs more than once in the table. Keys are counted, not gathered."""
-    repeated = table.groupBy(*key).agg((F.count("*") > 1).alias(flag)).where(flag)
-    return rows.join(repeated, key, "left")

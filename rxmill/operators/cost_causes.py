@@ -75,7 +75,10 @@ def drug_price_shifts(
     than half of their months. A rise counts as much as the fall that would undo it.
     """
     in_order = Window.partitionBy("drug_id").orderBy(month_index(F.col("year_month")))
-    spans = {"before": in_order.rangeBetween(-months, -1), "after": in_order.rangeBetween(0, months - 1)}
+    spans = {
+        "before": in_order.rangeBetween(-months, -1),
+        "after": in_order.rangeBetween(0, months - 1),
+    }
     monthly = totals.sum_by(facts, "drug_id", "date_id").join(dates, "date_id")
     prices = {
         f"cpi_{side}": F.when(

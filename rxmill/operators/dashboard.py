@@ -68,7 +68,7 @@ def monthly_chart(
 
 
 def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
-    """One row per selection with the cards that its own series gives, so nothing is shuffled.
+    """One row per selection with the figures that its own series gives, so nothing is shuffled.
 
     The current year is the selected one, or the latest with facts where all years are selected.
     """
@@ -77,7 +77,8 @@ def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
     latest = F.element_at(current["months"], -1)["index"]
     recent = [_entry("months", "index", latest - back) for back in range(ROLLING_MONTHS)]
     return (
-        trends.withColumns({"first": _year_or_zeros(base_year), "last": _year_or_zeros(target_year)})
+        trends.withColumn("first", _year_or_zeros(base_year))
+        .withColumn("last", _year_or_zeros(target_year))
         .withColumn("growth", F.struct(*_changes(F.col("last"), F.col("first"), "growth_pct")))
         .withColumn("months", F.flatten("years.months"))
         .withColumn("year", F.explode(years_and_all))
@@ -93,9 +94,8 @@ def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
         )
         .select(
             *SLICERS,
-            *("items", "nic", "first", "last", "growth"),
+            *("items", "nic", "first", "last", "growth", "recent"),
             _year_card(current, F.col("previous")).alias("current"),
-            _month_card(F.col("recent")).alias("latest"),
             _first_month_with(F.array_max(chosen["items"])).alias("peak_month"),
             _first_month_with(F.array_min(chosen["items"])).alias("trough_month"),
         )
@@ -104,7 +104,8 @@ def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
 
 def cards(selections: DataFrame, regions: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The measures of all five pages for each row of the ``overview``."""
-    compared = _beside_other_regions(_beside_other_drugs(selections), selections)
+    with_month = selections.withColumn("latest", _month_card(F.col("recent")))
+    compared = _beside_other_regions(_beside_other_drugs(with_month), selections)
     premium = comparisons.premium_over(F.col("cheapest"))
     return _join_selections(compared, _outlooks(regions, forecasts), _SERIES).select(
         *SLICERS,
@@ -123,10 +124,10 @@ def cards(selections: DataFrame, regions: DataFrame, forecasts: DataFrame) -> Da
 
 
 def cards_of(
-    all_cards: DataFrame, year: int | None = None, region: str | None = None, drug: str | None = None
+    table: DataFrame, year: int | None = None, region: str | None = None, drug: str | None = None
 ) -> DataFrame:
     """The row of ``cards`` for one setting of the slicers; none if it has no facts."""
-    return all_cards.where(_is_chosen(year=year, region_name=region, bnf_chemical_substance=drug))
+    return table.where(_is_chosen(year=year, region_name=region, bnf_chemical_substance=drug))
 
 
 def _is_chosen(**slicers: int | str | None) -> Column:

@@ -9,6 +9,7 @@ from rxmill.schemas import FILE_KEY
 SUCCESS = "success"
 FAILED = "failed"
 SKIPPED = "skipped"
+OUTCOMES = (SUCCESS, SKIPPED, FAILED)
 
 MONTH_KEY = ("site", "year_month")
 

@@ -5,7 +5,7 @@
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,7 +81,7 @@ def annual_cost_box_stats(study: DataFrame) -> DataFrame:
         {f"q{quarter}": _quartile(costs, quarter) for quarter in (1, 2, 3)}
     )
     reach = (q3 - q1) * WHISKER_REACH
-    fenced = boxes.withColumn("inside", F.filter(costs, lambda c: c.between(q1 - reach, q3 + reach)))
+    inside = F.filter(costs, lambda cost: cost.between(q1 - reach, q3 + reach))
     marks = {
         "min_cost": F.array_min(costs),
         "q1_cost": q1,
@@ -91,7 +91,7 @@ def annual_cost_box_stats(study: DataFrame) -> DataFrame:
         "whisker_low": F.least(F.array_min("inside"), q1),
         "whisker_high": F.greatest(F.array_max("inside"), q3),
     }
-    return fenced.select(
+    return boxes.withColumn("inside", inside).select(
         "year",
         F.size(costs).cast("long").alias("month_count"),
         *(mark.cast("double").alias(name) for name, mark in marks.items()),
@@ -223,7 +223,7 @@ def _of_drug(study: DataFrame, drug: str) -> DataFrame:
     return study.where(F.col(SUBSTANCE) == drug)
 
 
-def _region(extreme, score: Column) -> Column:
+def _region(extreme: Callable[[Column, str], Column], score: Column) -> Column:
     return extreme(score, "region_name")["region_name"]
 
 

@@ -73,9 +73,10 @@ def key_influencer_model(
     margins = materialize(_two_way_margins(facts, shared, regions), "model-margins")
     per_region = (
         margins.where(F.col("region_id").isNotNull())
+        .withColumn("slot", F.coalesce("drug", "month"))
         .groupBy("region_id")
         .agg(
-            F.collect_list(F.struct(F.coalesce("drug", "month").alias("slot"), "rows")).alias("mix"),
+            F.collect_list(F.struct("slot", "rows")).alias("mix"),
             F.sum(F.when(F.col("month").isNull(), F.col("rows"))).alias("fact_rows"),
             F.sum(F.when(F.col("month").isNull(), F.col("total"))).alias("total"),
         )
@@ -119,7 +120,8 @@ def _shared_effects(dates: DataFrame, drugs: DataFrame) -> DataFrame:
     )
     listed = members.toDF("dimension", "category", "id").limit(MAX_SHARED_EFFECTS + 1)
     in_order = listed.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("members"))
-    return in_order.select(F.posexplode("members").alias("slot", "member")).select("slot", "member.*")
+    numbered = in_order.select(F.posexplode("members").alias("slot", "member"))
+    return numbered.select("slot", "member.*")
 
 
 def _two_way_margins(facts: DataFrame, shared: DataFrame, regions: DataFrame) -> DataFrame:

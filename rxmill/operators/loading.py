@@ -13,6 +13,7 @@ FORECAST_KEY = NATURAL_KEYS["forecasts"]
 INSERTED = "inserted"
 REPLACED = "replaced"
 KEPT = "kept"
+ACTIONS = (INSERTED, REPLACED, KEPT)
 
 
 def members(staged: DataFrame, dimension: str) -> DataFrame:
@@ -26,15 +27,17 @@ def members(staged: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def new_rows(offered: DataFrame, stored: DataFrame, table: str, used_ids: DataFrame) -> DataFrame:
-    """The offered rows whose natural key the stored ones lack, once each and with fresh ids.
+def once_per_key(offered: DataFrame, table: str) -> DataFrame:
+    """One row per natural key of a table; ``times_offered`` tells how many rows had that key."""
+    key = NATURAL_KEYS[table]
+    values = (F.first(name).alias(name) for name in offered.columns if name not in key)
+    return offered.groupBy(key).agg(F.count("*").alias("times_offered"), *values)
 
-    ``times_offered`` tells how many offered rows had that key.
-    """
-    key, id_column = NATURAL_KEYS[table], ID_COLUMNS[table]
-    values = (F.first(name).alias(name) for name in stored.columns if name not in (id_column, *key))
-    distinct = offered.groupBy(key).agg(F.count("*").alias("times_offered"), *values)
-    return distinct.join(stored, key, "anti").withColumn(id_column, fresh_id(used_ids, id_column))
+
+def new_rows(distinct: DataFrame, stored: DataFrame, table: str, used_ids: DataFrame) -> DataFrame:
+    """The rows whose natural key the stored ones lack, with fresh ids."""
+    absent, id_column = distinct.join(stored, NATURAL_KEYS[table], "anti"), ID_COLUMNS[table]
+    return absent.withColumn(id_column, fresh_id(used_ids, id_column))
 
 
 def fresh_id(used_ids: DataFrame, id_column: str) -> Column:
@@ -99,9 +102,7 @@ def merged_forecasts(stored: DataFrame, run: DataFrame) -> DataFrame:
     figures = F.struct(*(n for n in FORECASTS.names if n not in ("forecast_id", *FORECAST_KEY)))
     old = stored.select("forecast_id", *FORECAST_KEY, figures.alias("old"))
     new = run.dropDuplicates(FORECAST_KEY).select(*FORECAST_KEY, figures.alias("new"))
-    action = (
-        F.when(F.col("new").isNull(), KEPT).when(F.col("old").isNull(), INSERTED).otherwise(REPLACED)
-    )
+    action = F.when(F.isnull("new"), KEPT).when(F.isnull("old"), INSERTED).otherwise(REPLACED)
     merged = old.join(new, FORECAST_KEY, "full").withColumn("figures", F.coalesce("new", "old"))
     return merged.select(
         F.coalesce("forecast_id", fresh_id(stored, "forecast_id")).alias("forecast_id"),

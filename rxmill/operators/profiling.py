@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rxmill.functions import months
 from rxmill.operators import staging
+from rxmill.operators.totals import or_zero
 from rxmill.schemas import LINE_COLUMNS, SUBSTANCE
-from rxmill.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -49,10 +49,10 @@ def describe(numbers: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     stacked = numbers.unpivot([], numbers.columns, "column_name", "value").dropna()
-    counted = materialize(stacked.groupBy("column_name", "value").count(), "value-counts")
     band = (F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).cast("long")
-    banded = counted.withColumn("band", band)
-    bands = materialize(_value_bands(banded), "value-bands")
+    # A join key that cannot be null adds no filter to the scan, so all three uses share one.
+    banded = stacked.groupBy("column_name", "value").count().withColumn("band", or_zero(band))
+    bands = _value_bands(banded)
 
     moments = bands.groupBy("column_name", "value_count", "mean").agg(
         F.sqrt(F.try_divide(F.sum("squared_deviations"), F.col("value_count") - 1)).alias("std"),

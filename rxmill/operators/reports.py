@@ -5,12 +5,13 @@ Exact values are rounded once, halves away from zero, and a zero divisor gives n
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rxmill.functions.ratios import percent, percent_change, ratio
 from rxmill.operators import totals
 from rxmill.operators.ranking import top
 from rxmill.operators.totals import headline
-from rxmill.schemas import MONEY, SUBSTANCE
+from rxmill.schemas import BIGINT, MONEY, SUBSTANCE
 
 
 def national_totals(facts: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def region_change(
 ) -> DataFrame:
     """Each region's items and cost in two years, and the change. A missing year counts as zero."""
 
-    def comparison(measure: str, label: str, kind: str) -> list[Column]:
+    def comparison(measure: str, label: str, kind: DataType) -> list[Column]:
         base = totals.or_zero(totals.in_year(measure, base_year))
         target = totals.or_zero(totals.in_year(measure, target_year))
         return [
@@ -146,7 +147,7 @@ def region_change(
     changes = (
         facts.join(dates.where(F.col("year").isin(base_year, target_year)), "date_id")
         .groupBy("region_id")
-        .agg(*comparison("items", "items", "long"), *comparison("nic", "cost", MONEY.simpleString()))
+        .agg(*comparison("items", "items", BIGINT), *comparison("nic", "cost", MONEY))
     )
     with_names = regions.join(changes, "region_id").drop("region_id")
     return with_names.orderBy(F.desc_nulls_last("items_pct_change"), "region_name")

@@ -30,7 +30,7 @@ DEFAULT_RULE = SpikeRule()
 
 
 def flag_cost_spikes(monthly: DataFrame, key: str, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
-    """Add ``is_spike``, and the cost beyond the usual price as ``excess_nic``, to monthly totals."""
+    """Add ``is_spike`` and ``excess_nic``, the cost beyond the usual price, to monthly totals."""
     whole = Window.partitionBy(key)
     in_order = whole.orderBy(months.month_index(F.col("year_month")))
 

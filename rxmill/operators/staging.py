@@ -1,15 +1,19 @@
 """Cleaning practice-level lines and summing them per month, region and substance.
 
-Cleaning and accounting share one scan and one shuffle: ``ledger`` sums the lines that are kept and
-merely counts the others. The staged rows and every report about them are read off that ledger.
+A line is retained unless it has one of a few faults. Where a report is wanted, cleaning and
+accounting share one scan and one shuffle: ``ledger`` sums the retained lines and merely counts the
+others, and both the staged rows and the report are read off it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions import months, text
+from rxmill.operators.totals import or_zero, sum_where
 from rxmill.schemas import GRAIN, LINE_COLUMNS, MONEY, STAGED, SUBSTANCE, TEXT
 
 Substances = DataFrame | Sequence[str]
@@ -18,9 +22,10 @@ INCOMPLETE = "incomplete"
 BAD_NUMBER = "bad_number"
 BAD_MONTH = "bad_month"
 UNLISTED = "unlisted"
-RETAINED = "retained"
 DROP_REASONS = (INCOMPLETE, BAD_NUMBER, BAD_MONTH)
 
+_MEASURES = {"items": "items_value", "nic": "nic_value"}
+
 
 def is_listed(substances: Substances) -> Column:
     """Whether a line's substance is one of those given, as a table or as plain names."""
@@ -33,42 +38,29 @@ def number(lines: DataFrame, name: str) -> Column:
     return text.plain_number(F.col(name)) if lines.schema[name].dataType == TEXT else F.col(name)
 
 
-def ledger(
+def exact_sums(
     lines: DataFrame, substances: Substances, by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Exact sums of the retained lines, and one row without sums for each other ``verdict``.
+    """Unrounded sums of the retained lines, with their number as ``source_rows``.
 
-    ``source_rows`` counts the lines behind a row. ``by`` splits the retained rows further and
-    ``also`` adds aggregates. A ``skip_reason`` in the input stands as its row's verdict.
+    ``by`` splits the rows further and ``also`` adds aggregates.
     """
-    keys = {
-        **{name: F.col(name) for name in by},
-        "year_month": F.col("year_month"),
-        "region_name": text.title_key(F.col("region_name")),
-        SUBSTANCE: F.col(SUBSTANCE),
-    }
-    kept = F.col("verdict") == RETAINED
-    return (
-        _judged(lines, substances)
-        .groupBy("verdict", *(F.when(kept, key).alias(name) for name, key in keys.items()))
-        .agg(
-            F.sum(F.when(kept, F.col("items_value"))).alias("items"),
-            F.sum(F.when(kept, F.col("nic_value"))).alias("nic"),
-            F.count("*").alias("source_rows"),
-            *also,
-        )
-        .withColumns(
-            {
-                "year_month": months.label_of(F.col("year_month")),
-                "region_name": text.title_from_key(F.col("region_name")),
-            }
-        )
-    )
+    retained = _prepared(lines).where(reduce(and_, _requirements(substances).values()))
+    return _summed(retained, by, also)
+
 
+def ledger(lines: DataFrame, substances: Substances) -> DataFrame:
+    """The ``exact_sums``, and one row without sums for the lines with each first ``fault``.
 
-def exact_sums(entries: DataFrame) -> DataFrame:
-    """The rows of a ledger that stand for retained lines."""
-    return entries.where(F.col("items").isNotNull()).drop("verdict")
+    A ``skip_reason`` in the input stands as its row's fault.
+    """
+    # A negated requirement would be a NOT IN, which Spark runs as a nested loop.
+    faults = [F.when(met, None).otherwise(name) for name, met in _requirements(substances).items()]
+    given = ["skip_reason"] if "skip_reason" in lines.columns else []
+    judged = _prepared(lines).withColumn("fault", F.coalesce(*given, *faults))
+    is_retained = F.isnull("fault")
+    blanked = {name: F.when(is_retained, F.col(name)) for name in (*GRAIN, *_MEASURES.values())}
+    return _summed(judged.withColumns(blanked), ["fault"])
 
 
 def finish(sums: DataFrame) -> DataFrame:
@@ -84,53 +76,56 @@ def finish(sums: DataFrame) -> DataFrame:
 
 def staged_rows(entries: DataFrame) -> DataFrame:
     """The staged table that a ledger comes to."""
-    return finish(exact_sums(entries)).select(STAGED.names)
+    return finish(entries.where(F.isnotnull("items"))).select(STAGED.names)
 
 
 def stage(lines: DataFrame, substances: Substances) -> DataFrame:
     """One clean row per month, region and listed substance."""
-    return staged_rows(ledger(lines, substances))
+    return finish(exact_sums(lines, substances)).select(STAGED.names)
 
 
-def lines_with(*verdicts: str) -> Column:
-    """An aggregate over a ledger: how many input rows got one of the verdicts."""
-    matching = F.when(F.col("verdict").isin(*verdicts), F.col("source_rows"))
-    return F.coalesce(F.sum(matching), F.lit(0))
+def lines_with(*faults: str) -> Column:
+    """An aggregate over a ledger: the lines with one of the faults; by default, with none."""
+    matches = F.col("fault").isin(*faults) if faults else F.isnull("fault")
+    return or_zero(sum_where(matches, "source_rows"))
 
 
 def funnel(lines: DataFrame, substances: Substances) -> DataFrame:
     """One row that accounts for every line. A number that cannot be read counts as missing."""
     return ledger(lines, substances).agg(
-        lines_with(*DROP_REASONS, UNLISTED, RETAINED).alias("rows_loaded"),
+        or_zero(F.sum("source_rows")).alias("rows_loaded"),
         lines_with(INCOMPLETE, BAD_NUMBER).alias("rows_incomplete"),
         lines_with(BAD_MONTH).alias("rows_bad_month"),
         lines_with(UNLISTED).alias("rows_unlisted"),
-        lines_with(RETAINED).alias("rows_retained"),
+        lines_with().alias("rows_retained"),
         F.count_distinct(SUBSTANCE).alias("drugs_found"),
         F.count(SUBSTANCE).alias("rows_staged"),
     )
 
 
-def _judged(lines: DataFrame, substances: Substances) -> DataFrame:
-    """The lines with stripped names, numeric measures and the first verdict that applies."""
-    verdict = (
-        F.when(_any_null(*LINE_COLUMNS), INCOMPLETE)
-        .when(_any_null("items_value", "nic_value"), BAD_NUMBER)
-        .when(~months.is_period(F.col("year_month")), BAD_MONTH)
-        .when(is_listed(substances), RETAINED)
-        .otherwise(UNLISTED)
-    )
-    if "skip_reason" in lines.columns:
-        verdict = F.coalesce("skip_reason", verdict)
-    prepared = {
-        SUBSTANCE: text.strip(F.col(SUBSTANCE)),
-        "items_value": number(lines, "items"),
-        "nic_value": number(lines, "nic"),
+def _prepared(lines: DataFrame) -> DataFrame:
+    measures = {parsed: number(lines, name) for name, parsed in _MEASURES.items()}
+    return lines.withColumns({SUBSTANCE: text.strip(F.col(SUBSTANCE)), **measures})
+
+
+def _requirements(substances: Substances) -> dict[str, Column]:
+    """What a prepared line must meet, in order, under the name of the fault it otherwise has."""
+    return {
+        INCOMPLETE: reduce(and_, map(F.isnotnull, LINE_COLUMNS)),
+        BAD_NUMBER: reduce(and_, map(F.isnotnull, _MEASURES.values())),
+        BAD_MONTH: months.is_period(F.col("year_month")),
+        UNLISTED: is_listed(substances),
     }
-    judged = lines.withColumns(prepared).withColumn("verdict", verdict)
-    region = F.when(F.col("verdict") == RETAINED, text.strip(F.col("region_name")))
-    return judged.withColumn("region_name", region)
 
 
-def _any_null(*names: str) -> Column:
-    return F.greatest(*(F.col(name).isNull() for name in names))
+def _summed(lines: DataFrame, by: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """Months are labelled and regions title-cased after summing, when there are fewer rows."""
+    month, region = F.col("year_month"), F.col("region_name")
+    sums = [F.sum(parsed).alias(name) for name, parsed in _MEASURES.items()]
+    return (
+        lines.withColumn("region_name", text.strip(region))
+        .groupBy(*by, month, text.title_key(region).alias("region_name"), SUBSTANCE)
+        .agg(*sums, F.count("*").alias("source_rows"), *also)
+        .withColumn("year_month", months.label_of(month))
+        .withColumn("region_name", text.title_from_key(region))
+    )

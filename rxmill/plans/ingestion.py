@@ -79,7 +79,9 @@ def combine_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
     """All usable landed files as one five-column extract, written as CSV and read back."""
     output = Output(scratch_folder(spark, "combined"), "csv")
     report = combine.combine(read_texts(spark, folder, "landed_files"), output)
-    return output.read(spark, COMBINED) if report.files_read else spark.createDataFrame([], COMBINED)
+    if not report.files_read:
+        return spark.createDataFrame([], COMBINED)
+    return output.read(spark, COMBINED)
 
 
 def stage_landed_files(spark: SparkSession, folder: str) -> DataFrame:

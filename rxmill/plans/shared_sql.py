@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB statements against which the queries are tested.
 
-DuckDB divides decimals as doubles, so ratios are rounded here in whole numbers, with money in pence.
+DuckDB divides decimals as doubles, so ratios are rounded in whole numbers, with money in pence.
 """
 
 from collections.abc import Iterable

@@ -15,7 +15,8 @@ SELECT * FROM {_LOOKED_UP} WHERE date_id IS NULL OR region_id IS NULL OR drug_id
 """
 
 IGNORED_REVISIONS = f"""
-SELECT {_GRAIN}, f.items AS stored_items, s.items AS staged_items, s.items - f.items AS items_change,
+SELECT {_GRAIN}, f.items AS stored_items, s.items AS staged_items,
+    s.items - f.items AS items_change,
     f.nic AS stored_nic, s.nic AS staged_nic, CAST(s.nic - f.nic AS DECIMAL(18, 2)) AS nic_change
 FROM {NAMED_FACTS} f JOIN {STAGED} s USING ({_GRAIN})
 WHERE s.items <> f.items OR s.nic <> f.nic

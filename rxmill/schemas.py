@@ -1,5 +1,8 @@
 """Declared schemas of every table and file that the library reads or writes."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -33,8 +36,13 @@ def concatenate(*schemas: T.StructType) -> T.StructType:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
+    columns = [(f"`{field.name}`", field.dataType.simpleString()) for field in schema]
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
 
 
 PORTAL_RESPONSES = struct(url=TEXT, site=TEXT, fetched_at=INSTANT, http_status=INT, body=TEXT)

@@ -50,7 +50,7 @@ def _between_records(listing: DataFrame, read: Reader, piece_bytes: int) -> Data
     content, start = F.col("content"), F.col("start")
     starts = F.sequence(start, F.col("size_bytes") - 1, F.lit(piece_bytes))
     blocks = uncut(listing).withColumn("start", F.explode(starts))
-    surveyed = read(blocks.withColumn("stop", start + piece_bytes)).select(
+    probed = read(blocks.withColumn("stop", start + piece_bytes)).select(
         *PIECES.names,
         F.when(start == 0, csv_text.first_record(content)).alias("header"),
         *(
@@ -69,7 +69,7 @@ def _between_records(listing: DataFrame, read: Reader, piece_bytes: int) -> Data
     earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
     header_line = F.concat(F.lit(csv_text.BYTE_ORDER_MARK), "header", F.lit("\r\n"))
     return (
-        surveyed.withColumn("header", F.first("header").over(in_order))
+        probed.withColumn("header", F.first("header").over(in_order))
         .withColumn("times_settled", F.count_if(is_settled).over(in_order))
         .withColumn("is_open", F.count_if("from_outside").over(since_settled) % 2 == 1)
         .withColumn("piece", F.count_if(may_end_piece).over(earlier_blocks))
@@ -85,8 +85,8 @@ def _between_records(listing: DataFrame, read: Reader, piece_bytes: int) -> Data
 
 
 def _spoil_faulty_files(pieces: DataFrame) -> DataFrame:
-    is_sound = F.col("is_sound")
-    judged = pieces.withColumn("is_sound", ~F.bool_or("is_faulty").over(Window.partitionBy(*FILE_KEY)))
+    is_sound, same_file = F.col("is_sound"), Window.partitionBy(*FILE_KEY)
+    judged = pieces.withColumn("is_sound", ~F.bool_or("is_faulty").over(same_file))
     emptied = {
         "stop": F.when(is_sound, F.col("stop")).otherwise(0),
         "prefix": F.when(is_sound, F.col("prefix")),

@@ -77,8 +77,9 @@ class Warehouse:
     def used_ids(self, name: str) -> DataFrame:
         """A table's ids, and those that other tables still refer to although their row is gone."""
         column = schemas.ID_COLUMNS[name]
-        holders = [table for table in schemas.WAREHOUSE_TABLES if column in self._schemas[table].names]
-        return reduce(DataFrame.union, (self.read(table).select(column) for table in holders))
+        tables = map(self.table, schemas.WAREHOUSE_TABLES)
+        ids = (table.read().select(column) for table in tables if column in table.schema.names)
+        return reduce(DataFrame.union, ids)
 
     def append(self, name: str, rows: DataFrame) -> Load:
         """Add rows to a table."""

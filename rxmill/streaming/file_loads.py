@@ -48,7 +48,7 @@ def first_arrivals(files: DataFrame, substances: staging.Substances) -> DataFram
     This gives for a batch of files what loading them one by one would give.
     """
     records = combining.usable_lines(combining.inspect(files), keep=ARRIVAL_ORDER)
-    per_file = staging.exact_sums(staging.ledger(records, substances, by=ARRIVAL_ORDER))
+    per_file = staging.exact_sums(records, substances, by=ARRIVAL_ORDER)
     earliest = F.min(F.struct(*ARRIVAL_ORDER, "items", "nic")).alias("earliest")
     return staging.finish(per_file.groupBy(*GRAIN).agg(earliest).select(*GRAIN, "earliest.*"))
 

@@ -5,7 +5,7 @@ grow for ever. The written table is the state instead. Each micro-batch is summe
 merged with the stored totals of just the months it touches; other months are not even read.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,6 @@ from rxmill.operators import downloads, staging
 from rxmill.schemas import BIGINT, GRAIN, INSTANT, TEXT
 from rxmill.sources import filesystem
 from rxmill.sources.scratch import materialize
-from rxmill.sources.tables import COMPLETE_MARKER
 from rxmill.streaming.batches import process_available
 
 STAGED_TOTALS = schemas.concatenate(
@@ -37,46 +36,59 @@ DOWNLOAD_STATUS = schemas.struct(
 
 
 @dataclass(frozen=True)
-class MonthlyTotals:
-    """A Parquet table laid out as ``batch=N/month=M``, in which each month's latest batch counts.
+class RunningTotals:
+    """A Parquet table at ``<folder>/table``, partitioned by month, that a stream keeps current.
 
-    A batch counts only once it is marked complete, so a repeated one is never added twice.
+    ``summarise`` turns arrived rows into totals, and ``merge`` reduces totals to one row per key.
     """
 
-    spark: SparkSession
-    path: str
+    folder: str
     schema: StructType
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self._scan(self._month_folders().values())
-
-    def add(self, batch: int, totals: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold a batch's totals into the table; ``merge`` reduces rows to one per key."""
-        folder = f"{self.path}/batch={batch}"
-        if filesystem.exists(self.spark, f"{folder}/{COMPLETE_MARKER}"):
-            return
-        rows = schemas.conform(totals, self.schema)
-        if stored := self._month_folders():
-            rows = materialize(rows, "batch-totals")
-            touched = rows.select(_month().alias("month")).where(F.col("month").isin(*stored))
-            earlier = self._scan(stored[row.month] for row in touched.distinct().take(len(stored)))
-            rows = schemas.conform(merge(rows.union(earlier)), self.schema)
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    def follow(self, stream: DataFrame) -> DataFrame:
+        """Add what has arrived since the last run, and return the table."""
+        filesystem.make_folder(stream.sparkSession, self._table)
+        process_available(stream, self._add, self._progress)
+        return self._stored(stream.sparkSession).drop("month")
+
+    @property
+    def _table(self) -> str:
+        return f"{self.folder}/table"
+
+    @property
+    def _progress(self) -> str:
+        return f"{self.folder}/progress"
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        with_month = schemas.concatenate(self.schema, schemas.struct(month=TEXT))
+        return spark.read.schema(with_month).parquet(self._table)
+
+    def _add(self, arrived: DataFrame, batch: int) -> None:
+        """The first batch writes the whole table; a later one replaces the months it touches."""
+        totals = schemas.conform(self.summarise(arrived), self.schema)
+        rows = self._merged_once(totals, batch) if batch else totals
         by_month = rows.withColumn("month", _month()).hint("rebalance", F.col("month"))
-        by_month.write.partitionBy("month").parquet(folder, mode="overwrite")
-        filesystem.touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
-
-    def _month_folders(self) -> dict[str, str]:
-        current = {}
-        for batch in sorted(filesystem.partition_values(self.spark, self.path, "batch"), key=int):
-            folder = f"{self.path}/batch={batch}"
-            if filesystem.exists(self.spark, f"{folder}/{COMPLETE_MARKER}"):
-                written = filesystem.partition_values(self.spark, folder, "month")
-                current |= {month: f"{folder}/month={month}" for month in written}
-        return current
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        writer = by_month.write.option("partitionOverwriteMode", "dynamic" if batch else "static")
+        writer.parquet(self._table, mode="overwrite", partitionBy="month")
+
+    def _merged_once(self, totals: DataFrame, batch: int) -> DataFrame:
+        """The new totals of the touched months, which are saved before the table is changed.
+
+        A batch that is repeated after a stop finds them and only writes them again, so it counts
+        nothing twice and mends whatever the stop left half written.
+        """
+        spark, saved = totals.sparkSession, f"{self._progress}/merged"
+        marker = f"{saved}/_BATCH_{batch}"
+        if not filesystem.exists(spark, marker):
+            totals = materialize(totals, "batch-totals")
+            touched = [month for (month,) in totals.select(_month()).distinct().collect()]
+            earlier = self._stored(spark).where(F.col("month").isin(touched)).drop("month")
+            merged = schemas.conform(self.merge(totals.union(earlier)), self.schema)
+            merged.write.parquet(saved, mode="overwrite")
+            filesystem.touch(spark, marker)
+        return spark.read.schema(self.schema).parquet(saved)
 
 
 def follow_staged_totals(
@@ -86,39 +98,34 @@ def follow_staged_totals(
 
     The unrounded cost is stored beside the rounded one, so the result equals that of one batch run.
     """
-    table = MonthlyTotals(lines.sparkSession, f"{folder}/table", STAGED_TOTALS)
-
-    def staged(sums: DataFrame) -> DataFrame:
-        return staging.finish(sums.withColumn("unrounded_nic", F.col("nic")))
-
-    def merge(parts: DataFrame) -> DataFrame:
-        return staged(
-            parts.groupBy(*GRAIN).agg(
-                F.sum("items").alias("items"),
-                F.sum("unrounded_nic").alias("nic"),
-                F.sum("source_rows").alias("source_rows"),
-                F.max("last_landed_at").alias("last_landed_at"),
-            )
-        )
 
-    def handle(arrived: DataFrame, batch: int) -> None:
+    def summarise(arrived: DataFrame) -> DataFrame:
         latest = F.max("landed_at").alias("last_landed_at")
-        entries = staging.ledger(arrived, substances, also=[latest])
-        table.add(batch, staged(staging.exact_sums(entries)), merge)
+        return _staged(staging.exact_sums(arrived, substances, also=[latest]))
 
-    process_available(lines, handle, f"{folder}/progress")
-    return table.read().drop("unrounded_nic")
+    totals = RunningTotals(folder, STAGED_TOTALS, summarise, _merge_staged)
+    return totals.follow(lines).drop("unrounded_nic")
 
 
 def follow_download_status(log: DataFrame, folder: str) -> DataFrame:
     """Add the log rows that have arrived to the status table in ``folder``, and return it."""
-    table = MonthlyTotals(log.sparkSession, f"{folder}/table", DOWNLOAD_STATUS)
+    steps = downloads.download_status, downloads.merge_download_status
+    return RunningTotals(folder, DOWNLOAD_STATUS, *steps).follow(log)
 
-    def handle(arrived: DataFrame, batch: int) -> None:
-        table.add(batch, downloads.download_status(arrived), downloads.merge_download_status)
 
-    process_available(log, handle, f"{folder}/progress")
-    return table.read()
+def _staged(sums: DataFrame) -> DataFrame:
+    return staging.finish(sums.withColumn("unrounded_nic", F.col("nic")))
+
+
+def _merge_staged(parts: DataFrame) -> DataFrame:
+    return _staged(
+        parts.groupBy(*GRAIN).agg(
+            F.sum("items").alias("items"),
+            F.sum("unrounded_nic").alias("nic"),
+            F.sum("source_rows").alias("source_rows"),
+            F.max("last_landed_at").alias("last_landed_at"),
+        )
+    )
 
 
 def _month() -> Column:

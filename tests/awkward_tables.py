@@ -47,13 +47,15 @@ def _warehouse(chance):
             continue
         twins = chance.choice([2, 4, 8]), Decimal(chance.randrange(1, 50)) / 4
         for drug_id, drug in [*drugs, (997, "?")]:
-            items, nic = chance.choice([0, 1, 2, 4, 8, 16, -1]), Decimal(chance.randrange(-5, 99)) / 4
+            items = chance.choice([0, 1, 2, 4, 8, 16, -1])
+            nic = Decimal(chance.randrange(-5, 99)) / 4
             if drug.startswith("Twin"):
                 items, nic = twins
             elif drug != DRUG and chance.random() < 0.6:
                 continue
             items = 0 if drug == "Void" or (region == "Early" and year == 2021) else items
-            facts.append((date_id, region_id, drug_id, items, Decimal(0) if drug == "Free" else nic))
+            nic = Decimal(0) if drug == "Free" else nic
+            facts.append((date_id, region_id, drug_id, items, nic))
     facts.append((996, 2, 995, 2**31, Decimal(10**10)))
     prescriptions = [(5 * i + 1, *fact) for i, fact in enumerate(facts)]
     return {"dates": dates, "regions": regions, "drugs": drugs, "prescriptions": prescriptions}
@@ -69,7 +71,8 @@ def _forecasts(chance):
             None if future else Decimal("2.5"),
         ]
         values = [Decimal(chance.randrange(-3, 40)) / 2 * (region_id != 777) for _ in range(9)]
-        rows.append((2 * len(rows) + 1, region_id, f"{year}-{month:02d}", *actuals, *values, future))
+        key = region_id, f"{year}-{month:02d}"
+        rows.append((2 * len(rows) + 1, *key, *actuals, *values, future))
     return rows
 
 
@@ -77,7 +80,8 @@ def _lines(chance):
     months = [f"{year}{month:02d}" for year in range(2021, 2027) for month in (1, 2, 5, 9, 12)]
     months += ["202113", "202100", "2021-03", "202101\n", " 202101", "", None, "201912"]
     regions = [*RAW_REGIONS, RAW_REGIONS[0], "north velmark\t", " ", "ÎLE SUD", "île sud", None]
-    regions += ["ULM'S-END", "2ND  WARD (EAST)", f"{chr(0xA0)}KESTRANE{chr(0x3000)}", "L" + "O" * 120]
+    regions += ["ULM'S-END", "2ND  WARD (EAST)"]
+    regions += [f"{chr(0xA0)}KESTRANE{chr(0x3000)}", "L" + "O" * 120]
     drugs = [DRUG] * 4 + [*DRUGS, f" {DRUG}", DRUG.upper(), "Unstored", "W" * 201, "", None]
     lines = [
         (
@@ -128,7 +132,9 @@ def _publishing():
     responses.append((f"https://down.example{index}", "down.example", START, 503, listing))
 
     contents = {
-        "PCA_202101.csv": f"{chr(0xFEFF)}{HEADER}\n\n202101,NORTH VELMARK,{DRUG},3,4.505\n{HEADER}\n",
+        "PCA_202101.csv": (
+            f"{chr(0xFEFF)}{HEADER}\n\n202101,NORTH VELMARK,{DRUG},3,4.505\n{HEADER}\n"
+        ),
         "PCA_202101 (1).csv": f"{HEADER}\n202101,NORTH VELMARK,{DRUG},30,45\n202101,NA,Beta,1,1",
         "PCA_202102.csv": f"{HEADER}\n202102,LEFTOVER,Alpha,1,1\n2021",
         "PCA_202107.csv": 'NIC,"ITEMS",ITEMS,NOTE\n1.0,2,3,"two\r\nlines, ""quoted"""\n',

@@ -35,8 +35,8 @@ class _Links(HTMLParser):
 
 
 def answered(folder):
-    responses = records(folder, "portal_responses")
-    return {r["url"]: r for r in responses if r["http_status"] is not None and r["http_status"] < 400}
+    responses = [r for r in records(folder, "portal_responses") if r["http_status"] is not None]
+    return {r["url"]: r for r in responses if r["http_status"] < 400}
 
 
 def links(response):
@@ -54,7 +54,8 @@ def resources(folder):
         if url == f"https://{page['site']}{INDEX}":
             for position, href, title, address in links(page):
                 if "/resource/" in href and "PCA" in title and "202" in title:
-                    yield page["site"], position, title, address, href.rpartition("/")[2], _month(title)
+                    resource_id = href.rpartition("/")[2]
+                    yield page["site"], position, title, address, resource_id, _month(title)
 
 
 def _month(title):

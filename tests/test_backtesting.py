@@ -47,7 +47,8 @@ def test_five_years_give_five_folds_of_six_test_months(spark):
 
 def test_a_fold_predicts_what_a_forecast_made_at_its_cutoff_would(spark):
     rows, cutoff = planted.rows_of("a", range(60), noise=300), date(2024, 6, 9)
-    held_out = backtesting.held_out_predictions(histories(spark, rows)).where(f"cutoff = '{cutoff}'")
+    all_folds = backtesting.held_out_predictions(histories(spark, rows))
+    held_out = all_folds.where(f"cutoff = '{cutoff}'")
     known_then = histories(spark, [row for row in rows if row[1] <= "2024-06"])
     made_then = forecasting.forecast_series(forecasting.series(known_then))
     expected = made_then.where("is_forecast AND ds < '2025-01-01'").select("measure", "ds", "yhat")

@@ -73,7 +73,7 @@ def test_bodies_are_saved_unchanged_and_replace_leftovers(spark, awkward, tmp_pa
     outcomes = collect(read_table(spark, awkward, "portal_responses"), zone)
 
     months = list(brute_force.collection(awkward))
-    fetched = {name: body.encode() for _, _, name, _, outcome, body in months if outcome == "success"}
+    fetched = {name: body.encode() for *_, name, _, fate, body in months if fate == "success"}
     assert leftover.name in fetched
     assert {path.name: path.read_bytes() for path in leftover.parent.iterdir()} == fetched
     vouched_for = [(site, name, body) for site, _, name, _, _, body in months if body is not None]
@@ -81,7 +81,8 @@ def test_bodies_are_saved_unchanged_and_replace_leftovers(spark, awkward, tmp_pa
 
 
 def test_a_stop_before_logging_is_made_good_by_the_next_run(spark, awkward, tmp_path, monkeypatch):
-    responses, zone = read_table(spark, awkward, "portal_responses"), LandingZone(spark, str(tmp_path))
+    responses = read_table(spark, awkward, "portal_responses")
+    zone = LandingZone(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(StoredTable, "append", lambda *_: 1 / 0)
         collect(responses, zone)
@@ -92,11 +93,19 @@ def test_a_stop_before_logging_is_made_good_by_the_next_run(spark, awkward, tmp_
     assert zone.log.read().count() == outcomes.count()
 
 
+def test_leftovers_alone_give_no_files_to_combine(spark, empty, tmp_path):
+    (tmp_path / "raw" / "a.example").mkdir(parents=True)
+    (tmp_path / "raw" / "a.example" / "PCA_202101.csv").write_text("ITEMS\n1\n")
+    zone = LandingZone(spark, str(tmp_path))
+    outcomes = collect(read_table(spark, empty, "portal_responses"), zone)
+    assert saved_files(zone, outcomes).collect() == []
+
+
 def test_a_file_that_cannot_be_saved_fails_alone(spark, tmp_path):
-    rows = []
+    rows, listing = [], "<a href=/resource/r>PCA - Jan 2021</a>"
     for site in ("fine", "blocked", "../outside"):
         index = f"https://{site}/dataset/monthly-costs"
-        rows.append((index, site, datetime(2026, 1, 1), 200, "<a href=/resource/r>PCA - Jan 2021</a>"))
+        rows.append((index, site, datetime(2026, 1, 1), 200, listing))
         rows.append((f"{index}/resource/r/download", site, datetime(2026, 1, 1), 200, "ITEMS\n1\n"))
     (tmp_path / "raw" / "blocked" / "PCA_202101.csv" / "in the way").mkdir(parents=True)
 

@@ -51,7 +51,8 @@ def test_combined_extract(spark, folder):
 def scrambled(count, length):
     chance, mark = random.Random(3), chr(0xFEFF)
     headers = ["", mark, HEADER + "\n", f'{mark}\r\n"NIC",x,ITEMS,NIC,REGION_NAME\r\n', "a,b\n"]
-    pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r", "a", " ", "é", "NA", "\\", "#", "ITEMS"]
+    pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r"]
+    pieces += ["a", " ", "é", "NA", "\\", "#", "ITEMS"]
     return {
         ("s", f"{number}.csv"): chance.choice(headers)
         + "".join(chance.choices(pieces, k=chance.randrange(length)))

@@ -53,7 +53,7 @@ def assert_is_forecast_table(table, history):
     assert bag(got) == bag(past + ahead if len(history) >= 2 else [])
     for row in table:
         for measure in forecasting.BEND_PRIORS:
-            lower, value, upper = (row[f"{measure}_{end}"] for end in ("lower", "forecast", "upper"))
+            lower, value, upper = (row[f"{measure}_{n}"] for n in ("lower", "forecast", "upper"))
             assert 0 <= lower <= value <= max(upper, 0)
             assert value == round(value, 2)
 
@@ -70,14 +70,14 @@ def test_a_planted_signal_is_continued_across_gaps(spark, season):
 
 
 def test_intervals_hold_about_four_in_five_values_seen_or_not(spark):
-    rows = [row for seed in range(300) for row in planted.rows_of(str(seed), range(12, 72), 300, seed)]
+    rows = [row for n in range(300) for row in planted.rows_of(str(n), range(12, 72), 300, seed=n)]
     truth = {(key, month): items for key, month, items, _ in rows}
     fitted = predictions(spark, [row for row in rows if row[1] < "2026"]).where("measure = 'items'")
     held = defaultdict(list)
     for row in fitted.collect():
         actual = truth[row.key, f"{row.ds:%Y-%m}"]
         held[row.is_forecast].append(row.yhat_lower <= actual <= row.yhat_upper)
-    assert [np.mean(held[future]) for future in (False, True)] == pytest.approx([0.8, 0.8], abs=0.04)
+    assert [np.mean(held[False]), np.mean(held[True])] == pytest.approx([0.8, 0.8], abs=0.04)
 
 
 def test_every_long_series_fits_as_well_as_a_line_with_month_effects(spark, folder):
@@ -85,7 +85,8 @@ def test_every_long_series_fits_as_well_as_a_line_with_month_effects(spark, fold
     facts = sql_rows(
         folder,
         "SELECT region_id, drug_id, unnest(['items', 'nic', 'cpi']), make_date(year, month, 1),"
-        " unnest([items, nic, nic / nullif(items, 0)]) FROM prescriptions JOIN dates USING (date_id)",
+        " unnest([items, nic, nic / nullif(items, 0)])"
+        " FROM prescriptions JOIN dates USING (date_id)",
     )
     observed = grouped((row for row in facts if row[-1] is not None), 3)
     assert set(series) == {key for key, months in observed.items() if len(months) >= 2}
@@ -121,13 +122,14 @@ def test_the_national_table_and_its_summary_agree(spark, folder):
     assert_is_forecast_table(table, history)
 
     errors = {row.measure: row.mape for row in queries.backtest_national(spark, folder).collect()}
-    assert {row[-3:] for row in summary.values()} == {(errors["items"], errors["nic"], errors["cpi"])}
+    shown_errors = {row[-3:] for row in summary.values()}
+    assert shown_errors == {(errors["items"], errors["nic"], errors["cpi"])}
     future = [row for row in table if row.is_forecast]
     for r in future:
         amounts = (r.items_forecast, r.items_lower, r.items_upper, r.nic_forecast, r.nic_lower)
         expected = [*(float(amount) / 1e6 for amount in amounts), float(r.cpi_forecast)]
         assert list(summary.pop(r.year_month)[1:7]) == pytest.approx(expected)
-    items, cost = (float(sum(r[n] for r in future)) / 1e6 for n in ("items_forecast", "nic_forecast"))
+    items, cost = (float(sum(r[f"{n}_forecast"] for r in future)) / 1e6 for n in ("items", "nic"))
     (total,) = summary.values()
     assert total[:7] == pytest.approx(("TOTAL/AVG", items, None, None, cost, None, cost / items))
 
@@ -199,4 +201,5 @@ def test_short_empty_and_runaway_series(spark, tmp_path):
 def test_a_fit_does_not_depend_on_the_series_beside_it(spark):
     alone = planted.rows_of("a", range(40), noise=200)
     crowd = [row for n in range(2, 60) for row in planted.rows_of(str(n), range(n), 200, seed=n)]
-    assert bag(predictions(spark, crowd + alone).where("key = 'a'")) == bag(predictions(spark, alone))
+    in_the_crowd = predictions(spark, crowd + alone).where("key = 'a'")
+    assert bag(in_the_crowd) == bag(predictions(spark, alone))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rxmill.functions import months, text, urls
-from rxmill.functions.ratios import percent_change, ratio, sortable_quotient
+from rxmill.functions.ratios import percent_change, ratio, sortable_quotient, unit_cost
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -27,22 +27,26 @@ def test_ratios_round_like_exact_arithmetic(spark, places, half_even):
     pairs = list(itertools.product(tops, [0, 1, -1, 2, 3, -8, 10, 200, 10**12]))
     rows = spark.createDataFrame(pairs, "top decimal(38,2), bottom long")
     rounded = ratio("top", "bottom").rounded(places, half_even=half_even)
+    shortcut = unit_cost("top", "bottom", places, half_even=half_even)
     mode = ROUND_HALF_EVEN if half_even else ROUND_HALF_UP
     with localcontext(prec=60):
-        for top, bottom, got in rows.select("*", rounded).collect():
-            assert got == ((top / bottom).quantize(Decimal(10) ** -places, mode) if bottom else None)
+        for top, bottom, *got in rows.select("*", rounded, shortcut).collect():
+            expected = (top / bottom).quantize(Decimal(10) ** -places, mode) if bottom else None
+            assert got == [expected, expected]
 
 
 def test_ratios_of_huge_sums_do_not_overflow(spark):
     schema = "old_cost decimal(28,2), old_items long, cost decimal(28,2), items long"
-    row = spark.createDataFrame([(Decimal(2 * 10**15), 10**15, Decimal(9 * 10**15), 3 * 10**15)], schema)
+    sums = Decimal(2 * 10**15), 10**15, Decimal(9 * 10**15), 3 * 10**15
+    row = spark.createDataFrame([sums], schema)
     unit_change = ratio("cost", "items").percent_above(ratio("old_cost", "old_items"))
     changes = row.select(unit_change.rounded(1), percent_change("items", "old_items").rounded(1))
     assert tuple(changes.first()) == (50, 200)
 
 
 def test_equal_ratios_tie_where_doubles_would_not(spark):
-    rows = spark.createDataFrame([(Decimal("0.3"), 3), (Decimal("0.1"), 1)], "a decimal(18,2), b long")
+    pairs = [(Decimal("0.3"), 3), (Decimal("0.1"), 1)]
+    rows = spark.createDataFrame(pairs, "a decimal(18,2), b long")
     assert 0.3 / 3 != 0.1
     assert rows.select(sortable_quotient("a", "b")).distinct().count() == 1
 

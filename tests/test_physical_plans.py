@@ -1,11 +1,21 @@
 """Properties of the plans that decide whether the queries hold up on a cluster."""
 
+import re
+
 import pytest
 
-from rxmill.operators import combining, discovery, forecasting
+from rxmill.operators import combining, discovery, forecasting, staging
 from rxmill.plans import exploring, inputs, measures, reporting
+from rxmill.plans.catalog import named_queries
 from rxmill.sources import scratch, tables
 
+READ_ONLY = {
+    name: query
+    for name, query in named_queries().items()
+    if query.__module__ in (exploring.__name__, measures.__name__, reporting.__name__)
+    and query not in (measures.dashboard_refresh, reporting.analysis_report_export)
+}
+
 
 @pytest.fixture(scope="module")
 def large(spark):
@@ -26,12 +36,25 @@ def plan_of(capsys):
     return explain
 
 
-def test_staging_is_one_scan_and_one_shuffle_of_partial_sums(large, small, plan_of):
-    plan = plan_of(inputs.staged_rows(large, small))
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_report_joins_all_pairs(large, small, plan_of, name):
+    assert not re.search("Cartesian|NestedLoop", plan_of(READ_ONLY[name](large, small)))
+
+
+@pytest.mark.parametrize("summed", [staging.stage, staging.ledger])
+def test_staging_is_one_scan_and_one_shuffle_of_partial_sums(large, small, plan_of, summed):
+    plan = plan_of(summed(*inputs.extract(large, small)))
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
     assert plan.count("Exchange hashpartitioning") == plan.count("prescribing_rows.parquet") == 1
     assert "partial_sum" in plan and "practice_code" not in plan and "Python" not in plan
 
 
+def test_exact_quartiles_scan_the_extract_once(large, small, plan_of):
+    profile = exploring.profile_numeric(large, small)
+    profile.collect()
+    assert plan_of(profile).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_files_are_parsed_where_they_are_read(large, small, plan_of):
     plan = plan_of(combining.combine_files(tables.read_table(large, small, "landed_files")))
     assert "Exchange" not in plan and "Python" not in plan

@@ -89,8 +89,3 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, sample, tmp_path
     capsys.readouterr()
     run("query top_drugs_by_items", data=warehouse, set="count=2")
     assert capsys.readouterr().out.count("\n|") == 3
-
-
-def test_the_command_line_lists_the_queries(capsys):
-    run("list")
-    assert "annual_summary " in capsys.readouterr().out

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from rxmill import cli, schemas
 from rxmill.plans import streams, streams_sql
@@ -82,13 +83,36 @@ def test_totals_survive_stops_on_both_sides_of_the_commit(
 
 def test_a_late_row_rewrites_only_its_own_month(spark, awkward, tmp_path):
     rows, inbox = records(awkward, "download_log"), Inbox(tmp_path / "in", awkward, "download_log")
+    table = tmp_path / "target" / "table"
     for part in (rows[1:], rows[:1]):
+        before = set(table.glob("*/*.parquet"))
         inbox.deliver(part)
         log = stream_table(spark, inbox.folder, "download_log", max_files_per_batch=1)
-        status = follow_download_status(log, str(tmp_path / "target"))
+        status = follow_download_status(log, str(table.parent))
+    assert_matches_sql(status, awkward, streams_sql.STREAM_DOWNLOAD_STATUS)
+    rewritten = {path.parent.name for path in before ^ set(table.glob("*/*.parquet"))}
+    assert rewritten == {f"month={rows[0]['year_month']}"}
+    assert pq.read_table(table).num_rows == status.count()
+
+
+def test_a_stop_while_the_months_are_replaced_is_mended(spark, awkward, tmp_path, monkeypatch):
+    rows, inbox = records(awkward, "download_log"), Inbox(tmp_path / "in", awkward, "download_log")
+    target, write = str(tmp_path / "target"), DataFrameWriter.parquet
+    inbox.deliver(rows[0::2])
+    streams.stream_download_status(spark, inbox.folder, target)
+
+    def leave_a_month_unreadable(writer, path, **options):
+        write(writer, path, **options)
+        for part in Path(path).glob("month=202101/*.parquet"):
+            part.write_bytes(b"")
+            raise InterruptedError
+
+    inbox.deliver(rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DataFrameWriter, "parquet", leave_a_month_unreadable)
+        streams.stream_download_status(spark, inbox.folder, target)
+    status = streams.stream_download_status(spark, inbox.folder, target)
     assert_matches_sql(status, awkward, streams_sql.STREAM_DOWNLOAD_STATUS)
-    rewritten = Path(tmp_path / "target" / "table" / "batch=1").glob("month=*")
-    assert [path.name for path in rewritten] == [f"month={rows[0]['year_month']}"]
 
 
 def test_files_in_one_batch_load_as_if_one_by_one(spark, folder):

@@ -62,7 +62,8 @@ def test_stored_facts_stay_and_absent_ones_are_added(spark, folder):
     assert bag(row for row in facts if not row.inserted) == bag(stored)
     assert bag(row[:5] for row in added) == bag(absent)
     new_ids = {row.prescription_id for row in added if row.prescription_id > 0}
-    assert len(new_ids - {r["prescription_id"] for r in records(folder, "prescriptions")}) == len(added)
+    old_ids = {row["prescription_id"] for row in records(folder, "prescriptions")}
+    assert len(new_ids - old_ids) == len(added)
 
 
 def test_dimensions_gain_members_above_their_stored_ids(spark, folder):
@@ -75,7 +76,7 @@ def test_dimensions_gain_members_above_their_stored_ids(spark, folder):
             for flag in (False, True)
         )
         assert sorted(old) == sorted(stored.items())
-        assert sorted(m for m, _ in new) == sorted({row[place] for row in staged_rows} - set(stored))
+        assert sorted(m for m, _ in new) == sorted({r[place] for r in staged_rows} - set(stored))
         assert len({i for _, i in new if i > max(stored.values(), default=0)}) == len(new)
     for row in members:
         if row.dimension == "dates":
@@ -219,5 +220,5 @@ def test_broken_keys_and_nulls_are_counted(spark, tmp_path):
     )
     result = warehousing.check_warehouse_constraints(spark, broken)
     assert_matches_sql(result, broken, CHECK_WAREHOUSE_CONSTRAINTS)
-    breaches = {row.rule: row.stored_violations for row in result.collect() if row.stored_violations}
+    breaches = {rule: stored for rule, stored, _ in result.collect() if stored}
     assert breaches == {"not_null": 2, "unique_key": 8, "region_exists": 1, "drug_width": 1}
