@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.functions.trend_model import TrendModel
 from rxmill.jobs import collect, combine, export, forecast, load, publish, refresh, stage
-from rxmill.operators import combining, exploration
+from rxmill.operators import combining, dashboard, exploration
 from rxmill.operators.discovery import FIRST_MONTH
 from rxmill.operators.staging import Substances
 from rxmill.plans import defaults, inputs
 from rxmill.plans.catalog import named_queries
-from rxmill.schemas import STAGED
+from rxmill.schemas import STAGED, SUBSTANCE
 from rxmill.session import build_session
 from rxmill.sources import landing
 from rxmill.sources.database import Database
@@ -28,6 +28,8 @@ from rxmill.streaming.file_loads import follow_landing_folder
 
 Arguments = argparse.Namespace
 
+BREAKDOWNS = {"year": "year", "region": "region_name", "drug": SUBSTANCE}
+
 OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "statement": {"help": "a Spark SQL query over the five warehouse tables"},
@@ -39,6 +41,11 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the five warehouse tables"},
     "--out": {"required": True, "help": "where to write; an earlier output is replaced"},
     "--target": {"required": True, "help": "folder for the landing zone, outputs and warehouse"},
+    "--dashboard": {"required": True, "help": "the output of the dashboard command"},
+    "--year": {"type": int, "help": "one year instead of all"},
+    "--region": {"help": "one region instead of all"},
+    "--substance": {"help": "one drug instead of all"},
+    "--by": {"choices": [*BREAKDOWNS, "month"], "help": "one row for each of these"},
     "--forecast": {"help": "a forecast output"},
     "--save": {"help": "write all rows here instead of showing the first ones"},
     "--substances": {"help": "text file or Parquet table of names (default: the antidepressants)"},
@@ -160,6 +167,19 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
     export.refresh_dashboard(tables, args.out, args.base_year, args.target_year)
 
 
+def run_cards(spark: SparkSession, args: Arguments) -> None:
+    """Look up the dashboard's measures for one choice of year, region and drug."""
+    tables = export.DashboardTables.read(spark, args.dashboard)
+    selection = args.year, args.region, args.substance
+    if args.by == "month":
+        rows = dashboard.monthly_chart(tables.trends, *selection)
+    elif args.by:
+        rows = dashboard.breakdown(tables.cards, BREAKDOWNS[args.by], *selection)
+    else:
+        rows = dashboard.cards_of(tables.cards, *selection)
+    _emit(rows, args)
+
+
 def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder or a warehouse."""
     query = named_queries()[args.name]
@@ -195,6 +215,7 @@ COMMANDS = {
     "publish": (run_publish, "--warehouse"),
     "export": (run_export, "--warehouse --out --drug --base-year --target-year --format"),
     "dashboard": (run_dashboard, "--warehouse --out --base-year --target-year"),
+    "cards": (run_cards, "--dashboard --year --region --substance --by --save --format"),
     "query": (run_query, "name --data --set --save --format"),
     "sql": (run_sql, "statement --warehouse --save --format"),
 }

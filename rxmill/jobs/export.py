@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.operators import dashboard, forecast_reports, reports, totals
 from rxmill.schemas import WAREHOUSE_TABLES
@@ -23,6 +23,11 @@ class DashboardTables:
     trends: DataFrame
     cards: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "DashboardTables":
+        """The tables that the last refresh left in a folder."""
+        return cls(spark.read.parquet(f"{folder}/trends"), spark.read.parquet(f"{folder}/cards"))
+
 
 def export_reports(
     tables: Mapping[str, DataFrame],

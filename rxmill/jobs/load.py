@@ -81,6 +81,7 @@ def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
     """
     dates, regions, drugs = warehouse.dimensions()
     months = loading.members(staged, "dates").join(dates, "year_month")
+    # The months are bounded by the calendar, and only literal ids let the scan skip files.
     in_staged_months = F.col("date_id").isin([month.date_id for month in months.collect()])
     absent = loading.new_rows(
         loading.once_per_key(loading.with_ids(staged, dates, regions, drugs), "prescriptions"),

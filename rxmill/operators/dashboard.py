@@ -1,7 +1,13 @@
 """The tables behind the five dashboard pages, worked out for every setting of the slicers.
 
 A selection is a year, a region and a drug, any of which may be null for "all". Showing a page is
-then a lookup, however many facts lie behind it.
+then a lookup, however many facts lie behind it:
+
+* National overview: ``cards_of`` a selection, its ``breakdown`` by year and its ``monthly_chart``.
+* Drugs: the ``breakdown`` by drug, for top lists, shares and efficiency classes.
+* Regions: the ``breakdown`` by region, for growth and the premium over the cheapest.
+* Trends: the ``monthly_chart``, each drug's ``cpi_lift``, and one ``breakdown`` after another.
+* Forecast: the ``forecast_*`` and ``*_outlook`` cards.
 """
 
 from functools import reduce
@@ -14,12 +20,13 @@ from rxmill.functions.months import label_of_index, month_index, year_of
 from rxmill.functions.ratios import percent, percent_change, ratio, unit_cost
 from rxmill.operators import comparisons, forecast_reports, ranking, totals
 from rxmill.operators.time_measures import changes_on_base, with_base
-from rxmill.schemas import NATIONAL_REGION_ID, SUBSTANCE
+from rxmill.schemas import MONEY, NATIONAL_REGION_ID, SUBSTANCE
 
 SLICERS = ("year", "region_name", SUBSTANCE)
 ROLLING_MONTHS = 3
 
 _SERIES = ("region_name", SUBSTANCE)
+_SUMS = ("items", "nic", "priced_facts", "price_total")
 _ROLLING = f"items_{ROLLING_MONTHS}m_avg"
 
 
@@ -35,16 +42,18 @@ def monthly_trends(
     choices = [(), ("region_id",), ("drug_id",), ids]
     return (
         totals.named(facts, calendar, regions, drugs)
+        .withColumn("priced_facts", (F.col("items") != 0).cast("long"))
+        .withColumn("price_total", F.try_divide(F.col("nic").cast("double"), "items"))
         .groupingSets([(*month, *choice) for choice in choices], *month, *ids)
-        .agg(*totals.sums())
+        .agg(*_sums())
         .repartition(*ids)
         .groupBy(*ids, "year")
-        .agg(*totals.sums(), _in_order("index", "items", "nic").alias("months"))
+        .agg(*_sums(), _in_order("index", "items", "nic").alias("months"))
         .groupBy(*ids)
-        .agg(*totals.sums(), _in_order("year", "items", "nic", "months").alias("years"))
+        .agg(*_sums(), _in_order("year", *_SUMS, "months").alias("years"))
         .join(regions, "region_id", "left")
         .join(drugs, "drug_id", "left")
-        .select(*_SERIES, "items", "nic", "years")
+        .select(*_SERIES, *_SUMS, "years")
     )
 
 
@@ -85,8 +94,7 @@ def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
         .withColumn("current", _entry("years", "year", F.coalesce(year, F.array_max("years.year"))))
         .withColumns(
             {
-                "items": F.nvl2(year, current["items"], "items"),
-                "nic": F.nvl2(year, current["nic"], "nic"),
+                **{name: F.nvl2(year, current[name], name) for name in _SUMS},
                 "chosen": F.nvl2(year, current["months"], "months"),
                 "previous": _entry("years", "year", current["year"] - 1),
                 "recent": F.array(*recent),
@@ -94,7 +102,11 @@ def overview(trends: DataFrame, base_year: int, target_year: int) -> DataFrame:
         )
         .select(
             *SLICERS,
-            *("items", "nic", "first", "last", "growth", "recent"),
+            *_SUMS,
+            "first",
+            "last",
+            "growth",
+            "recent",
             _year_card(current, F.col("previous")).alias("current"),
             _first_month_with(F.array_max(chosen["items"])).alias("peak_month"),
             _first_month_with(F.array_min(chosen["items"])).alias("trough_month"),
@@ -112,6 +124,7 @@ def cards(selections: DataFrame, regions: DataFrame, forecasts: DataFrame) -> Da
         *totals.headline(),
         "current.*",
         "efficiency.*",
+        "cpi_lift",
         *(f"{title}_drug" for title in comparisons.drug_titles()),
         "growth.*",
         F.when(F.col("region_name").isNotNull(), premium).alias("cpi_premium_pct"),
@@ -130,10 +143,26 @@ def cards_of(
     return table.where(_is_chosen(year=year, region_name=region, bnf_chemical_substance=drug))
 
 
+def breakdown(
+    table: DataFrame,
+    by: str,
+    year: int | None = None,
+    region: str | None = None,
+    drug: str | None = None,
+) -> DataFrame:
+    """The rows of ``cards`` for every member of one of the ``SLICERS``, with the others as set."""
+    others = {name: value for name, value in zip(SLICERS, (year, region, drug)) if name != by}
+    return table.where(F.col(by).isNotNull() & _is_chosen(**others))
+
+
 def _is_chosen(**slicers: int | str | None) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in slicers.items()))
 
 
+def _sums() -> list[Column]:
+    return [*totals.sums(), *(F.sum(name).alias(name) for name in ("priced_facts", "price_total"))]
+
+
 def _in_order(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
@@ -197,12 +226,19 @@ def _beside_other_drugs(selections: DataFrame) -> DataFrame:
         f"{title}_drug": ranking.highest(F.when(one_drug, score), SUBSTANCE).over(same_place)
         for title, score in comparisons.drug_titles().items()
     }
-    all_drugs = F.max(F.when(~one_drug, F.struct("items", "nic"))).over(same_place)
+    all_drugs = F.max(F.when(~one_drug, F.struct(*_SUMS))).over(same_place)
     shares = percent("items", "all_drugs.items"), percent("nic", "all_drugs.nic")
     efficiency = F.struct(*comparisons.efficiency(*shares, comparisons.EFFICIENCY_THRESHOLD))
     names = {title: leader[SUBSTANCE] for title, leader in leaders.items()}
     compared = selections.withColumns({"all_drugs": F.when(one_drug, all_drugs), **names})
-    return compared.withColumn("efficiency", efficiency)
+    return compared.withColumns({"efficiency": efficiency, "cpi_lift": _lift(F.col("all_drugs"))})
+
+
+def _lift(whole: Column) -> Column:
+    """The mean cost per item of a selection's facts, minus that of the rest of the whole."""
+    total, count = F.col("price_total"), F.col("priced_facts")
+    outside = F.try_divide(whole["price_total"] - total, whole["priced_facts"] - count)
+    return (F.try_divide(total, count) - outside).cast(MONEY)
 
 
 def _beside_other_regions(rows: DataFrame, selections: DataFrame) -> DataFrame:

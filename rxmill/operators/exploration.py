@@ -21,13 +21,18 @@ MEASURE_TYPES = {"items": BIGINT, "cost": UNROUNDED_MONEY}
 WHISKER_REACH = Decimal("1.5")
 
 
-def study_lines(lines: DataFrame, substances: staging.Substances) -> DataFrame:
+def study_lines(
+    lines: DataFrame, substances: staging.Substances, year: int | None = None
+) -> DataFrame:
     """Lines with a valid month, a region and a listed substance. Missing measures count as zero.
 
-    Names are taken as written, so two spellings of one region stay apart.
+    Names are taken as written, so two spellings of one region stay apart. Giving a ``year`` here
+    rather than filtering afterwards lets the scan skip the other years.
     """
     period = F.col("year_month")
     usable = months.is_period(period) & F.col("region_name").isNotNull()
+    if year is not None:
+        usable &= period.startswith(f"{year:04d}")
     return lines.where(usable & staging.is_listed(substances)).select(
         months.year_of(period).alias("year"),
         months.label_of(period).alias("year_month"),

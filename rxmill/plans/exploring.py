@@ -61,7 +61,8 @@ def top_drugs_in_year(
     spark: SparkSession, folder: str, year: int = STUDY_YEAR, count: int = 5
 ) -> DataFrame:
     """The most prescribed drugs of one year."""
-    return exploration.top_drugs_in_year(_study(spark, folder), year, count)
+    study = exploration.study_lines(*extract(spark, folder), year)
+    return exploration.top_drugs_in_year(study, year, count)
 
 
 def leading_drugs(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:

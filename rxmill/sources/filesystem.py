@@ -17,6 +17,15 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return len(store.listStatus(target, _names_like(spark, "[!_.]*"))) > 0
 
 
+def has_only_parts(spark: SparkSession, path: str) -> bool:
+    """Whether the path is absent, or a folder with nothing in it but what a Spark write leaves."""
+    store, target = _locate(spark, path)
+    if not store.isDirectory(target):
+        return not store.exists(target)
+    from_spark = _names_like(spark, "{part-*,_SUCCESS,_temporary,__magic*,.*.crc}")
+    return len(store.listStatus(target, from_spark)) == len(store.listStatus(target))
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError``, saying what is missing, unless the path exists."""
     if not exists(spark, path):

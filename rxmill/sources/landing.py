@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxmill.schemas import FILE_KEY, FILE_SUFFIX, INSTANT, LANDED_FILES
 from rxmill.sources import filesystem, folders, pieces
 from rxmill.sources.scratch import materialize
-from rxmill.sources.tables import StoredTable, table_in
+from rxmill.sources.tables import ANY_FILE_AGE, StoredTable, table_in
 
 PIECE_BYTES = 32 * 1024 * 1024
 TASK_BYTES = 256 * 1024 * 1024
@@ -84,7 +84,7 @@ def stream_listing(spark: SparkSession, folder: str) -> DataFrame:
         f"{folder}/*/*",
         format="binaryFile",
         schema="path string, modificationTime timestamp, length long, content binary",
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return files.select(
         F.element_at(F.split("path", "/"), -2).alias("site"),

@@ -33,7 +33,9 @@ class Output:
         return filesystem.has_data(spark, self.path)
 
     def write(self, rows: DataFrame) -> None:
-        """Write the rows in place of an earlier output. CSV files start with a header."""
+        """Write the rows in place of an earlier output, but of nothing else. CSV gets a header."""
+        if not filesystem.has_only_parts(rows.sparkSession, self.path):
+            raise FileExistsError(f"{self.path} is not an earlier output; choose another path")
         options = _CSV_WRITING if self.format == "csv" else {}
         rows.write.save(self.path, format=self.format, mode="overwrite", **options)
 

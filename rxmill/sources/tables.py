@@ -18,6 +18,9 @@ from rxmill.sources import filesystem
 
 COMPLETE_MARKER = "_COMPLETE"
 
+# By default a file stream ignores a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # Lookups that follow the calendar or the list of drugs rather than the amount of data.
 LOOKUP_TABLES = ("dates", "drugs", "substance_list")
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
@@ -165,7 +168,8 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table that only grows: each new Parquet file in it is read once."""
     filesystem.require(spark, f"{folder}/{name}.parquet", f"{name} table")
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A file stream accepts a single file only as the match of a pattern, hence the braces.

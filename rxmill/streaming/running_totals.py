@@ -83,6 +83,7 @@ class RunningTotals:
         marker = f"{saved}/_BATCH_{batch}"
         if not filesystem.exists(spark, marker):
             totals = materialize(totals, "batch-totals")
+            # The months are bounded by the calendar, however many rows have arrived.
             touched = [month for (month,) in totals.select(_month()).distinct().collect()]
             earlier = self._stored(spark).where(F.col("month").isin(touched)).drop("month")
             merged = schemas.conform(self.merge(totals.union(earlier)), self.schema)

@@ -4,6 +4,7 @@ import itertools
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from statistics import mean
 
 import pytest
 
@@ -12,6 +13,7 @@ from rxmill.operators import dashboard
 from rxmill.plans import measures, reporting_sql
 from rxmill.plans.defaults import BASE_YEAR, DRUG, TARGET_YEAR
 from rxmill.plans.shared_sql import NAMED_FACTS
+from rxmill.schemas import SUBSTANCE
 from rxmill.sources.tables import read_warehouse
 from tests.helpers import bag, records, sql_rows
 
@@ -141,6 +143,25 @@ def test_a_chart_of_one_year_compares_january_with_december(tables, months):
     assert chart[0].items_mom_pct == change(series["2025-01"][0], series["2024-12"][0])
 
 
+@pytest.mark.parametrize(("year", "region"), [(None, None), (2022, "Kestrane")])
+def test_the_drugs_of_a_selection_come_with_their_lift(awkward, tables, year, region):
+    chosen = f"year = {year} AND region_name = '{region}'" if year else "true"
+    prices = sql_rows(
+        awkward, f"SELECT {SUBSTANCE}, nic / nullif(items, 0) FROM {NAMED_FACTS} WHERE {chosen}"
+    )
+    drugs = dashboard.breakdown(tables.cards, SUBSTANCE, year, region).collect()
+    assert sorted(row[SUBSTANCE] for row in drugs) == sorted({name for name, _ in prices})
+    for row in drugs:
+        inside, outside = (
+            [cpi for name, cpi in prices if cpi is not None and (name == row[SUBSTANCE]) == own]
+            for own in (True, False)
+        )
+        if inside:
+            assert float(row.cpi_lift) == pytest.approx(mean(inside) - mean(outside), abs=0.00501)
+        else:
+            assert row.cpi_lift is None
+
+
 def test_an_empty_warehouse_has_no_cards(spark, empty):
     assert measures.dashboard_refresh(spark, empty).isEmpty()
 

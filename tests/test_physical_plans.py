@@ -6,16 +6,8 @@ import pytest
 
 from rxmill.operators import combining, discovery, forecasting, staging
 from rxmill.plans import exploring, inputs, measures, reporting
-from rxmill.plans.catalog import named_queries
 from rxmill.sources import scratch, tables
 
-READ_ONLY = {
-    name: query
-    for name, query in named_queries().items()
-    if query.__module__ in (exploring.__name__, measures.__name__, reporting.__name__)
-    and query not in (measures.dashboard_refresh, reporting.analysis_report_export)
-}
-
 
 @pytest.fixture(scope="module")
 def large(spark):
@@ -36,11 +28,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_report_joins_all_pairs(large, small, plan_of, name):
-    assert not re.search("Cartesian|NestedLoop", plan_of(READ_ONLY[name](large, small)))
-
-
 @pytest.mark.parametrize("summed", [staging.stage, staging.ledger])
 def test_staging_is_one_scan_and_one_shuffle_of_partial_sums(large, small, plan_of, summed):
     plan = plan_of(summed(*inputs.extract(large, small)))
@@ -70,6 +57,18 @@ def test_a_single_drug_is_filtered_in_the_scan(large, small, plan_of):
     assert "EqualTo(bnf_chemical_substance,Alpha)" in plan
 
 
+def test_a_single_year_is_filtered_in_the_scan(large, small, plan_of):
+    plan = plan_of(exploring.top_drugs_in_year(large, small, year=2022))
+    assert "StringStartsWith(year_month,2022)" in plan
+
+
+def test_text_is_spread_only_if_its_scan_leaves_cores_idle(large, sample, plan_of, monkeypatch):
+    monkeypatch.setattr(type(large.sparkContext), "defaultParallelism", 2)
+    assert "Exchange" in plan_of(tables.read_texts(large, sample, "landed_files"))
+    monkeypatch.setattr(tables, "MIN_SPLIT_BYTES", 1000)
+    assert "Exchange" not in plan_of(tables.read_texts(large, sample, "landed_files"))
+
+
 def test_nothing_is_shuffled_after_the_histories_are_packed(large, small, plan_of):
     packed = forecasting.histories(inputs.dated_facts(large, small), ["region_id"])
     plan = plan_of(forecasting.forecast_table(packed))

@@ -1,5 +1,6 @@
 """Every query that SQL can state must agree with DuckDB on ordinary, awkward and empty tables."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -15,6 +16,9 @@ STATED = {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, folder, name):
+def test_query_agrees_with_its_sql_and_joins_only_by_key(spark, folder, name, capsys):
     query, sql = STATED[name]
-    assert_matches_sql(query(spark, folder), folder, sql)
+    result = query(spark, folder)
+    assert_matches_sql(result, folder, sql)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)

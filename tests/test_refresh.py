@@ -89,3 +89,9 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, sample, tmp_path
     capsys.readouterr()
     run("query top_drugs_by_items", data=warehouse, set="count=2")
     assert capsys.readouterr().out.count("\n|") == 3
+
+    items_in_2025 = sum(fact[5] for fact in expected_facts(data) if fact[0] == 2025)
+    for command in ("cards", "cards --by=month", "cards --by=drug"):
+        run(command, dashboard=tmp_path / "dashboard", year=2025, save=tmp_path / "page")
+        page = spark.read.csv(str(tmp_path / "page"), header=True).collect()
+        assert sum(int(row.total_items) for row in page) == items_in_2025 > 0

@@ -79,6 +79,15 @@ def test_what_a_failed_stage_left_behind_is_no_input(spark, tmp_path):
         output.write(spark.range(1).select(F.raise_error("stopped on purpose").cast("int")))
     with pytest.raises(FileNotFoundError):
         output.read(spark, STAGED)
+    output.write(spark.range(1))
+    assert output.exists(spark)
+
+
+@pytest.mark.parametrize("name", ["", "combined.csv"], ids=["its folder", "the input"])
+def test_a_mistaken_output_path_destroys_nothing(lines, tmp_path, name):
+    with pytest.raises(FileExistsError):
+        stage(lines, ["Doxepin"], Output(str(tmp_path / name)))
+    assert (tmp_path / "combined.csv").read_text(encoding="utf-8") == EXTRACT
 
 
 def test_a_csv_with_swapped_columns_is_refused(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams give the batch result however rows are grouped and wherever a run is stopped."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -95,6 +96,16 @@ def test_a_late_row_rewrites_only_its_own_month(spark, awkward, tmp_path):
     assert pq.read_table(table).num_rows == status.count()
 
 
+def test_a_delivery_with_an_old_file_date_is_not_ignored(spark, awkward, tmp_path):
+    rows, inbox = records(awkward, "download_log"), Inbox(tmp_path / "in", awkward, "download_log")
+    inbox.deliver(rows[1:])
+    streams.stream_download_status(spark, inbox.folder, str(tmp_path / "target"))
+    inbox.deliver(rows[:1])
+    os.utime(inbox.files / "1.parquet", (10**9, 10**9))
+    status = streams.stream_download_status(spark, inbox.folder, str(tmp_path / "target"))
+    assert_matches_sql(status, awkward, streams_sql.STREAM_DOWNLOAD_STATUS)
+
+
 def test_a_stop_while_the_months_are_replaced_is_mended(spark, awkward, tmp_path, monkeypatch):
     rows, inbox = records(awkward, "download_log"), Inbox(tmp_path / "in", awkward, "download_log")
     target, write = str(tmp_path / "target"), DataFrameWriter.parquet
