@@ -49,7 +49,10 @@ def load(warehouse: Warehouse, staged: Output, forecast: Output | None = None) -
     """Load the staged output, which must exist, and the national forecast output if it does."""
     rows = staged.read(warehouse.spark, schemas.STAGED)
     warehouse.create()
-    steps = partial(load_staged, warehouse, rows), partial(load_forecast, warehouse, forecast, True)
+    steps = [
+        partial(load_staged, warehouse, rows),
+        partial(load_forecast, warehouse, forecast, national=True),
+    ]
     report, forecast_load = run_together(warehouse.spark, steps)
     if forecast_load:
         return LoadReport({**report.loads, "forecasts": forecast_load}, report.rows_unresolved)
@@ -80,7 +83,7 @@ def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
     the history. Facts are written in order of month, which lets the scan skip the others.
     """
     dates, regions, drugs = warehouse.dimensions()
-    months = loading.members(staged, "dates").join(dates, "year_month")
+    months = staged.select("year_month").distinct().join(dates, "year_month")
     # The months are bounded by the calendar, and only literal ids let the scan skip files.
     in_staged_months = F.col("date_id").isin([month.date_id for month in months.collect()])
     absent = loading.new_rows(

@@ -22,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 RECEIPTS = struct(site=TEXT, filename=TEXT, size_bytes=BIGINT, error=TEXT)
 
-MAX_BATCH_BYTES = 16 * 1024 * 1024
+MAX_BATCH_BYTES = 4 * 1024 * 1024
 _SAFE_NAME = re.compile(r"[^./\\\x00][^/\\\x00]*")
 
 

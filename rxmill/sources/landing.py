@@ -11,7 +11,8 @@ from rxmill.sources import filesystem, folders, pieces
 from rxmill.sources.scratch import materialize
 from rxmill.sources.tables import ANY_FILE_AGE, StoredTable, table_in
 
-PIECE_BYTES = 32 * 1024 * 1024
+# Parsing a text takes many times its size in memory, so pieces are small and a task takes many.
+PIECE_BYTES = 4 * 1024 * 1024
 TASK_BYTES = 256 * 1024 * 1024
 
 

@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -66,6 +68,16 @@ def assert_matches_sql(result, folder, sql):
         assert all(map(_same_value, got_row, expected_row)), f"{got_row} != {expected_row}"
 
 
+@contextmanager
+def side_by_side(check, names):
+    """Futures of a check for each name. Small queries mostly wait, so several can run at once."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _exact_part(row):
     return [(value is None, value) for value in row if not isinstance(value, float)]
 

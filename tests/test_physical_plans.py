@@ -1,7 +1,5 @@
 """Properties of the plans that decide whether the queries hold up on a cluster."""
 
-import re
-
 import pytest
 
 from rxmill.operators import combining, discovery, forecasting, staging

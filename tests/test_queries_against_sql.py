@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from rxmill.plans.catalog import named_queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, side_by_side
 
 STATED = {
     name: (query, sql)
@@ -15,10 +15,19 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, folder):
+    def compare(name):
+        query, sql = STATED[name]
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, sql)
+        return result
+
+    with side_by_side(compare, STATED) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql_and_joins_only_by_key(spark, folder, name, capsys):
-    query, sql = STATED[name]
-    result = query(spark, folder)
-    assert_matches_sql(result, folder, sql)
-    result.explain()
+def test_query_agrees_with_its_sql_and_joins_only_by_key(comparisons, name, capsys):
+    comparisons[name].result().explain()
     assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
