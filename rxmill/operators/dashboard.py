@@ -20,7 +20,7 @@ from rxmill.functions.months import label_of_index, month_index, year_of
 from rxmill.functions.ratios import percent, percent_change, ratio, unit_cost
 from rxmill.operators import comparisons, forecast_reports, ranking, totals
 from rxmill.operators.time_measures import changes_on_base, with_base
-from rxmill.schemas import MONEY, NATIONAL_REGION_ID, SUBSTANCE
+from rxmill.schemas import MONEY, SUBSTANCE
 
 SLICERS = ("year", "region_name", SUBSTANCE)
 ROLLING_MONTHS = 3
@@ -119,7 +119,9 @@ def cards(selections: DataFrame, regions: DataFrame, forecasts: DataFrame) -> Da
     with_month = selections.withColumn("latest", _month_card(F.col("recent")))
     compared = _beside_other_regions(_beside_other_drugs(with_month), selections)
     premium = comparisons.premium_over(F.col("cheapest"))
-    return _join_selections(compared, _outlooks(regions, forecasts), _SERIES).select(
+    # Stored forecasts are not split by drug, so they belong to the selections of all drugs.
+    outlooks = forecast_reports.outlook_cards(forecasts, regions).withColumn(SUBSTANCE, F.lit(None))
+    return _join_selections(compared, outlooks, _SERIES).select(
         *SLICERS,
         *totals.headline(),
         "current.*",
@@ -261,34 +263,6 @@ def _region_titles() -> dict[str, Column]:
     return comparisons.region_titles(F.col("items"), F.col("first.items"), F.col("last.items"))
 
 
-def _outlooks(regions: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Forecast cards per region and for all regions; stored forecasts are not split by drug.
-
-    For all regions the national forecast is used if one is stored, else the sum of the regional.
-    """
-    is_national = F.col("region_name").isNull() & (F.col("region_id") == NATIONAL_REGION_ID)
-    amounts = [
-        F.coalesce(totals.sum_where(F.col("is_national"), name), F.sum(name)).alias(name)
-        for name in ("current_items", "current_cost", "forecast_items", "forecast_cost")
-    ]
-    measures = []
-    for name in forecast_reports.OUTLOOK_MEASURES:
-        current = forecast_reports.outlook_value(F.lit(name), "current")
-        forecast = forecast_reports.outlook_value(F.lit(name), "forecast")
-        label = forecast_reports.arrow_label(forecast.percent_above(current).rounded(1))
-        measures += [forecast.rounded(2).alias(f"forecast_{name}"), label.alias(f"{name}_outlook")]
-    return (
-        forecast_reports.outlook(forecasts)
-        .join(regions, "region_id", "left")
-        .withColumn("is_national", is_national)
-        .where(F.col("is_national") | F.col("region_name").isNotNull())
-        .rollup("region_name")
-        .agg(*amounts)
-        .select("region_name", F.struct(*measures).alias("outlook"))
-        .withColumn(SUBSTANCE, F.lit(None).cast("string"))
-    )
-
-
 def _join_selections(left: DataFrame, right: DataFrame, slicers: tuple[str, ...]) -> DataFrame:
     """A left join in which null, meaning "all", matches null."""
     renamed = right.withColumnsRenamed({name: f"other_{name}" for name in slicers})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxmill.functions.months import year_of
 from rxmill.functions.ratios import Ratio, percent, ratio
 from rxmill.operators.totals import sum_where
-from rxmill.schemas import MONEY, NATURAL_KEYS
+from rxmill.schemas import MONEY, NATIONAL_REGION_ID, NATURAL_KEYS
 
 KEY = NATURAL_KEYS["forecasts"]
 OUTLOOK_MEASURES = ("items", "cost", "cpi")
@@ -119,6 +119,33 @@ def forecast_vs_current_year(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def outlook_cards(forecasts: DataFrame, regions: DataFrame) -> DataFrame:
+    """The dashboard's forecast cards for each region and, under a null name, for all regions.
+
+    For all regions the national forecast is used if one is stored, else the sum of the regional.
+    """
+    is_national = F.col("region_name").isNull() & (F.col("region_id") == NATIONAL_REGION_ID)
+    amounts = [
+        F.coalesce(sum_where(F.col("is_national"), name), F.sum(name)).alias(name)
+        for name in ("current_items", "current_cost", "forecast_items", "forecast_cost")
+    ]
+    measures = []
+    for name in OUTLOOK_MEASURES:
+        current = outlook_value(F.lit(name), "current")
+        forecast = outlook_value(F.lit(name), "forecast")
+        label = arrow_label(forecast.percent_above(current).rounded(1))
+        measures += [forecast.rounded(2).alias(f"forecast_{name}"), label.alias(f"{name}_outlook")]
+    return (
+        outlook(forecasts)
+        .join(regions, "region_id", "left")
+        .withColumn("is_national", is_national)
+        .where(F.col("is_national") | F.col("region_name").isNotNull())
+        .rollup("region_name")
+        .agg(*amounts)
+        .select("region_name", F.struct(*measures).alias("outlook"))
+    )
+
+
 def arrow_label(pct_change: Column) -> Column:
     """A rounded percentage as a card shows it, such as ``▲ 4.0%``."""
     arrow = F.when(pct_change < 0, "▼ ").otherwise("▲ ")

@@ -1,10 +1,5 @@
-"""What raises the cost per item: each category on its own, and all of them estimated together."""
+"""What raises the cost per item, looking at each drug and each region on its own."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +8,6 @@ from rxmill.operators.ranking import number_rows
 from rxmill.schemas import SUBSTANCE
 from rxmill.sources.scratch import materialize
 
-# Drugs and months together set the size of the one linear system that the joint model solves.
-MAX_SHARED_EFFECTS = 2000
-_REGIONS_PER_PRODUCT = 1024
-
 
 def key_influencers(facts: DataFrame, regions: DataFrame, drugs: DataFrame) -> DataFrame:
     """Rank drugs, and regions, by the mean cost per item of their facts minus that of all others.
@@ -49,148 +40,10 @@ def key_influencers(facts: DataFrame, regions: DataFrame, drugs: DataFrame) -> D
         outside.alias("mean_cpi_outside"),
         (inside - outside).alias("cpi_lift"),
     )
-    return _ranked(lifts)
-
+    return ranked(lifts)
 
-def key_influencer_model(
-    facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame, penalty: float = 1.0
-) -> DataFrame:
-    """The effect of every drug, region and month on cost per item, each net of the other two.
 
-    A region that merely prescribes dear drugs looks dear on its own; here it does not. The model
-    is a ridge regression of log cost per item, over facts with positive items and cost, in which
-    ``penalty`` pulls categories with few facts towards no effect. ``cpi_multiplier`` is relative
-    to the typical fact, whose cost per item is ``baseline_cpi``.
-
-    The solution is exact and takes one scan. Regions, which grow with the data, are eliminated
-    from the normal equations where their counts lie; only drugs and months are solved for directly.
-    """
-    shared = _shared_effects(dates, drugs)
-    size = shared.count()
-    if size > MAX_SHARED_EFFECTS:
-        raise ValueError(f"The model takes at most {MAX_SHARED_EFFECTS} drugs and months together")
-
-    margins = materialize(_two_way_margins(facts, shared, regions), "model-margins")
-    per_region = (
-        margins.where(F.col("region_id").isNotNull())
-        .withColumn("slot", F.coalesce("drug", "month"))
-        .groupBy("region_id")
-        .agg(
-            F.collect_list(F.struct("slot", "rows")).alias("mix"),
-            F.sum(F.when(F.col("month").isNull(), F.col("rows"))).alias("fact_rows"),
-            F.sum(F.when(F.col("month").isNull(), F.col("total"))).alias("total"),
-        )
-    )
-    full = _normal_equations(margins.where(F.col("region_id").isNull()), size)
-    reduced = full - _region_share(per_region, size, penalty)
-    ridge = np.diag([penalty] * size + [0.0])
-    solved = np.linalg.lstsq(reduced[:-1, :-1] + ridge, reduced[:-1, -1], rcond=None)[0]
-
-    effect_in = F.lit(solved.tolist())
-    expected = F.aggregate(
-        "mix", F.lit(0.0), lambda so_far, part: so_far + part["rows"] * effect_in[part["slot"]]
-    )
-    unexplained = F.col("total") - F.col("fact_rows") * float(solved[size]) - expected
-    region_effects = per_region.join(regions, "region_id").select(
-        F.lit("region").alias("dimension"),
-        F.col("region_name").alias("category"),
-        "fact_rows",
-        (unexplained / (F.col("fact_rows") + penalty)).alias("effect"),
-    )
-    shared_effects = shared.select(
-        "dimension",
-        "category",
-        F.lit(full[size].tolist())[F.col("slot")].cast("long").alias("fact_rows"),
-        effect_in[F.col("slot")].alias("effect"),
-    )
-    effects = materialize(region_effects.union(shared_effects).where("fact_rows > 0"), "effects")
-    baseline = float(np.exp(full[size, -1] / max(full[size, size], 1)))
-    return _ranked(_as_multipliers(effects, baseline))
-
-
-def _ranked(lifts: DataFrame) -> DataFrame:
+def ranked(lifts: DataFrame) -> DataFrame:
+    """Add ``influence_rank``: each category's place by ``cpi_lift`` within its dimension."""
     order = [F.desc_nulls_last("cpi_lift"), F.asc("category")]
     return number_rows(lifts, "dimension", order, "influence_rank")
-
-
-def _shared_effects(dates: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Drugs and months, each with its ``slot`` in the linear system."""
-    members = drugs.select(F.lit("drug"), SUBSTANCE, "drug_id").union(
-        dates.select(F.lit("month"), "year_month", "date_id")
-    )
-    listed = members.toDF("dimension", "category", "id").limit(MAX_SHARED_EFFECTS + 1)
-    in_order = listed.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("members"))
-    numbered = in_order.select(F.posexplode("members").alias("slot", "member"))
-    return numbered.select("slot", "member.*")
-
-
-def _two_way_margins(facts: DataFrame, shared: DataFrame, regions: DataFrame) -> DataFrame:
-    """Count and sum of log cost per item for each two of region, drug and month."""
-
-    def slots(dimension: str, id_column: str) -> DataFrame:
-        members = shared.where(F.col("dimension") == dimension)
-        return members.select(F.col("id").alias(id_column), F.col("slot").alias(dimension))
-
-    log_cpi = F.log(F.col("nic").cast("double") / F.col("items"))
-    pairs = [("region_id", "drug"), ("region_id", "month"), ("drug", "month")]
-    return (
-        facts.where((F.col("items") > 0) & (F.col("nic") > 0))
-        .join(F.broadcast(slots("drug", "drug_id")), "drug_id")
-        .join(F.broadcast(slots("month", "date_id")), "date_id")
-        .join(regions, "region_id", "semi")
-        .groupingSets(pairs, "region_id", "drug", "month")
-        .agg(F.count("*").alias("rows"), F.sum(log_cpi).alias("total"))
-    )
-
-
-def _normal_equations(drug_months: DataFrame, size: int) -> np.ndarray:
-    """Cross products of the slots, the intercept and, in the last column, the target."""
-    cells = drug_months.toArrow()
-    drug, month, rows, total = (cells[n].to_numpy() for n in ("drug", "month", "rows", "total"))
-    products = np.zeros((size + 2, size + 2))
-    for left in (drug, month, np.full_like(drug, size)):
-        np.add.at(products, (left, size + 1), total)
-        for right in (drug, month, size):
-            np.add.at(products, (left, right), rows)
-    return products
-
-
-def _region_share(per_region: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The part of those cross products that the region effects absorb, summed over all tasks."""
-    parts = per_region.mapInArrow(partial(_absorbed, size, penalty), "cell long, value double")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    share = np.zeros((size + 2, size + 2))
-    share.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return share
-
-
-def _absorbed(
-    size: int, penalty: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    share = np.zeros((size + 2, size + 2))
-    for batch in batches:
-        for start in range(0, len(batch), _REGIONS_PER_PRODUCT):
-            regions = batch.slice(start, _REGIONS_PER_PRODUCT)
-            owner = np.repeat(np.arange(len(regions)), regions["mix"].value_lengths())
-            mix = regions["mix"].flatten()
-            sums = np.zeros((len(regions), size + 2))
-            sums[owner, mix.field("slot")] = mix.field("rows")
-            sums[:, size], sums[:, size + 1] = regions["fact_rows"], regions["total"]
-            share += sums.T @ (sums / (sums[:, [size]] + penalty))
-    yield pa.record_batch({"cell": np.arange(share.size), "value": share.ravel()})
-
-
-def _as_multipliers(effects: DataFrame, baseline: float) -> DataFrame:
-    """Centre each dimension's effects on the typical fact and leave the log scale."""
-    weighted_mean = F.sum(F.col("effect") * F.col("fact_rows")) / F.sum("fact_rows")
-    centres = effects.groupBy("dimension").agg(weighted_mean.alias("centre"))
-    centre_of = centres.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
-    multiplier = F.exp(F.col("effect") - centre_of[F.col("dimension")])
-    return effects.withColumn("cpi_multiplier", multiplier).select(
-        "dimension",
-        "category",
-        "fact_rows",
-        F.lit(baseline).alias("baseline_cpi"),
-        "cpi_multiplier",
-        (baseline * (F.col("cpi_multiplier") - 1)).alias("cpi_lift"),
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmill.jobs import collect, combine, stage
 from rxmill.operators import combining, discovery, downloads, staging
 from rxmill.operators.discovery import FIRST_MONTH
-from rxmill.plans.inputs import continue_landing_zone, extract, write_staged
+from rxmill.plans.inputs import continue_landing_zone, extract
 from rxmill.schemas import COMBINED, STAGED
 from rxmill.sources.outputs import Output
 from rxmill.sources.scratch import materialize, scratch_folder
@@ -94,7 +94,9 @@ def stage_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_prescribing(spark: SparkSession, folder: str) -> DataFrame:
     """The combined extract cleaned and summed per month, region and listed substance."""
-    return write_staged(spark, folder).read(spark, STAGED)
+    output = Output(scratch_folder(spark, "staged"))
+    stage.stage(*extract(spark, folder), output)
+    return output.read(spark, STAGED)
 
 
 def staging_funnel(spark: SparkSession, folder: str) -> DataFrame:

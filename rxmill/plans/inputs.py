@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmill.jobs import forecast, stage
+from rxmill.jobs import forecast
 from rxmill.operators import staging
 from rxmill.sources.landing import LandingZone
 from rxmill.sources.outputs import Output
@@ -29,9 +29,9 @@ def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_staged(spark: SparkSession, folder: str) -> Output:
-    """Stage the extract into the scratch folder."""
+    """The staged rows in the scratch folder, for loads that read them several times."""
     output = Output(scratch_folder(spark, "staged"))
-    stage.stage(*extract(spark, folder), output)
+    output.write(staged_rows(spark, folder))
     return output
 
 

@@ -10,6 +10,7 @@ from rxmill.operators import (
     cost_causes,
     drilldown,
     forecast_reports,
+    influence_model,
     influencers,
     time_measures,
 )
@@ -119,7 +120,7 @@ def key_influencers(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_influencer_model(spark: SparkSession, folder: str) -> DataFrame:
     """The effects of drugs, regions and months on cost per item, estimated together."""
-    return influencers.key_influencer_model(*read_facts_with(spark, folder, *DIMENSIONS))
+    return influence_model.joint_effects(*read_facts_with(spark, folder, *DIMENSIONS))
 
 
 def decomposition_tree(spark: SparkSession, folder: str) -> DataFrame:

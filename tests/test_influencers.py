@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxmill.operators import influencers
+from rxmill.operators import influence_model
 from rxmill.operators.ranking import number_rows
 from rxmill.plans import measures
 from rxmill.plans.shared_sql import NAMED_FACTS
@@ -73,7 +73,7 @@ def test_a_dear_drug_mix_is_not_mistaken_for_a_dear_region(spark, tmp_path):
 
 
 def test_too_many_drugs_and_months_are_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr(influencers, "MAX_SHARED_EFFECTS", 10)
+    monkeypatch.setattr(influence_model, "MAX_SHARED_EFFECTS", 10)
     with pytest.raises(ValueError, match="drugs and months"):
         measures.key_influencer_model(spark, awkward)
 
