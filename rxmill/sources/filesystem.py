@@ -22,7 +22,7 @@ def has_only_parts(spark: SparkSession, path: str) -> bool:
     store, target = _locate(spark, path)
     if not store.isDirectory(target):
         return not store.exists(target)
-    from_spark = _names_like(spark, "{part-*,_SUCCESS,_temporary,__magic*,.*.crc}")
+    from_spark = _names_like(spark, "{part-*,_*,.*.crc}")
     return len(store.listStatus(target, from_spark)) == len(store.listStatus(target))
 
 

@@ -66,11 +66,11 @@ class RunningTotals:
         return spark.read.schema(with_month).parquet(self._table)
 
     def _add(self, arrived: DataFrame, batch: int) -> None:
-        """The first batch writes the whole table; a later one replaces the months it touches."""
+        """Replace the months that a batch touches. The first batch has nothing to merge with."""
         totals = schemas.conform(self.summarise(arrived), self.schema)
         rows = self._merged_once(totals, batch) if batch else totals
         by_month = rows.withColumn("month", _month()).hint("rebalance", F.col("month"))
-        writer = by_month.write.option("partitionOverwriteMode", "dynamic" if batch else "static")
+        writer = by_month.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table, mode="overwrite", partitionBy="month")
 
     def _merged_once(self, totals: DataFrame, batch: int) -> DataFrame:
