@@ -140,7 +140,8 @@ def outlook_cards(forecasts: DataFrame, regions: DataFrame) -> DataFrame:
         .join(regions, "region_id", "left")
         .withColumn("is_national", is_national)
         .where(F.col("is_national") | F.col("region_name").isNotNull())
-        .rollup("region_name")
+        .withColumn("region_name", F.explode(F.array_distinct(F.array("region_name", F.lit(None)))))
+        .groupBy("region_name")
         .agg(*amounts)
         .select("region_name", F.struct(*measures).alias("outlook"))
     )

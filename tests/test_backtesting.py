@@ -78,9 +78,10 @@ def test_the_smoothed_error_follows_its_definition(spark):
     frame = spark.createDataFrame(rows, "measure string, horizon_days int, ape double")
     result = backtesting.with_smoothed_mape(frame).collect()
     assert bag(row[:3] for row in result) == bag(rows)
+    expected = {measure: smoothed_mape(listed) for measure, listed in errors.items()}
     for row in result:
         got = row.mape if row.mape is None else float(row.mape)
-        assert got == pytest.approx(smoothed_mape(errors[row.measure]), abs=0.005001)
+        assert got == pytest.approx(expected[row.measure], abs=0.005001)
 
 
 def test_national_errors_follow_from_their_rows(spark, folder):

@@ -7,13 +7,15 @@ from fractions import Fraction
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxmill.jobs.export import export_reports, refresh_dashboard
 from rxmill.operators import dashboard
+from rxmill.operators.forecast_reports import outlook_cards
 from rxmill.plans import measures, reporting_sql
 from rxmill.plans.defaults import BASE_YEAR, DRUG, TARGET_YEAR
 from rxmill.plans.shared_sql import NAMED_FACTS
-from rxmill.schemas import SUBSTANCE
+from rxmill.schemas import NATIONAL_REGION_ID, SUBSTANCE
 from rxmill.sources.tables import read_warehouse
 from tests.helpers import bag, records, sql_rows
 
@@ -136,6 +138,15 @@ def test_forecast_cards_follow_the_region_and_are_blank_for_one_drug(spark, awkw
     assert dashboard.cards_of(tables.cards, drug=DRUG).first().forecast_items is None
 
 
+def test_a_stored_national_forecast_alone_stands_for_all_regions(spark, awkward):
+    stored = read_warehouse(spark, awkward)
+    regional = stored["forecasts"]
+    national = regional.where("region_id = 2").withColumn("region_id", F.lit(NATIONAL_REGION_ID))
+    cards = outlook_cards(regional.union(national), stored["regions"]).collect()
+    (copied,) = (row.outlook for row in cards if row.region_name == "North Velmark")
+    assert [row.outlook for row in cards if row.region_name is None] == [copied]
+
+
 def test_a_chart_of_one_year_compares_january_with_december(tables, months):
     series = months[None, "Kestrane", None]
     chart = dashboard.monthly_chart(tables.trends, year=2025, region="Kestrane").collect()
