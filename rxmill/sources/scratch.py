@@ -4,8 +4,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmill.session import is_local
+from rxmill.sources import filesystem
+
+BROADCAST_SETTING = "spark.rxmill.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -18,7 +23,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows once and read them back: later steps see fixed rows and no long lineage."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast if its files prove to be small.
+
+    A larger one is joined by shuffle, with the same result. ``spark.rxmill.maxBroadcastBytes``
+    sets the limit.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    written = _written(rows, path)
+    return F.broadcast(written) if is_small(spark, path) else written
+
+
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether the files at a path are few enough bytes for every executor to hold a copy."""
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return filesystem.size_in_bytes(spark, path) <= limit
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -145,12 +145,18 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def for_parsing(texts: DataFrame, folder: str, name: str) -> DataFrame:
+    """Rows of a data folder's table of pages or files, spread for parsing."""
+    path = table_in(texts.sparkSession, folder, name).path
+    return spread_for_parsing(texts, path, *TEXT_TABLES[name])
+
+
+def spread_for_parsing(texts: DataFrame, path: str, *key: str) -> DataFrame:
     """Spread a table's rows over the cores if its scan cannot fill them; a large one stays put."""
     spark = texts.sparkSession
-    size = filesystem.size_in_bytes(spark, table_in(spark, folder, name).path)
+    size = filesystem.size_in_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TEXT_TASK_BYTES)
     scan_tasks = size // MIN_SPLIT_BYTES + 1
-    return texts.repartition(tasks, *TEXT_TABLES[name]) if tasks > scan_tasks else texts
+    return texts.repartition(tasks, *key) if tasks > scan_tasks else texts
 
 
 def read_facts_with(spark: SparkSession, folder: str, *dimensions: str) -> list[DataFrame]:
