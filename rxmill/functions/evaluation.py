@@ -1,5 +1,7 @@
 """Keeping costly expressions from being computed more than once per row."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(*columns: Column) -> Column:
     mention. It cannot move one below the generator that makes the columns.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def constant(values: list, schema: str) -> Column:
+    """A large literal, sent as one string and parsed once when the plan is optimized."""
+    return F.from_json(F.lit(json.dumps(values)), schema)

@@ -1,17 +1,25 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
+import itertools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rxmill.functions.evaluation import constant
 from rxmill.session import is_local
 from rxmill.sources import filesystem
 
 BROADCAST_SETTING = "spark.rxmill.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 
+# Repetitive rows take almost no room in a file, but each needs its place in a hash table.
+MIN_ROW_BYTES = 8
+
+# An increasing id is the task's number followed by this many bits that count the task's rows.
+ROW_BITS = 33
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -27,21 +35,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, purpose: str) -> DataFrame:
-    """Materialize one side of a join, and mark it for broadcast if its files prove to be small.
+    """Materialize one side of a join, and mark it for broadcast if it proves to be small.
 
     A larger one is joined by shuffle, with the same result. ``spark.rxmill.maxBroadcastBytes``
     sets the limit.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    written = _written(rows, path)
-    return F.broadcast(written) if is_small(spark, path) else written
+    path, tally = scratch_folder(spark, purpose), Observation()
+    written = _written(rows.observe(tally, F.count("*").alias("rows")), path)
+    size = max(filesystem.size_in_bytes(spark, path), MIN_ROW_BYTES * tally.get["rows"])
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(written) if size <= limit else written
 
 
-def is_small(spark: SparkSession, path: str) -> bool:
-    """Whether the files at a path are few enough bytes for every executor to hold a copy."""
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return filesystem.size_in_bytes(spark, path) <= limit
+def numbered(rows: DataFrame, column: str, first: int) -> DataFrame:
+    """Materialize rows and number them without gaps: each task's rows follow the previous task's."""
+    written = materialize(rows.withColumn(column, F.monotonically_increasing_id()), "numbered")
+    task = F.shiftright(column, ROW_BITS)
+    counts = dict(written.groupBy(task).count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    starts = constant([*itertools.accumulate(sizes, initial=first)], "array<long>")
+    return written.withColumn(column, starts[task] + F.col(column) % 2**ROW_BITS)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
