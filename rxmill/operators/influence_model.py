@@ -1,26 +1,25 @@
 """The effects of drugs, regions and months on cost per item, estimated together.
 
-The model is a ridge regression of log cost per item, over facts with positive items and cost. Its
-solution is exact and takes one scan. Regions, which grow with the data, are eliminated from the
-normal equations where their counts lie. That leaves a small system with one ``slot`` per drug and
-month, followed by the intercept and, in the last column, the target.
+The model is a ridge regression of log cost per item, over facts with positive items and cost. One
+scan reduces the facts to their two-way margins. Regions, which grow with the data, are eliminated
+from the normal equations where their counts lie. Conjugate gradients solve for the rest, with one
+``slot`` for each drug and month that has facts. Every step is a sum over the margins, so no matrix
+is ever formed and only vectors of effects are collected.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxmill.functions.evaluation import constant
 from rxmill.operators.influencers import ranked
 from rxmill.operators.totals import sum_where
 from rxmill.schemas import SUBSTANCE
-from rxmill.sources.scratch import materialize
+from rxmill.sources.scratch import lookup, materialize, numbered
 
-MAX_SHARED_EFFECTS = 2000
-_REGIONS_PER_PRODUCT = 1024
+TOLERANCE = 1e-9
 
 
 def joint_effects(
@@ -32,133 +31,127 @@ def joint_effects(
     pulls categories with few facts towards no effect. ``cpi_multiplier`` is relative to the typical
     fact, whose cost per item is ``baseline_cpi``.
     """
-    size = dates.count() + drugs.count()
-    if size > MAX_SHARED_EFFECTS:
-        raise ValueError(f"The model takes at most {MAX_SHARED_EFFECTS} drugs and months together")
-    shared = _shared_slots(dates, drugs)
-    margins = materialize(_two_way_margins(facts, shared, regions), "model-margins")
-    per_region = _region_mixes(margins)
-
-    full = _normal_equations(margins.where(F.isnull("region_id")), size)
-    solution = F.lit(_solve(full - _region_share(per_region, size, penalty), penalty).tolist())
-    *facts_per_slot, all_facts, all_log_cpi = full[size].tolist()
-
-    region_effects = per_region.join(regions, "region_id").select(
+    margins = materialize(_two_way_margins(facts, dates, regions, drugs), "model-margins")
+    shared = lookup(numbered(_shared_members(margins, dates, drugs), "slot", 0), "model-slots")
+    mixes = materialize(_mixes(margins, shared), "model-mixes")
+    slots = shared.select("slot", F.col("dimension") == "drug", "fact_rows", "total").toArrow()
+    _, is_drug, counts, sums = (column.to_numpy() for column in slots.sort_by("slot").columns)
+    solution = _vector(_solve(mixes, is_drug, counts, sums, penalty))
+
+    unexplained = F.col("total") - _explained(solution)
+    region_effects = mixes.join(regions, "region_id").select(
         F.lit("region").alias("dimension"),
         F.col("region_name").alias("category"),
         "fact_rows",
-        _region_effect(solution, penalty).alias("effect"),
+        (unexplained / (F.col("fact_rows") + penalty)).alias("effect"),
     )
-    shared_effects = shared.select(
-        "dimension",
-        "category",
-        F.lit([*facts_per_slot, all_facts])[F.col("slot")].cast("long").alias("fact_rows"),
-        solution[F.col("slot")].alias("effect"),
-    )
-    effects = materialize(region_effects.union(shared_effects).where("fact_rows > 0"), "effects")
-    baseline = float(np.exp(all_log_cpi / max(all_facts, 1)))
+    shared_effects = shared.select("dimension", "category", "fact_rows", solution[F.col("slot")])
+    effects = materialize(region_effects.union(shared_effects), "effects")
+    baseline = float(np.exp(sums.sum() / max(counts.sum(), 1)))
     return ranked(_as_multipliers(effects, baseline))
 
 
-def _shared_slots(dates: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Drugs and months, each with its ``slot`` in the linear system."""
-    members = drugs.select(F.lit("drug"), SUBSTANCE, "drug_id").union(
-        dates.select(F.lit("month"), "year_month", "date_id")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("*"))).alias("members")
-    return (
-        members.toDF("dimension", "category", "id")
-        .agg(in_order)
-        .select(F.posexplode("members").alias("slot", "member"))
-        .select("slot", "member.*")
-    )
-
-
-def _two_way_margins(facts: DataFrame, shared: DataFrame, regions: DataFrame) -> DataFrame:
+def _two_way_margins(
+    facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame
+) -> DataFrame:
     """Count and sum of log cost per item for each two of region, drug and month."""
-
-    def slots(dimension: str, id_column: str) -> DataFrame:
-        members = shared.where(F.col("dimension") == dimension)
-        return members.select(F.col("id").alias(id_column), F.col("slot").alias(dimension))
-
     log_cpi = F.log(F.col("nic").cast("double") / F.col("items"))
-    pairs = [("region_id", "drug"), ("region_id", "month"), ("drug", "month")]
+    pairs = [("region_id", "drug_id"), ("region_id", "date_id"), ("drug_id", "date_id")]
     return (
         facts.where((F.col("items") > 0) & (F.col("nic") > 0))
-        .join(F.broadcast(slots("drug", "drug_id")), "drug_id")
-        .join(F.broadcast(slots("month", "date_id")), "date_id")
+        .join(drugs, "drug_id", "semi")
+        .join(dates, "date_id", "semi")
         .join(regions, "region_id", "semi")
-        .groupingSets(pairs, "region_id", "drug", "month")
+        .groupingSets(pairs, "region_id", "drug_id", "date_id")
         .agg(F.count("*").alias("rows"), F.sum(log_cpi).alias("total"))
     )
 
 
-def _region_mixes(margins: DataFrame) -> DataFrame:
-    """Per region: its count and sum, and as ``mix`` how many of its facts fall into each slot."""
-    by_drug = F.isnull("month")
-    return (
-        margins.where(F.isnotnull("region_id"))
-        .withColumn("slot", F.coalesce("drug", "month"))
-        .groupBy("region_id")
-        .agg(
-            F.collect_list(F.struct("slot", "rows")).alias("mix"),
-            sum_where(by_drug, "rows").alias("fact_rows"),
-            sum_where(by_drug, "total").alias("total"),
-        )
+def _shared_members(margins: DataFrame, dates: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The drugs and months that have facts, each with its count and sum."""
+
+    def members(dimension: str, table: DataFrame, id_column: str, name: str) -> DataFrame:
+        per_member = margins.where(F.isnull("region_id")).groupBy(id_column).sum("rows", "total")
+        named = per_member.join(table, id_column)
+        return named.select(F.lit(dimension), id_column, name, "sum(rows)", "sum(total)")
+
+    both = members("drug", drugs, "drug_id", SUBSTANCE)
+    both = both.union(members("month", dates, "date_id", "year_month"))
+    return both.toDF("dimension", "id", "category", "fact_rows", "total")
+
+
+def _mixes(margins: DataFrame, shared: DataFrame) -> DataFrame:
+    """As ``mix``, how the facts of each region fall into slots, and those of each drug into months."""
+    for dimension, id_column in (("drug", "drug_id"), ("month", "date_id")):
+        slots = shared.where(F.col("dimension") == dimension).select("id", "slot")
+        margins = margins.join(slots.toDF(id_column, dimension), id_column, "left")
+    by_month = F.isnotnull("month")
+    own_slot = F.when(F.isnull("region_id"), F.col("drug")).alias("drug_slot")
+    part = F.struct(F.coalesce("month", "drug").alias("slot"), "rows")
+    return margins.groupBy("region_id", own_slot).agg(
+        F.collect_list(part).alias("mix"),
+        sum_where(by_month, "rows").alias("fact_rows"),
+        sum_where(by_month, "total").alias("total"),
     )
 
 
-def _normal_equations(drug_months: DataFrame, size: int) -> np.ndarray:
-    """Cross products of the slots, the intercept and, in the last column, the target."""
-    cells = drug_months.toArrow()
-    drug, month, rows, total = (cells[n].to_numpy() for n in ("drug", "month", "rows", "total"))
-    products = np.zeros((size + 2, size + 2))
-    for left in (drug, month, np.full_like(drug, size)):
-        np.add.at(products, (left, size + 1), total)
-        for right in (drug, month, size):
-            np.add.at(products, (left, right), rows)
-    return products
-
-
-def _region_share(per_region: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The part of those cross products that the region effects absorb, summed over all tasks."""
-    parts = per_region.mapInArrow(partial(_absorbed, size, penalty), "cell long, value double")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    share = np.zeros((size + 2, size + 2))
-    share.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return share
-
-
-def _absorbed(
-    size: int, penalty: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    share = np.zeros((size + 2, size + 2))
-    for batch in batches:
-        for start in range(0, len(batch), _REGIONS_PER_PRODUCT):
-            regions = batch.slice(start, _REGIONS_PER_PRODUCT)
-            owner = np.repeat(np.arange(len(regions)), regions["mix"].value_lengths())
-            mix = regions["mix"].flatten()
-            sums = np.zeros((len(regions), size + 2))
-            sums[owner, mix.field("slot")] = mix.field("rows")
-            sums[:, size], sums[:, size + 1] = regions["fact_rows"], regions["total"]
-            share += sums.T @ (sums / (sums[:, [size]] + penalty))
-    yield pa.record_batch({"cell": np.arange(share.size), "value": share.ravel()})
-
-
-def _solve(products: np.ndarray, penalty: float) -> np.ndarray:
-    """The effect of each slot and then the intercept, which is not penalised."""
-    ridge = np.diag([penalty] * (len(products) - 2) + [0.0])
-    return np.linalg.lstsq(products[:-1, :-1] + ridge, products[:-1, -1], rcond=None)[0]
-
-
-def _region_effect(solution: Column, penalty: float) -> Column:
-    """The shrunk mean of what the intercept and the slots leave unexplained in a region."""
-    explained = F.aggregate(
-        "mix",
-        F.col("fact_rows") * F.element_at(solution, -1),
-        lambda so_far, part: so_far + part["rows"] * solution[part["slot"]],
+def _solve(
+    mixes: DataFrame, is_drug: np.ndarray, counts: np.ndarray, sums: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The effect of each slot. Every fact has one drug, so drugs carry the unpenalised intercept."""
+
+    def per_slot(to_parts: Column, to_drug: Column) -> np.ndarray:
+        """Add up what each mix gives to every fact of its parts, and to its own drug."""
+        parts = mixes.select(
+            "drug_slot", to_parts.alias("to_parts"), to_drug.alias("to_drug"), "mix"
+        ).select("*", F.posexplode("mix").alias("place", "part"))
+        once = F.when(F.col("place") == 0, F.col("drug_slot"))
+        gift = F.col("part.rows") * F.col("to_parts")
+        gifts = parts.select(F.stack(F.lit(2), "part.slot", gift, once, "to_drug")).dropna()
+        slots, values = gifts.groupBy("col0").sum("col1").toArrow().columns
+        return np.bincount(slots.to_numpy(), values.to_numpy(), len(counts))
+
+    def with_intercept(values: np.ndarray) -> np.ndarray:
+        return np.append(values, values[is_drug].sum())
+
+    def product(unknowns: np.ndarray) -> np.ndarray:
+        effects = unknowns[:-1] + is_drug * unknowns[-1]
+        vector = _vector(effects)
+        absorbed = -_explained(vector) / (F.col("fact_rows") + penalty)
+        crossed = per_slot(F.coalesce(vector[F.col("drug_slot")], absorbed), _explained(vector))
+        return with_intercept(counts * effects + crossed) + np.append(penalty * unknowns[:-1], 0)
+
+    region_mean = F.when(F.isnull("drug_slot"), F.col("total") / (F.col("fact_rows") + penalty))
+    target = with_intercept(sums - per_slot(region_mean, F.lit(0.0)))
+    intercept_weight = max(mixes.where(F.isnull("drug_slot")).count() * penalty, 1)
+    unknowns = _conjugate_gradients(product, target, np.append(counts + penalty, intercept_weight))
+    return unknowns[:-1] + is_drug * unknowns[-1]
+
+
+def _conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system that is known by its products and roughly by its diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    while error > TOLERANCE**2 * max(first_error, 1):
+        image = product(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
+def _vector(values: np.ndarray) -> Column:
+    return constant(values.tolist(), "array<double>")
+
+
+def _explained(effects: Column) -> Column:
+    """The sum of the slots' effects over the facts of a mix."""
+    return F.aggregate(
+        "mix", F.lit(0.0), lambda so_far, part: so_far + part["rows"] * effects[part["slot"]]
     )
-    return (F.col("total") - explained) / (F.col("fact_rows") + penalty)
 
 
 def _as_multipliers(effects: DataFrame, baseline: float) -> DataFrame:

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxmill.operators import influence_model
 from rxmill.operators.ranking import number_rows
 from rxmill.plans import measures
 from rxmill.plans.shared_sql import NAMED_FACTS
@@ -72,10 +71,21 @@ def test_a_dear_drug_mix_is_not_mistaken_for_a_dear_region(spark, tmp_path):
     assert np.mean(errors) < 0.1
 
 
-def test_too_many_drugs_and_months_are_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr(influence_model, "MAX_SHARED_EFFECTS", 10)
-    with pytest.raises(ValueError, match="drugs and months"):
-        measures.key_influencer_model(spark, awkward)
+def test_thousands_of_drugs_are_fitted(spark, tmp_path):
+    prices = {drug: 1 + drug % 7 for drug in range(5000)}
+    cells = itertools.product(range(1, 5), range(1, 6), prices)
+    facts = [(n, *cell, 1, prices[cell[2]] * cell[1]) for n, cell in enumerate(cells)]
+    folder = write_folder(
+        tmp_path,
+        prescriptions=facts,
+        dates=[month_row(month, 2021, month) for month in range(1, 5)],
+        regions=[(region, str(region)) for region in range(1, 6)],
+        drugs=[(drug, str(drug)) for drug in prices],
+    )
+    model = measures.key_influencer_model(spark, folder).where("dimension = 'drug'")
+    typical = math.exp(np.mean(np.log([*prices.values()])))
+    shrunk = {str(drug): (price / typical) ** (20 / 21) for drug, price in prices.items()}
+    assert dict(model.select("category", "cpi_multiplier").collect()) == pytest.approx(shrunk)
 
 
 def test_rows_are_numbered_across_many_slices(spark):
