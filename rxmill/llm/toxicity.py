@@ -30,11 +30,11 @@ THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6)
 TERM_SLOTS = 2**20
 MAX_FEATURES = 2048
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 2.0
 LENGTH_OFFSET = 50
 
-STEPS = 300
-LEARNING_RATE = 0.1
+STEPS = 600
+LEARNING_RATE = 0.3
 SHRINKAGE = 1e-4
 FEATURE_SCHEMA = "columns array<int>, values array<double>"
 
@@ -142,7 +142,10 @@ def _telling_slots(positives: DataFrame, unlabelled: DataFrame) -> np.ndarray:
 
 
 def _features(texts: pa.Array, slots: np.ndarray) -> pa.Array:
-    """For each text, the model's terms that it uses, and how often in a hundred words."""
+    """For each text, the model's terms that it uses, and how often.
+
+    Counts are damped only by the cube root of the length, so that a long text cannot hide abuse.
+    """
     words = split_words(texts, ALPHANUMERIC)
     column_of = np.full(TERM_SLOTS, -1, np.int32)
     column_of[slots] = np.arange(len(slots))
@@ -152,7 +155,7 @@ def _features(texts: pa.Array, slots: np.ndarray) -> pa.Array:
         uses.append(owners[columns >= 0] * TERM_SLOTS + columns[columns >= 0])
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
     rows, columns = np.divmod(cells, TERM_SLOTS)
-    values = 100 * counts / (words.counts()[rows] + LENGTH_OFFSET)
+    values = counts * np.cbrt(100 / (words.counts()[rows] + LENGTH_OFFSET))
     lists = [lists_by_owner(each, rows, len(texts)) for each in (columns.astype(np.int32), values)]
     return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
