@@ -6,12 +6,12 @@ the base-2 logarithm of the guesses that an attacker needs, so the costs of part
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 PART_BITS = 2.0
+REPEAT_COUNT_BITS = 3.0
 CHARACTER_BITS = math.log2(10)
-LONGEST_WORD = 32
 LONGEST_REPEATED_UNIT = 16
 
 # Signs that stand in for letters, and the rows of an English keyboard without and with shift.
@@ -42,11 +42,17 @@ class Guess(NamedTuple):
     parts: list[str]
 
 
+def rank_words(words: Iterable[str]) -> dict[str, float]:
+    """Each lower-case word's place in the attacker's list; a mere beginning of one is at infinity."""
+    ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
+    return {word[:end]: math.inf for word in ranks for end in range(1, len(word))} | ranks
+
+
 def cheapest_guess(password: str, word_ranks: Mapping[str, int]) -> Guess:
     """Split a password into words, dates, repeats, keyboard walks and brute-force spans.
 
-    Each part costs its own bits plus ``PART_BITS`` for the choice of its kind. ``word_ranks`` gives
-    lower-case words their places, from 1, in the attacker's list. The time is linear in the length.
+    Each part costs its own bits plus ``PART_BITS`` for the choice of its kind. ``word_ranks`` comes
+    from ``rank_words``. The time is linear in the length of the password.
     """
     size = len(password)
     best = [0.0] + [math.inf] * size
@@ -79,7 +85,7 @@ def cheapest_guess(password: str, word_ranks: Mapping[str, int]) -> Guess:
                 if earlier:
                     repeats.open((unit, end), *earlier)
                 bits, start = repeats[unit, end]
-                offer("repeat", start, end, bits + math.log2(size // unit))
+                offer("repeat", start, end, bits + REPEAT_COUNT_BITS)
 
     parts, end = [], size
     while end:
@@ -98,7 +104,10 @@ class _Runs(dict):
 def _fixed_parts(
     password: str, start: int, word_ranks: Mapping[str, int]
 ) -> Iterator[tuple[str, int, float]]:
-    for end in range(start + 1, min(len(password), start + LONGEST_WORD) + 1):
+    for end in range(start + 1, len(password) + 1):
+        word = password[start:end].lower()
+        if word not in word_ranks and word.translate(LOOKALIKES) not in word_ranks:
+            break
         yield "word", end, _word_bits(password[start:end], word_ranks)
     for form, bits in DATE_FORMS:
         if date := form.match(password, start):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.llm.columns import text_of, with_fields
-from rxmill.llm.guess_cost import cheapest_guess
+from rxmill.llm.guess_cost import cheapest_guess, rank_words
 from rxmill.llm.spans import redact, span_finder
 
 MIN_BITS = 30.0
@@ -90,8 +90,7 @@ def redact_secrets(
 
 
 def _secret_spans(text: Column, dictionary: Iterable[str], min_bits: float) -> Column:
-    words = dict.fromkeys([*FIRST_GUESSES, *dictionary])
-    word_ranks = {word: rank for rank, word in enumerate(words, 1)}
+    word_ranks = rank_words([*FIRST_GUESSES, *dictionary])
 
     def costed(text: str) -> Iterator[tuple]:
         certain_ends = set()
