@@ -6,7 +6,6 @@ the domains. Projected gradient descent finds the non-negative rates whose expec
 closest to the targets in least squares. All of it runs in built-in Spark functions.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -14,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxmill.functions.evaluation import constant
 from rxmill.llm.columns import bind, spare_name, text_of, with_fields
 from rxmill.sources.scratch import materialize
 
@@ -122,7 +122,7 @@ def _rated(
     tokens, posterior = F.col(name)["n_tokens"], F.col(name)["posterior"]
     rate = F.when(tokens > 0, F.round(_rate(posterior, start, steps, max_rate), 6)).otherwise(0.0)
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text_of()), 2**32) / 2**32
-    by_domain = F.map_from_arrays(_constant(model.domains, "array<string>"), posterior)
+    by_domain = F.map_from_arrays(constant(model.domains, "array<string>"), posterior)
 
     def described(rate: Column) -> Column:
         copies = F.floor(rate + chance).cast("int").alias("copies")
@@ -135,8 +135,8 @@ def _rated(
 
 def _membership(text: Column, model: DomainModel) -> Column:
     """A text's ``n_tokens`` and its ``posterior``, in the order of the model's domains."""
-    priors = _constant(model.priors, "array<double>")
-    likelihoods = _constant(model.likelihoods, "array<array<double>>")
+    priors = constant(model.priors, "array<double>")
+    likelihoods = constant(model.likelihoods, "array<array<double>>")
     word_slots = max(map(len, model.likelihoods), default=1)
 
     def classify(slots: Column) -> Column:
@@ -195,7 +195,7 @@ def _rate(posterior: Column, start: float, steps: list[list[float]], max_rate: f
         moved = F.aggregate(moves, rate, lambda total, move: total + move)
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    return F.aggregate(_constant(steps, "array<array<double>>"), F.lit(float(start)), step)
+    return F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(start)), step)
 
 
 def _words(text: Column) -> Column:
@@ -204,8 +204,3 @@ def _words(text: Column) -> Column:
 
 def _slot(word: Column, word_slots: int) -> Column:
     return F.pmod(F.hash(word), word_slots)
-
-
-def _constant(values: list, schema: str) -> Column:
-    """A large literal, sent as one string and parsed once when the plan is optimized."""
-    return F.from_json(F.lit(json.dumps(values)), schema)
