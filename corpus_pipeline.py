@@ -5,10 +5,13 @@ last return the columns that they were given. Every stage's result is written to
 and read back, so a lost executor costs no finished stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.llm import decontamination, jaccard_join, mixing, quality, recipe, sharding
 from rxmill.llm.tables import read_documents, read_table
+from rxmill.session import build_session
 from rxmill.sources.scratch import materialize
 
 
@@ -18,8 +21,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
-    return jaccard_join.drop_near_duplicates(docs, recipe.NEAR_DUPLICATES)
+    """Keep the first of each group of copies that share 80% of their five-word shingles."""
+    return jaccard_join.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and write one folder for each shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the documents, benchmark and labels tables")
+    parser.add_argument("shards", help="a new folder for the shards")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session(), args.corpus), args.shards)
+
+
+if __name__ == "__main__":
+    main()
