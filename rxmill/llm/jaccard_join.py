@@ -3,7 +3,7 @@
 1. Each text becomes a set of shingles and a point: its shingle counts in 64 hash groups. Equal
    sets are joined once, however many copies they have.
 2. One R-tree cannot hold a corpus, so the points are dealt into neighbourhoods. Sets that are alike
-   share one of their rarest shingles, and all sets that share such a shingle join the neighbourhood
+   share some of their rarest shingles, and all sets that share such a shingle join the neighbourhood
    of the first of them. A large neighbourhood is cut into blocks, and each pair of blocks is a tile
    of bounded size. No link is lost by either step.
 3. Tasks index the points of many tiles in an R-tree and bound overlaps by summed coordinate minima.
@@ -81,7 +81,7 @@ def _linked_rows(documents: DataFrame, similarity: Similarity, block_weight: int
     sets = materialize(sets.toDF(*sets.columns[:-1], "first"), "shingle-sets")
 
     points = sets.join(rows.select(F.col("row").alias("set_id"), "counts", "prefix"), "set_id")
-    tiled = _tiled(_neighbourhoods(points), sets, block_weight)
+    tiled = _tiled(_neighbourhoods(points, sets, similarity), block_weight)
     forest = _verified(_bounded(tiled, points, similarity), sets, texts, similarity)
 
     roots = connected_components(forest.select(F.col("set_id").alias("node"), "root"))
@@ -125,20 +125,23 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(numbered, "shingled")
 
 
-def _neighbourhoods(points: DataFrame) -> DataFrame:
-    """Pairs of ``leader`` and ``set_id``. Sets that are alike have a leader in common."""
+def _neighbourhoods(points: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike have a leader in common."""
     postings = points.select("set_id", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-    shared = lookup(shared.filter("n > 1").drop("n"), "shared-shingles")
-    return postings.join(shared, "shingle").select("leader", "set_id").distinct()
+    uses = F.count("*").alias("uses")
+    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), uses).filter("uses > 1")
+    leaders = F.collect_set("leader").alias("leaders")
+    sharing = postings.join(shared, "shingle").groupBy("set_id").agg(leaders, uses).join(sets, "set_id")
+    enough = sharing.filter(F.col("uses") >= similarity.prefix_overlap(F.col("n_shingles")))
+    weight = (F.col("n_shingles") + SET_WEIGHT).alias("weight")
+    return materialize(enough.select(F.explode("leaders").alias("leader"), "set_id", weight), "members")
 
 
-def _tiled(members: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
+def _tiled(members: DataFrame, block_weight: int) -> DataFrame:
     """Put each member in the tiles of its block, and deal the tiles into bundles for the tasks."""
-    weights = sets.select("set_id", (F.col("n_shingles") + SET_WEIGHT).alias("weight"))
-    members = materialize(members.join(weights, "set_id"), "neighbourhoods")
-    blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).cast("int")
+    blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*") - 1).cast("int")
     sizes = members.groupBy("leader").agg(blocks.alias("blocks"), F.sum("weight").alias("total"))
+    sizes = lookup(sizes.filter("blocks > 0"), "neighbourhoods")
     load = sizes.agg(F.sum(F.col("blocks") * F.col("total"))).first()[0] or 0
 
     own, other = F.pmod(F.hash("set_id"), F.col("blocks")), F.col("other")

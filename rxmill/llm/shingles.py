@@ -5,13 +5,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rxmill.llm.batches import count_slots
 from rxmill.llm.words import NOT_SPACE, hash_words, split_words
 
 SKETCH_SLOTS = 2**20
 
+# A prefix takes in a fiftieth of the overlap as well, so that a few chance matches prove nothing.
+SPARE_DIVISOR = 50 * 100
+
 # A shingle's id is 58 bits of hash below six bits that fall as its length in bytes rises.
 HASH_BITS = 58
 LONGEST = 63
@@ -29,8 +33,12 @@ class Similarity(NamedTuple):
         return 100 * overlap >= self.percent * union
 
     def prefix_length(self, size: int) -> int:
-        """Sets that are alike share one of their first so many shingles, in any common order."""
-        return size * (100 - self.percent) // 100 + 1
+        """More shingles than a set of this size can have that a set like it lacks."""
+        return size * (100 - self.percent) // 100 + size * self.percent // SPARE_DIVISOR + 1
+
+    def prefix_overlap(self, size: Column) -> Column:
+        """In any common order, the prefixes of sets that are alike share this many shingles."""
+        return F.floor(F.floor(size * self.percent / 100) * self.percent / SPARE_DIVISOR) + 1
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
