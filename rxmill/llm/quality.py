@@ -14,6 +14,7 @@ from rxmill.llm.columns import bind, spare_name, text_of, with_fields
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOL = r"[#*$%&|<>]"
+SHOUTED_WORD = r"\p{Lu}{2,}"
 REPEAT_WINDOW = 3
 
 # The commonest function words of English, German, French and Spanish.
@@ -41,6 +42,7 @@ THRESHOLDS = (
     Threshold("mean_word_length", least=3, most=10),
     Threshold("symbol_ratio", most=0.1),
     Threshold("stop_word_ratio", least=0.02),
+    Threshold("shouted_word_ratio", most=0.5),
     Threshold("dup_line_ratio", most=0.5),
     Threshold("bullet_line_ratio", most=0.9),
     Threshold("ellipsis_line_ratio", most=0.3),
@@ -52,6 +54,7 @@ RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
+    "shouted_word_ratio": ("n_shouted_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -97,11 +100,12 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+            "n_shouted_words": F.regexp_count(text, F.lit(SHOUTED_WORD)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_dup_lines": _later_copies(lines),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: _starts_with_bullet(line))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: _ends_in_ellipsis(line))),
+            "n_bullet_lines": F.size(F.filter(lines, _starts_with_bullet)),
+            "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 

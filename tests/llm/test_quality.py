@@ -12,7 +12,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 def test_counts_equal_their_definition_on_random_and_odd_texts(spark):
     chance = random.Random(1)
-    parts = ["a", "b", "A", "é", "#", "<", "\u00a0", "\x1c", " ", " ", " ", "\n", "\r\n", "\v", "\f"]
+    parts = [*"abAé#<\u00a0\x1c   \n\v\f", "\r\n"]
     rows = [(n, "".join(chance.choices(parts, k=n))) for n in range(200)] + corpora.odd_rows()
     judged = judge_quality(frame(spark, rows)).select("doc_id", *COUNTS)
     assert bag(judged) == bag((n, *brute_force.quality_counts(text)) for n, text in rows)
@@ -26,9 +26,10 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         prose(2, 50): [],
         prose(2, 49): ["n_words"],
         f"{good} {good}": ["repeat_word_ratio"],
-        " ".join(word * 4 if len(word) > 3 else word for word in good.split()): ["mean_word_length"],
+        f"{good} {'x' * 900}": ["mean_word_length"],
         good.replace(" the ", " ### the "): ["symbol_ratio"],
         " ".join(word for word in good.split() if len(word) > 3): ["stop_word_ratio"],
+        f"{lines[0]} {lines[2]} {good.upper()}": ["shouted_word_ratio"],
         good + "\nagain" * 5: ["dup_line_ratio"],
         "\n".join(f"- {line}" for line in lines): ["bullet_line_ratio"],
         "\n".join(f"{line}..." for line in lines): ["ellipsis_line_ratio"],
