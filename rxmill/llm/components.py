@@ -37,8 +37,8 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether each node that points to a smaller one has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points_down", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("points_down").alias("down"), F.count("*").alias("all"))
-    return degrees.filter((F.col("down") > 0) & (F.col("all") > 1)).count() == 0
+    is_unsettled = ((F.sum("points_down") > 0) & (F.count("*") > 1)).alias("is_unsettled")
+    return ends.groupBy("node").agg(is_unsettled).filter("is_unsettled").count() == 0
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ _DAY_AND_MONTH = f"(?:{_DAY}[-./_]?{_MONTH}|{_MONTH}[-./_]?{_DAY})[-./_]?"
 DATE_FORMS = (
     (re.compile(_YEAR), math.log2(200)),
     (re.compile(_DAY_AND_MONTH + "[0-9]{2}"), math.log2(366 * 100)),
-    (re.compile(f"{_DAY_AND_MONTH}{_YEAR}|{_YEAR}[-./_]?{_MONTH}[-./_]?{_DAY}"), math.log2(366 * 200)),
+    (re.compile(_DAY_AND_MONTH + _YEAR), math.log2(366 * 200)),
+    (re.compile(f"{_YEAR}[-./_]?{_MONTH}[-./_]?{_DAY}"), math.log2(366 * 200)),
 )
 
 
@@ -43,7 +44,7 @@ class Guess(NamedTuple):
 
 
 def rank_words(words: Iterable[str]) -> dict[str, float]:
-    """Each lower-case word's place in the attacker's list; a mere beginning of one is at infinity."""
+    """Each lower-case word's place in the attacker's list; a mere prefix is at infinity."""
     ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
     return {word[:end]: math.inf for word in ranks for end in range(1, len(word))} | ranks
 

@@ -42,8 +42,8 @@ def remove_repeated_lines(
         raise ValueError("chars_per_edit must be at least 2, and at least twice max_edits")
     lines = _lines(documents)
     places = materialize(lines.select(digest(F.col("line")).alias("line_id"), "place"), "lines")
-    firsts = places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    firsts = materialize(firsts, "first-lines")
+    first_and_uses = F.min("place").alias("first"), F.count("*").alias("uses")
+    firsts = materialize(places.groupBy("line_id").agg(*first_and_uses), "first-lines")
 
     suspects = _suspects(lines, max_edits, chars_per_edit).join(firsts.drop("uses"), "line_id")
     near = _near_an_earlier_line(suspects, max_edits, chars_per_edit, bucket_lines)
@@ -55,9 +55,10 @@ def remove_repeated_lines(
 
 def _lines(documents: DataFrame) -> DataFrame:
     keyed = documents.select("doc_id", document_key().alias("key"), text_of().alias("text"))
-    lines = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
-    return lines.filter(F.btrim("line", F.lit(" \t\v\f\r")) != "").select("line", place.alias("place"))
+    has_word = F.btrim("line", F.lit(" \t\v\f\r")) != ""
+    return lines.filter(has_word).select("line", place.alias("place"))
 
 
 def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
@@ -96,8 +97,9 @@ def _suspects(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFram
     """The distinct lines that have a signature in common with a different line."""
     hashed = lines.select("line", F.xxhash64("line").alias("line_hash"))
     signed = _segments(hashed, max_edits, chars_per_edit).select("signature", "line_hash")
-    mixed = signed.groupBy("signature").agg((F.min("line_hash") < F.max("line_hash")).alias("mixed"))
-    shared = lookup(mixed.filter("mixed").select("signature"), "shared-segments")
+    is_mixed = (F.min("line_hash") < F.max("line_hash")).alias("is_mixed")
+    mixed = signed.groupBy("signature").agg(is_mixed).filter("is_mixed")
+    shared = lookup(mixed.select("signature"), "shared-segments")
     wanted = signed.join(shared, "signature", "left_semi").select("line_hash").distinct()
     found = hashed.join(lookup(wanted, "suspect-lines"), "line_hash", "left_semi")
     return found.select("line").distinct().withColumn("line_id", digest(F.col("line")))

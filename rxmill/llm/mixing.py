@@ -98,7 +98,8 @@ def mix_documents(
     """Each row as often as the ``copies`` of ``fit_rates`` say, with its columns unchanged."""
     name = spare_name(documents, "mix")
     rated = _rated(documents, model, weights, total_tokens, max_rate, seed, name)
-    return rated.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))).drop(name)
+    one_for_each_copy = F.array_repeat(F.lit(0), F.col(name)["copies"])
+    return rated.withColumn(name, F.explode(one_for_each_copy)).drop(name)
 
 
 def _rated(
@@ -112,8 +113,9 @@ def _rated(
 ) -> DataFrame:
     if min(weights.values(), default=0) < 0 or not any(weights.values()):
         raise ValueError("Weights must not be negative, and one must be positive")
-    classified = materialize(documents.withColumn(name, _membership(text_of(), model)), "classified")
-    # Documents with equal posteriors keep equal rates, so the descent needs only their summed tokens.
+    membership = _membership(text_of(), model)
+    classified = materialize(documents.withColumn(name, membership), "classified")
+    # Equal posteriors keep equal rates, so the descent needs only the summed tokens of each.
     profiles = classified.select(f"{name}.*").filter("n_tokens > 0").groupBy("posterior")
     profiles = materialize(profiles.agg(F.sum("n_tokens").alias("tokens")), "profiles")
     shares = [weights.get(domain, 0.0) for domain in model.domains]
@@ -141,8 +143,8 @@ def _membership(text: Column, model: DomainModel) -> Column:
 
     def classify(slots: Column) -> Column:
         def logit(prior: Column, table: Column) -> Column:
-            evidence = F.aggregate(slots, F.lit(0.0), lambda total, slot: total + F.get(table, slot))
-            return prior + evidence * EVIDENCE_WORDS / F.greatest(F.size(slots), F.lit(EVIDENCE_WORDS))
+            total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + F.get(table, slot))
+            return prior + total / F.greatest(F.size(slots) / EVIDENCE_WORDS, F.lit(1.0))
 
         posterior = bind(F.zip_with(priors, likelihoods, logit), _softmax)
         return F.struct(F.size(slots).cast("long").alias("n_tokens"), posterior.alias("posterior"))

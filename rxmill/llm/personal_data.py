@@ -163,8 +163,8 @@ def _personal_spans(text: Column, min_score: float, recognizers: Sequence[Recogn
             return F.when(span["context"].rlike(rf"(?iU)\b(?:{words})\b"), value).otherwise(0.0)
 
         by_kind = [
-            F.when(span["kind"] == each.kind, each.score + weight(each.support_words, SUPPORT_BONUS))
-            for each in recognizers
+            F.when(span["kind"] == kind, score + weight(support_words, SUPPORT_BONUS))
+            for kind, _, _, score, support_words in recognizers
         ]
         score = F.least(F.coalesce(*by_kind) - weight(DOUBT_WORDS, DOUBT_PENALTY), F.lit(1.0))
         return span.withField("score", F.round(score, 4)).dropFields("context")

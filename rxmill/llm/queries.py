@@ -1,9 +1,9 @@
 """Named queries: each applies one operator, as set up for production, to a whole corpus folder.
 
-The folder holds ``documents``, and where a query needs them ``pages``, ``benchmark`` and ``labels``.
+The folder holds ``documents`` and, where they are needed, ``pages``, ``benchmark`` and ``labels``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.llm import (
@@ -102,6 +102,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document; ``base_failed`` marks short or repetitive ones."""
     judged = quality.judge_quality(read_documents(spark, folder))
+    base_rules = F.lit(["n_words", "repeat_word_ratio"])
     return judged.select(
         "doc_id",
         "n_words",
@@ -109,7 +110,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed"),
+        F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
@@ -121,7 +122,7 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     model = recipe.language_model(documents, read_table(spark, folder, "labels"))
     rated = mixing.fit_rates(documents, model, recipe.LANGUAGE_WEIGHTS)
     shares = [
-        F.coalesce(F.try_element_at("posterior", F.lit(language)), F.lit(0.0)).alias(f"p_{language}")
+        F.zeroifnull(F.try_element_at("posterior", F.lit(language))).alias(f"p_{language}")
         for language in recipe.LANGUAGE_WEIGHTS
     ]
     return rated.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
@@ -145,14 +146,15 @@ def toxicity_scores(
 
 
 def _span_report(
-    found: DataFrame, kinds: list[str], base_kinds: list[str], *more: F.Column, by_kind: bool
+    found: DataFrame, kinds: list[str], base_kinds: list[str], *more: Column, by_kind: bool
 ) -> DataFrame:
     """Counts and a digest of the spans that need no judgement, and a listing of all spans."""
     every = F.col("spans")
     base = spans.listing(spans.of_kind(every, *base_kinds), kinds, by_kind)
+    counts = {kind: F.size(spans.of_kind(every, kind)) for kind in base_kinds}
     return found.select(
         "doc_id",
-        *(F.size(spans.of_kind(every, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(base, 256).alias("base_sha256"),
         spans.listing(every, kinds, by_kind).alias("spans"),
         *more,

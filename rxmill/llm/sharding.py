@@ -5,7 +5,7 @@ equal texts side by side. That order is cut into partitions. A row's byte offset
 earlier partitions plus a running sum within its own, so no task sees more than one partition.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rxmill.llm.columns import spare_name, text_of
@@ -45,8 +45,8 @@ def assign_shards(
 
     earlier = _earlier_totals(sizes.select(f"{name}.*"), "partition")
     sizes, rows = (_placed(each, name, earlier, largest) for each in (sizes, rows))
-    middle = F.expr(f"CAST({name}.middle AS DECIMAL(20)) * {shards} DIV {total}").cast("int")
-    sizes, rows = (each.withColumn(name, place.withField("shard", middle)) for each in (sizes, rows))
+    shard = F.expr(f"CAST({name}.middle AS DECIMAL(20)) * {shards} DIV {total}").cast("int")
+    sizes, rows = (each.withColumn(name, place.withField("shard", shard)) for each in (sizes, rows))
 
     rows = _joined(rows, name, _earlier_totals(sizes.select(f"{name}.*"), "shard"), "shard")
     return rows.withColumns(
@@ -115,7 +115,7 @@ def _placed(rows: DataFrame, name: str, earlier: DataFrame, largest: int) -> Dat
     return _joined(rows, name, earlier, "partition").withColumn(name, placed)
 
 
-def _before(value: Column, so_far: Window) -> Column:
+def _before(value: Column, so_far: WindowSpec) -> Column:
     return F.sum(value).over(so_far) - value
 
 

@@ -174,8 +174,8 @@ def _minimize_risk(
 
     With s the score, the risk is prior * mean(1 - s | toxic) plus the larger of zero and
     mean(s | corpus) - prior * mean(s | toxic). Where that estimate is negative the classifier has
-    learned its examples by heart, and the step only raises the estimate again. Every term was chosen
-    for being toxic, so weights stay at zero or above.
+    learned its examples by heart, and the step only raises the estimate again. Every term was
+    chosen for being toxic, so weights stay at zero or above.
     """
     both = [table.select(["columns", "values"]) for table in (positives, unlabelled)]
     rows, columns, values = _entries(pa.concat_tables([both[0], both[1].cast(both[0].schema)]))
@@ -188,7 +188,8 @@ def _minimize_risk(
         # Both classes weigh the same, or calling everything harmless would be a local minimum.
         pull = harmless / (1 - prior) - toxic / prior if harmless @ scores >= 0 else -harmless
         slopes = pull * scores * (1 - scores)
-        gradient = np.r_[np.bincount(columns, slopes[rows] * values, size) + SHRINKAGE, slopes.sum()]
+        by_term = np.bincount(columns, slopes[rows] * values, size)
+        gradient = np.append(by_term + SHRINKAGE, slopes.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         move = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)

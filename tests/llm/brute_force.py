@@ -119,19 +119,22 @@ def personal_spans(text):
     def digits(match):
         return re.sub("[^0-9]", "", match[0])
 
+    def is_card(match):
+        return 16 <= len(digits(match)) <= 19 and luhn(digits(match))
+
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m[0].split("."))) <= 255),
-        "card": (r"[0-9]( ?[0-9]|-[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (r"[0-9]( ?[0-9]|-[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     return _spans(text, rules)
 
 
 def secret_spans(text):
-    keyword = "(?ai:password|passwd|secret|token|api_?key)"
+    assign = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
     rules = {
-        "assign": (keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 8),
+        "assign": (assign + "([A-Za-z0-9+/_.=-]+)", lambda m: len(m[1]) >= 8),
         "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
         "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 32),
     }

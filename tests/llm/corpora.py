@@ -63,8 +63,8 @@ def prose(seed, words, letters="abcdefghijklmnop"):
     """Random words, every fourth of which is a stop word."""
     chance = random.Random(seed)
     return " ".join(
-        chance.choice(["the", "of", "and"]) if at % 4 == 3 else "".join(chance.choices(letters, k=6))
-        for at in range(words)
+        chance.choice(["the", "of", "and"]) if n % 4 == 3 else "".join(chance.choices(letters, k=6))
+        for n in range(words)
     )
 
 

@@ -23,7 +23,7 @@ def mistyped(chance, text, edits, letters="abé𝒳"):
 @pytest.mark.parametrize("limit", [0, 1, 2, 5])
 def test_the_banded_distance_equals_the_full_one_within_its_limit(spark, limit):
     chance = random.Random(limit)
-    words = ["".join(chance.choices("abé𝒳", k=chance.choice([0, 1, 4, 9, 90]))) for _ in range(2000)]
+    words = ["".join(chance.choices("abé𝒳", k=length)) for length in [0, 1, 4, 9, 90] * 400]
     pairs = [(word, mistyped(chance, word, chance.randrange(9))) for word in words]
     rows = frame(spark, pairs, one=corpora.TEXT, other=corpora.TEXT)
     full = F.levenshtein("one", "other")
@@ -46,7 +46,7 @@ def test_removed_lines_equal_those_of_a_comparison_of_all(spark, max_edits, char
 
 def test_a_footer_that_counts_pages_stays_only_once(spark):
     bodies = [prose(n, 12) for n in range(100)]
-    texts = [f"{body}\n\nAll rights are reserved, page {n:02} of many" for n, body in enumerate(bodies)]
+    texts = [f"{bodies[n]}\n\nAll rights are reserved, page {n:02} of many" for n in range(100)]
     cleaned = remove_repeated_lines(numbered(spark, texts))
     assert bag(cleaned.select("text")) == bag([(texts[0],), *((f"{b}\n",) for b in bodies[1:])])
     assert "Python" not in corpora.plan_of(cleaned)

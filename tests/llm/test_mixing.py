@@ -51,7 +51,7 @@ def test_expected_tokens_meet_the_targets_with_soft_members(spark, model):
 
 def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, model):
     rated = mixing.fit_rates(numbered(spark, TEXTS), model, {"eels": 1}, 30_000, max_rate=2)
-    assert {(row.text[:4] == "eels", row.rate) for row in rated.collect()} == {(True, 2), (False, 0)}
+    assert {(r.text[:4] == "eels", r.rate) for r in rated.collect()} == {(True, 2), (False, 0)}
 
 
 def test_the_weight_of_an_absent_domain_goes_to_the_others(spark, model):

@@ -28,7 +28,7 @@ def texts(sample):
         (queries.secret_report, brute_force.secret_spans, "assign access hex"),
     ],
 )
-def test_span_reports_list_the_certain_spans_and_no_others(spark, sample, texts, query, find, kinds):
+def test_span_reports_list_only_the_certain_spans(spark, sample, texts, query, find, kinds):
     expected = []
     for doc_id, text in texts.items():
         spans = find(text)
@@ -40,9 +40,10 @@ def test_span_reports_list_the_certain_spans_and_no_others(spark, sample, texts,
 
 def test_the_contamination_report_equals_brute_force(spark, sample, texts):
     items = [tuple(row.values()) for row in records(sample, "benchmark")]
+    found = brute_force.contamination(texts.values(), items)
     expected = [
         (doc_id, words, hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), hit > 0)
-        for doc_id, (words, hit, ids) in zip(texts, brute_force.contamination(texts.values(), items))
+        for doc_id, (words, hit, ids) in zip(texts, found)
     ]
     assert bag(queries.contamination_report(spark, sample).drop("longest_match")) == bag(expected)
 
@@ -62,8 +63,8 @@ def test_the_quality_verdict_agrees_with_the_labels(spark, sample, texts):
 
 def test_the_shard_layout_fills_every_shard(spark, sample, texts):
     rows = queries.shard_layout(spark, sample).collect()
-    stored = {doc_id: text.encode() for doc_id, text in texts.items()}
-    assert bag(r[:3] for r in rows) == bag((n, len(t) + 8, zlib.crc32(t)) for n, t in stored.items())
+    stored = [(doc_id, text.encode()) for doc_id, text in texts.items()]
+    assert bag(r[:3] for r in rows) == bag((n, len(t) + 8, zlib.crc32(t)) for n, t in stored)
     counts = Counter(row.shard for row in rows)
     slots = [(shard, slot) for shard in range(24) for slot in range(counts[shard])]
     assert len(counts) == 24 and bag((row.shard, row.slot) for row in rows) == bag(slots)
