@@ -2,7 +2,7 @@
 
 import random
 
-from rxmill.llm.quality import Threshold, judge_quality, keep_good_documents
+from rxmill.llm.quality import SPACE, Threshold, judge_quality, keep_good_documents
 from tests.helpers import bag
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame, numbered, prose
@@ -58,4 +58,4 @@ def test_other_columns_pass_and_an_empty_table_stays_empty(spark):
 def test_the_filter_splits_each_text_once_without_python_or_shuffle(spark, small):
     plan = corpora.plan_of(keep_good_documents(spark.read.parquet(f"{small}/documents.parquet")))
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("regexp_extract_all(coalesce(text") <= 2
+    assert plan.count(f"[^{SPACE}]+") == 1
