@@ -5,9 +5,10 @@ series' history, values are divided by their largest magnitude, and
 
     y = m + k * t + delta * max(t - s, 0) + season(beta) + noise(sigma)
 
-The fit is the posterior mode, with a Laplace prior on the bend ``delta`` and normal priors on the
-rest. The model is a column function over one array per series: Spark groups and spreads the
-series, and each task solves a whole Arrow batch of them at a time.
+The fit is the posterior mode, with a Laplace prior on the bend ``delta`` and normal or flat priors
+on the rest. It is the same for a series of any length. The model is a column function over one
+array per series: Spark groups and spreads the series, and each task solves a whole Arrow batch of
+them at a time.
 """
 
 import math
@@ -29,12 +30,11 @@ SEASON_PRIOR = 10.0
 NOISE_PRIOR = 0.5
 NOISE_RANGE = (0.001, 1.0)
 
-# A shorter history could not tell a full season from noise, and gets one wave per whole year.
-MONTHS_FOR_FULL_SEASON = 24
-MONTHS_PER_WAVE = 12
+# How far a series is taken to stray from its line before it has shown anything, by its scale.
+PRIOR_SPREAD = 0.1
 
 _PARAMETERS = ("m", "k", "delta", "sigma")
-_FIT_FIELDS = ("first_day", "span_days", "y_scale", "n", "dof", *_PARAMETERS)
+_FIT_FIELDS = ("first_day", "span_days", "y_scale", "delta", "sigma", "spare", "misfit", "noise")
 _COEFFICIENTS = struct(**dict.fromkeys(_PARAMETERS, DoubleType()), beta=ArrayType(DoubleType()))
 _PREDICTION = struct(value=DoubleType(), margin=DoubleType())
 _SERIES_PER_SOLVE = 512
@@ -42,24 +42,28 @@ _SEARCH_GRIDS = (48, 12, 12, 12, 12)
 
 
 class CalendarMonths:
-    """A season of six waves over the twelve months, which gives each month its own effect."""
+    """A season that gives each of the twelve months its own effect.
 
-    waves = 6
+    Level and slope have flat priors, so the effects hold only what the line cannot. They average
+    zero over the months that a series has had, and a month that it never had stays on the line.
+    """
+
+    priors = (math.inf, math.inf, *[SEASON_PRIOR] * 12)
 
-    def basis(self, day: np.ndarray, waves: int) -> np.ndarray:
-        """The first waves on the given days since 1970."""
-        month = day.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
-        return _waves(np.arange(12) / 12, waves)[month]
+    def basis(self, day: np.ndarray) -> np.ndarray:
+        """Which month each of the given days since 1970 lies in."""
+        return np.eye(12)[day.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12]
 
 
 class DaysOfYear:
     """The paper's season of ten waves over 365.25 days."""
 
-    waves = 10
+    priors = (TREND_PRIOR, TREND_PRIOR, *[SEASON_PRIOR] * 20)
 
-    def basis(self, day: np.ndarray, waves: int) -> np.ndarray:
-        """The first waves on the given days since 1970."""
-        return _waves(day / 365.25, waves)
+    def basis(self, day: np.ndarray) -> np.ndarray:
+        """Sine and cosine of each harmonic in turn, on the given days since 1970."""
+        angle = 2 * np.pi * day[..., None] / 365.25 * np.arange(1, 11)
+        return np.stack([np.sin(angle), np.cos(angle)], axis=-1).reshape(*day.shape, 20)
 
 
 @dataclass(frozen=True)
@@ -87,13 +91,14 @@ class TrendModel:
     interval_width: float = 0.8
 
     def coefficients(self, series: Series) -> Column:
-        """A struct of ``m``, ``k``, ``delta``, ``sigma`` and the waves' weights ``beta``."""
+        """A struct of ``m``, ``k``, ``delta``, ``sigma`` and the season's weights ``beta``."""
 
         @F.arrow_udf(_COEFFICIENTS)
         def fit_trend(days: pa.Array, values: pa.Array, prior: pa.Array) -> pa.Array:
             fits = self._fit_batch(days, values, prior.to_numpy())
-            beta = _lists(fits["beta"].ravel(), np.full(len(fits), 2 * self.season.waves))
-            parameters = [pa.array(fits[name].copy()) for name in _PARAMETERS]
+            line, season = fits["weights"][:, :2], fits["weights"][:, 2:]
+            beta = _lists(season.ravel(), np.full(len(fits), season.shape[1]))
+            parameters = [column.copy() for column in (*line.T, fits["delta"], fits["sigma"])]
             return pa.StructArray.from_arrays([*parameters, beta], _COEFFICIENTS.names)
 
         return fit_trend(*series.arguments())
@@ -133,7 +138,9 @@ class TrendModel:
 
     def _blank_fits(self, count: int) -> np.ndarray:
         numbers = [(name, float) for name in _FIT_FIELDS]
-        fits = np.zeros(count, [*numbers, ("beta", float, 2 * self.season.waves)])
+        size = len(self.season.priors)
+        arrays = [("weights", float, size), ("errors", float, (size + 1, size + 1))]
+        fits = np.zeros(count, numbers + arrays)
         fits["span_days"] = 1
         return fits
 
@@ -144,39 +151,66 @@ class TrendModel:
         y, t = value / np.where(y_scale > 0, y_scale, 1), (day - first) / span
         bend = np.maximum(since_bend, 0) / span * (since_bend[:, :1] < 0)
 
-        waves = self.season.waves if n >= MONTHS_FOR_FULL_SEASON else n // MONTHS_PER_WAVE
-        priors = np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * waves)
-        design = np.dstack([np.ones_like(t), t, self.season.basis(day, waves)]) * priors
-        fits = self._blank_fits(count)
-        unit_weights, fits["delta"], fits["sigma"], fits["dof"] = _posterior_mode(
-            design, bend, y, bend_prior
+        design, priors = self._design(t, day), np.array(self.season.priors)
+
+        # Columns with a flat prior are projected out of the others, and fitted to what those leave.
+        flat = np.isinf(priors)
+        fit_flat = np.linalg.pinv(design[..., flat])
+        rest = np.dstack([design[..., ~flat] * priors[~flat], bend, y])
+        on_flat = fit_flat @ rest
+        rest -= design[..., flat] @ on_flat
+        unit, delta, sigma, used = _posterior_mode(
+            rest[..., :-2], rest[..., -2], rest[..., -1], bend_prior
         )
-        weights = unit_weights * priors
-        fits["m"], fits["k"] = y[:, 0] if n == 1 else weights[:, 0], weights[:, 1]
-        fits["beta"][:, : 2 * waves] = weights[:, 2:]
+        remainder = np.column_stack([-unit, -delta, np.ones(count)])[..., None]
+
+        fits = self._blank_fits(count)
+        fits["weights"][:, flat] = (on_flat @ remainder)[..., 0]
+        fits["weights"][:, ~flat] = unit * priors[~flat]
         fits["first_day"], fits["span_days"] = first[:, 0], span[:, 0]
-        fits["y_scale"], fits["n"] = y_scale[:, 0], n
+        fits["y_scale"], fits["delta"], fits["sigma"] = y_scale[:, 0], delta, sigma
+
+        # A fit with no degree of freedom to spare shows no noise. Noise and season then each get
+        # half of the series' spread around its line.
+        off_line = y[..., None] - design[..., :2] @ fits["weights"][:, :2, None]
+        half_spread = (np.square(off_line).sum(axis=(1, 2)) + PRIOR_SPREAD**2) / max(n - 1, 1) / 2
+        squares = np.maximum(np.square(rest @ remainder).sum(axis=(1, 2)), n * NOISE_RANGE[0] ** 2)
+        spare = np.maximum(n - flat.sum() - used - (delta != 0), 0)
+        lacking = np.maximum(1 - spare, 0)
+        fits["misfit"] = squares / n + lacking * half_spread
+        fits["noise"] = (squares + lacking * half_spread) / (spare + lacking)
+        fits["spare"] = spare + lacking * n
+
+        bend_variance = 2 * bend_prior**2
+        ridge = np.column_stack([(sigma[:, None] / priors) ** 2, sigma**2 / bend_variance])
+        unseen = np.column_stack([*[half_spread] * len(priors), bend_variance * bend.any(axis=1)])
+        fits["errors"] = _weight_errors(np.dstack([design, bend]), ridge, fits["noise"], unseen)
         return fits
 
+    def _design(self, t: np.ndarray, day: np.ndarray) -> np.ndarray:
+        line = np.stack([np.ones_like(t), t], axis=-1)
+        return np.concatenate([line, self.season.basis(day)], axis=-1)
+
     def _evaluate(self, fits: np.ndarray, owner: np.ndarray, day: np.ndarray) -> list[np.ndarray]:
         """Value and margin on each day, under the fit that owns it.
 
-        Within the history the margin is the noise. Beyond it, the error in the coefficients and
-        the chance of further bends add to that. Nothing is simulated, so reruns agree.
+        Within the history the margin follows the misfit. Beyond it, the error in the weights and
+        the chance of further bends add to the noise. Nothing is simulated, so reruns agree.
         """
-        first, span, y_scale, n, dof, m, k, delta, sigma = (fits[f][owner] for f in _FIT_FIELDS)
+        first, span, y_scale, delta, _, spare, misfit, noise = (fits[f][owner] for f in _FIT_FIELDS)
         t = (day - first) / span
-        value = m + k * t + delta * np.maximum(self._days_since_bend(day), 0) / span
-        distinct_days, place = np.unique(day, return_inverse=True)
-        waves = self.season.basis(distinct_days, self.season.waves)
-        for weight, wave in zip(fits["beta"].T, waves.T):
-            value += weight[owner] * wave[place]
-
-        unseen_noise = (n + dof - 1 + 12 * (t - 0.5) ** 2) / np.maximum(n - dof, 1)
-        further_bends = 2 * (delta * (t - 1)) ** 2 * (t - 1) / 3
-        variance = np.where(t > 1, sigma**2 * unseen_noise + further_bends, sigma**2)
+        design, bend = self._design(t, day), np.maximum(self._days_since_bend(day), 0) / span
+        value = np.einsum("ij,ij->i", design, fits["weights"][owner]) + delta * bend
+
+        ahead = t > 1
+        variance = (noise + 2 * delta**2 * (t - 1) ** 3 / 3)[ahead]
+        design, owner = np.column_stack([design[ahead], bend[ahead]]), owner[ahead]
+        for place, column in enumerate(design.T):
+            variance += column * np.einsum("ij,ij->i", design, fits["errors"][owner, place])
         z = NormalDist().inv_cdf(0.5 + self.interval_width / 2)
-        return [value * y_scale, z * np.sqrt(variance) * y_scale]
+        margin = z * np.sqrt(misfit)
+        margin[ahead] = _student_quantile(z, np.maximum(spare[ahead], 1)) * np.sqrt(variance)
+        return [value * y_scale, margin * y_scale]
 
 
 def _day_numbers(days: pa.Array) -> np.ndarray:
@@ -192,10 +226,25 @@ def _lists(elements: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), elements)
 
 
-def _waves(years: np.ndarray, count: int) -> np.ndarray:
-    """Sine and cosine of the first, then the second, and so on, harmonic of the year."""
-    angle = 2 * np.pi * years[..., None] * np.arange(1, count + 1)
-    return np.stack([np.sin(angle), np.cos(angle)], axis=-1).reshape(*years.shape, 2 * count)
+def _student_quantile(z: float, freedom: np.ndarray) -> np.ndarray:
+    """The counterpart of a normal quantile for an estimated variance (Cornish-Fisher series)."""
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+
+
+def _weight_errors(
+    design: np.ndarray, ridge: np.ndarray, noise: np.ndarray, unseen: np.ndarray
+) -> np.ndarray:
+    """The covariance of the errors in a ridge fit's weights.
+
+    They come from noise, and from the parts of the true weights that the data could not show.
+    ``unseen`` gives the variances of those weights.
+    """
+    transposed, identity = design.transpose(0, 2, 1), np.eye(design.shape[-1])
+    # A single value leaves the slope wholly open, hence the trace of a ridge on every weight.
+    inverse = np.linalg.inv(transposed @ design + identity * (ridge[:, None] + 1e-14))
+    from_noise = inverse @ transposed * np.sqrt(noise)[:, None, None]
+    from_unseen = inverse * (ridge * np.sqrt(unseen))[:, None]
+    return sum(part @ part.transpose(0, 2, 1) for part in (from_noise, from_unseen))
 
 
 def _posterior_mode(design: np.ndarray, bend: np.ndarray, y: np.ndarray, bend_prior: np.ndarray):

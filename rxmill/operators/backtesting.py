@@ -111,7 +111,7 @@ def with_smoothed_mape(predictions: DataFrame, *keys: str) -> DataFrame:
         .withColumn("means_so_far", F.collect_list("horizon_mean").over(so_far))
         .withColumn("weight", F.when(counts, 1 / F.col("horizon_errors")))
         .withColumn("weighted", F.when(counts, F.col("weight") * smoothed))
-        .select(*predictions.columns, F.bround(mape, 2).try_cast("decimal(18,2)").alias("mape"))
+        .select(*predictions.columns, F.bround(mape, 2).cast("decimal(18,2)").alias("mape"))
     )
 
 

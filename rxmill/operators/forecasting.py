@@ -84,6 +84,15 @@ def too_short(packed: DataFrame) -> DataFrame:
     return short.select(*keys_of(packed), F.size("history").alias("observed_months"))
 
 
+def short_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``too_short`` series of labelled months, found by counting instead of packing them."""
+    known = (F.count(measure).alias(measure) for measure in BEND_PRIORS)
+    counts = monthly_totals(rows, keys).groupBy(*keys).agg(*known)
+    observed = counts.unpivot([*keys], [*BEND_PRIORS], "measure", "observed_months")
+    short = observed.where(F.col("observed_months") < MIN_MONTHS)
+    return short.withColumn("observed_months", F.col("observed_months").cast("int"))
+
+
 def calendar(packed: DataFrame, months_ahead: int = MONTHS_AHEAD) -> DataFrame:
     """The months that a forecast covers: those observed, and those after a history's last."""
     return _months(packed, _covered_days(months_ahead)).drop("month")
@@ -126,34 +135,31 @@ def forecast_table(
     Cost per item is modelled as a series of its own, not derived from the other two.
     """
     fits = {measure: field_of_history(measure, prior) for measure, prior in BEND_PRIORS.items()}
+    keys = keys_of(packed)
     return predicted_months(packed, model, months_ahead, **fits).select(
-        *keys_of(packed),
+        *keys,
         months.label_of_date(F.col("ds")).alias("year_month"),
         F.col("month.items").alias("actual_items"),
         F.col("month.nic").alias("actual_nic"),
-        F.bround("month.cpi", 2).try_cast(UNIT_COST).alias("actual_cpi"),
-        *(column for measure in fits for column in stored_forecast(measure, STORED_AS[measure])),
+        _storable(F.bround("month.cpi", 2), "actual_cpi", UNIT_COST, keys),
+        *(column for name in fits for column in stored_forecast(name, STORED_AS[name], keys)),
         "is_forecast",
     )
 
 
-def stored_forecast(fit: str, kind: DecimalType) -> list[Column]:
+def stored_forecast(fit: str, kind: DecimalType, keys: Sequence[str] = ()) -> list[Column]:
     """A prediction as forecast, lower and upper bound, to two places with halves to even.
 
-    Only the upper bound can be negative. A runaway projection stops at what the type can hold.
+    Only the upper bound can be negative. A value too large for the type is an error, which names
+    the series by its keys.
     """
-    value, margin = F.col(fit)["value"], F.col(fit)["margin"]
-    most = 0.99999999 * 10 ** (kind.precision - kind.scale)
-
-    def stored(amount: Column, least: float) -> Column:
-        clipped = F.least(F.greatest(amount, F.lit(least)), F.lit(most))
-        return (F.rint(clipped * 100).cast("long") * Decimal("0.01")).cast(kind)
-
-    return [
-        stored(value, 0.0).alias(f"{fit}_forecast"),
-        stored(value - margin, 0.0).alias(f"{fit}_lower"),
-        stored(value + margin, -most).alias(f"{fit}_upper"),
-    ]
+    value, margin, zero = F.col(fit)["value"], F.col(fit)["margin"], F.lit(0.0)
+    amounts = {
+        "forecast": F.greatest(value, zero),
+        "lower": F.greatest(value - margin, zero),
+        "upper": value + margin,
+    }
+    return [_storable(amount, f"{fit}_{name}", kind, keys) for name, amount in amounts.items()]
 
 
 def items_coefficients(packed: DataFrame, model: TrendModel, min_months: int = 36) -> DataFrame:
@@ -203,6 +209,15 @@ def planning_summary(national_forecast: DataFrame, mapes: DataFrame) -> DataFram
     )
 
 
+def _storable(amount: Column, name: str, kind: DecimalType, keys: Sequence[str]) -> Column:
+    place = F.concat_ws(", ", *(F.concat(F.lit(f"{key} "), key) for key in (*keys, "ds")))
+    problem = F.format_string(f"{name} of %s is %s, beyond {kind.simpleString()}", place, amount)
+    pence = F.rint(amount * 100)
+    too_large = F.abs(pence) >= 10.0 ** (kind.precision - kind.scale + 2)
+    checked = F.when(too_large, F.raise_error(problem)).otherwise(pence)
+    return (checked.cast("long") * Decimal("0.01")).cast(kind).alias(name)
+
+
 def _covered_days(months_ahead: int) -> Column:
     last, one_month = F.array_max("history.ds"), F.make_ym_interval(months=F.lit(1))
     from_last = F.sequence(last, F.add_months(last, months_ahead), one_month)

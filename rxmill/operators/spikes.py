@@ -82,6 +82,7 @@ def forecast_without_cost_spikes(
         name: forecasting.field_of_history(values, forecasting.BEND_PRIORS["nic"])
         for name, values in (("nic", "regular_nic"), ("with_spikes", "nic"))
     }
+    with_spikes, *_ = forecasting.stored_forecast("with_spikes", MONEY, ["region_id"])
     return forecasting.predicted_months(packed, model, **fits).select(
         F.when(F.col("region_id").isNull(), "national").otherwise("region").alias("scope"),
         "region_id",
@@ -90,7 +91,7 @@ def forecast_without_cost_spikes(
         F.col("month.nic").alias("actual_nic"),
         F.col("month.is_spike").eqNullSafe(True).alias("is_spike"),
         "month.excess_nic",
-        *forecasting.stored_forecast("nic", MONEY),
-        forecasting.stored_forecast("with_spikes", MONEY)[0].alias("nic_forecast_with_spikes"),
+        *forecasting.stored_forecast("nic", MONEY, ["region_id"]),
+        with_spikes.alias("nic_forecast_with_spikes"),
         "is_forecast",
     )

@@ -55,8 +55,7 @@ def forecast_region_drug_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_too_short(spark: SparkSession, folder: str) -> DataFrame:
     """The region and drug series that have too few months to be forecast."""
-    histories = forecasting.histories(dated_facts(spark, folder), REGION_AND_DRUG)
-    return forecasting.too_short(forecasting.series(histories))
+    return forecasting.short_series(dated_facts(spark, folder), REGION_AND_DRUG)
 
 
 def forecast_calendar(spark: SparkSession, folder: str) -> DataFrame:

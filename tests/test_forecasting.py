@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rxmill.functions.trend_model import CalendarMonths, DaysOfYear, TrendModel
 from rxmill.jobs import forecast
@@ -177,17 +178,16 @@ def slow_search(design, y):
     return min(results)
 
 
-def test_short_empty_and_runaway_series(spark, tmp_path):
+def test_short_empty_and_falling_series(spark, tmp_path):
     rows = [
         ("single", "2021-01", 5, 5),
         *(("no items", planted.label(i), 0, 7) for i in range(3)),
         *(("one price", planted.label(i), n, 6) for i, n in enumerate([2, 0])),
         *(("falling", planted.label(i), 100 - 30 * i, 100) for i in range(4)),
-        *(("runaway", planted.label(i), 1, nic) for i, nic in enumerate([1, 900_000])),
     ]
     output = Output(str(tmp_path / "forecast"))
     report = forecast.forecast_tables(planted.series_frame(spark, rows), ["key"], output)
-    assert (report.series_fitted, report.series_too_short) == (4, 1)
+    assert (report.series_fitted, report.series_too_short) == (3, 1)
     assert bag(report.too_short) == bag([("single", 1)])
 
     last = {key: max(table) for (key,), table in grouped(report.written.collect(), 1).items()}
@@ -195,7 +195,53 @@ def test_short_empty_and_runaway_series(spark, tmp_path):
     assert last["one price"].cpi_forecast == 3
     assert last["falling"].items_upper < last["falling"].items_lower == 0
     assert last["falling"].items_forecast == 0
-    assert last["runaway"].cpi_forecast == Decimal("999999.99")
+
+
+@pytest.mark.parametrize(
+    ("costs", "column"), [([1, 300_000], "cpi_upper"), ([2_000_000] * 2, "actual_cpi")]
+)
+def test_a_value_that_cannot_be_stored_is_an_error_that_names_its_series(spark, costs, column):
+    rows = [("runaway", planted.label(i), 1, nic) for i, nic in enumerate(costs)]
+    packed = forecasting.histories(planted.series_frame(spark, rows), ["key"])
+    with pytest.raises(SparkRuntimeException, match="cpi.* of key runaway, ds 2021-") as error:
+        forecasting.forecast_table(packed).select(column).collect()
+    assert column in str(error.value)
+
+
+def test_a_month_that_a_series_never_had_is_forecast_at_its_level(spark):
+    rows = [("a", planted.label(i), 1000, 2000) for i in range(36) if i % 12 != 7]
+    future = predictions(spark, rows).where("is_forecast AND measure = 'items'").collect()
+    assert [row.yhat for row in future] == pytest.approx([1000] * 12)
+
+
+def test_a_yearly_peak_is_forecast_alike_from_histories_of_any_length(spark):
+    peaked = [1500 if index % 12 == 2 else 1000 for index in range(48)]
+    lengths = (5, 11, 13, 15, 23, 24, 25, 48)
+    rows = [(str(n), planted.label(i), peaked[i], 1) for n in lengths for i in range(n)]
+    future = predictions(spark, rows).where("is_forecast AND measure = 'items'").collect()
+    yhat = {(int(row.key), row.ds.month): row.yhat for row in future}
+    for n in lengths:
+        assert yhat[n, 3] - (yhat[n, 2] + yhat[n, 4]) / 2 == pytest.approx(500, abs=1)
+        if n > 12:
+            assert [yhat[n, month] for month in range(1, 13)] == pytest.approx(peaked[:12], abs=1)
+
+
+def test_intervals_from_short_histories_hold_later_actuals(spark, sample):
+    histories = grouped(sql_rows(sample, REGION_MONTHS), 1).values()
+    regions = [rows for rows in histories if len(rows) > 50]
+    truth = {(row[0], row[1]): row[2] for rows in regions for row in rows}
+    lengths = (2, 3, 6, 12, 14)
+    rows = [
+        (f"{n} {region}", f"{day:%Y-%m}", items, nic)
+        for n in lengths
+        for history in regions
+        for region, day, items, nic in history[:n]
+    ]
+    held = defaultdict(list)
+    for row in predictions(spark, rows).where("is_forecast AND measure = 'items'").collect():
+        n, region = map(int, row.key.split())
+        held[n].append(row.yhat_lower <= truth[region, row.ds] <= row.yhat_upper)
+    assert min(np.mean(held[n]) for n in lengths) >= 0.65
 
 
 def test_a_fit_does_not_depend_on_the_series_beside_it(spark):
