@@ -37,17 +37,15 @@ class CombineReport:
 def combine(files: DataFrame, output: Output) -> CombineReport:
     """Write the records of all usable files. If there is none, an earlier output is left alone.
 
-    The search for a usable file ends at the first, and the counts come from the pass that writes.
+    The files are parsed once, and the counts come from that same pass.
     """
     inspected, tally = combining.inspect(files), Observation()
     lines = combining.usable_lines(inspected.observe(tally, *_file_counts()))
-    if _has_usable_file(inspected):
-        output.write(lines)
-    else:
-        log.warning("No file is usable, so %s stays as it is", output.path)
-        lines.write.save(format="noop", mode="append")
+    output.write_if(lines, lambda: tally.get[READ] > 0)
 
     counts = tally.get
+    if not counts[READ]:
+        log.warning("No file is usable, so %s stays as it is", output.path)
     report = CombineReport(
         files_read=counts[READ],
         files_failed=sum(counts[reason] for reason in SKIP_REASONS),
@@ -72,12 +70,6 @@ def read_combined(spark: SparkSession, combined: Output) -> DataFrame:
     return lines.select(*(null_if_missing(F.col(name)).alias(name) for name in LINE_COLUMNS))
 
 
-def _has_usable_file(inspected: DataFrame) -> bool:
-    """The sort makes a task read its few files to the end, instead of cutting its reader off."""
-    usable = inspected.where(combining.is_usable()).select("filename")
-    return bool(usable.sortWithinPartitions("filename").take(1))
-
-
 def _file_counts() -> list[Column]:
     kinds = {status: F.col("status") == status for status in (READ, *SKIP_REASONS)}
     kinds |= {name: F.array_contains("missing", name) for name in HEADER_NAMES}

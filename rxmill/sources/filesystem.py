@@ -1,5 +1,7 @@
 """Folder bookkeeping through Hadoop, so that any path Spark can write to works here too."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return len(store.listStatus(target, _names_like(spark, "[!_.]*"))) > 0
 
 
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder of Spark's part files that lacks the marker of a whole write."""
+    store, target = _locate(spark, path)
+    if not store.isDirectory(target) or exists(spark, f"{path}/_SUCCESS"):
+        return False
+    return len(store.listStatus(target, _names_like(spark, "{part-*,_temporary}"))) > 0
+
+
 def has_only_parts(spark: SparkSession, path: str) -> bool:
     """Whether the path is absent, or a folder with nothing in it but what a Spark write leaves."""
     store, target = _locate(spark, path)
@@ -73,6 +83,20 @@ def touch(spark: SparkSession, path: str) -> None:
     store.create(target).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file."""
+    store, target = _locate(spark, path)
+    with closing(store.create(target)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """All of a small UTF-8 file."""
+    store, target = _locate(spark, path)
+    with closing(store.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is not taken yet."""
     store, source = _locate(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxmill.schemas import FILE_KEY, FILE_SUFFIX, INSTANT, LANDED_FILES
 from rxmill.sources import filesystem, folders, pieces
-from rxmill.sources.scratch import materialize
+from rxmill.sources.scratch import lookup, materialize
 from rxmill.sources.tables import ANY_FILE_AGE, StoredTable, table_in
 
 # Parsing a text takes many times its size in memory, so pieces are small and a task takes many.
@@ -47,13 +47,18 @@ class LandingZone:
         return archived.union(saved).distinct()
 
     def read(self, wanted: DataFrame) -> DataFrame:
-        """The text of the files with the wanted sites and filenames; no other file is opened."""
+        """The text of the files with the wanted sites and filenames; no other file is opened.
+
+        The wanted names go to the archive, and not its texts to them, unless they are very many.
+        """
         key = [*FILE_KEY]
+        wanted = wanted.select(key)
         if not filesystem.exists(self.spark, self.raw_folder):
-            return self._archived().join(wanted, key, "semi")
+            return self._archived().join(lookup(wanted, "wanted-files"), key, "semi")
         listing = folders.list_files(self.spark, self.raw_folder).join(wanted, key, "semi")
-        saved = _Snapshot.of(listing)
-        archived = self._archived().join(wanted.join(saved.listing, key, "anti"), key, "semi")
+        saved = _Snapshot.of(_csv_files(listing))
+        unsaved = lookup(wanted.join(saved.listing, key, "anti"), "wanted-files")
+        archived = self._archived().join(unsaved, key, "semi")
         whole = archived.withColumn("continues", F.lit(False))
         return whole.union(saved.read(self.raw_folder, PIECE_BYTES).select(whole.columns))
 
@@ -75,26 +80,44 @@ def read_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
 
 def read_listed(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Like ``read_folder``, for the listed files only."""
-    return _Snapshot.of(listing).read(folder, piece_bytes)
+    return _Snapshot.of(_csv_files(listing)).read(folder, piece_bytes)
+
+
+def read_pieces(listing: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_listed``, for files that are known to be CSV whatever their names end in."""
+    return _Snapshot.of(listing).read(folder, PIECE_BYTES)
 
 
 def stream_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the site folders of a landing folder: each new, non-empty file is listed once."""
+    """Follow a landing folder and its site folders: each new, non-empty file is listed once."""
     filesystem.require(spark, folder, "landing folder")
     files = spark.readStream.load(
-        f"{folder}/*/*",
+        folder,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length long, content binary",
         maxFileAge=ANY_FILE_AGE,
+        recursiveFileLookup=True,
     )
-    return files.select(
-        F.element_at(F.split("path", "/"), -2).alias("site"),
-        F.element_at(F.split("path", "/"), -1).alias("filename"),
+    return as_listing(files, folder)
+
+
+def as_listing(binary_files: DataFrame, folder: str) -> DataFrame:
+    """List the binary files in a folder's site folders, and under site ``''`` those in itself."""
+    top = filesystem.qualified(binary_files.sparkSession, folder).rstrip("/")
+    steps = F.split("path", "/")
+    depth = F.size(steps) - len(top.split("/"))
+    return binary_files.where(depth <= 2).select(
+        F.when(depth == 2, F.element_at(steps, -2)).otherwise("").alias("site"),
+        F.element_at(steps, -1).alias("filename"),
         F.col("modificationTime").cast(INSTANT).alias("landed_at"),
         F.col("length").alias("size_bytes"),
     )
 
 
+def _csv_files(listing: DataFrame) -> DataFrame:
+    return listing.where(F.col("filename").endswith(FILE_SUFFIX))
+
+
 @dataclass(frozen=True)
 class _Snapshot:
     """A listing of CSV files that is written down, so that every later pass sees the same ones."""
@@ -106,7 +129,7 @@ class _Snapshot:
     @classmethod
     def of(cls, listing: DataFrame) -> "_Snapshot":
         sizes = Observation()
-        measured = listing.where(F.col("filename").endswith(FILE_SUFFIX)).observe(
+        measured = listing.observe(
             sizes, F.sum("size_bytes").alias("total"), F.max("size_bytes").alias("largest")
         )
         written = materialize(measured, "listing")

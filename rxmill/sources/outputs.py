@@ -1,20 +1,23 @@
 """What one stage hands to the next, or to other tools: a folder of Parquet or CSV files."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rxmill.sources import filesystem
+from rxmill.sources import filesystem, large_csv
+from rxmill.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv")
 
 _CSV = {"header": True, "escape": '"'}
 _CSV_WRITING = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# With a null token that no value equals, an empty field is null while a quoted one stays ''.
 # Without enforceSchema, a header that differs from the schema is an error and not a silent swap.
-_CSV_READING = {**_CSV, "multiLine": True, "nullValue": "\uffff", "enforceSchema": False}
+_CSV_READING = {**_CSV, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -29,16 +32,31 @@ class Output:
             raise ValueError(f"Unknown format {self.format!r}; choose one of {FORMATS}")
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether the stage has written anything here; the leftovers of a failure do not count."""
-        return filesystem.has_data(spark, self.path)
+        """Whether the stage has written all its rows; the leftovers of a failure do not count."""
+        is_half_written = filesystem.is_half_written(spark, self.path)
+        return filesystem.has_data(spark, self.path) and not is_half_written
 
     def write(self, rows: DataFrame) -> None:
         """Write the rows in place of an earlier output, but of nothing else. CSV gets a header."""
         if not filesystem.has_only_parts(rows.sparkSession, self.path):
             raise FileExistsError(f"{self.path} is not an earlier output; choose another path")
-        options = _CSV_WRITING if self.format == "csv" else {}
+        options = _MARK_SUCCESS | (_CSV_WRITING if self.format == "csv" else {})
         rows.write.save(self.path, format=self.format, mode="overwrite", **options)
 
+    def write_if(self, rows: DataFrame, is_wanted: Callable[[], bool]) -> None:
+        """Compute the rows once, out of sight, and publish them if ``is_wanted`` then holds."""
+        spark = rows.sparkSession
+        if filesystem.exists(spark, self.path):
+            computed = materialize(rows, "unpublished")
+            if is_wanted():
+                self.write(computed)
+            return
+        parent = filesystem.qualified(spark, self.path).rpartition("/")[0]
+        draft = Output(f"{parent}/_unpublished-{uuid.uuid4().hex}", self.format)
+        draft.write(rows)
+        if is_wanted():
+            filesystem.rename(spark, draft.path, self.path)
+
     def column_names(self, spark: SparkSession) -> list[str]:
         """The names in a header or footer of the output; no rows are read."""
         self._require(spark)
@@ -48,9 +66,13 @@ class Output:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the rows with a declared schema; ``FileNotFoundError`` if there is no output."""
         self._require(spark)
-        options = {**_CSV_READING, "mode": "FAILFAST"} if self.format == "csv" else {}
-        return spark.read.load(self.path, format=self.format, schema=schema, **options)
+        if self.format == "parquet":
+            return spark.read.schema(schema).parquet(self.path)
+        if large_csv.needs_cutting(spark, self.path):
+            return large_csv.read(spark, self.path, schema)
+        # With a null token that no value equals, an empty field is null and a quoted one stays ''.
+        return spark.read.csv(self.path, schema, nullValue=uuid.uuid4().hex, **_CSV_READING)
 
     def _require(self, spark: SparkSession) -> None:
         if not self.exists(spark):
-            raise FileNotFoundError(f"No input at {self.path}; run the stage that writes it first")
+            raise FileNotFoundError(f"No whole input at {self.path}; run the stage that writes it")

@@ -148,6 +148,20 @@ def test_the_output_is_replaced_unless_no_file_is_usable(spark, tmp_path):
     assert bag(output.read(spark, COMBINED).select("items")) == bag([("2",)])
 
 
+def test_the_files_are_read_once_with_or_without_an_earlier_output(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = as_files(spark, {("s", f"{number}.csv"): "ITEMS\n1" for number in range(5)})
+    for run in (1, 2):
+        combine(files.mapInArrow(counted, files.schema), Output(str(tmp_path / "combined")))
+        assert reads.value == 5 * run
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         landing.read_folder(spark, str(tmp_path / "nowhere"))
