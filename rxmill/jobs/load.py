@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rxmill import schemas
-from rxmill.operators import loading
+from rxmill.operators import loading, totals
 from rxmill.operators.totals import or_zero, sum_where
 from rxmill.session import run_together
 from rxmill.sources.outputs import Output
+from rxmill.sources.scratch import numbered
 from rxmill.sources.tables import Load
 from rxmill.sources.warehouse import Warehouse
 
@@ -79,23 +80,19 @@ def load_dimensions(warehouse: Warehouse, staged: DataFrame) -> dict[str, Load]:
 def load_facts(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
     """Add each staged row whose month, region and drug are known and have no fact yet.
 
-    Only the stored facts of the staged months are compared, so a month's load does not grow with
-    the history. Facts are written in order of month, which lets the scan skip the others.
+    Only the stored facts of the staged months are read, so a month's load does not grow with the
+    history.
     """
     dates, regions, drugs = warehouse.dimensions()
     months = staged.select("year_month").distinct().join(dates, "year_month")
-    # The months are bounded by the calendar, and only literal ids let the scan skip files.
-    in_staged_months = F.col("date_id").isin([month.date_id for month in months.collect()])
     absent = loading.new_rows(
         loading.once_per_key(loading.with_ids(staged, dates, regions, drugs), "prescriptions"),
-        warehouse.read("prescriptions").where(in_staged_months),
+        totals.of_members(warehouse.read("prescriptions"), months, "date_id"),
         "prescriptions",
-        warehouse.used_ids("prescriptions"),
     )
     tally, resolved = Observation(), loading.is_resolved()
     counted = absent.observe(tally, or_zero(sum_where(~resolved, "times_offered")).alias("skipped"))
-    ordered = counted.where(resolved).sortWithinPartitions(loading.FACT_KEY)
-    facts = warehouse.append("prescriptions", ordered)
+    facts = _append(warehouse, "prescriptions", counted.where(resolved))
     if skipped := tally.get["skipped"]:
         log.warning("Skipped %d staged rows whose month, region or drug has no id", skipped)
     return LoadReport({"prescriptions": facts}, skipped)
@@ -122,15 +119,22 @@ def upsert_forecast(
     tally = Observation()
     counts = (F.count_if(F.col("action") == kind).alias(kind) for kind in loading.ACTIONS)
     merged = loading.merged_forecasts(warehouse.create().read("forecasts"), run)
-    rows = warehouse.replace("forecasts", merged.observe(tally, *counts))
+    is_new = F.col("action") == loading.INSERTED
+    inserted = numbered(merged.where(is_new), "forecast_id", warehouse.next_id("forecasts"))
+    with_ids = merged.where(~is_new).union(inserted)
+    rows = warehouse.replace("forecasts", with_ids.observe(tally, *counts))
     report = MergeReport(**tally.get, rows=rows)
     log.info("forecasts: %s", report)
     return report
 
 
 def _insert(warehouse: Warehouse, table: str, distinct: DataFrame) -> Load:
-    absent = loading.new_rows(distinct, warehouse.read(table), table, warehouse.used_ids(table))
-    return warehouse.append(table, absent)
+    return _append(warehouse, table, loading.new_rows(distinct, warehouse.read(table), table))
+
+
+def _append(warehouse: Warehouse, table: str, absent: DataFrame) -> Load:
+    with_ids = numbered(absent, schemas.ID_COLUMNS[table], warehouse.next_id(table))
+    return warehouse.append(table, with_ids)
 
 
 def _read_forecast(warehouse: Warehouse, output: Output | None, national: bool) -> DataFrame | None:

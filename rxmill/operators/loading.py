@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxmill.functions import months
 from rxmill.operators import totals
-from rxmill.schemas import FORECASTS, GRAIN, ID_COLUMNS, MONEY, NATURAL_KEYS, SUBSTANCE
+from rxmill.schemas import FORECASTS, GRAIN, MONEY, NATURAL_KEYS, SUBSTANCE
 
 FACT_KEY = NATURAL_KEYS["prescriptions"]
 FORECAST_KEY = NATURAL_KEYS["forecasts"]
@@ -34,16 +34,9 @@ def once_per_key(offered: DataFrame, table: str) -> DataFrame:
     return offered.groupBy(key).agg(F.count("*").alias("times_offered"), *values)
 
 
-def new_rows(distinct: DataFrame, stored: DataFrame, table: str, used_ids: DataFrame) -> DataFrame:
-    """The rows whose natural key the stored ones lack, with fresh ids."""
-    absent, id_column = distinct.join(stored, NATURAL_KEYS[table], "anti"), ID_COLUMNS[table]
-    return absent.withColumn(id_column, fresh_id(used_ids, id_column))
-
-
-def fresh_id(used_ids: DataFrame, id_column: str) -> Column:
-    """A positive id above all used ones. Tasks draw from ranges of their own, leaving holes."""
-    highest = used_ids.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
-    return highest + 1 + F.monotonically_increasing_id()
+def new_rows(distinct: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+    """The rows whose natural key the stored ones lack."""
+    return distinct.join(stored, NATURAL_KEYS[table], "anti")
 
 
 def with_ids(
@@ -97,19 +90,15 @@ def ignored_revisions(
 def merged_forecasts(stored: DataFrame, run: DataFrame) -> DataFrame:
     """The forecast table after a new run has taken over every month it covers, with ``action``.
 
-    A replaced row keeps its id and takes all of the run's values, nulls included.
+    A replaced row keeps its id and takes all of the run's values, nulls included. An inserted row
+    has no id yet.
     """
     figures = F.struct(*(n for n in FORECASTS.names if n not in ("forecast_id", *FORECAST_KEY)))
     old = stored.select("forecast_id", *FORECAST_KEY, figures.alias("old"))
     new = run.dropDuplicates(FORECAST_KEY).select(*FORECAST_KEY, figures.alias("new"))
     action = F.when(F.isnull("new"), KEPT).when(F.isnull("old"), INSERTED).otherwise(REPLACED)
     merged = old.join(new, FORECAST_KEY, "full").withColumn("figures", F.coalesce("new", "old"))
-    return merged.select(
-        F.coalesce("forecast_id", fresh_id(stored, "forecast_id")).alias("forecast_id"),
-        *FORECAST_KEY,
-        "figures.*",
-        action.alias("action"),
-    )
+    return merged.select("forecast_id", *FORECAST_KEY, "figures.*", action.alias("action"))
 
 
 def monthly_control_totals(

@@ -144,8 +144,10 @@ def region_change(
             percent_change(target, base).rounded(1).alias(f"{label}_pct_change"),
         ]
 
+    months = dates.where(F.col("year").isin(base_year, target_year))
     changes = (
-        facts.join(dates.where(F.col("year").isin(base_year, target_year)), "date_id")
+        totals.of_members(facts, months, "date_id")
+        .join(months, "date_id")
         .groupBy("region_id")
         .agg(*comparison("items", "items", BIGINT), *comparison("nic", "cost", MONEY))
     )

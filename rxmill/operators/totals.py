@@ -57,9 +57,17 @@ def by_region(facts: DataFrame, regions: DataFrame, *keys: str) -> DataFrame:
     return sum_by(facts, "region_id", *keys).join(regions, "region_id")
 
 
+def of_members(facts: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
+    """The facts of some months or of a drug. Their few ids are looked up at once, because only
+    literal ids let the scan skip folders and row groups.
+    """
+    ids = [member[id_column] for member in members.select(id_column).collect()]
+    return facts.where(F.col(id_column).isin(ids))
+
+
 def of_drug(facts: DataFrame, drugs: DataFrame, drug: str) -> DataFrame:
     """The facts of the drug with exactly this name."""
-    return facts.join(drugs.where(F.col(SUBSTANCE) == drug), "drug_id", "semi")
+    return of_members(facts, drugs.where(F.col(SUBSTANCE) == drug), "drug_id")
 
 
 def named(facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@ A table that someone else delivered is a plain Parquet file or folder. A table t
 writes is laid out as ``version=N/load=M``: adding rows publishes one more load, and replacing them
 publishes one more version. Either appears whole or not at all, and nothing stored is ever
 rewritten. One writer at a time is assumed.
+
+Each load notes the highest ids so far, and the facts of a load lie in one folder per month. The
+next load therefore needs to read nothing but the months that it brings.
 """
 
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +21,12 @@ from rxmill import schemas
 from rxmill.sources import filesystem
 
 COMPLETE_MARKER = "_COMPLETE"
+HIGHEST_IDS_NOTE = "_HIGHEST_IDS"
+
+# Marks a table whose loads have a folder for each month. The files keep their own ``date_id``, for
+# tools that do not look at folder names.
+BY_MONTH_MARKER = "_BY_MONTH"
+MONTH_FOLDER = "month_id"
 
 # By default a file stream ignores a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -52,6 +62,8 @@ class StoredTable:
         """Make the table, without rows, unless it exists."""
         if not filesystem.exists(self.spark, self.path):
             filesystem.make_folder(self.spark, f"{self.path}/version=1")
+            if "date_id" in self.schema.names[1:]:
+                filesystem.touch(self.spark, f"{self.path}/{BY_MONTH_MARKER}")
 
     def location(self) -> str:
         """The folder, or file, that holds the current rows."""
@@ -75,6 +87,19 @@ class StoredTable:
         added = F.col("load") == load.number if load else F.lit(False)
         return rows.withColumn(flag, added).drop("load")
 
+    def highest_ids(self) -> dict[str, int]:
+        """The highest value, and zero at least, of each id column.
+
+        The last load's note tells them; only a table without one is scanned.
+        """
+        folder, loads = self.location(), self.loads()
+        if not self._id_columns() or (folder != self.path and not loads):
+            return dict.fromkeys(self._id_columns(), 0)
+        note = f"{folder}/load={max(loads, default=0)}/{HIGHEST_IDS_NOTE}"
+        if loads and filesystem.exists(self.spark, note):
+            return json.loads(filesystem.read_text(self.spark, note))
+        return self.read().agg(*(_highest(name, 0) for name in self._id_columns())).first().asDict()
+
     def append(self, rows: DataFrame) -> Load:
         """Add rows. They are written out of sight and then published by one rename.
 
@@ -82,12 +107,10 @@ class StoredTable:
         """
         folder = self._writable_location()
         unpublished = f"{folder}/_unpublished-{uuid.uuid4().hex}"
-        tally = Observation()
-        counted = schemas.conform(rows, self.schema).observe(tally, F.count("*").alias("rows"))
-        counted.write.parquet(unpublished)
+        count = self._write(schemas.conform(rows, self.schema), unpublished, self.highest_ids())
         number = max(self.loads(), default=0) + 1
         filesystem.rename(self.spark, unpublished, f"{folder}/load={number}")
-        return Load(number, tally.get["rows"])
+        return Load(number, count)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's rows, and read them back. They may derive from the current ones.
@@ -98,7 +121,7 @@ class StoredTable:
         folder = f"{self.path}/version={max(self._numbers(self.path, 'version')) + 1}"
         notes = StructType([note for note in rows.schema if note.name not in self.schema.names])
         with_notes = schemas.concatenate(self.schema, notes)
-        schemas.conform(rows, with_notes).write.parquet(f"{folder}/load=1")
+        self._write(schemas.conform(rows, with_notes), f"{folder}/load=1", self.highest_ids())
         filesystem.touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
         return self._scan(with_notes).drop("load")
 
@@ -109,8 +132,32 @@ class StoredTable:
             raise ValueError(f"{self.path} was delivered by another tool; write to a copy of it")
         return folder
 
+    def _write(self, rows: DataFrame, folder: str, highest_ids: dict[str, int]) -> int:
+        """Write one load with its note, and give the number of its rows."""
+        by_month, tally = self._is_by_month(), Observation()
+        if by_month:
+            rows = rows.withColumn(MONTH_FOLDER, F.col("date_id")).hint("rebalance", MONTH_FOLDER)
+            rows = rows.sortWithinPartitions(MONTH_FOLDER, "drug_id", "region_id")
+        highest = (_highest(name, so_far) for name, so_far in highest_ids.items())
+        counted = rows.observe(tally, F.count("*").alias("rows"), *highest)
+        counted.write.parquet(folder, partitionBy=MONTH_FOLDER if by_month else None)
+        note = {name: tally.get[name] for name in highest_ids}
+        filesystem.write_text(self.spark, f"{folder}/{HIGHEST_IDS_NOTE}", json.dumps(note))
+        return tally.get["rows"]
+
     def _scan(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location())
+        if not self._is_by_month():
+            return self.spark.read.schema(schema).parquet(self.location())
+        with_month = schemas.concatenate(schema, schemas.struct(**{MONTH_FOLDER: schemas.BIGINT}))
+        rows = self.spark.read.schema(with_month).parquet(self.location())
+        return rows.withColumn("date_id", F.col(MONTH_FOLDER)).drop(MONTH_FOLDER)
+
+    def _is_by_month(self) -> bool:
+        marker = f"{self.path}/{BY_MONTH_MARKER}"
+        return "date_id" in self.schema.names[1:] and filesystem.exists(self.spark, marker)
+
+    def _id_columns(self) -> list[str]:
+        return [name for name in self.schema.names if name in schemas.ID_COLUMNS.values()]
 
     def _numbers(self, folder: str, column: str) -> list[int]:
         return [int(value) for value in filesystem.partition_values(self.spark, folder, column)]
@@ -180,3 +227,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _highest(id_column: str, so_far: int) -> Column:
+    return F.greatest(F.max(id_column), F.lit(so_far)).alias(id_column)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -74,12 +74,11 @@ class Warehouse:
         """``dates``, ``regions`` and ``drugs`` as they are now, ready for joining."""
         return read_tables(self.spark, self.folder, *schemas.DIMENSIONS)
 
-    def used_ids(self, name: str) -> DataFrame:
-        """A table's ids, and those that other tables still refer to although their row is gone."""
+    def next_id(self, name: str) -> int:
+        """The id after a table's own, and after those of its lost rows that others refer to."""
         column = schemas.ID_COLUMNS[name]
         tables = map(self.table, schemas.WAREHOUSE_TABLES)
-        ids = (table.read().select(column) for table in tables if column in table.schema.names)
-        return reduce(DataFrame.union, ids)
+        return 1 + max(t.highest_ids()[column] for t in tables if column in t.schema.names)
 
     def append(self, name: str, rows: DataFrame) -> Load:
         """Add rows to a table."""

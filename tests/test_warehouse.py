@@ -108,6 +108,37 @@ def test_facts_of_a_later_month_get_ids_of_their_own(spark, warehouse):
     assert len(bag(warehouse.read("prescriptions").select("prescription_id"))) == len(BATCH)
 
 
+def test_loading_a_month_reads_no_other_months_facts(spark, warehouse):
+    load.load_staged(warehouse.create(), frame(spark, STAGED, BATCH))
+    january = warehouse.read("dates").where("year_month = '2021-01'").first().date_id
+    stored = Path(warehouse.table("prescriptions").path.removeprefix("file:"))
+    others = [f for f in stored.rglob("part-*") if f.parent.name != f"month_id={january}"]
+    assert len(others) == 2
+    for file in others:
+        # Deliberately spoiled for the test, so that any read of it fails.
+        file.write_bytes(b"not a Parquet file")
+    late = [BATCH[0], (2021, "2021-01", "South", "Gamma", 4, Decimal(4))]
+    inserted = load.load_staged(warehouse, frame(spark, STAGED, late)).inserted
+    assert inserted == {"dates": 0, "regions": 1, "drugs": 1, "prescriptions": 1}
+
+
+def test_new_ids_have_no_holes_however_many_tasks_load(spark, tmp_path):
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    warehouse = Warehouse(many_tasks, str(tmp_path)).create()
+    for first in (0, 100):
+        rows = [(2021, "2021-01", str(first + n), "Alpha", 1, Decimal(1)) for n in range(150)]
+        load.load_staged(warehouse, frame(many_tasks, STAGED, rows))
+    for name in ("regions", "prescriptions"):
+        assert sorted(row[0] for row in warehouse.read(name).collect()) == [*range(1, 251)]
+
+
+def test_a_table_without_a_note_of_its_ids_is_scanned_for_them(spark, awkward):
+    facts = records(awkward, "prescriptions")
+    expected = {name: max(row[name] for row in facts) for name in schemas.PRESCRIPTIONS.names[:4]}
+    assert table_in(spark, awkward, "prescriptions").highest_ids() == expected
+
+
 def test_a_key_that_is_staged_twice_is_loaded_once(spark, warehouse):
     load.load_staged(warehouse.create(), frame(spark, STAGED, BATCH + BATCH))
     assert named_facts(warehouse) == bag(row[1:] for row in BATCH)
