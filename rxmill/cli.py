@@ -25,6 +25,7 @@ from rxmill.sources.substances import ANTIDEPRESSANTS, read_substances
 from rxmill.sources.tables import read_texts, read_warehouse
 from rxmill.sources.warehouse import Warehouse
 from rxmill.streaming.file_loads import follow_landing_folder
+from rxmill.streaming.monthly_update import complete_update
 
 Arguments = argparse.Namespace
 
@@ -35,7 +36,7 @@ OPTIONS = {
     "statement": {"help": "a Spark SQL query over the five warehouse tables"},
     "--data": {"required": True, "help": "folder of <table>.parquet tables"},
     "--landing": {"required": True, "help": "landing zone: raw files and the download log"},
-    "--files": {"required": True, "help": "folder of CSV files, with one subfolder per site"},
+    "--files": {"required": True, "help": "folder of CSV files, flat or with a folder per site"},
     "--combined": {"required": True, "help": "the combined extract"},
     "--staged": {"required": True, "help": "the staged rows"},
     "--warehouse": {"required": True, "help": "folder of the five warehouse tables"},
@@ -52,7 +53,8 @@ OPTIONS = {
     "--format": {"choices": FORMATS, "default": "csv", "help": "format of stage outputs"},
     "--start-month": {"default": FIRST_MONTH, "metavar": "YYYYMM", "help": "first month to fetch"},
     "--database": {"help": "the warehouse's name in Spark's catalog"},
-    "--drug": {"default": defaults.DRUG, "help": "subject of the single-drug reports"},
+    "--drug": {"required": True, "help": "subject of the single-drug reports"},
+    "--regions": {"required": True, "nargs": "+", "help": "regions as the extract spells them"},
     "--base-year": {"type": int, "default": defaults.BASE_YEAR},
     "--target-year": {"type": int, "default": defaults.TARGET_YEAR},
     "--changepoint": {
@@ -63,7 +65,7 @@ OPTIONS = {
     },
     "--per-drug": {"action": "store_true", "help": "one series per region and drug"},
     "--regional": {"action": "store_true", "help": "the forecast has one table per region"},
-    "--replace": {"action": "store_true", "help": "let the new run replace stored months"},
+    "--replace": {"action": "store_true", "help": "let the new forecast replace stored months"},
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
 }
 
@@ -97,6 +99,13 @@ def run_explore(spark: SparkSession, args: Arguments) -> None:
     _emit(exploration.summary(exploration.study_lines(lines, _substances(spark, args))), args)
 
 
+def run_export_exploration(spark: SparkSession, args: Arguments) -> None:
+    """Write the 17 reports that explore the combined extract, each to its own folder."""
+    lines = combine.read_combined(spark, Output(args.combined, args.format))
+    subjects = export.Subjects(args.drug, args.regions, args.target_year, args.base_year)
+    export.export_exploration(lines, _substances(spark, args), args.out, subjects, args.format)
+
+
 def run_forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast and validate the national series of the staged rows."""
     staged = Output(args.staged, args.format).read(spark, STAGED)
@@ -137,6 +146,7 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
         refresh.Handovers.under(args.target, args.format),
         Warehouse(spark, f"{args.target}/warehouse", args.database),
         args.start_month,
+        args.replace,
     )
 
 
@@ -146,6 +156,13 @@ def run_follow_files(spark: SparkSession, args: Arguments) -> None:
     follow_landing_folder(spark, args.files, substances, args.warehouse, args.database)
 
 
+def run_update(spark: SparkSession, args: Arguments) -> None:
+    """Load newly landed files, renew the national forecast, and publish if a database is set."""
+    substances = _substances(spark, args)
+    run = follow_landing_folder(spark, args.files, substances, args.warehouse, args.database)
+    complete_update(run.warehouse, Database.configured(spark))
+
+
 def run_publish(spark: SparkSession, args: Arguments) -> None:
     """Insert the warehouse rows that the configured database lacks."""
     database = Database.configured(spark)
@@ -200,6 +217,10 @@ COMMANDS = {
     "combine": (run_combine, "--files --out --format"),
     "stage": (run_stage, "--combined --out --substances --format"),
     "explore": (run_explore, "--combined --substances --save --format"),
+    "export-exploration": (
+        run_export_exploration,
+        "--combined --out --substances --drug --regions --base-year --target-year --format",
+    ),
     "forecast": (run_forecast, "--staged --out --changepoint --format"),
     "forecast-regions": (
         run_forecast_regions,
@@ -210,8 +231,12 @@ COMMANDS = {
         run_load_forecast,
         "--forecast --warehouse --regional --replace --database --format",
     ),
-    "refresh": (run_refresh, "--data --target --substances --start-month --database --format"),
+    "refresh": (
+        run_refresh,
+        "--data --target --substances --start-month --replace --database --format",
+    ),
     "follow-files": (run_follow_files, "--files --warehouse --substances --database"),
+    "update": (run_update, "--files --warehouse --substances --database"),
     "publish": (run_publish, "--warehouse"),
     "export": (run_export, "--warehouse --out --drug --base-year --target-year --format"),
     "dashboard": (run_dashboard, "--warehouse --out --base-year --target-year"),

@@ -1,13 +1,15 @@
-"""Export: write the standard reports, and the dashboard's tables, for reporting tools."""
+"""Export: write the standard reports, the exploration and the dashboard for reporting tools."""
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, fields
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxmill.operators import dashboard, forecast_reports, reports, totals
+from rxmill.operators import dashboard, exploration, forecast_reports, profiling, reports, totals
+from rxmill.operators.staging import Substances
 from rxmill.schemas import WAREHOUSE_TABLES
 from rxmill.session import run_together
 from rxmill.sources.outputs import Output
@@ -18,15 +20,35 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DashboardTables:
-    """The dashboard's tables as written: the monthly series and the cards of every selection."""
+    """The dashboard's tables as written.
+
+    These are the monthly series and the cards of every selection, and the forecast's months with
+    their bands, over all regions and for each.
+    """
 
     trends: DataFrame
     cards: DataFrame
+    forecast_months: DataFrame
+    region_forecast_months: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "DashboardTables":
         """The tables that the last refresh left in a folder."""
-        return cls(spark.read.parquet(f"{folder}/trends"), spark.read.parquet(f"{folder}/cards"))
+        trends = spark.read.parquet(f"{folder}/regional_trends", f"{folder}/national_trends")
+        return cls(trends, *(spark.read.parquet(f"{folder}/{f.name}") for f in fields(cls)[1:]))
+
+
+@dataclass(frozen=True)
+class Subjects:
+    """What the exploration looks at closely. Change is measured from ``base_year`` to ``year``.
+
+    The first of the ``regions`` gets a report of its own, and all get a column in the cross tables.
+    """
+
+    drug: str
+    regions: Sequence[str]
+    year: int
+    base_year: int
 
 
 def export_reports(
@@ -39,14 +61,60 @@ def export_reports(
 ) -> dict[str, DataFrame]:
     """Write each report to ``<folder>/<name>``, replacing an earlier one, and read them back."""
     definitions = _report_definitions(tables, drug, base_year, target_year)
+    return _write_all(tables["prescriptions"].sparkSession, definitions, folder, file_format)
 
-    def export(name: str) -> DataFrame:
-        return _written(definitions[name](), Output(f"{folder}/{name}", file_format))
 
-    spark = tables["prescriptions"].sparkSession
-    written = run_together(spark, (partial(export, name) for name in definitions))
-    log.info("Exported %d reports to %s", len(written), folder)
-    return dict(zip(definitions, written))
+def export_exploration(
+    lines: DataFrame,
+    substances: Substances,
+    folder: str,
+    subjects: Subjects,
+    file_format: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Write the 17 reports on the combined extract like ``export_reports``.
+
+    Only the two profiles and the summary read the lines; the other reports read the summary.
+    """
+    summary = exploration.summary(exploration.study_lines(lines, substances))
+    study = materialize(summary, "exploration-summary")
+    years = sorted(row.year for row in study.select("year").distinct().collect())
+    drug, regions, ends = subjects.drug, subjects.regions, (subjects.base_year, subjects.year)
+    changes = partial(exploration.region_change_table, study)
+    definitions = {
+        "profile_columns": partial(profiling.profile_columns, lines),
+        "profile_numeric": partial(profiling.profile_numeric, lines),
+        "exploration_summary": lambda: study,
+        "top_drugs_in_year": partial(exploration.top_drugs_in_year, study, subjects.year),
+        "drug_region_annual_cost": partial(
+            exploration.drug_region_annual_cost, study, drug, regions[0]
+        ),
+        "drug_monthly_cost_rounded": partial(exploration.drug_monthly_cost_rounded, study, drug),
+        "annual_cost_box_stats": partial(exploration.annual_cost_box_stats, study),
+        "cost_by_year_and_region": partial(exploration.by_year_and_region, study, "cost", regions),
+        "items_by_year_and_region": partial(
+            exploration.by_year_and_region, study, "items", regions
+        ),
+        "region_items_change_table": partial(changes, "items", years, *ends),
+        "region_cost_change_table": partial(changes, "cost", years, *ends),
+        "monthly_by_drug": partial(exploration.monthly_by_drug, study),
+        "driver_monthly_trends": partial(exploration.leading_drug_trends, study),
+        "drug_monthly_mean_cpi": partial(exploration.drug_monthly_mean_cpi, study, drug),
+        "drug_cpi_histogram": partial(exploration.drug_cpi_histogram, study, drug),
+        "drug_volume_vs_cpi": partial(exploration.drug_volume_vs_cpi, study, drug),
+        "drug_region_extremes": partial(exploration.drug_region_extremes, study),
+    }
+    return _write_all(lines.sparkSession, definitions, folder, file_format)
+
+
+def report_sizes(written: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` and ``column_count`` of each report, empty ones included."""
+    spark = next(iter(written.values())).sparkSession
+    names = spark.range(1).select(F.explode(F.lit([*written])).alias("report"), F.lit(0).alias("n"))
+    marks = [rows.select(F.lit(name), F.lit(1)) for name, rows in written.items()]
+    by_report = reduce(DataFrame.union, marks, names).groupBy("report")
+    counts = by_report.agg(F.sum("n").alias("row_count"))
+    widths = F.map_from_arrays(F.lit([*written]), F.lit([len(r.columns) for r in written.values()]))
+    return counts.withColumn("column_count", widths[F.col("report")])
 
 
 def refresh_dashboard(
@@ -54,12 +122,42 @@ def refresh_dashboard(
 ) -> DashboardTables:
     """Recompute the dashboard from one scan of the facts; growth compares the two given years."""
     dates, regions, drugs, facts, forecasts = (tables[name] for name in WAREHOUSE_TABLES)
-    monthly = dashboard.monthly_trends(facts, dates, regions, drugs)
-    trends = _written(monthly, Output(f"{folder}/trends"))
-    selections = materialize(dashboard.overview(trends, base_year, target_year), "selections")
-    cards = _written(dashboard.cards(selections, regions, forecasts), Output(f"{folder}/cards"))
+
+    def write_cards() -> tuple[DataFrame, DataFrame]:
+        regional = dashboard.regional_trends(facts, dates, regions, drugs)
+        regional = _written(regional, Output(f"{folder}/regional_trends"))
+        national = dashboard.national_trends(regional)
+        trends = regional.union(_written(national, Output(f"{folder}/national_trends")))
+        selections = materialize(dashboard.overview(trends, base_year, target_year), "selections")
+        cards = dashboard.cards(selections, regions, forecasts)
+        return trends, _written(cards, Output(f"{folder}/cards"))
+
+    steps = [write_cards, partial(write_forecast_page, forecasts, folder)]
+    of_facts, of_forecasts = run_together(facts.sparkSession, steps)
     log.info("Refreshed the dashboard tables in %s", folder)
-    return DashboardTables(trends, cards)
+    return DashboardTables(*of_facts, *of_forecasts)
+
+
+def write_forecast_page(forecasts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write and read back the forecast's months with their bands, overall and for each region."""
+    months = forecast_reports.monthly_bands(forecasts)
+    overall = _written(months, Output(f"{folder}/forecast_months"))
+    by_region = _written(forecasts.drop("forecast_id"), Output(f"{folder}/region_forecast_months"))
+    return overall, by_region
+
+
+def _write_all(
+    spark: SparkSession,
+    definitions: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    file_format: str,
+) -> dict[str, DataFrame]:
+    def export(name: str) -> DataFrame:
+        return _written(definitions[name](), Output(f"{folder}/{name}", file_format))
+
+    written = run_together(spark, (partial(export, name) for name in definitions))
+    log.info("Exported %d reports to %s", len(written), folder)
+    return dict(zip(definitions, written))
 
 
 def _written(rows: DataFrame, output: Output) -> DataFrame:

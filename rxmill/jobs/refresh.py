@@ -49,11 +49,13 @@ def refresh(
     outputs: Handovers,
     warehouse: Warehouse,
     start_month: str = FIRST_MONTH,
+    replace_forecast: bool = False,
 ) -> RefreshReport:
     """Run all stages in order and stop at the first that fails.
 
     Each stage either replaces its output or adds only what is absent, so a second run, or a restart
-    after a stop anywhere, ends with the same warehouse.
+    after a stop anywhere, ends with the same warehouse. Stored forecast months stay as they are,
+    unless ``replace_forecast`` lets the new run take them over.
     """
     spark = warehouse.spark
     outcomes = collect.collect(responses, zone, start_month)
@@ -63,4 +65,6 @@ def refresh(
     staged = stage.stage(combine.read_combined(spark, outputs.combined), substances, outputs.staged)
     projected = forecast.forecast_national(outputs.staged.read(spark, STAGED), outputs.forecast)
     loaded = load.load(warehouse, outputs.staged, outputs.forecast)
+    if replace_forecast:
+        load.upsert_forecast(warehouse, outputs.forecast, national=True)
     return RefreshReport(combined, staged, projected, loaded)

@@ -12,6 +12,7 @@ from rxmill.operators import ranking, totals
 from rxmill.operators.comparisons import drugs_in_two_years
 from rxmill.operators.totals import over_all_drugs
 from rxmill.schemas import MONEY, SUBSTANCE
+from rxmill.sources.scratch import lookup, materialize
 
 SHIFT_MONTHS = 6
 
@@ -44,6 +45,7 @@ def region_cost_bridge(facts: DataFrame, regions: DataFrame, drugs: DataFrame) -
     ``price_effect`` from paying more or less than the nation for the same drugs.
     """
     cells = totals.by_region(facts, regions, "drug_id").join(drugs, "drug_id", "semi")
+    cells = materialize(cells, "region-drug-cells")
     national = totals.sum_by(cells, "drug_id").select(
         "drug_id",
         F.struct("items", "nic").alias("drug"),
@@ -53,7 +55,7 @@ def region_cost_bridge(facts: DataFrame, regions: DataFrame, drugs: DataFrame) -
     at_drug_price = F.coalesce(_scaled(F.col("drug.nic"), items, F.col("drug.items")), cost)
     average = _scaled(F.col("nation.nic"), items, F.col("nation.items"))
     return (
-        cells.join(national, "drug_id")
+        cells.join(lookup(national, "drug-totals"), "drug_id")
         .groupBy("region_name", "nation")
         .agg(*totals.sums(), F.sum(at_drug_price).alias("at_drug_prices"))
         .select(

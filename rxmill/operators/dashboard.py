@@ -7,7 +7,8 @@ then a lookup, however many facts lie behind it:
 * Drugs: the ``breakdown`` by drug, for top lists, shares and efficiency classes.
 * Regions: the ``breakdown`` by region, for growth and the premium over the cheapest.
 * Trends: the ``monthly_chart``, each drug's ``cpi_lift``, and one ``breakdown`` after another.
-* Forecast: the ``forecast_*`` and ``*_outlook`` cards.
+* Forecast: the ``forecast_*`` and ``*_outlook`` cards, beside the monthly tables with bands that
+  ``forecast_reports`` makes.
 """
 
 from functools import reduce
@@ -20,41 +21,47 @@ from rxmill.functions.months import label_of_index, month_index, year_of
 from rxmill.functions.ratios import percent, percent_change, ratio, unit_cost
 from rxmill.operators import comparisons, forecast_reports, ranking, totals
 from rxmill.operators.time_measures import changes_on_base, with_base
-from rxmill.schemas import MONEY, SUBSTANCE
+from rxmill.schemas import MONEY, SUBSTANCE, TEXT
+from rxmill.sources.scratch import lookup
 
 SLICERS = ("year", "region_name", SUBSTANCE)
 ROLLING_MONTHS = 3
 
 _SERIES = ("region_name", SUBSTANCE)
-_SUMS = ("items", "nic", "priced_facts", "price_total")
+_PRICES = ("priced_facts", "price_total")
+_SUMS = ("items", "nic", *_PRICES)
 _ROLLING = f"items_{ROLLING_MONTHS}m_avg"
 
 
-def monthly_trends(
+def regional_trends(
     facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame
 ) -> DataFrame:
-    """One row per choice of region and drug with its sums, and with those of its ``years``.
+    """One row per region and choice of drug with its sums, and with those of its ``years``.
 
     Each year in turn holds its ``months``. A series is as long as the calendar, not as the data.
+    The facts are shuffled once, by region, and everything else happens where they arrive.
     """
     calendar = dates.withColumn("index", month_index(F.col("year_month")))
-    month, ids = ("year", "index"), ("region_id", "drug_id")
-    choices = [(), ("region_id",), ("drug_id",), ids]
-    return (
-        totals.named(facts, calendar, regions, drugs)
+    choices = (
+        facts.join(calendar, "date_id")
+        .join(drugs, "drug_id", "semi")
+        .repartition("region_id")
         .withColumn("priced_facts", (F.col("items") != 0).cast("long"))
         .withColumn("price_total", F.try_divide(F.col("nic").cast("double"), "items"))
-        .groupingSets([(*month, *choice) for choice in choices], *month, *ids)
-        .agg(*_sums())
-        .repartition(*ids)
-        .groupBy(*ids, "year")
-        .agg(*_sums(), _in_order("index", "items", "nic").alias("months"))
-        .groupBy(*ids)
-        .agg(*_sums(), _in_order("year", *_SUMS, "months").alias("years"))
-        .join(regions, "region_id", "left")
-        .join(drugs, "drug_id", "left")
-        .select(*_SERIES, *_SUMS, "years")
+        .withColumn("drug_id", F.explode(F.array("drug_id", F.lit(None))))
     )
+    series = _packed(choices, "region_id", "drug_id")
+    named = series.join(regions, "region_id").join(drugs, "drug_id", "left")
+    return named.select(*_SERIES, *_SUMS, "years")
+
+
+def national_trends(regional: DataFrame) -> DataFrame:
+    """The same rows for all regions together, from partial sums of the ``regional_trends``."""
+    years = regional.select(SUBSTANCE, F.inline("years"))
+    months = years.select("*", F.posexplode("months").alias("place", "month"))
+    once_a_year = (F.when(F.col("place") == 0, F.col(name)).alias(name) for name in _PRICES)
+    series = _packed(months.select(SUBSTANCE, "year", "month.*", *once_a_year), SUBSTANCE)
+    return series.withColumn("region_name", F.lit(None).cast(TEXT)).select(regional.columns)
 
 
 def monthly_chart(
@@ -161,8 +168,19 @@ def _is_chosen(**slicers: int | str | None) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in slicers.items()))
 
 
+def _packed(rows: DataFrame, *keys: str) -> DataFrame:
+    return (
+        rows.groupBy(*keys, "year", "index")
+        .agg(*_sums())
+        .groupBy(*keys, "year")
+        .agg(*_sums(), _in_order("index", "items", "nic").alias("months"))
+        .groupBy(*keys)
+        .agg(*_sums(), _in_order("year", *_SUMS, "months").alias("years"))
+    )
+
+
 def _sums() -> list[Column]:
-    return [*totals.sums(), *(F.sum(name).alias(name) for name in ("priced_facts", "price_total"))]
+    return [*totals.sums(), *(F.sum(name).alias(name) for name in _PRICES)]
 
 
 def _in_order(*fields: str) -> Column:
@@ -256,7 +274,7 @@ def _beside_other_regions(rows: DataFrame, selections: DataFrame) -> DataFrame:
             ),
         )
     )
-    return _join_selections(rows, leaders, ("year", SUBSTANCE))
+    return _join_selections(rows, lookup(leaders, "region-leaders"), ("year", SUBSTANCE))
 
 
 def _region_titles() -> dict[str, Column]:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rxmill.functions.months import year_of
 from rxmill.functions.ratios import Ratio, percent, ratio
-from rxmill.operators.totals import sum_where
+from rxmill.operators.totals import sum_by, sum_where
 from rxmill.schemas import MONEY, NATIONAL_REGION_ID, NATURAL_KEYS
 
 KEY = NATURAL_KEYS["forecasts"]
 OUTLOOK_MEASURES = ("items", "cost", "cpi")
+BAND = ("forecast", "lower", "upper")
 
 
 def forecast_overview(forecasts: DataFrame) -> DataFrame:
@@ -119,6 +120,66 @@ def forecast_vs_current_year(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def forecast_outturn(forecasts: DataFrame, facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Score each region's stored future months against the facts that have arrived for them.
+
+    ``mean_error`` is forecast minus actual. ``mean_ape`` leaves out actuals of zero, and cost per
+    item is not scored in a month without items.
+    """
+    arrived = sum_by(facts.join(dates, "date_id"), *KEY)
+    arrived = arrived.withColumn("cpi", ratio("nic", "items").rounded(4, precision=22))
+
+    def compared(measure: str) -> Column:
+        sources = {"actual": measure} | {part: f"{measure}_{part}" for part in BAND}
+        figures = (F.col(source).cast("decimal(24,4)").alias(n) for n, source in sources.items())
+        return F.struct(F.lit(measure).alias("measure"), *figures)
+
+    actual, months = F.col("actual"), F.count("*")
+    error, below = F.col("forecast") - actual, actual < F.col("lower")
+    above = ~below & (actual > F.col("upper"))
+    mean_error = ratio(F.sum(error).cast("decimal(28,4)"), months)
+    return (
+        forecasts.where("is_forecast")
+        .join(arrived, KEY)
+        .select("region_id", F.inline(F.array(*map(compared, ("items", "nic", "cpi")))))
+        .where(actual.isNotNull())
+        .groupBy("region_id", "measure")
+        .agg(
+            months.alias("months_scored"),
+            mean_error.rounded(4, precision=22).alias("mean_error"),
+            F.avg(100 * F.abs(F.try_divide(error.cast("double"), actual))).alias("mean_ape"),
+            F.count_if(below).alias("months_below"),
+            F.count_if(~below & ~above).alias("months_within"),
+            F.count_if(above).alias("months_above"),
+        )
+    )
+
+
+def monthly_bands(forecasts: DataFrame) -> DataFrame:
+    """Actuals, forecasts and bands summed over regions for each month, and a ``TOTAL`` line.
+
+    A month that is past for some regions and future for others has two rows. A band adds up the
+    regions' 80% bounds, so it is not itself an 80% interval. The total covers all future rows and
+    has no band.
+    """
+    on_month_row = F.grouping("year_month") == 0
+    figures = [F.sum("actual_items").alias("actual_items")]
+    for name in ("actual_nic", *(f"{m}_{part}" for m in ("items", "nic") for part in BAND)):
+        total = F.sum(name).cast(MONEY)
+        is_bound = name.endswith(("lower", "upper"))
+        figures.append((F.when(on_month_row, total) if is_bound else total).alias(name))
+    cpi = ratio("nic_forecast", "items_forecast").rounded(4, precision=22)
+    levels = [("year_month", "is_forecast"), ("is_forecast",)]
+    return (
+        forecasts.groupingSets(levels, *levels[0])
+        .agg(F.count_distinct("region_id").alias("region_count"), *figures)
+        .where(F.col("year_month").isNotNull() | F.col("is_forecast"))
+        .fillna({"year_month": "TOTAL"})
+        .withColumnRenamed("year_month", "label")
+        .withColumn("forecast_cpi", cpi)
+    )
+
+
 def outlook_cards(forecasts: DataFrame, regions: DataFrame) -> DataFrame:
     """The dashboard's forecast cards for each region and, under a null name, for all regions.
 

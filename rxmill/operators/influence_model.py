@@ -81,7 +81,7 @@ def _shared_members(margins: DataFrame, dates: DataFrame, drugs: DataFrame) -> D
 
 
 def _mixes(margins: DataFrame, shared: DataFrame) -> DataFrame:
-    """As ``mix``, how the facts of each region fall into slots, and those of each drug into months."""
+    """As ``mix``, how each region's facts fall into slots, and each drug's into months."""
     for dimension, id_column in (("drug", "drug_id"), ("month", "date_id")):
         slots = shared.where(F.col("dimension") == dimension).select("id", "slot")
         margins = margins.join(slots.toDF(id_column, dimension), id_column, "left")
@@ -98,7 +98,7 @@ def _mixes(margins: DataFrame, shared: DataFrame) -> DataFrame:
 def _solve(
     mixes: DataFrame, is_drug: np.ndarray, counts: np.ndarray, sums: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """The effect of each slot. Every fact has one drug, so drugs carry the unpenalised intercept."""
+    """The effect of each slot. Every fact has one drug, so the drugs carry the intercept."""
 
     def per_slot(to_parts: Column, to_drug: Column) -> np.ndarray:
         """Add up what each mix gives to every fact of its parts, and to its own drug."""
@@ -131,7 +131,7 @@ def _solve(
 def _conjugate_gradients(
     product: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
-    """Solve a positive definite system that is known by its products and roughly by its diagonal."""
+    """Solve a positive definite system, given its products and roughly its diagonal."""
     solution, residual, direction = np.zeros(len(target)), target, target / diagonal
     error = first_error = residual @ direction
     while error > TOLERANCE**2 * max(first_error, 1):

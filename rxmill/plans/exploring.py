@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmill.jobs import export
 from rxmill.operators import exploration, profiling
 from rxmill.plans.defaults import (
     BASE_YEAR,
@@ -14,6 +15,7 @@ from rxmill.plans.defaults import (
     STUDY_YEAR,
 )
 from rxmill.plans.inputs import extract
+from rxmill.sources.scratch import scratch_folder
 from rxmill.sources.tables import read_table
 
 
@@ -90,19 +92,27 @@ def items_by_year_and_region(
 
 
 def region_items_change_table(
-    spark: SparkSession, folder: str, base_year: int = BASE_YEAR, target_year: int = STUDY_YEAR
+    spark: SparkSession,
+    folder: str,
+    base_year: int = BASE_YEAR,
+    target_year: int = STUDY_YEAR,
+    years: Sequence[int] = EXTRACT_YEARS,
 ) -> DataFrame:
     """Each region's items year by year, with the change between two of the years."""
     study = _study(spark, folder)
-    return exploration.region_change_table(study, "items", EXTRACT_YEARS, base_year, target_year)
+    return exploration.region_change_table(study, "items", years, base_year, target_year)
 
 
 def region_cost_change_table(
-    spark: SparkSession, folder: str, base_year: int = BASE_YEAR, target_year: int = STUDY_YEAR
+    spark: SparkSession,
+    folder: str,
+    base_year: int = BASE_YEAR,
+    target_year: int = STUDY_YEAR,
+    years: Sequence[int] = EXTRACT_YEARS,
 ) -> DataFrame:
     """Each region's cost year by year, with the change between two of the years."""
     study = _study(spark, folder)
-    return exploration.region_change_table(study, "cost", EXTRACT_YEARS, base_year, target_year)
+    return exploration.region_change_table(study, "cost", years, base_year, target_year)
 
 
 def drug_region_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,5 +149,19 @@ def drug_cpi_histogram(
     return exploration.drug_cpi_histogram(_study(spark, folder), drug, bins)
 
 
+def exploration_report_export(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    drug: str = DRUG,
+    regions: Sequence[str] = RAW_REGIONS,
+    year: int = STUDY_YEAR,
+) -> DataFrame:
+    """Write all 17 exploration reports over every year present, and size what was read back."""
+    target = target or scratch_folder(spark, "exploration")
+    subjects = export.Subjects(drug, regions, year, BASE_YEAR)
+    return export.report_sizes(export.export_exploration(*extract(spark, folder), target, subjects))
+
+
 def _study(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.study_lines(*extract(spark, folder))

@@ -180,3 +180,33 @@ SELECT bin, start + width * (bin - 1) AS bin_low, start + width * bin AS bin_hig
     (SELECT count(*) FROM placed WHERE place = bin) AS frequency
 FROM bins
 """
+
+_REPORTS = {
+    "profile_columns": PROFILE_COLUMNS,
+    "profile_numeric": PROFILE_NUMERIC,
+    "exploration_summary": EXPLORATION_SUMMARY,
+    "top_drugs_in_year": TOP_DRUGS_IN_YEAR,
+    "drug_region_annual_cost": DRUG_REGION_ANNUAL_COST,
+    "drug_monthly_cost_rounded": DRUG_MONTHLY_COST_ROUNDED,
+    "annual_cost_box_stats": ANNUAL_COST_BOX_STATS,
+    "cost_by_year_and_region": COST_BY_YEAR_AND_REGION,
+    "items_by_year_and_region": ITEMS_BY_YEAR_AND_REGION,
+    "region_items_change_table": REGION_ITEMS_CHANGE_TABLE,
+    "region_cost_change_table": REGION_COST_CHANGE_TABLE,
+    "monthly_by_drug": MONTHLY_BY_DRUG,
+    "driver_monthly_trends": DRIVER_MONTHLY_TRENDS,
+    "drug_monthly_mean_cpi": DRUG_MONTHLY_MEAN_CPI,
+    "drug_cpi_histogram": DRUG_CPI_HISTOGRAM,
+    "drug_volume_vs_cpi": DRUG_VOLUME_VS_CPI,
+    "drug_region_extremes": DRUG_REGION_EXTREMES,
+}
+_WIDTHS = {name: f"SELECT count(*) FROM (DESCRIBE {sql})" for name, sql in _REPORTS.items()} | {
+    f"region_{measure}_change_table": f"SELECT 2 + count(DISTINCT year) FROM {STUDY}"
+    for measure in ("items", "cost")
+}
+
+EXPLORATION_REPORT_EXPORT = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count, ({_WIDTHS[name]})::INTEGER AS column_count"
+    f" FROM ({sql})"
+    for name, sql in _REPORTS.items()
+)

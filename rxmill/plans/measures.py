@@ -12,9 +12,11 @@ from rxmill.operators import (
     forecast_reports,
     influence_model,
     influencers,
+    savings,
     time_measures,
 )
 from rxmill.plans.defaults import BASE_YEAR, PRICE_BREAK_YEAR, TARGET_YEAR, WAREHOUSE_YEARS
+from rxmill.plans.inputs import extract
 from rxmill.schemas import DIMENSIONS
 from rxmill.sources.scratch import scratch_folder
 from rxmill.sources.tables import read_facts_with, read_table, read_warehouse
@@ -138,8 +140,34 @@ def forecast_vs_current_year(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_reports.forecast_vs_current_year(read_table(spark, folder, "forecasts"))
 
 
+def forecast_outturn(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's stored plan, scored against the facts that have arrived since it was made."""
+    forecasts = read_table(spark, folder, "forecasts")
+    return forecast_reports.forecast_outturn(forecasts, *read_facts_with(spark, folder, "dates"))
+
+
+def practice_price_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each practice could save in a year by paying the median practice's prices."""
+    return savings.practice_price_savings(*extract(spark, folder))
+
+
+def drug_switch_savings(
+    spark: SparkSession, folder: str, percent: float = savings.SWITCHED_PERCENT
+) -> DataFrame:
+    """Each region's yearly saving if a share of the cost-burden items moved to efficient drugs."""
+    return savings.drug_switch_savings(*read_facts_with(spark, folder, *DIMENSIONS), percent)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The cards of all five pages for every choice of year, region and drug; null means all."""
     target = target or scratch_folder(spark, "dashboard")
     tables = read_warehouse(spark, folder)
     return export.refresh_dashboard(tables, target, BASE_YEAR, TARGET_YEAR).cards
+
+
+def dashboard_forecast_table(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """The forecast page's table over all regions: monthly actuals, forecasts, bands and a total."""
+    forecasts = read_table(spark, folder, "forecasts")
+    return export.write_forecast_page(forecasts, target or scratch_folder(spark, "dashboard"))[0]

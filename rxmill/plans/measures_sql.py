@@ -4,6 +4,7 @@ from rxmill.plans.defaults import BASE_YEAR, PRICE_BREAK_YEAR, TARGET_YEAR, WARE
 from rxmill.plans.shared_sql import (
     DRUGS,
     HEADLINE,
+    JUDGED_LINES,
     MONTHS,
     NAMED_FACTS,
     SUMS,
@@ -288,3 +289,83 @@ SELECT region_id, measure, current_year, actual_months,
     if(pct_change < 0, '▼ ', '▲ ') || abs(pct_change) || '%' AS label
 FROM fractions
 """
+
+_BANDS = listing(
+    f"sum({measure}_{part}){kept}::DECIMAL(18, 2) AS {measure}_{part}"
+    for measure in ("items", "nic")
+    for part in ("forecast", "lower", "upper")
+    for kept in ["" if part == "forecast" else " FILTER (label <> 'TOTAL')"]
+)
+
+DASHBOARD_FORECAST_TABLE = f"""
+SELECT label, is_forecast, count(DISTINCT region_id) AS region_count,
+    sum(actual_items)::BIGINT AS actual_items, sum(actual_nic)::DECIMAL(18, 2) AS actual_nic,
+    {_BANDS},
+    {rounded("sum(f.nic_forecast) * 100", "sum(f.items_forecast) * 100", 4, 22)} AS forecast_cpi
+FROM (
+    SELECT year_month AS label, * FROM forecasts
+    UNION ALL SELECT 'TOTAL', * FROM forecasts WHERE is_forecast
+) f GROUP BY label, is_forecast
+"""
+
+FORECAST_OUTTURN = f"""
+WITH arrived AS (
+    SELECT region_id, year_month, {SUMS} FROM prescriptions JOIN dates USING (date_id) GROUP BY ALL
+), scored AS (
+    SELECT region_id, unnest(['items', 'nic', 'cpi']) AS measure,
+        unnest([
+            items::DECIMAL(24, 4), {pounds("pence")}, {rounded("pence", "100 * items", 4, 22)}
+        ]) AS actual,
+        unnest([items_forecast, nic_forecast, cpi_forecast]) - actual AS error,
+        actual < unnest([items_lower, nic_lower, cpi_lower]) AS below,
+        actual > unnest([items_upper, nic_upper, cpi_upper]) AND NOT below AS above
+    FROM forecasts JOIN arrived USING (region_id, year_month) WHERE is_forecast
+)
+SELECT region_id, measure, count(*) AS months_scored,
+    {rounded("sum(error) * 10000", "10000 * count(*)", 4, 22)} AS mean_error,
+    avg(100 * abs(error / nullif(actual, 0))) AS mean_ape,
+    count(*) FILTER (below) AS months_below,
+    count(*) FILTER (NOT below AND NOT above) AS months_within,
+    count(*) FILTER (above) AS months_above
+FROM scored WHERE actual IS NOT NULL GROUP BY region_id, measure
+"""
+
+PRACTICE_PRICE_SAVINGS = f"""
+WITH cells AS (
+    SELECT titled_region AS region_name, practice_code, year_month, substance,
+        sum(items)::BIGINT AS units, sum(nic) AS cost,
+        {rounded("sum(nic) * 10000", "10000 * sum(items)", 4)} AS price
+    FROM {JUDGED_LINES} WHERE verdict = 'retained' AND practice_code IS NOT NULL
+    GROUP BY 1, 2, 3, 4 HAVING units > 0 AND cost > 0
+), compared AS (
+    SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY year_month, substance) AS benchmark
+    FROM cells
+), by_substance AS (
+    SELECT region_name, practice_code, year_month[:4]::INTEGER AS year, substance,
+        count(*) AS n, count(*) FILTER (price > benchmark) AS n_above,
+        sum(units) AS units, sum(cost) AS cost,
+        sum(if(price > benchmark, cost - units * benchmark, 0)) AS saving
+    FROM compared GROUP BY 1, 2, 3, 4
+)
+SELECT region_name, practice_code, year, sum(n)::BIGINT AS cells,
+    sum(n_above)::BIGINT AS cells_above, sum(units)::BIGINT AS total_items,
+    sum(cost)::DECIMAL(22, 4) AS total_cost, sum(saving)::DECIMAL(22, 4) AS possible_saving,
+    first(substance ORDER BY saving DESC, substance) FILTER (saving > 0) AS top_substance
+FROM by_substance GROUP BY 1, 2, 3
+"""
+
+DRUG_SWITCH_SAVINGS = f"""
+WITH classed AS (
+    FROM {NAMED_FACTS} JOIN ({DRUG_EFFICIENCY}) USING (bnf_chemical_substance)
+), burdens AS (
+    SELECT year, region_name, bnf_chemical_substance, {SUMS}
+    FROM classed WHERE classification = 'Cost Burden' GROUP BY ALL
+), alternatives AS (
+    SELECT year, region_name, {SUMS} FROM classed WHERE classification = 'Cost Efficient'
+    GROUP BY ALL HAVING sum(items) > 0 AND sum(nic) > 0
+)
+SELECT year, region_name, bnf_chemical_substance, {VOLUME_AND_COST},
+    {rounded("a.pence", "100 * a.items", 4, 22)} AS alternative_cpi,
+    {rounded("t.pence * a.items - t.items * a.pence", "1000 * a.items", 2)} AS saving_gbp
+FROM burdens t LEFT JOIN alternatives a USING (year, region_name) WHERE t.items > 0
+"""

@@ -1,9 +1,6 @@
 """The standard reports over the warehouse, one at a time or all as one export."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxmill.jobs import export
 from rxmill.operators import forecast_reports, reports
@@ -132,7 +129,4 @@ def analysis_report_export(
     target = target or scratch_folder(spark, "reports")
     tables = read_warehouse(spark, folder)
     written = export.export_reports(tables, target, drug, BASE_YEAR, TARGET_YEAR)
-    names = spark.range(1).select(F.explode(F.lit([*written])).alias("report"), F.lit(0).alias("n"))
-    marks = [rows.select(F.lit(name), F.lit(1)) for name, rows in written.items()]
-    counted = reduce(DataFrame.union, marks, names).groupBy("report")
-    return counted.agg(F.sum("n").alias("row_count"))
+    return export.report_sizes(written).drop("column_count")

@@ -4,12 +4,15 @@ Give the same ``target`` again to carry on where the last run ended.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmill.operators import totals
 from rxmill.schemas import FILE_KEY, LINE_COLUMNS
-from rxmill.sources.scratch import scratch_folder
-from rxmill.sources.tables import for_parsing, read_table, stream_table
+from rxmill.sources.database import Database
+from rxmill.sources.scratch import lookup, scratch_folder
+from rxmill.sources.tables import for_parsing, read_table, read_tables, stream_table, table_in
 from rxmill.streaming.file_loads import follow_landed_files
+from rxmill.streaming.monthly_update import complete_update
 from rxmill.streaming.running_totals import follow_download_status, follow_staged_totals
 
 
@@ -21,11 +24,31 @@ def stream_landed_files_load(
         for_parsing(stream_table(spark, folder, "landed_files"), folder, "landed_files"),
         read_table(spark, folder, "substance_list"),
         target or scratch_folder(spark, "streamed-warehouse"),
-    )
+    ).warehouse
     facts = totals.named(warehouse.read("prescriptions"), *warehouse.dimensions())
     return facts.select(*LINE_COLUMNS, *FILE_KEY)
 
 
+def stream_monthly_update(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The national forecast, renewed after each run that loads newly landed files.
+
+    The table's files are delivered in two runs, those that landed earlier first.
+    """
+    target = target or scratch_folder(spark, "monthly-update")
+    files, substances = read_tables(spark, folder, "landed_files", "substance_list")
+    inbox = table_in(spark, f"{target}/inbox", "landed_files")
+    inbox.create()
+    moment = F.unix_seconds(F.col("landed_at").cast("timestamp"))
+    for landed in (files.where(moment < files.agg(F.avg(moment)).scalar()), files):
+        delivered = lookup(inbox.read().select(*FILE_KEY), "delivered-files")
+        inbox.append(landed.join(delivered, [*FILE_KEY], "anti"))
+        arrivals = stream_table(spark, f"{target}/inbox", "landed_files")
+        arrivals = for_parsing(arrivals, folder, "landed_files")
+        run = follow_landed_files(arrivals, substances, f"{target}/warehouse")
+        forecast = complete_update(run.warehouse, Database.configured(spark))
+    return forecast
+
+
 def stream_staged_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged table kept current as raw lines arrive, late ones included."""
     return follow_staged_totals(

@@ -95,6 +95,7 @@ NATIONAL_FORECAST = struct(
     is_forecast=T.BooleanType(),
 )
 REGIONAL_FORECAST = concatenate(struct(region_id=BIGINT), NATIONAL_FORECAST)
+CURRENT_FORECAST = concatenate(struct(year_month=TEXT, fact_rows=BIGINT), NATIONAL_FORECAST[1:])
 
 DATES = struct(date_id=BIGINT, year_month=TEXT, year=INT, month=INT, month_name=TEXT)
 REGIONS = struct(region_id=BIGINT, region_name=TEXT)

@@ -1,30 +1,43 @@
 """Loading each landed file into the star schema once, as it arrives."""
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.jobs.load import load_staged
 from rxmill.operators import combining, staging
-from rxmill.schemas import FILE_KEY, GRAIN, TRACED_PRESCRIPTIONS
+from rxmill.schemas import FILE_KEY, FILE_SUFFIX, GRAIN, TRACED_PRESCRIPTIONS
 from rxmill.sources import landing
 from rxmill.sources.scratch import materialize
 from rxmill.sources.warehouse import Warehouse
 from rxmill.streaming.batches import process_available
 
+log = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("landed_at", *FILE_KEY)
 
 
+@dataclass
+class RunReport:
+    """How many CSV files one run read, and how many facts it added to its warehouse."""
+
+    warehouse: Warehouse = field(repr=False, compare=False)
+    files_read: int = 0
+    facts_inserted: int = 0
+
+
 def follow_landed_files(
     files: DataFrame, substances: staging.Substances, folder: str, database: str | None = None
-) -> Warehouse:
+) -> RunReport:
     """Load the files that have arrived in a stream into the warehouse in ``folder``.
 
     Each fact keeps the site and filename it came from. The load adds only absent keys, so a batch
     that is repeated after a stop doubles nothing. There is no watermark: old months are welcome.
     """
-    return _follow(files, lambda arrived: first_arrivals(arrived, substances), folder, database)
+    return _follow(files, lambda arrived: arrived, substances, folder, database)
 
 
 def follow_landing_folder(
@@ -33,13 +46,13 @@ def follow_landing_folder(
     substances: staging.Substances,
     folder: str,
     database: str | None = None,
-) -> Warehouse:
-    """Like ``follow_landed_files``, for the files that appear in the site folders of a folder."""
+) -> RunReport:
+    """Like ``follow_landed_files``, for the files that appear in a folder or its site folders."""
 
-    def stage(listing: DataFrame) -> DataFrame:
-        return first_arrivals(landing.read_listed(listing, raw_folder), substances)
+    def read(listing: DataFrame) -> DataFrame:
+        return landing.read_listed(listing, raw_folder)
 
-    return _follow(landing.stream_listing(spark, raw_folder), stage, folder, database)
+    return _follow(landing.stream_listing(spark, raw_folder), read, substances, folder, database)
 
 
 def first_arrivals(files: DataFrame, substances: staging.Substances) -> DataFrame:
@@ -54,12 +67,20 @@ def first_arrivals(files: DataFrame, substances: staging.Substances) -> DataFram
 
 
 def _follow(
-    arrivals: DataFrame, stage: Callable[[DataFrame], DataFrame], folder: str, database: str | None
-) -> Warehouse:
+    arrivals: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    substances: staging.Substances,
+    folder: str,
+    database: str | None,
+) -> RunReport:
     warehouse = Warehouse(arrivals.sparkSession, folder, database, TRACED_PRESCRIPTIONS).create()
+    report = RunReport(warehouse)
 
     def handle(arrived: DataFrame, _batch: int) -> None:
-        load_staged(warehouse, materialize(stage(arrived), "arrived-rows"))
+        staged = materialize(first_arrivals(read(arrived), substances), "arrived-rows")
+        report.facts_inserted += load_staged(warehouse, staged).inserted["prescriptions"]
+        report.files_read += arrived.where(F.col("filename").endswith(FILE_SUFFIX)).count()
 
     process_available(arrivals, handle, f"{folder}/_progress")
-    return warehouse
+    log.info("Followed the files into %s: %s", folder, report)
+    return report

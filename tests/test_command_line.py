@@ -19,6 +19,8 @@ def test_the_queries_are_listed(capsys):
 def test_parameters_keep_their_types(spark, awkward, tmp_path):
     command = ["query", "seasonality_matrix", f"--data={awkward}", "--set=years=[2022]"]
     assert list(saved_rows(spark, tmp_path, *command)[0].asDict())[2:] == ["items_2022"]
+    command = ["query", "region_cost_change_table", f"--data={awkward}", "--set=years=[2030]"]
+    assert list(saved_rows(spark, tmp_path, *command)[0].asDict())[1:-1] == ["cost_2030"]
     command = ["query", "drug_annual_trend", f"--data={awkward}", "--set=drug=5"]
     assert saved_rows(spark, tmp_path, *command) == []
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from rxmill.jobs.export import export_reports, refresh_dashboard
 from rxmill.operators import dashboard
 from rxmill.operators.forecast_reports import outlook_cards
-from rxmill.plans import measures, reporting_sql
+from rxmill.plans import measures, measures_sql, reporting_sql
 from rxmill.plans.defaults import BASE_YEAR, DRUG, TARGET_YEAR
 from rxmill.plans.shared_sql import NAMED_FACTS
 from rxmill.schemas import NATIONAL_REGION_ID, SUBSTANCE
 from rxmill.sources.tables import read_warehouse
-from tests.helpers import bag, records, sql_rows
+from tests.helpers import assert_matches_sql, bag, records, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +138,12 @@ def test_forecast_cards_follow_the_region_and_are_blank_for_one_drug(spark, awkw
     assert dashboard.cards_of(tables.cards, drug=DRUG).first().forecast_items is None
 
 
+def test_the_forecast_page_has_its_months_with_their_bands(awkward, tables):
+    assert_matches_sql(tables.forecast_months, awkward, measures_sql.DASHBOARD_FORECAST_TABLE)
+    stored = [tuple(row.values())[1:] for row in records(awkward, "forecasts")]
+    assert stored and bag(tables.region_forecast_months) == bag(stored)
+
+
 def test_a_stored_national_forecast_alone_stands_for_all_regions(spark, awkward):
     stored = read_warehouse(spark, awkward)
     regional = stored["forecasts"]

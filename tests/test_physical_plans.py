@@ -1,10 +1,15 @@
 """Properties of the plans that decide whether the queries hold up on a cluster."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from rxmill.operators import combining, discovery, forecasting, staging
+from rxmill.operators import combining, dashboard, discovery, downloads, forecasting, staging
 from rxmill.plans import exploring, inputs, measures, reporting
+from rxmill.schemas import DIMENSIONS
 from rxmill.sources import scratch, tables
+from rxmill.sources.landing import LandingZone
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +95,41 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(large, small, plan_of, mon
     assert shuffled.collect() == expected.collect()
 
 
+def test_chosen_years_and_drugs_reach_the_scan_of_the_facts(large, small, plan_of):
+    assert "In(date_id" in plan_of(reporting.region_change(large, small))
+    assert "EqualTo(drug_id" in plan_of(reporting.drug_annual_trend(large, small))
+
+
+def test_file_bodies_are_not_shuffled_to_pick_the_wanted_ones(large, small, plan_of, tmp_path):
+    responses, files = tables.read_tables(large, small, "portal_responses", "landed_files")
+    worklist = discovery.resolve_download_urls(responses).withColumn("is_due", F.lit(True))
+    zone = LandingZone(large, str(tmp_path), files)
+    for bodies in (downloads.fetch(worklist, responses), zone.read(worklist)):
+        assert "Exchange hashpartitioning" not in plan_of(bodies)
+
+
+def test_the_dashboard_shuffles_facts_once_and_never_by_drug_alone(large, small, plan_of):
+    facts, dates, regions, drugs = tables.read_facts_with(large, small, *DIMENSIONS)
+    trends = dashboard.regional_trends(facts, dates, regions, drugs)
+    of_facts_and_of_names = ["region_id"] * 2
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(trends)) == of_facts_and_of_names
+
+    selections = scratch.materialize(dashboard.overview(trends, 2021, 2025), "selections")
+    cards = dashboard.cards(selections, regions, tables.read_table(large, small, "forecasts"))
+    for rows in (cards, measures.region_cost_bridge(large, small)):
+        joins = [line for line in plan_of(rows).splitlines() if "SortMergeJoin" in line]
+        assert all("region" in join for join in joins)
+
+
+def test_an_intermediate_table_is_broadcast_only_with_few_bytes_and_rows(large, plan_of):
+    def is_broadcast(rows):
+        return "Broadcast" in plan_of(large.range(9).join(scratch.lookup(rows, "trial"), "id"))
+
+    assert is_broadcast(large.range(1000))
+    assert not is_broadcast(large.range(2_000_000).withColumn("id", F.lit(1)))
+    assert not is_broadcast(large.range(400_000).withColumn("text", F.expr("uuid()")))
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     path = scratch.scratch_folder(spark, "trial")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,6 +8,7 @@ from rxmill import cli
 from rxmill.jobs import forecast, refresh
 from rxmill.operators import totals
 from rxmill.plans import warehousing
+from rxmill.plans.defaults import DRUG, RAW_REGION
 from rxmill.schemas import LINE_COLUMNS, NATIONAL_REGION_ID
 from rxmill.sources.warehouse import Warehouse
 from tests import brute_force
@@ -29,6 +30,13 @@ def stored_facts(spark, folder):
     return bag(facts.select("year", "year_month", "month_name", *LINE_COLUMNS[1:]))
 
 
+def only_pages(folder, path):
+    """A data folder as it is before anything has been downloaded."""
+    tables = ("portal_responses", "substance_list")
+    rows = {name: [row.values() for row in records(folder, name)] for name in tables}
+    return write_folder(path, **rows)
+
+
 def run(command, **options):
     flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
     cli.main([*command.split(), *flags])
@@ -53,16 +61,25 @@ def test_a_failing_stage_halts_the_run_and_a_restart_ends_it(spark, awkward, tmp
     assert bag(facts) == expected_facts(awkward)
 
 
+def test_a_refresh_renews_a_stale_national_forecast_on_request(spark, small, tmp_path):
+    data = only_pages(small, tmp_path / "data")
+    arrived_month = min(expected_facts(data))[1]
+    stale = (1, NATIONAL_REGION_ID, arrived_month, None, None, None, *[1] * 9, True)
+    warehouse = Warehouse(spark, str(tmp_path / "site" / "warehouse"))
+    warehouse.copy_from(write_folder(tmp_path / "stale", forecasts=[stale]), ["forecasts"])
+    substances = f"{data}/substance_list.parquet"
+    run("refresh --replace", data=data, target=tmp_path / "site", substances=substances)
+    assert warehouse.read("forecasts").where("is_forecast").count() == 12
+    assert warehouse.read("forecasts").where("forecast_id = 1").first().actual_items > 1
+
+
 def test_a_refresh_without_a_usable_file_fails(spark, empty):
     with pytest.raises(refresh.NothingToCombine):
         warehousing.refresh_warehouse(spark, empty)
 
 
 def test_the_stages_run_one_by_one_from_the_command_line(spark, sample, tmp_path, capsys):
-    tables = ("portal_responses", "substance_list")
-    data = write_folder(
-        tmp_path / "data", **{name: [r.values() for r in records(sample, name)] for name in tables}
-    )
+    data = only_pages(sample, tmp_path / "data")
     substances = tmp_path / "substances.txt"
     substances.write_text("\n".join(brute_force.listed(data)) + "\n\n", encoding="utf-8")
     landing, combined, staged, national, regional, warehouse, whole = (
@@ -83,7 +100,12 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, sample, tmp_path
 
     run("forecast-regions", warehouse=warehouse, out=regional)
     run("load-forecast --regional --replace", forecast=regional, warehouse=warehouse)
-    run("export", warehouse=warehouse, out=tmp_path / "reports")
+    with pytest.raises(SystemExit):
+        run("export", warehouse=warehouse, out=tmp_path / "reports")
+    run("export", warehouse=warehouse, out=tmp_path / "reports", drug=DRUG)
+    subjects = {"substances": substances, "drug": DRUG, "regions": RAW_REGION}
+    run("export-exploration", combined=combined, out=tmp_path / "exploration", **subjects)
+    assert len(list((tmp_path / "exploration").glob("*/_SUCCESS"))) == 17
     run("dashboard", warehouse=warehouse, out=tmp_path / "dashboard")
     assert len(list((tmp_path / "reports").glob("*/_SUCCESS"))) == 22
     capsys.readouterr()

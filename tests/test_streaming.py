@@ -11,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from rxmill import cli, schemas
+from rxmill.operators import forecasting
 from rxmill.plans import streams, streams_sql
 from rxmill.sources import filesystem
+from rxmill.sources.database import Database
 from rxmill.sources.tables import stream_table
 from rxmill.sources.warehouse import Warehouse
 from rxmill.streaming import file_loads
+from rxmill.streaming.monthly_update import complete_update
 from rxmill.streaming.running_totals import follow_download_status
 from tests import brute_force
 from tests.awkward_tables import HEADER
@@ -163,3 +166,43 @@ def test_a_real_folder_is_followed_and_each_file_is_read_once(spark, tmp_path):
     assert bag(facts.select("items", "site", "filename")) == bag(
         [(1, "a.example", "PCA_202102.csv"), (2, "a.example", "PCA_202101 (1).csv")]
     )
+
+
+def test_files_directly_in_the_folder_are_loaded_once_beside_those_of_sites(spark, tmp_path):
+    raw, target = tmp_path / "raw files", str(tmp_path / "warehouse")
+    (raw / "a.example" / "deeper").mkdir(parents=True)
+    for month, place in enumerate(["", "a.example", "a.example/deeper"], start=1):
+        (raw / place / "PCA.csv").write_text(f"{HEADER}\n20210{month},NORTH,Doxepin,{month},1\n")
+    arguments = spark, str(raw), ["Doxepin"], target
+    runs = [file_loads.follow_landing_folder(*arguments) for _ in range(2)]
+    assert [(run.files_read, run.facts_inserted) for run in runs] == [(2, 2), (0, 0)]
+    facts = runs[-1].warehouse.read("prescriptions")
+    assert bag(facts.select("items", "site")) == bag([(1, ""), (2, "a.example")])
+
+
+def test_the_forecast_after_two_runs_is_that_of_all_files_at_once(spark, small):
+    facts = streams.stream_landed_files_load(spark, small)
+    updated = streams.stream_monthly_update(spark, small)
+    at_once = forecasting.forecast_table(forecasting.histories(facts))
+    assert bag(updated.drop("fact_rows")) == bag(at_once)
+    counts = updated.where("fact_rows > 0").select("year_month", "fact_rows")
+    assert bag(counts) == bag(facts.groupBy("year_month").count())
+
+
+def test_an_update_that_stopped_before_its_forecast_is_completed(spark, tmp_path, monkeypatch):
+    raw, target = tmp_path / "raw", str(tmp_path / "warehouse")
+    raw.mkdir()
+    command = ["update", f"--files={raw}", f"--warehouse={target}"]
+    (raw / "1.csv").write_text(f"{HEADER}\n202101,NORTH,Doxepin,1,1\n202102,NORTH,Doxepin,2,2\n")
+    cli.main(command)
+    (raw / "2.csv").write_text(f"{HEADER}\n202103,NORTH,Doxepin,3,3\n")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(forecasting, "forecast_table", lambda _: 1 / 0)
+        cli.main(command)
+    cli.main(command)
+
+    monkeypatch.setattr(forecasting, "forecast_table", lambda _: 1 / 0)
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    table = complete_update(Warehouse(spark, target), database).orderBy("year_month").collect()
+    assert [(r.fact_rows, r.is_forecast) for r in table] == [(1, False)] * 3 + [(0, True)] * 12
+    assert database.count("prescriptions") == 3
