@@ -49,7 +49,7 @@ def lookup(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, column: str, first: int) -> DataFrame:
-    """Materialize rows and number them without gaps: each task's rows follow the previous task's."""
+    """Materialize rows and number them without gaps, one task's rows after another's."""
     written = materialize(rows.withColumn(column, F.monotonically_increasing_id()), "numbered")
     task = F.shiftright(column, ROW_BITS)
     counts = dict(written.groupBy(task).count().collect())
