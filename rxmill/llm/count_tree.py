@@ -4,17 +4,23 @@ Tokens are hashed into a few groups, and a set becomes the point of its group co
 "A Transformation-Based Framework for KNN Set Similarity Search", 2020). Two sets share at most the
 sum of their coordinate minima, and their union is at least the sum of the maxima. The corners of
 two boxes bound both for all the points inside, so whole subtrees are ruled out at once.
+
+Large counts are relatively alike in all sets and bound little. A large set therefore splits its
+groups further. The tree indexes the unsplit sums, and the pairs that it leaves are bounded again at
+the finest split that both sets have.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from rxmill.llm.shingles import Similarity
 
 GROUPS = 64
+TOKENS_PER_GROUP = 8
 FANOUT = 4
 PAIRS_AT_ONCE = 2048
+COUNTS_AT_ONCE = 2**21
 
 # A point's first coordinates say where it is compared; its group counts follow.
 TILE, SIDE, SIZE = range(3)
@@ -23,24 +29,45 @@ BOTH_SIDES = -1
 
 
 def count_vector(tokens: np.ndarray) -> np.ndarray:
-    """How many of a set's hashed tokens fall in each group."""
-    return np.bincount(tokens.view(np.int64) & (GROUPS - 1), minlength=GROUPS).astype(np.int32)
+    """How many of a set's hashed tokens fall in each group; the groups double as the set grows."""
+    groups = max(GROUPS, 1 << (len(tokens) // TOKENS_PER_GROUP).bit_length())
+    return np.bincount(tokens.view(np.int64) & (groups - 1), minlength=groups).astype(np.int32)
 
 
 def surviving_pairs(
-    counts: np.ndarray, tiles: np.ndarray, sides: np.ndarray, similarity: Similarity
+    vectors: Sequence[np.ndarray], tiles: np.ndarray, sides: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that the bounds cannot rule out, each pair once.
+    """The pairs of count vectors that the bounds cannot rule out, each pair once.
 
-    Rows pair only within their tile and across its two sides, unless their side is ``BOTH_SIDES``.
+    They pair only within their tile and across its two sides, unless their side is ``BOTH_SIDES``.
     """
+    counts = _folded(vectors, GROUPS)
     points = np.column_stack([tiles, sides, counts.sum(axis=1), counts]).astype(np.int32)
     order = np.lexsort(points.T[SIZE + 2 :: -1])
-    levels = _packed_levels(points[order])
     root = np.zeros((2, 1), np.int32)
-    left, right = np.hstack([root[:, :0], *_descend(levels, root, similarity)])
-    distinct = left < right
-    return order[left[distinct]], order[right[distinct]]
+    pairs = np.hstack([root[:, :0], *_descend(_packed_levels(points[order]), root, similarity)])
+    pairs = order[pairs[:, pairs[0] < pairs[1]]]
+    return tuple(pairs[:, _survive_finer_groups(vectors, pairs, similarity)])
+
+
+def _folded(vectors: Sequence[np.ndarray], groups: int) -> np.ndarray:
+    return np.stack([vector.reshape(-1, groups).sum(axis=0, dtype=np.int32) for vector in vectors])
+
+
+def _survive_finer_groups(
+    vectors: Sequence[np.ndarray], pairs: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    finest = np.array([len(vector) for vector in vectors])[pairs].min(axis=0)
+    survives = finest == GROUPS
+    for groups in np.unique(finest[~survives]):
+        chosen = np.flatnonzero(finest == groups)
+        members = np.flatnonzero(np.bincount(pairs[:, chosen].ravel()))
+        counts = _folded([vectors[member] for member in members], groups)
+        for some in np.array_split(chosen, len(chosen) * groups // COUNTS_AT_ONCE + 1):
+            both = counts[np.searchsorted(members, pairs[:, some])]
+            overlap, union = both.min(axis=0).sum(axis=1), both.max(axis=0).sum(axis=1)
+            survives[some] = similarity.holds(overlap, union)
+    return survives
 
 
 def _packed_levels(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -56,7 +83,7 @@ def _packed_levels(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 def _descend(levels: list, pairs: np.ndarray, similarity: Similarity) -> Iterator[np.ndarray]:
     """Follow pairs of boxes on the top level down to the pairs of points that may be alike."""
     *below, (lower, upper) = levels
-    pairs = pairs[:, _may_meet(lower, upper, *pairs, similarity)]
+    pairs = pairs[:, _may_meet(lower, upper, pairs, similarity)]
     left, right = pairs
     overlap = np.minimum(upper[left, COUNTS], upper[right, COUNTS]).sum(axis=1)
     union = np.maximum(lower[left, COUNTS], lower[right, COUNTS]).sum(axis=1)
@@ -72,9 +99,10 @@ def _descend(levels: list, pairs: np.ndarray, similarity: Similarity) -> Iterato
 
 
 def _may_meet(
-    lower: np.ndarray, upper: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: Similarity
+    lower: np.ndarray, upper: np.ndarray, pairs: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
-    """Whether two boxes share a tile, do not lie on one side of it, and have sizes that are close."""
+    """Whether two boxes share a tile, do not lie on one side of it, and are close in size."""
+    left, right = pairs
     first_side = np.minimum(lower[left, SIDE], lower[right, SIDE])
     last_side = np.maximum(upper[left, SIDE], upper[right, SIDE])
     smaller = np.minimum(upper[left, SIZE], upper[right, SIZE]).astype(np.int64)

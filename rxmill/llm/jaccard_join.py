@@ -1,11 +1,11 @@
 """An exact Jaccard self-join on word shingles, by count-vector R-trees.
 
-1. Each text becomes a set of shingles and a point: its shingle counts in 64 hash groups. Equal
+1. Each text becomes a set of shingles and a point: its counts of shingles in hash groups. Equal
    sets are joined once, however many copies they have.
 2. One R-tree cannot hold a corpus, so the points are dealt into neighbourhoods. Sets that are alike
-   share some of their rarest shingles, and all sets that share such a shingle join the neighbourhood
-   of the first of them. A large neighbourhood is cut into blocks, and each pair of blocks is a tile
-   of bounded size. No link is lost by either step.
+   share some of their rarest shingles, and all sets that share such a shingle join the
+   neighbourhood of the first of them, their leader. A large neighbourhood is cut into blocks, and
+   each pair of blocks is a tile of bounded size. No link is lost by either step.
 3. Tasks index the points of many tiles in an R-tree and bound overlaps by summed coordinate minima.
 4. Only sets with a surviving pair fetch their text. Tasks verify those pairs on the sets themselves
    and return counts of links and a spanning forest, so pairs never leave a task.
@@ -121,20 +121,25 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "n_shingles long, fingerprint binary, counts array<int>, prefix array<long>"
     described = texts.withColumn("set", text_function(describe, schema)("text"))
-    numbered = described.select("doc_id", "key", "set.*", F.monotonically_increasing_id().alias("row"))
-    return materialize(numbered, "shingled")
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(described.select("doc_id", "key", "set.*", row), "shingled")
 
 
 def _neighbourhoods(points: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike have a leader in common."""
+    """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike share a leader."""
     postings = points.select("set_id", F.explode("prefix").alias("shingle"))
     uses = F.count("*").alias("uses")
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), uses).filter("uses > 1")
-    leaders = F.collect_set("leader").alias("leaders")
-    sharing = postings.join(shared, "shingle").groupBy("set_id").agg(leaders, uses).join(sets, "set_id")
-    enough = sharing.filter(F.col("uses") >= similarity.prefix_overlap(F.col("n_shingles")))
+    shingles = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), uses)
     weight = (F.col("n_shingles") + SET_WEIGHT).alias("weight")
-    return materialize(enough.select(F.explode("leaders").alias("leader"), "set_id", weight), "members")
+    members = (
+        postings.join(shingles.filter("uses > 1"), "shingle")
+        .groupBy("set_id")
+        .agg(F.collect_set("leader").alias("leaders"), uses)
+        .join(sets, "set_id")
+        .filter(F.col("uses") >= similarity.prefix_overlap(F.col("n_shingles")))
+        .select(F.explode("leaders").alias("leader"), "set_id", weight)
+    )
+    return materialize(members, "members")
 
 
 def _tiled(members: DataFrame, block_weight: int) -> DataFrame:
@@ -161,7 +166,7 @@ def _bounded(tiled: DataFrame, points: DataFrame, similarity: Similarity) -> Dat
     """The members of tiles for which the R-tree leaves at least one pair."""
 
     def survivors(bundle: pa.Table) -> pa.Table:
-        counts = bundle["counts"].combine_chunks().flatten().to_numpy().reshape(len(bundle), -1)
+        counts = [each.values.to_numpy() for each in bundle["counts"]]
         survives = np.zeros(len(bundle), bool)
         for end in _surviving_pairs(bundle, counts, similarity):
             survives[end] = True
@@ -193,7 +198,7 @@ def _is_earlier_leader(leader: Column) -> Column:
 
 
 def _surviving_pairs(
-    bundle: pa.Table, counts: np.ndarray, similarity: Similarity
+    bundle: pa.Table, counts: list[np.ndarray], similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:
     keys = np.column_stack([bundle[name].to_numpy() for name in TILE])
     tiles = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
@@ -204,13 +209,13 @@ def _verify(bundle: pa.Table, similarity: Similarity) -> pa.Table:
     """Verify a bundle's surviving pairs. A pair counts only under the first leader of both."""
     shingled = functools.partial(shingle_sets, width=similarity.words)
     sets = [each for piece in pieces(bundle["text"].combine_chunks()) for each in shingled(piece)]
-    counts = np.stack([count_tree.count_vector(each) for each in sets])
+    counts = [count_tree.count_vector(each) for each in sets]
     left, right = _surviving_pairs(bundle, counts, similarity)
 
     earlier_leaders = [each.values.to_numpy() for each in bundle["leaders"]]
     first_meeting = _overlaps(earlier_leaders, left, right) == 0
     left, right = left[first_meeting], right[first_meeting]
-    overlap, sizes = _overlaps(sets, left, right), counts.sum(axis=1)
+    overlap, sizes = _overlaps(sets, left, right), np.array([len(each) for each in sets])
     alike = similarity.holds(overlap, sizes[left] + sizes[right] - overlap)
     left, right = left[alike], right[alike]
 

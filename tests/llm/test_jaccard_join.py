@@ -46,6 +46,14 @@ def test_the_tree_keeps_exactly_the_pairs_that_the_bound_allows():
     assert expected and sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+def test_finer_groups_tell_large_sets_apart():
+    tokens = np.random.default_rng(2).integers(0, 2**63, 70_000).astype(np.uint64)
+    sets = [tokens[:32_000], tokens[:34_000], tokens[35_000:68_000]]
+    vectors = [count_tree.count_vector(each) for each in sets]
+    place = np.zeros(3, int), np.full(3, count_tree.BOTH_SIDES)
+    assert np.ravel(count_tree.surviving_pairs(vectors, *place, Similarity())).tolist() == [0, 1]
+
+
 def test_long_chains_and_stars_become_components(spark):
     nodes = random.Random(2).sample(range(400), 400)
     links = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[200:])]
