@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark import TaskContext
 
 from rxmill.session import build_session
 from tests import awkward_tables
@@ -55,3 +56,23 @@ def empty(tmp_path_factory):
 def folder(request):
     """Each kind of data folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def deaths(spark, tmp_path, monkeypatch):
+    """Makes the first attempt of every writing task fail after its first rows, leaving a trace."""
+    traces, frame_type = tmp_path / "deaths", type(spark.range(1))
+    traces.mkdir()
+
+    def die_once(batches):
+        task = TaskContext.get()
+        for batch in batches:
+            yield batch
+            if task.attemptNumber() == 0:
+                (traces / str(task.taskAttemptId())).touch()
+                raise RuntimeError("lost on purpose")
+
+    writer_of = frame_type.write.fget
+    unlucky = property(lambda rows: writer_of(rows.mapInArrow(die_once, rows.schema)))
+    monkeypatch.setattr(frame_type, "write", unlucky)
+    return traces

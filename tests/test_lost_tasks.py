@@ -1,8 +1,5 @@
 """Jobs whose tasks all die halfway once, as on a lost executor, end with exact rows and counts."""
 
-import pytest
-from pyspark import TaskContext
-
 from rxmill.jobs import collect, combine, load, stage
 from rxmill.operators import totals
 from rxmill.plans.inputs import continue_landing_zone
@@ -14,26 +11,6 @@ from tests import brute_force
 from tests.helpers import bag, records
 
 
-@pytest.fixture
-def deaths(spark, tmp_path, monkeypatch):
-    """Makes the first attempt of every writing task fail after its first rows, leaving a trace."""
-    traces, frame_type = tmp_path / "deaths", type(spark.range(1))
-    traces.mkdir()
-
-    def die_once(batches):
-        task = TaskContext.get()
-        for batch in batches:
-            yield batch
-            if task.attemptNumber() == 0:
-                (traces / str(task.taskAttemptId())).touch()
-                raise RuntimeError("lost on purpose")
-
-    writer_of = frame_type.write.fget
-    unlucky = property(lambda rows: writer_of(rows.mapInArrow(die_once, rows.schema)))
-    monkeypatch.setattr(frame_type, "write", unlucky)
-    return traces
-
-
 def test_from_pages_to_warehouse_nothing_is_lost_or_doubled(spark, small, tmp_path, deaths):
     responses, substances = read_tables(spark, small, "portal_responses", "substance_list")
     zone = continue_landing_zone(spark, small, str(tmp_path / "landing"))
