@@ -11,19 +11,20 @@
    and return counts of links and a spanning forest, so pairs never leave a task.
 """
 
-import functools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.llm import count_tree
-from rxmill.llm.batches import pieces, run_starts, text_function
+from rxmill.llm.batches import text_function
 from rxmill.llm.columns import document_key, spare_name, text_of
-from rxmill.llm.components import connected_components, local_components
+from rxmill.llm.components import connected_components
+from rxmill.llm.count_tree import count_vector
 from rxmill.llm.shingles import Similarity, commonness, rarest, shingle_sets
+from rxmill.llm.tiles import FOREST_SCHEMA, bound_bundle, deal_tiles, verify_bundle
 from rxmill.sources.scratch import lookup, materialize
 
 # A set weighs its shingles plus a fixed amount, so a block is bounded in bytes and in pairs.
@@ -32,8 +33,6 @@ SET_WEIGHT = 2_000
 
 # Keys only bring sets together, so a clash costs a comparison and never changes the result.
 KEY_MASK = 2**48 - 1
-TOKENS_AT_ONCE = 4096
-TILE = ["leader", "low_block", "high_block"]
 
 
 def link_documents(
@@ -48,7 +47,7 @@ def link_documents(
     A text shorter than a shingle is one shingle. A null or blank text has none and links with
     nothing. Texts of any length are compared whole, with shingles known by a 58-bit hash.
     """
-    linked = _linked_rows(documents, similarity, block_weight)
+    linked = _linked_rows(documents, similarity, block_weight, every_link=True)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -59,10 +58,12 @@ def drop_near_duplicates(
 
     That is the row with the smallest ``doc_id``, where null comes last and a hash of the text
     breaks ties. Of rows that agree in id and text, any one stays. All blank texts stay.
+
+    Links are not counted here, so a large group of near copies is not compared pair by pair.
     """
-    linked = _linked_rows(documents, similarity, block_weight).filter("n_links > 0")
+    linked = _linked_rows(documents, similarity, block_weight, every_link=False)
     key = spare_name(documents, "key")
-    fates = linked.groupBy(F.col("key").alias(key), "is_first").count()
+    fates = linked.filter("n_links > 0").groupBy(F.col("key").alias(key), "is_first").count()
     affected = lookup(fates.filter(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
     keyed = documents.withColumn(key, document_key())
     others = keyed.join(affected, key, "left_anti")
@@ -70,30 +71,26 @@ def drop_near_duplicates(
     return others.union(repeated.dropDuplicates([key])).drop(key)
 
 
-def _linked_rows(documents: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+def _linked_rows(
+    documents: DataFrame, similarity: Similarity, block_weight: int, every_link: bool
+) -> DataFrame:
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError(f"{similarity} needs at least one word and 1 to 100 percent")
     texts = documents.select("doc_id", document_key().alias("key"), text_of().alias("text"))
     rows = _described(texts, similarity)
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    sets = rows.filter("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-    sets = sets.agg(F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min(place))
-    sets = materialize(sets.toDF(*sets.columns[:-1], "first"), "shingle-sets")
-
+    sets = _distinct_sets(rows)
     points = sets.join(rows.select(F.col("row").alias("set_id"), "counts", "prefix"), "set_id")
-    tiled = _tiled(_neighbourhoods(points, sets, similarity), block_weight)
-    forest = _verified(_bounded(tiled, points, similarity), sets, texts, similarity)
 
-    roots = connected_components(forest.select(F.col("set_id").alias("node"), "root"))
-    degrees = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = sets.join(degrees, "set_id").join(roots.toDF("set_id", "root"), "set_id", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "set_id"))
-    firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
-    near = linked.drop("first").join(firsts, "root")
-    exact = sets.filter("copies > 1").join(degrees, "set_id", "left_anti")
-    classes = near.unionByName(exact, allowMissingColumns=True).select(
-        "fingerprint", "first", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    )
+    def compare(members: DataFrame) -> DataFrame:
+        survivors = _bounded(deal_tiles(members, block_weight), points, similarity)
+        return _verified(survivors, sets, texts, similarity)
+
+    members = _neighbourhoods(points, sets, similarity)
+    if every_link:
+        forest = compare(members.withColumn("passive", F.lit(False)))
+    else:
+        forest = _connecting_links(members, compare, block_weight)
+    classes = _classes(sets, forest)
     return rows.join(lookup(classes, "linked-sets"), "fingerprint", "left").select(
         "doc_id",
         "key",
@@ -114,7 +111,7 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
         fields = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "fingerprint": pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
-            "counts": pa.array(map(count_tree.count_vector, sets), pa.list_(pa.int32())),
+            "counts": pa.array(map(count_vector, sets), pa.list_(pa.int32())),
             "prefix": pa.array([each.view(np.int64) & KEY_MASK for each in prefixes]),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -125,6 +122,16 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(described.select("doc_id", "key", "set.*", row), "shingled")
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Each set that is not empty, with its number of ``copies`` and the ``first`` of them."""
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
+    sets = rows.filter("n_shingles > 0").groupBy("fingerprint", "n_shingles")
+    sets = sets.agg(
+        F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min(place).alias("first")
+    )
+    return materialize(sets, "shingle-sets")
+
+
 def _neighbourhoods(points: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike share a leader."""
     postings = points.select("set_id", F.explode("prefix").alias("shingle"))
@@ -142,38 +149,32 @@ def _neighbourhoods(points: DataFrame, sets: DataFrame, similarity: Similarity)
     return materialize(members, "members")
 
 
-def _tiled(members: DataFrame, block_weight: int) -> DataFrame:
-    """Put each member in the tiles of its block, and deal the tiles into bundles for the tasks."""
-    blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*") - 1).cast("int")
-    sizes = members.groupBy("leader").agg(blocks.alias("blocks"), F.sum("weight").alias("total"))
-    sizes = lookup(sizes.filter("blocks > 0"), "neighbourhoods")
-    load = sizes.agg(F.sum(F.col("blocks") * F.col("total"))).first()[0] or 0
-
-    own, other = F.pmod(F.hash("set_id"), F.col("blocks")), F.col("other")
-    paired = members.join(sizes, "leader")
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = paired.select(
-        "set_id",
-        "leader",
-        F.least(own, other).alias("low_block"),
-        F.greatest(own, other).alias("high_block"),
-        F.when(own == other, count_tree.BOTH_SIDES).otherwise(own).alias("side"),
-    )
-    return tiled.withColumn("bundle", F.pmod(F.xxhash64(*TILE), load // block_weight + 1))
+def _connecting_links(
+    members: DataFrame, compare: Callable[[DataFrame], DataFrame], block_weight: int
+) -> DataFrame:
+    """Enough of the links to give the same components as all of them.
+
+    A large neighbourhood is first compared with one of its blocks. The members of its largest
+    component then need no comparing with each other, and only the rest meet everyone.
+    """
+    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
+    large = lookup(members.groupBy("leader").agg(blocks).filter("blocks > 1"), "large")
+    passed_over = F.zeroifnull(F.pmod(F.xxhash64("set_id"), F.col("blocks"))) > 0
+    forest = compare(members.join(large, "leader", "left").withColumn("passive", passed_over))
+    if large.isEmpty():
+        return forest
+    rooted = materialize(_rooted(members.join(large, "leader"), forest), "rooted-members")
+    core = F.max(F.struct("count", "root"))["root"].alias("core")
+    cores = lookup(rooted.groupBy("leader", "root").count().groupBy("leader").agg(core), "cores")
+    settled = rooted.join(cores, "leader").withColumn("passive", F.col("root") == F.col("core"))
+    return forest.union(compare(settled))
 
 
 def _bounded(tiled: DataFrame, points: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of tiles for which the R-tree leaves at least one pair."""
-
-    def survivors(bundle: pa.Table) -> pa.Table:
-        counts = [each.values.to_numpy() for each in bundle["counts"]]
-        survives = np.zeros(len(bundle), bool)
-        for end in _surviving_pairs(bundle, counts, similarity):
-            survives[end] = True
-        return bundle.drop_columns("counts").filter(survives)
-
-    located = tiled.join(points.select("set_id", "counts"), "set_id")
-    return materialize(located.groupBy("bundle").applyInArrow(survivors, tiled.schema), "survivors")
+    bundles = tiled.join(points.select("set_id", "counts"), "set_id").groupBy("bundle")
+    survivors = bundles.applyInArrow(lambda each: bound_bundle(each, similarity), tiled.schema)
+    return materialize(survivors, "survivors")
 
 
 def _verified(
@@ -183,64 +184,27 @@ def _verified(
     leaders = survivors.groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
     wanted = leaders.join(sets, "set_id").select("set_id", "leaders", "copies", "first.key")
     fetched = texts.join(lookup(wanted, "wanted-texts"), "key").drop("doc_id", "key")
-    members = survivors.join(fetched.dropDuplicates(["set_id"]), "set_id")
-    members = members.withColumn("leaders", F.filter("leaders", _is_earlier_leader))
+    forest = (
+        survivors.join(fetched.dropDuplicates(["set_id"]), "set_id")
+        .withColumn("leaders", F.filter("leaders", lambda leader: leader < F.col("leader")))
+        .groupBy("bundle")
+        .applyInArrow(lambda each: verify_bundle(each, similarity), FOREST_SCHEMA)
+    )
+    return materialize(forest, "link-forest")
 
-    def verify(bundle: pa.Table) -> pa.Table:
-        return _verify(bundle, similarity)
 
-    forest = members.groupBy("bundle").applyInArrow(verify, "set_id long, root long, links long")
-    return materialize(forest, "link-forest")
+def _rooted(sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add ``root``: the smallest ``set_id`` that each one reaches in the forest."""
+    roots = connected_components(forest.select(F.col("set_id").alias("node"), "root"))
+    rooted = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "set_id"))
 
 
-def _is_earlier_leader(leader: Column) -> Column:
-    return leader < F.col("leader")
-
-
-def _surviving_pairs(
-    bundle: pa.Table, counts: list[np.ndarray], similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.column_stack([bundle[name].to_numpy() for name in TILE])
-    tiles = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
-    return count_tree.surviving_pairs(counts, tiles, bundle["side"].to_numpy(), similarity)
-
-
-def _verify(bundle: pa.Table, similarity: Similarity) -> pa.Table:
-    """Verify a bundle's surviving pairs. A pair counts only under the first leader of both."""
-    shingled = functools.partial(shingle_sets, width=similarity.words)
-    sets = [each for piece in pieces(bundle["text"].combine_chunks()) for each in shingled(piece)]
-    counts = [count_tree.count_vector(each) for each in sets]
-    left, right = _surviving_pairs(bundle, counts, similarity)
-
-    earlier_leaders = [each.values.to_numpy() for each in bundle["leaders"]]
-    first_meeting = _overlaps(earlier_leaders, left, right) == 0
-    left, right = left[first_meeting], right[first_meeting]
-    overlap, sizes = _overlaps(sets, left, right), np.array([len(each) for each in sets])
-    alike = similarity.holds(overlap, sizes[left] + sizes[right] - overlap)
-    left, right = left[alike], right[alike]
-
-    ids, copies = bundle["set_id"].to_numpy(), bundle["copies"].to_numpy()
-    links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(ids)).astype(np.int64)
-    roots = ids[local_components(len(ids), left, right)]
-    return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact intersection size of each pair, by one matrix product for each cluster of pairs."""
-    roots = local_components(len(sets), left, right)
-    by_cluster = np.argsort(roots[left], kind="stable")
-    overlaps = np.zeros(len(left), np.int64)
-    for pairs in np.split(by_cluster, run_starts(roots[left][by_cluster]))[1:]:
-        members = np.flatnonzero(roots == roots[left[pairs[0]]])
-        ends = np.searchsorted(members, left[pairs]), np.searchsorted(members, right[pairs])
-        tokens = np.concatenate([sets[member] for member in members])
-        owners = np.repeat(np.arange(len(members)), [len(sets[member]) for member in members])
-        _, token_ids, uses = np.unique(tokens, return_inverse=True, return_counts=True)
-        shared = uses[token_ids] > 1
-        owners, columns = owners[shared], (np.cumsum(uses > 1) - 1)[token_ids[shared]]
-        for first in range(0, np.count_nonzero(uses > 1), TOKENS_AT_ONCE):
-            inside = (columns >= first) & (columns < first + TOKENS_AT_ONCE)
-            incidence = np.zeros((len(members), columns[inside].max() - first + 1), np.float32)
-            incidence[owners[inside], columns[inside] - first] = 1
-            overlaps[pairs] += (incidence @ incidence.T)[ends].astype(np.int64)
-    return overlaps
+def _classes(sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """For each set with copies or links: the ``first`` row of its component, and ``n_links``."""
+    degrees = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
+    linked = sets.join(degrees, "set_id", "left")
+    linked = linked.withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+    linked = _rooted(linked.filter("n_links > 0"), forest)
+    firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
+    return linked.drop("first").join(firsts, "root").select("fingerprint", "first", "n_links")

@@ -7,7 +7,7 @@ from tests.llm import corpora
 from tests.llm.corpora import prose
 
 
-def test_each_stage_takes_out_its_own_planted_documents(spark, tmp_path):
+def test_each_stage_takes_out_its_own_planted_documents(spark, tmp_path, request):
     clean = [(n, prose(n, 120, "ab"), "en") for n in range(90)]
     clean += [(n, prose(n, 120, "yz"), "de") for n in range(90, 100)]
     passage = prose(500, 20)
@@ -35,7 +35,10 @@ def test_each_stage_takes_out_its_own_planted_documents(spark, tmp_path):
     assert 20 <= sum(doc_id >= 90 for doc_id in ids["mixing"]) <= 30
     assert 60 <= sum(doc_id < 90 for doc_id in ids["mixing"]) <= 85
     assert ids["sharding"] == ids["mixing"]
+
+    deaths = request.getfixturevalue("deaths")
     assert bag(corpus_pipeline.run(spark, folder)) == bag(docs)
+    assert len(list(deaths.iterdir())) >= 10
 
 
 def test_a_corpus_of_nothing_but_junk_gives_no_shards(spark, tmp_path):

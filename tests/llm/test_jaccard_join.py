@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from rxmill.llm import count_tree
+from rxmill.llm import count_tree, jaccard_join, tiles
 from rxmill.llm.components import connected_components, local_components
 from rxmill.llm.jaccard_join import drop_near_duplicates, link_documents
 from rxmill.llm.shingles import Similarity
@@ -74,7 +74,24 @@ def test_a_group_too_large_for_one_tile_loses_no_link(spark):
     rows = drifting_copies(2, families=2, copies=150)
     with corpora.without_broadcasts(spark):
         found = bag(link_documents(frame(spark, rows), Similarity(4, 85), block_weight=30_000))
-    assert found == bag(brute_force.jaccard_groups(rows, 4, 85))
+    expected = brute_force.jaccard_groups(rows, 4, 85)
+    assert found == bag(expected)
+    kept = drop_near_duplicates(frame(spark, rows), Similarity(4, 85), block_weight=30_000)
+    assert bag(kept) == bag(rows[first] for first in {row[2] for row in expected})
+
+
+def test_dropping_a_dense_group_takes_work_in_proportion_to_it(spark, monkeypatch):
+    dealt = []
+
+    def recorded(*arguments):
+        dealt.append(tiles.deal_tiles(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(jaccard_join, "deal_tiles", recorded)
+    texts = [f"{prose(1, 100)} {number}" for number in range(1000)]
+    kept = drop_near_duplicates(numbered(spark, texts), block_weight=40_000)
+    assert bag(kept) == bag([(0, texts[0])])
+    assert sum(members.count() for members in dealt) < 3 * len(texts)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
