@@ -16,7 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.llm.batches import text_function
@@ -133,18 +133,26 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(points: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike share a leader."""
+    """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike share a leader.
+
+    Such sets share a known number of prefix shingles. Each may give up fewer than half of that
+    number, and uses this to leave the neighbourhoods that it is least tied to.
+    """
     postings = points.select("set_id", F.explode("prefix").alias("shingle"))
     uses = F.count("*").alias("uses")
     shingles = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), uses)
+    own = Window.partitionBy("set_id")
     weight = (F.col("n_shingles") + SET_WEIGHT).alias("weight")
     members = (
         postings.join(shingles.filter("uses > 1"), "shingle")
-        .groupBy("set_id")
-        .agg(F.collect_set("leader").alias("leaders"), uses)
+        .groupBy("set_id", "leader")
+        .agg(uses)
         .join(sets, "set_id")
-        .filter(F.col("uses") >= similarity.prefix_overlap(F.col("n_shingles")))
-        .select(F.explode("leaders").alias("leader"), "set_id", weight)
+        .withColumn("needed", similarity.prefix_overlap(F.col("n_shingles")))
+        .withColumn("shared", F.sum("uses").over(own))
+        .withColumn("given_up", F.sum("uses").over(own.orderBy("uses", F.desc("leader"))))
+        .filter("shared >= needed AND 2 * given_up >= needed")
+        .select("leader", "set_id", weight)
     )
     return materialize(members, "members")
 

@@ -13,8 +13,8 @@ from rxmill.llm.words import NOT_SPACE, hash_words, split_words
 
 SKETCH_SLOTS = 2**20
 
-# A prefix takes in a fiftieth of the overlap as well, so that a few chance matches prove nothing.
-SPARE_DIVISOR = 50 * 100
+# A prefix takes in a 25th of the overlap as well, so that a few chance matches prove nothing.
+SPARE_DIVISOR = 25 * 100
 
 # A shingle's id is 58 bits of hash below six bits that fall as its length in bytes rises.
 HASH_BITS = 58
