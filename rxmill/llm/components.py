@@ -11,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links (``node``, ``root``), give each node the smallest node that it can reach.
 
     Those smallest nodes themselves get no row. Large-star and small-star steps alternate (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014), so a long chain takes few rounds.
+    et al., "Connected Components in MapReduce and Beyond", 2014), so a long chain takes few steps.
     Each step is a minimum and a join, and no task gathers the neighbours of a node.
     """
     node, root = F.col("node"), F.col("root")

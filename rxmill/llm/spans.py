@@ -42,7 +42,7 @@ def of_kind(spans: Column, *kinds: str) -> Column:
 def listing(spans: Column, kinds: Sequence[str], by_kind: bool) -> Column:
     """``kind:start:end`` of each span, joined by commas.
 
-    The order is by start and then by the kind's place in ``kinds``, or the other way round.
+    Spans are sorted by start and by their kind's place in ``kinds``; ``by_kind`` puts that first.
     """
 
     def sortable(span: Column) -> Column:

@@ -76,7 +76,7 @@ class SuffixArray:
 def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling (Manber and Myers, 1993).
 
-    Tokens lie between zero and their number, and the last one is unique. Each round sorts only the
+    Tokens lie between zero and their number, and the last one is unique. Each pass sorts only the
     suffixes that still tie.
     """
     size = len(tokens)
