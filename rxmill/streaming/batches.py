@@ -3,19 +3,23 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def process_available(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_folder: str
-) -> None:
-    """Hand each new micro-batch to ``handle`` and return when none is left.
+) -> int:
+    """Hand each new micro-batch to ``handle``, and when none is left give the rows it read.
 
     Progress is kept in ``progress_folder``. A batch that was under way at a stop is handed over
     again, with the same rows and the same number, so ``handle`` must be safe to repeat.
     """
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    counted = stream.observe("handed_over", F.count("*").alias("rows"))
+    writer = counted.writeStream.foreachBatch(handle).trigger(availableNow=True)
     query = writer.start(checkpointLocation=progress_folder)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    tallies = (progress.observedMetrics.get("handed_over") for progress in query.recentProgress)
+    return sum(tally["rows"] for tally in tallies if tally)

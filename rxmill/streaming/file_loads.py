@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmill.jobs.load import load_staged
 from rxmill.operators import combining, staging
-from rxmill.schemas import FILE_KEY, FILE_SUFFIX, GRAIN, TRACED_PRESCRIPTIONS
+from rxmill.schemas import FILE_KEY, GRAIN, TRACED_PRESCRIPTIONS
 from rxmill.sources import landing
 from rxmill.sources.scratch import materialize
 from rxmill.sources.warehouse import Warehouse
@@ -20,13 +20,13 @@ log = logging.getLogger(__name__)
 ARRIVAL_ORDER = ("landed_at", *FILE_KEY)
 
 
-@dataclass
+@dataclass(frozen=True)
 class RunReport:
-    """How many CSV files one run read, and how many facts it added to its warehouse."""
+    """How many new files one run read, and how many facts it added to its warehouse."""
 
     warehouse: Warehouse = field(repr=False, compare=False)
-    files_read: int = 0
-    facts_inserted: int = 0
+    files_read: int
+    facts_inserted: int
 
 
 def follow_landed_files(
@@ -74,13 +74,13 @@ def _follow(
     database: str | None,
 ) -> RunReport:
     warehouse = Warehouse(arrivals.sparkSession, folder, database, TRACED_PRESCRIPTIONS).create()
-    report = RunReport(warehouse)
+    inserted = []
 
     def handle(arrived: DataFrame, _batch: int) -> None:
         staged = materialize(first_arrivals(read(arrived), substances), "arrived-rows")
-        report.facts_inserted += load_staged(warehouse, staged).inserted["prescriptions"]
-        report.files_read += arrived.where(F.col("filename").endswith(FILE_SUFFIX)).count()
+        inserted.append(load_staged(warehouse, staged).inserted["prescriptions"])
 
-    process_available(arrivals, handle, f"{folder}/_progress")
+    files_read = process_available(arrivals, handle, f"{folder}/_progress")
+    report = RunReport(warehouse, files_read, sum(inserted))
     log.info("Followed the files into %s: %s", folder, report)
     return report

@@ -206,3 +206,7 @@ def test_an_update_that_stopped_before_its_forecast_is_completed(spark, tmp_path
     table = complete_update(Warehouse(spark, target), database).orderBy("year_month").collect()
     assert [(r.fact_rows, r.is_forecast) for r in table] == [(1, False)] * 3 + [(0, True)] * 12
     assert database.count("prescriptions") == 3
+
+
+def test_an_update_without_files_has_no_forecast(spark, empty):
+    assert streams.stream_monthly_update(spark, empty).isEmpty()
