@@ -151,9 +151,10 @@ def _bigram_parity(line: Column) -> Column:
 
 def _without(documents: DataFrame, removed: DataFrame) -> DataFrame:
     key, cut = (spare_name(documents, stem) for stem in ("key", "cut"))
-    numbers = F.sort_array(F.collect_list("place.number")).alias("numbers")
-    cuts = removed.groupBy(F.col("place.key").alias(key))
-    cuts = cuts.agg(F.struct(numbers, F.count_if("exact").alias("exact")).alias(cut))
+    number = F.col("place.number")
+    numbers = F.sort_array(F.collect_set(number)).alias("numbers")
+    exact = F.size(F.collect_set(F.when(F.col("exact"), number))).cast("long").alias("exact")
+    cuts = removed.groupBy(F.col("place.key").alias(key)).agg(F.struct(numbers, exact).alias(cut))
     gone = F.col(cut)["numbers"]
 
     def remaining(lines: Column) -> Column:

@@ -52,6 +52,11 @@ def test_a_footer_that_counts_pages_stays_only_once(spark):
     assert "Python" not in corpora.plan_of(cleaned)
 
 
+def test_repeated_rows_lose_the_same_lines(spark):
+    cleaned = remove_repeated_lines(frame(spark, [(1, "a"), (2, "a\nb\nb"), (2, "a\nb\nb")]))
+    assert bag(cleaned) == bag([(1, "a", 1, 0, 0), (2, "b", 3, 2, 0), (2, "b", 3, 2, 0)])
+
+
 def test_odd_rows_and_tables(spark):
     rows = [*corpora.odd_rows(), (12, "a" * 150_000 + "b" + "a" * 150_000)]
     cleaned = remove_repeated_lines(corpora.with_clashing_columns(frame(spark, rows)))
