@@ -43,6 +43,9 @@ def find_contamination(
 
     A null or empty text has no words, and such an item no window. An item without an id hits words
     but is not listed. Texts of any length are searched whole.
+
+    Each row gets its own result, also if it repeats or its id is null, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
     name = spare_name(documents, "overlap")
     searched = _search_blocks(documents, benchmark, window, block_bytes, name)

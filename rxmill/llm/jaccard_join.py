@@ -45,7 +45,8 @@ def link_documents(
     included; null ids are passed over. Rows that repeat, or share an id, are separate documents.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and links with
-    nothing. Texts of any length are compared whole, with shingles known by a 58-bit hash.
+    nothing. Texts of any length are compared whole, with shingles known by a 58-bit hash. Other
+    columns are ignored, and an empty table gives an empty table.
     """
     linked = _linked_rows(documents, similarity, block_weight, every_link=True)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")

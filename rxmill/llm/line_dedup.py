@@ -37,6 +37,8 @@ def remove_repeated_lines(
     Lines end at line feeds and may have any length. Blank lines always stay, and a null text stays
     null and has no lines. Rows that agree in id and text are one document and get the same result.
     A segment that more than ``bucket_lines`` lines share is salted over several tasks.
+
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     if chars_per_edit < max(2, 2 * max_edits):
         raise ValueError("chars_per_edit must be at least 2, and at least twice max_edits")

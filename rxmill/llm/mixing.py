@@ -79,6 +79,8 @@ def fit_rates(
 
     Tokens are words between white space. A null or empty text has none and gets the rate zero. With
     a model that knows no domain, all other rates stay equal.
+
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     name = spare_name(documents, "mix")
     rated = _rated(documents, model, weights, total_tokens, max_rate, seed, name)

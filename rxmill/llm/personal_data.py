@@ -138,6 +138,9 @@ def find_personal_data(
     short cards, local phone numbers and social security numbers need a supporting word.
 
     A null or empty text has no spans, and a long one is searched whole in linear time.
+
+    Each row gets its own result, also if it repeats or its id is null, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
     spans = _personal_spans(text_of(), min_score, recognizers)
     return with_fields(documents, F.struct(spans.alias("spans")))

@@ -70,6 +70,9 @@ def judge_quality(
 
     A threshold names one of those counts or one of ``RATIOS``. A null or empty text has counts of
     zero. A ratio over zero breaks no rule, and a measure exactly at its limit passes.
+
+    Each row gets its own result, also if it repeats or its id is null, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
     return with_fields(documents, _verdict(text_of(), thresholds, stop_words))
 

@@ -76,6 +76,9 @@ def find_secrets(
     Each kind is matched on its own, leftmost first and without overlap. Spans cover whole matches
     and are listed by kind and then by start. A null or empty text has none, and a long text or
     value is handled whole in linear time.
+
+    Each row gets its own result, also if it repeats or its id is null, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
     spans = _secret_spans(text_of(), dictionary, min_bits)
     return with_fields(documents, F.struct(spans.alias("spans")))

@@ -27,6 +27,8 @@ def assign_shards(
 
     Equal texts stay in one shard, unless together they outweigh the largest row and so would cost
     balance. They are ordered by ``doc_id``; repeated rows each get a slot of their own.
+
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -99,6 +99,9 @@ def score_toxicity(
 
     The score depends on the whole text and on nothing else. A null or empty text scores like any
     other text without a telling term.
+
+    Each row gets its own result, also if it repeats or its id is null, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

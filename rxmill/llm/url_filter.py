@@ -147,6 +147,9 @@ def judge_urls(
     ``score`` is the model's probability of blocking. Of the rules that fit, the one with the
     longest host and path decides, or the first listed of equally long ones. Where none fits,
     ``rule`` is null and a score above ``max_score`` blocks. A url without words gets the prior.
+
+    Each row gets its own result, also if it repeats or its id is null, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
 
     def evidence(slots: pa.Array) -> pa.Array:
