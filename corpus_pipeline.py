@@ -3,6 +3,9 @@
 Each stage takes the session, all that the stage before it kept, and the corpus folder. All but the
 last return the columns that they were given. Every stage's result is written to the shared folder
 and read back, so a lost executor costs no finished stage.
+
+Every stage also works alone, on texts of any length and with nulls in any column. An empty table
+stays empty and extra columns pass through, except that sharding replaces any named like its own.
 """
 
 import argparse
@@ -16,28 +19,34 @@ from rxmill.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty texts do."""
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of copies that share 80% of their five-word shingles."""
+    """Keep the first of each group of copies that share 80% of their five-word shingles.
+
+    Repeated rows are copies too. Null and empty texts are like nothing else, so they all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop every row that holds a passage of the benchmark; null and empty texts stay."""
     return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until the languages have their target shares of the tokens."""
+    """Thin out or repeat documents until the languages have their target shares of the tokens.
+
+    Null and empty texts bring no tokens and go. Repeated rows are all drawn equally often.
+    """
     model = recipe.language_model(docs, read_table(spark, sf_dir, "labels"))
     return mixing.mix_documents(docs, model, recipe.LANGUAGE_WEIGHTS)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its shard and slot; the shards are nearly equal in bytes."""
+    """Give every row, even a null or repeated one, a slot in shards of nearly equal bytes."""
     return sharding.assign_shards(docs, recipe.SHARDS)
 
 
