@@ -1,5 +1,7 @@
 """The pipeline: each stage acts on what the one before it kept, and leaves clean texts alone."""
 
+import pytest
+
 import corpus_pipeline
 from rxmill.sources.scratch import materialize
 from tests.helpers import bag
@@ -44,3 +46,23 @@ def test_each_stage_takes_out_its_own_planted_documents(spark, tmp_path, request
 def test_a_corpus_of_nothing_but_junk_gives_no_shards(spark, tmp_path):
     folder = corpora.write_corpus(tmp_path, documents=[(1, None), (None, ""), (2, "#")])
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [0, 1, 2, 3, 9]),
+        ("near_duplicates", [0, 2, *range(4, 13)]),
+        ("decontamination", [*range(12)]),
+        ("mixing", [0, 1, 2, 3, *range(8, 13)]),
+        ("sharding", [*range(13)]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows_with_clashing_columns(spark, tmp_path, name, kept):
+    rows = corpora.odd_rows()
+    folder = corpora.write_corpus(tmp_path, documents=rows, benchmark=[(None, "so so"), (1, None)])
+    docs = corpora.with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet"))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), name)
+    assert bag(result.select("doc_id", "text")) == bag(rows[at] for at in kept)
+    replaced = ("size", "shard", "slot") if name == "sharding" else ()
+    corpora.assert_own_columns_survive(result, *replaced)
