@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.operators import ranking, totals
-from rxmill.schemas import SUBSTANCE
+from rxmill.schemas import SUBSTANCE, stack
 
 LEVELS = (SUBSTANCE, "region_name", "year", "year_month")
 
@@ -12,14 +12,23 @@ LEVELS = (SUBSTANCE, "region_name", "year", "year_month")
 def decomposition_tree(
     facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame
 ) -> DataFrame:
-    """Items and cost of every node; level 0 is the total and level 4 a single month."""
-    level = len(LEVELS) - F.bit_count(F.grouping_id())
-    return (
-        totals.named(facts, dates, regions, drugs)
-        .rollup(*LEVELS)
-        .agg(level.alias("level"), *totals.sums())
-        .select("level", *LEVELS, *totals.volume_and_cost())
+    """Items and cost of every node; level 0 is the total and level 4 a single month.
+
+    Facts are shuffled once, by region and without names, and the levels within a region are summed
+    where they arrive. The two levels above come from partial sums.
+    """
+    level = F.col("level")
+    dated = facts.join(dates, "date_id")
+    periods = (F.when(level >= LEVELS.index(n) + 1, F.col(n)).alias(n) for n in LEVELS[2:])
+    levels = dated.repartition("region_id").withColumn("level", F.explode(F.lit([2, 3, 4])))
+    lower = totals.by_region(levels, regions, "drug_id", "level", *periods).join(drugs, "drug_id")
+    upper = (
+        totals.by_region(dated, regions, "drug_id")
+        .join(drugs, "drug_id")
+        .rollup(SUBSTANCE)
+        .agg((1 - F.grouping(SUBSTANCE)).alias("level"), *totals.sums())
     )
+    return stack([upper, lower]).select("level", *LEVELS, *totals.volume_and_cost())
 
 
 def drill_path(

@@ -52,7 +52,7 @@ def by_drug(facts: DataFrame, drugs: DataFrame) -> DataFrame:
     return sum_by(facts, "drug_id").join(drugs, "drug_id")
 
 
-def by_region(facts: DataFrame, regions: DataFrame, *keys: str) -> DataFrame:
+def by_region(facts: DataFrame, regions: DataFrame, *keys: str | Column) -> DataFrame:
     """One row per region with facts, and per combination of further keys, with its name."""
     return sum_by(facts, "region_id", *keys).join(regions, "region_id")
 

@@ -206,7 +206,7 @@ _WIDTHS = {name: f"SELECT count(*) FROM (DESCRIBE {sql})" for name, sql in _REPO
 }
 
 EXPLORATION_REPORT_EXPORT = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count, ({_WIDTHS[name]})::INTEGER AS column_count"
-    f" FROM ({sql})"
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS row_count,"
+    f" ({_WIDTHS[name]})::INTEGER AS column_count"
     for name, sql in _REPORTS.items()
 )

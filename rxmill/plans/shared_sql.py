@@ -82,7 +82,7 @@ JUDGED_LINES = f"""(
             [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(region, {_RUNS})], ''
         ), '') AS titled_region
     FROM (
-        SELECT year_month, items, nic, landed_at,
+        SELECT year_month, items, nic, practice_code, landed_at,
             regexp_replace(region_name, {_PADDING}, '', 'g') AS region,
             regexp_replace(bnf_chemical_substance, {_PADDING}, '', 'g') AS substance
         FROM prescribing_rows
