@@ -13,7 +13,6 @@
 
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -23,7 +22,7 @@ from rxmill.llm.batches import text_function
 from rxmill.llm.columns import document_key, spare_name, text_of
 from rxmill.llm.components import connected_components
 from rxmill.llm.count_tree import count_vector
-from rxmill.llm.shingles import Similarity, commonness, rarest, shingle_sets
+from rxmill.llm.shingles import Similarity, commonness, prefix_keys, shingle_sets
 from rxmill.llm.tiles import FOREST_SCHEMA, bound_bundle, deal_tiles, verify_bundle
 from rxmill.sources.scratch import lookup, materialize
 
@@ -31,9 +30,6 @@ from rxmill.sources.scratch import lookup, materialize
 BLOCK_WEIGHT = 1_000_000
 SET_WEIGHT = 2_000
 
-# Keys only bring sets together, so a clash costs a comparison and never changes the result.
-KEY_MASK = 2**48 - 1
-
 
 def link_documents(
     documents: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
@@ -80,7 +76,7 @@ def _linked_rows(
     texts = documents.select("doc_id", document_key().alias("key"), text_of().alias("text"))
     rows = _described(texts, similarity)
     sets = _distinct_sets(rows)
-    points = sets.join(rows.select(F.col("row").alias("set_id"), "counts", "prefix"), "set_id")
+    points = _one_row_for_each_set(rows, sets)
 
     def compare(members: DataFrame) -> DataFrame:
         survivors = _bounded(deal_tiles(members, block_weight), points, similarity)
@@ -108,12 +104,11 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def describe(piece: pa.Array) -> pa.Array:
         sets = shingle_sets(piece, similarity.words)
-        prefixes = (rarest(each, levels, similarity.prefix_length(len(each))) for each in sets)
         fields = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "fingerprint": pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
             "counts": pa.array(map(count_vector, sets), pa.list_(pa.int32())),
-            "prefix": pa.array([each.view(np.int64) & KEY_MASK for each in prefixes]),
+            "prefix": pa.array([prefix_keys(each, levels, similarity) for each in sets]),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -133,21 +128,40 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return materialize(sets, "shingle-sets")
 
 
+def _one_row_for_each_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    copied = lookup(sets.filter("copies > 1").select("fingerprint", "set_id"), "copied-sets")
+    marked = rows.filter("n_shingles > 0").join(copied, "fingerprint", "left")
+    return marked.filter("set_id IS NULL OR set_id = row").withColumn("set_id", F.col("row"))
+
+
+def _shared_postings(points: DataFrame) -> DataFrame:
+    """A row for each prefix shingle of a set that other sets have too; ``leader`` is the first.
+
+    The sketch has shown most shingles to be rare, and those take one shuffle. The others are
+    counted before they are shuffled, so that no task has to hold all the sets of one.
+    """
+    postings = points.select(F.explode("prefix").alias("shingle"), "set_id")
+    summary = {"leader": F.min("set_id"), "uses": F.count("*")}
+    together = Window.partitionBy("shingle")
+    rare = postings.filter("shingle >= 0")
+    rare = rare.withColumns({name: value.over(together) for name, value in summary.items()})
+    hot = postings.filter("shingle < 0")
+    counted = hot.groupBy("shingle").agg(*(value.alias(name) for name, value in summary.items()))
+    return rare.union(hot.join(counted, "shingle")).filter("uses > 1")
+
+
 def _neighbourhoods(points: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``leader``, ``set_id`` and ``weight``. Sets that are alike share a leader.
 
     Such sets share a known number of prefix shingles. Each may give up fewer than half of that
     number, and uses this to leave the neighbourhoods that it is least tied to.
     """
-    postings = points.select("set_id", F.explode("prefix").alias("shingle"))
-    uses = F.count("*").alias("uses")
-    shingles = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), uses)
     own = Window.partitionBy("set_id")
     weight = (F.col("n_shingles") + SET_WEIGHT).alias("weight")
     members = (
-        postings.join(shingles.filter("uses > 1"), "shingle")
+        _shared_postings(points)
         .groupBy("set_id", "leader")
-        .agg(uses)
+        .agg(F.count("*").alias("uses"))
         .join(sets, "set_id")
         .withColumn("needed", similarity.prefix_overlap(F.col("n_shingles")))
         .withColumn("shared", F.sum("uses").over(own))

@@ -12,6 +12,10 @@ from rxmill.llm.batches import count_slots
 from rxmill.llm.words import NOT_SPACE, hash_words, split_words
 
 SKETCH_SLOTS = 2**20
+HOT_LEVEL = 5
+
+# Keys only bring sets together, so a clash costs a comparison and never changes the result.
+KEY_MASK = 2**48 - 1
 
 # A prefix takes in a 25th of the overlap as well, so that a few chance matches prove nothing.
 SPARE_DIVISOR = 25 * 100
@@ -83,9 +87,15 @@ def commonness(documents: DataFrame, width: int) -> np.ndarray:
     return np.log2(np.maximum(excess, 1)).astype(np.uint8)
 
 
-def rarest(shingles: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
-    """The first shingles of a set by level of commonness; within a level, long ones are rarer."""
-    return shingles[np.argsort(levels[_slots(shingles)], kind="stable")[:count]]
+def prefix_keys(shingles: np.ndarray, levels: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Keys for a set's first shingles by level of commonness; within a level, long ones are rarer.
+
+    The key of a shingle that may be in very many texts is negative.
+    """
+    own_levels = levels[_slots(shingles)]
+    first = np.argsort(own_levels, kind="stable")[: similarity.prefix_length(len(shingles))]
+    keys = shingles[first].view(np.int64) & KEY_MASK
+    return np.where(own_levels[first] < HOT_LEVEL, keys, ~keys)
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
