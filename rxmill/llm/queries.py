@@ -66,10 +66,13 @@ def shard_layout(spark: SparkSession, folder: str, shards: int = recipe.SHARDS)
     Shards are balanced by bytes. Another number of shards moves every cut, so no ``grown_shard``
     is promised.
     """
-    return sharding.assign_shards(read_documents(spark, folder), shards).select(
+    # With the checksum taken first, no later step needs the text and it is not shuffled.
+    checksum = F.crc32(text_of().cast("binary"))
+    documents = read_documents(spark, folder).withColumn("text_crc32", checksum)
+    return sharding.assign_shards(documents, shards).select(
         "doc_id",
         "size",
-        F.crc32(text_of().cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
