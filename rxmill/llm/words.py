@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.llm.batches import pieces
 from rxmill.llm.columns import text_of
+from rxmill.sources.scratch import materialize
 
 # Which UTF-8 bytes belong to a word. Characters beyond ASCII always do.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -57,16 +58,25 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def common_words(documents: DataFrame, size: int) -> dict[str, int]:
-    """The ``size`` most frequent words of letters in all texts, with their counts, in that order."""
+    """The ``size`` commonest words of letters in all texts, in that order, with their counts.
+
+    A histogram of the counts tells the least that can qualify, so that the tasks do not each send
+    a list of that size.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = pa.concat_tables(_word_counts(piece) for piece in pieces(batch["text"]))
-            yield from counts.group_by("word").aggregate([("uses", "sum")]).to_batches()
-
-    texts = documents.select(text_of().alias("text"))
-    counts = texts.mapInArrow(count, "word string, uses_sum long").groupBy("word").sum("uses_sum")
-    return dict(counts.orderBy(F.desc("sum(uses_sum)"), "word").limit(size).collect())
+            sums = counts.group_by("word").aggregate([("uses", "sum")])
+            yield from sums.rename_columns(counts.column_names).to_batches()
+
+    partial = documents.select(text_of().alias("text")).mapInArrow(count, "word string, uses long")
+    counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
+    as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    histogram = counts.groupBy("uses").count().withColumn("as_common", as_common)
+    least = histogram.filter(F.col("as_common") >= size).agg(F.max("uses")).first()[0] or 0
+    qualified = counts.filter(F.col("uses") >= least)
+    return dict(qualified.orderBy(F.desc("uses"), "word").limit(size).collect())
 
 
 def _word_counts(texts: pa.Array) -> pa.Table:
