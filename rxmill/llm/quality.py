@@ -4,7 +4,7 @@ The measures follow Rae et al., "Scaling Language Models" (2021), appendix A. Ev
 from the row itself by built-in functions, so there is no shuffle and no Python on the executors.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -150,18 +150,21 @@ def _later_copies(values: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n and not n squared."""
+    """Sorting brings equal windows together, so a long text costs n log n and not n squared.
 
-    def window(_: Column, at: Column) -> Column:
-        joined = F.concat_ws(" ", *(F.get(words, at + step) for step in range(REPEAT_WINDOW)))
-        return F.struct(joined.alias("words"), at.alias("start"))
+    Windows are first sorted as plain numbers, a hash above their position. Only those that share a
+    hash are then spelled out and compared exactly.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (item["words"] == before) | (item["words"] == after)
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32).bitwiseOR(at)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
@@ -169,5 +172,20 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return bind(bind(F.sort_array(F.transform(openers, window)), repeated_starts), covered)
+    numbers = F.transform(F.array_repeat(F.lit(0), F.size(words) - (REPEAT_WINDOW - 1)), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+    return bind(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by that key first."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), twinned)
