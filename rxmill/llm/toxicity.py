@@ -34,7 +34,7 @@ MIN_EVIDENCE = 2.0
 LENGTH_OFFSET = 50
 
 STEPS = 600
-LEARNING_RATE = 0.3
+LEARNING_RATE = 0.2
 SHRINKAGE = 1e-4
 FEATURE_SCHEMA = "columns array<int>, values array<double>"
 
