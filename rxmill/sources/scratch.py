@@ -40,12 +40,18 @@ def lookup(rows: DataFrame, purpose: str) -> DataFrame:
     A larger one is joined by shuffle, with the same result. ``spark.rxmill.maxBroadcastBytes``
     sets the limit.
     """
+    written, is_small = weighed(rows, purpose)
+    return F.broadcast(written) if is_small else written
+
+
+def weighed(rows: DataFrame, purpose: str) -> tuple[DataFrame, bool]:
+    """Materialize rows, and tell whether they are few enough to broadcast."""
     spark = rows.sparkSession
     path, tally = scratch_folder(spark, purpose), Observation()
     written = _written(rows.observe(tally, F.count("*").alias("rows")), path)
     size = max(filesystem.size_in_bytes(spark, path), MIN_ROW_BYTES * tally.get["rows"])
     limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(written) if size <= limit else written
+    return written, size <= limit
 
 
 def numbered(rows: DataFrame, column: str, first: int) -> DataFrame:
