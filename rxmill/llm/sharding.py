@@ -26,7 +26,8 @@ def assign_shards(
     larger than a share may leave shards empty, as do fewer rows than shards.
 
     Equal texts stay in one shard, unless together they outweigh the largest row and so would cost
-    balance. They are ordered by ``doc_id``; repeated rows each get a slot of their own.
+    balance. They are ordered by ``doc_id``; repeated rows each get a slot of their own. Copies that
+    outweigh ``partition_bytes`` are salted over several tasks, even if their ids are equal or null.
 
     An empty table stays empty, and the added columns replace any of the same name.
     """
@@ -35,13 +36,18 @@ def assign_shards(
     name = spare_name(documents, "place")
     place = F.col(name)
     size = F.octet_length(text_of()).cast("long") + RECORD_HEADER_BYTES
-    described = F.struct(F.xxhash64(text_of()).alias("group"), "doc_id", size.alias("size"))
-    rows = documents.withColumn(name, described)
+    group, salt = F.xxhash64(text_of()).alias("group"), F.xxhash64("doc_id").alias("salt")
+    rows = documents.withColumn(name, F.struct(group, "doc_id", size.alias("size"), salt))
 
     sizes = materialize(rows.select(name), "row-sizes")
     totals = sizes.agg(F.sum(place["size"]), F.max(place["size"])).first()
     total, largest = (value or 1 for value in totals)
     heavy = _heavy_groups(sizes.select(f"{name}.*"), partition_bytes)
+    if _has_heavy_row(sizes.select(f"{name}.*"), heavy, partition_bytes):
+        # Only their position tells repeated rows apart, and only writing them down fixes it.
+        position = place.withField("salt", F.xxhash64(F.monotonically_increasing_id()))
+        rows = materialize(rows.withColumn(name, position), "numbered-rows")
+        sizes = rows.select(name)
     hash_bits = max(1, (total // partition_bytes).bit_length())
     sizes, rows = (_partitioned(each, name, heavy, hash_bits) for each in (sizes, rows))
 
@@ -73,6 +79,13 @@ def _heavy_groups(sizes: DataFrame, partition_bytes: int) -> DataFrame:
     return lookup(sizes.groupBy("group").agg(pieces).filter("pieces > 1"), "heavy-groups")
 
 
+def _has_heavy_row(sizes: DataFrame, heavy: DataFrame, partition_bytes: int) -> bool:
+    """Whether rows that agree in id and text together overfill a partition."""
+    repeats = sizes.join(heavy, "group", "semi").groupBy("group", "doc_id")
+    overfills = (F.count("*") > 1) & (F.sum("size") > partition_bytes)
+    return not repeats.agg(overfills.alias("overfills")).filter("overfills").isEmpty()
+
+
 def _partitioned(rows: DataFrame, name: str, heavy: DataFrame, hash_bits: int) -> DataFrame:
     """Give each row its range of hashes; a heavy group follows its range, salted into pieces."""
     place = F.col(name)
@@ -81,7 +94,7 @@ def _partitioned(rows: DataFrame, name: str, heavy: DataFrame, hash_bits: int) -
         F.shiftright(place["group"], 64 - hash_bits).alias("hashes"),
         is_heavy.alias("is_heavy"),
         F.when(is_heavy, place["group"]).otherwise(0).alias("group"),
-        F.coalesce(F.pmod(F.xxhash64(place["doc_id"]), place["pieces"]), F.lit(0)).alias("piece"),
+        F.coalesce(F.pmod(place["salt"], place["pieces"]), F.lit(0)).alias("piece"),
     )
     rows = _joined(rows, name, heavy, "group")
     return rows.withColumn(name, place.withField("partition", partition))

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from rxmill.llm import sharding
 from rxmill.llm.sharding import assign_shards, write_shards
 from tests.helpers import bag
 from tests.llm import corpora
@@ -46,6 +47,21 @@ def test_small_groups_stay_whole_and_a_heavy_one_is_spread(spark):
     assert all(len(used) == 1 for used in shards.values())
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_no_task_gets_all_the_repeats_of_one_row(spark, monkeypatch, doc_id):
+    earlier_totals, fullest = sharding._earlier_totals, {}
+
+    def recorded(sizes, key):
+        fullest[key] = max(total for _, total in sizes.groupBy(key).sum("size").collect())
+        return earlier_totals(sizes, key)
+
+    monkeypatch.setattr(sharding, "_earlier_totals", recorded)
+    rows = [*enumerate(TEXTS), *[(doc_id, "copy " * 60)] * 800]
+    placed = assign_shards(frame(spark, rows), 24, partition_bytes=20_000).collect()
+    assert_is_balanced_layout(placed, rows, 24)
+    assert fullest["partition"] < 2 * 20_000
+
+
 def test_odd_rows_and_tables(spark):
     rows = corpora.odd_rows()
     sharded = assign_shards(corpora.with_clashing_columns(frame(spark, rows)), 24)
