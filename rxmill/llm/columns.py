@@ -23,8 +23,11 @@ def digest(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """Identifies a document by id and text together, since an id may be null or repeat."""
-    return digest(F.concat(text_of("doc_id"), F.lit("\n"), text_of()))
+    """Identifies a document by id and text together, since an id may be null or repeat.
+
+    It is declared never null, or joins would hash each text once more only to test for that.
+    """
+    return F.coalesce(digest(F.concat(text_of("doc_id"), F.lit("\n"), text_of())), F.lit(b""))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

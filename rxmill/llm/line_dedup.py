@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxmill.llm.columns import bind, digest, document_key, spare_name, text_of
 from rxmill.llm.edit_distance import banded_edit_distance
+from rxmill.sources.bulky import join_bulky
 from rxmill.sources.scratch import lookup, materialize
 
 MAX_EDITS = 2
@@ -101,9 +102,9 @@ def _suspects(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFram
     signed = _segments(hashed, max_edits, chars_per_edit).select("signature", "line_hash")
     is_mixed = (F.min("line_hash") < F.max("line_hash")).alias("is_mixed")
     mixed = signed.groupBy("signature").agg(is_mixed).filter("is_mixed")
-    shared = lookup(mixed.select("signature"), "shared-segments")
-    wanted = signed.join(shared, "signature", "left_semi").select("line_hash").distinct()
-    found = hashed.join(lookup(wanted, "suspect-lines"), "line_hash", "left_semi")
+    shared = join_bulky(signed, mixed.select("signature"), ["signature"], "semi", "shared-segments")
+    wanted = shared.select("line_hash").distinct()
+    found = join_bulky(hashed, wanted, ["line_hash"], "semi", "suspect-lines")
     return found.select("line").distinct().withColumn("line_id", digest(F.col("line")))
 
 
@@ -168,7 +169,7 @@ def _without(documents: DataFrame, removed: DataFrame) -> DataFrame:
         return F.array_join(F.flatten(runs), "\n")
 
     lines = F.split("text", "\n")
-    joined = documents.join(lookup(cuts, "cut-lines"), document_key() == F.col(key), "left")
+    joined = join_bulky(documents.withColumn(key, document_key()), cuts, [key], "left", "cut-lines")
     return joined.withColumns(
         {
             "text": F.when(gone.isNull(), F.col("text")).otherwise(bind(lines, remaining)),

@@ -64,4 +64,7 @@ def test_odd_rows_and_tables(spark):
     assert bag(cleaned.select("doc_id", "text")) == bag(expected)
     assert cleaned.filter("doc_id = 2").first().n_lines == 0
     corpora.assert_own_columns_survive(cleaned)
+    with corpora.without_broadcasts(spark):
+        shuffled = remove_repeated_lines(corpora.with_clashing_columns(frame(spark, rows)))
+        assert shuffled.columns == cleaned.columns and bag(shuffled) == bag(cleaned)
     assert remove_repeated_lines(frame(spark, [])).collect() == []
