@@ -24,6 +24,7 @@ from rxmill.llm.components import connected_components
 from rxmill.llm.count_tree import count_vector
 from rxmill.llm.shingles import Similarity, commonness, prefix_keys, shingle_sets
 from rxmill.llm.tiles import FOREST_SCHEMA, bound_bundle, deal_tiles, verify_bundle
+from rxmill.sources.bulky import join_bulky
 from rxmill.sources.scratch import lookup, materialize
 
 # A set weighs its shingles plus a fixed amount, so a block is bounded in bytes and in pairs.
@@ -61,10 +62,10 @@ def drop_near_duplicates(
     linked = _linked_rows(documents, similarity, block_weight, every_link=False)
     key = spare_name(documents, "key")
     fates = linked.filter("n_links > 0").groupBy(F.col("key").alias(key), "is_first").count()
-    affected = lookup(fates.filter(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
+    affected = materialize(fates.filter(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
     keyed = documents.withColumn(key, document_key())
-    others = keyed.join(affected, key, "left_anti")
-    repeated = keyed.join(affected.filter("is_first"), key, "left_semi")
+    others = join_bulky(keyed, affected.select(key), [key], "anti", "affected-keys")
+    repeated = join_bulky(keyed, affected.filter("is_first"), [key], "semi", "repeated-keys")
     return others.union(repeated.dropDuplicates([key])).drop(key)
 
 
@@ -206,7 +207,7 @@ def _verified(
     """For each set and tile with a true link: a ``root`` that it reaches, and its ``links``."""
     leaders = survivors.groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
     wanted = leaders.join(sets, "set_id").select("set_id", "leaders", "copies", "first.key")
-    fetched = texts.join(lookup(wanted, "wanted-texts"), "key").drop("doc_id", "key")
+    fetched = join_bulky(texts, wanted, ["key"], "inner", "wanted-texts").drop("doc_id", "key")
     forest = (
         survivors.join(fetched.dropDuplicates(["set_id"]), "set_id")
         .withColumn("leaders", F.filter("leaders", lambda leader: leader < F.col("leader")))

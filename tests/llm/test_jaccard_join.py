@@ -109,4 +109,6 @@ def test_odd_rows_and_tables(spark):
     assert kept.columns == documents.columns
     assert bag(kept.select("doc_id", "text")) == bag([*rows[1:3], *rows[4:-1]])
     corpora.assert_own_columns_survive(kept)
+    with corpora.without_broadcasts(spark):
+        assert bag(drop_near_duplicates(documents)) == bag(kept)
     assert drop_near_duplicates(frame(spark, [])).collect() == []
