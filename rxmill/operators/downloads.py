@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxmill.operators import combining, discovery
 from rxmill.schemas import FILE_KEY
-from rxmill.sources.scratch import lookup
+from rxmill.sources.bulky import join_bulky
 
 SUCCESS = "success"
 FAILED = "failed"
@@ -71,13 +71,14 @@ def pending_downloads(months: DataFrame, log: DataFrame, files: DataFrame) -> Da
 def fetch(worklist: DataFrame, responses: DataFrame) -> DataFrame:
     """Site, filename and content for each due month of a worklist whose address is answered.
 
-    The due addresses go to the responses, and not the bodies to them, unless they are very many.
+    Bodies that are not due are left out before any shuffle.
     """
-    due = lookup(worklist.where("is_due").select(*FILE_KEY, "download_url"), "due-downloads")
+    due = worklist.where("is_due").select(*FILE_KEY, "download_url")
     bodies = responses.where(discovery.is_answered()).select(
         F.col("url").alias("download_url"), F.coalesce("body", F.lit("")).alias("content")
     )
-    return bodies.join(due, "download_url").select(*FILE_KEY, "content")
+    fetched = join_bulky(bodies, due, ["download_url"], "inner", "due-downloads")
+    return fetched.select(*FILE_KEY, "content")
 
 
 def outcomes(worklist: DataFrame, responses: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rxmill.schemas import FILE_KEY, FILE_SUFFIX, INSTANT, LANDED_FILES
 from rxmill.sources import filesystem, folders, pieces
-from rxmill.sources.scratch import lookup, materialize
+from rxmill.sources.bulky import join_bulky
+from rxmill.sources.scratch import materialize
 from rxmill.sources.tables import ANY_FILE_AGE, StoredTable, table_in
 
 # Parsing a text takes many times its size in memory, so pieces are small and a task takes many.
@@ -49,16 +50,16 @@ class LandingZone:
     def read(self, wanted: DataFrame) -> DataFrame:
         """The text of the files with the wanted sites and filenames; no other file is opened.
 
-        The wanted names go to the archive, and not its texts to them, unless they are very many.
+        Archived texts that are not wanted are left out before any shuffle.
         """
         key = [*FILE_KEY]
         wanted = wanted.select(key)
         if not filesystem.exists(self.spark, self.raw_folder):
-            return self._archived().join(lookup(wanted, "wanted-files"), key, "semi")
+            return join_bulky(self._archived(), wanted, key, "semi", "wanted-files")
         listing = folders.list_files(self.spark, self.raw_folder).join(wanted, key, "semi")
         saved = _Snapshot.of(_csv_files(listing))
-        unsaved = lookup(wanted.join(saved.listing, key, "anti"), "wanted-files")
-        archived = self._archived().join(unsaved, key, "semi")
+        unsaved = wanted.join(saved.listing, key, "anti")
+        archived = join_bulky(self._archived(), unsaved, key, "semi", "wanted-files")
         whole = archived.withColumn("continues", F.lit(False))
         return whole.union(saved.read(self.raw_folder, PIECE_BYTES).select(whole.columns))
 
