@@ -133,7 +133,8 @@ def _insert(warehouse: Warehouse, table: str, distinct: DataFrame) -> Load:
 
 
 def _append(warehouse: Warehouse, table: str, absent: DataFrame) -> Load:
-    with_ids = numbered(absent, schemas.ID_COLUMNS[table], warehouse.next_id(table))
+    stored = [name for name in absent.columns if name in warehouse.table(table).schema.names]
+    with_ids = numbered(absent.select(stored), schemas.ID_COLUMNS[table], warehouse.next_id(table))
     return warehouse.append(table, with_ids)
 
 

@@ -16,6 +16,8 @@ SETTINGS = {
     # The JVM does not compile longer methods, so Spark should split them up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
+    # A load has a folder for each month, and listing so few is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
