@@ -13,6 +13,20 @@ from rxmill.llm.columns import bind
 # The band has two diagonals for each edit and one more, and must fit a signed 64-bit sum.
 MOST_EDITS = 30
 
+# From about this length on, a pass with one word costs less than filling a band cell by cell.
+LONG_TEXT = 4096
+
+
+def within_edits(one: Column, other: Column, limit: Column) -> Column:
+    """Whether the Levenshtein distance is at most ``limit``, which may be any size in any row.
+
+    Spark's own distance decides, in a band as wide as the limit. It is quadratic in the length, so
+    long texts first try the band of one word, which confirms a close copy in linear time.
+    """
+    narrow = F.when(F.length(one) > LONG_TEXT, banded_edit_distance(one, other, MOST_EDITS))
+    wide = F.call_function("levenshtein", one, other, limit)
+    return F.coalesce(narrow <= limit, wide >= 0)
+
 
 def banded_edit_distance(one: Column, other: Column, limit: int) -> Column:
     """The Levenshtein distance in code points, or null if it is above ``limit``."""

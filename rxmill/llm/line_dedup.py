@@ -1,39 +1,65 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 This is a segment-partition edit join (Li et al., "Pass-Join", 2011) in built-in Spark functions. A
-line that allows t edits is split into t + 1 segments, so any line within t edits holds one of them
-unchanged, at nearly the same place. Segments are indexed by the line's class of length, every line
-probes the indexes of the lengths near its own, and a banded edit distance verifies the matches.
+line that allows t edits is split into n > t segments, so any line within t edits holds n - t of
+them unchanged, at nearly the same places. Segments are indexed by classes of length and place,
+every line probes the index with its substrings, and a banded edit distance verifies the matches.
 
-Only hashes of all lines are shuffled. Text follows for the few lines that share a segment.
+Long lines all have segments of one width, so a line needs about one probe for each character,
+however many edits it allows. Probes carry only hashes; text follows for the pairs that they find.
 """
 
+import math
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.llm.columns import bind, digest, document_key, spare_name, text_of
-from rxmill.llm.edit_distance import banded_edit_distance
+from rxmill.llm.edit_distance import within_edits
 from rxmill.sources.bulky import join_bulky
 from rxmill.sources.scratch import lookup, materialize
 
-MAX_EDITS = 2
 CHARS_PER_EDIT = 16
 BUCKET_LINES = 1024
+CLASS_RATIO = 1.5
+POINT_BYTES = 4
+
+# The classes of length are dealt to several passes, so that the Bloom filter of each stays sparse.
+PASS_CHARS = 80_000_000
+MOST_PASSES = 8
+
+
+class _Allowance(NamedTuple):
+    """How many edits a line allows, and how wide its segments then are."""
+
+    max_edits: int | None
+    chars_per_edit: int
+
+    def edits(self, length: Column) -> Column:
+        edits = F.floor(length / self.chars_per_edit).cast("int")
+        return edits if self.max_edits is None else F.least(edits, F.lit(self.max_edits))
+
+    def width(self, edits: Column) -> Column:
+        """At least ``edits + 1`` segments fit; a long line has eight for every seven edits."""
+        few = F.least(edits, F.lit(7))
+        return F.floor(few * self.chars_per_edit / (few + 1)).cast("int")
 
 
 def remove_repeated_lines(
     documents: DataFrame,
-    max_edits: int = MAX_EDITS,
+    max_edits: int | None = None,
     chars_per_edit: int = CHARS_PER_EDIT,
     bucket_lines: int = BUCKET_LINES,
 ) -> DataFrame:
     """Take repeated lines out of ``text``; add ``n_lines``, ``n_exact_lines``, ``n_near_lines``.
 
     A line goes if any earlier line, kept or not, equals it or lies within the allowed edits: one
-    for each ``chars_per_edit`` code points of the earlier line, and ``max_edits`` at most. Short
-    lines therefore go only when they are equal. Lines are ordered by ``doc_id``, nulls last, then
-    by a hash of the text, then by position. The counts tell how many lines the text had, and how
-    many went for each reason.
+    for each ``chars_per_edit`` code points of the earlier line, without a ceiling unless
+    ``max_edits`` gives one. Short lines therefore go only when they are equal. Lines are ordered by
+    ``doc_id``, nulls last, then by a hash of the text, then by position. The counts tell how many
+    lines the text had, and how many went for each reason.
 
     Lines end at line feeds and may have any length. Blank lines always stay, and a null text stays
     null and has no lines. Rows that agree in id and text are one document and get the same result.
@@ -41,15 +67,14 @@ def remove_repeated_lines(
 
     An empty table stays empty, and the added columns replace any of the same name.
     """
-    if chars_per_edit < max(2, 2 * max_edits):
+    if chars_per_edit < max(2, 2 * (max_edits or 0)):
         raise ValueError("chars_per_edit must be at least 2, and at least twice max_edits")
     lines = _lines(documents)
     places = materialize(lines.select(digest(F.col("line")).alias("line_id"), "place"), "lines")
     first_and_uses = F.min("place").alias("first"), F.count("*").alias("uses")
     firsts = materialize(places.groupBy("line_id").agg(*first_and_uses), "first-lines")
 
-    suspects = _suspects(lines, max_edits, chars_per_edit).join(firsts.drop("uses"), "line_id")
-    near = _near_an_earlier_line(suspects, max_edits, chars_per_edit, bucket_lines)
+    near = _near_an_earlier_line(lines, _Allowance(max_edits, chars_per_edit), bucket_lines)
     repeated = places.join(lookup(firsts.filter("uses > 1"), "repeated-lines"), "line_id")
     exact = repeated.filter(F.col("place") != F.col("first")).select("place")
     removed = exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False)))
@@ -64,92 +89,149 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.filter(has_word).select("line", place.alias("place"))
 
 
-def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
-    """One row for each substring that a line probes with: its ``signature``, and ``indexed``.
+def _near_an_earlier_line(lines: DataFrame, allowance: _Allowance, bucket_lines: int) -> DataFrame:
+    """The first places of the lines that lie within the allowed edits of an earlier line.
 
-    All lines of a class have segments of one width, the last of which ends with the line. Some
-    unchanged segment i has at most i edits before it and t - i after it. So the first and last
-    need no shift, and the unshifted probes into a line's own class are also its index entries.
+    Most near copies are settled by an obvious partner. All other lines probe the whole index.
     """
-    length, size_class = F.col("length"), F.col("size_class")
-    segment, shift = F.col("segment"), F.col("shift")
-    shortest = F.greatest(F.floor((length - max_edits) / chars_per_edit), F.lit(1))
-    longest = F.floor((length + max_edits) / chars_per_edit)
-    probes = [
-        F.struct(F.lit(number).alias("segment"), F.lit(by).alias("shift"))
-        for number in range(max_edits + 1)
-        for by in range(-number, number + 1)
-        if number < max_edits or by == 0
-    ]
-    edits = F.least(size_class, F.lit(max_edits))
-    width = F.floor(size_class * chars_per_edit / (edits + 1))
-    start = F.when(segment == edits, length - width).otherwise(segment * width + shift)
-    substring = F.substring("line", (start + 1).cast("int"), width.cast("int"))
-    return (
-        lines.withColumn("length", F.length("line"))
-        .withColumn("size_class", F.explode(F.when(longest > 0, F.sequence(shortest, longest))))
-        .select("*", F.inline(F.array(*probes)))
-        .filter((segment < edits) | ((segment == edits) & (shift == 0)))
-        .withColumn("signature", F.xxhash64(size_class, segment, substring))
-        .withColumn("indexed", (shift == 0) & (size_class == F.floor(length / chars_per_edit)))
-        .drop("size_class", "segment", "shift")
-    )
+    ordered = lines.groupBy("line").agg(F.min("place").alias("place")).orderBy("place")
+    length = F.length("line")
+    added = {"id": F.monotonically_increasing_id(), "length": length, "size_class": _class(length)}
+    distinct = materialize(ordered.withColumns(added), "distinct-lines")
 
+    obvious = _obvious_pairs(distinct, allowance)
+    settled = materialize(_verified(obvious, distinct, allowance), "near-lines")
+    unsettled = join_bulky(distinct, settled.select("id"), ["id"], "anti", "settled-lines")
+    characters = distinct.agg(F.sum("length")).first()[0] or 1
+    passes = min(math.ceil(characters / PASS_CHARS), MOST_PASSES)
+    crowded = _crowded_segments(distinct, allowance, bucket_lines)
 
-def _suspects(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
-    """The distinct lines that have a signature in common with a different line."""
-    hashed = lines.select("line", F.xxhash64("line").alias("line_hash"))
-    signed = _segments(hashed, max_edits, chars_per_edit).select("signature", "line_hash")
-    is_mixed = (F.min("line_hash") < F.max("line_hash")).alias("is_mixed")
-    mixed = signed.groupBy("signature").agg(is_mixed).filter("is_mixed")
-    shared = join_bulky(signed, mixed.select("signature"), ["signature"], "semi", "shared-segments")
-    wanted = shared.select("line_hash").distinct()
-    found = join_bulky(hashed, wanted, ["line_hash"], "semi", "suspect-lines")
-    return found.select("line").distinct().withColumn("line_id", digest(F.col("line")))
+    def pairs_of(number: int) -> DataFrame:
+        in_pass = F.col("size_class") % passes == number
+        index = _index(distinct, allowance, in_pass)
+        probes = _probes(unsettled.filter(in_pass), allowance)
+        return materialize(_pairs_by_segments(probes, index, crowded), "line-pairs")
 
+    pairs = reduce(DataFrame.union, map(pairs_of, range(passes)))
+    return settled.union(_verified(pairs, distinct, allowance)).select("place")
+
+
+def _obvious_pairs(lines: DataFrame, allowance: _Allowance) -> DataFrame:
+    """Each line's ``id`` with that of the earliest line that begins like it, or ends like it."""
+    width = F.lit(2 * allowance.chars_per_edit)
+    ends = F.array(*(F.xxhash64("size_class", end("line", width)) for end in (F.left, F.right)))
+    ends = lines.select("id", F.explode(ends).alias("end"))
+    earliest = ends.groupBy("end").agg(F.min("id").alias("earlier"), F.max("id").alias("latest"))
+    shared = lookup(earliest.filter("earlier < latest").drop("latest"), "shared-ends")
+    return ends.join(shared, "end").filter("earlier < id").select("id", "earlier").distinct()
+
+
+def _class(number: Column) -> Column:
+    """Classes of lengths and of places widen as the allowed edits do."""
+    return F.floor(F.log1p(number) / math.log(CLASS_RATIO)).cast("int")
+
+
+def _with_points(lines: DataFrame) -> DataFrame:
+    """Add ``points``, in which a substring is found without reading all that comes before it."""
+    return lines.withColumn("points", F.encode("line", "UTF-32"))
 
-def _near_an_earlier_line(
-    suspects: DataFrame, max_edits: int, chars_per_edit: int, bucket_lines: int
-) -> DataFrame:
-    """The first places of the lines that lie within the allowed edits of an earlier line.
 
-    A semi-join stops at a line's first verified partner, so pairs are never listed.
+def _starts(step: Column) -> Column:
+    """A row for each start of a substring. It reads ``points``, so a line is encoded only once."""
+    last = (F.length("points") / POINT_BYTES).cast("int") - F.col("width")
+    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, step)))
+
+
+def _signature(place_class: Column) -> Column:
+    start, width = (F.col(name) * POINT_BYTES for name in ("start", "width"))
+    return F.xxhash64("size_class", place_class, F.substring("points", start + 1, width))
+
+
+def _index(lines: DataFrame, allowance: _Allowance, wanted_class: Column) -> DataFrame:
+    """The segments of each line, under every class of length and place that a partner may have.
+
+    Equal segments of a line share a row, which tells their number and the ``low`` and ``high`` one.
     """
-    suspects = suspects.select("line", "first", _bigram_parity(F.col("line")).alias("parity"))
-    signed = _segments(materialize(suspects, "suspects"), max_edits, chars_per_edit)
-    salts = F.ceil(F.count_if("indexed") / bucket_lines).cast("int").alias("salts")
-    buckets = signed.groupBy("signature").agg(salts, F.count("*").alias("rows"))
-    buckets = buckets.filter("salts > 0 AND rows > 1").drop("rows")
-    signed = signed.join(lookup(buckets, "segment-buckets"), "signature")
-
-    probes = signed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    index = signed.filter("indexed").withColumn("salt", F.pmod(F.hash("first"), F.col("salts")))
-    earlier = F.col("earlier")
-    allowed = F.least(F.floor(earlier["length"] / chars_per_edit), F.lit(max_edits))
-    plausible = (
-        (F.abs(F.col("length") - earlier["length"]) <= allowed)
-        & (F.bit_count(F.col("parity").bitwiseXOR(earlier["parity"])) <= 4 * allowed)
-        & (earlier["first"] < F.col("first"))
+    length, edits, start = F.col("length"), F.col("edits"), F.col("start")
+    segment = (start / F.col("width")).cast("int")
+
+    def classes(middle: Column, reach: Column) -> Column:
+        return F.explode(F.sequence(_class(middle - reach), _class(middle + reach)))
+
+    lines = lines.withColumn("edits", allowance.edits(length)).filter(edits > 0)
+    lines = lines.withColumn("size_class", classes(length, edits)).filter(wanted_class)
+    return (
+        _with_points(lines.withColumn("width", allowance.width(edits)))
+        .withColumn("start", _starts(F.col("width")))
+        .withColumn("place_class", classes(start, F.least(segment, edits)))
+        .withColumn("signature", _signature(F.col("place_class")))
+        .groupBy("signature", F.col("id").alias("earlier"), length.alias("size"), "edits", "width")
+        .agg(F.min(segment).alias("low"), F.max(segment).alias("high"), F.count("*").alias("equal"))
     )
-    close = banded_edit_distance(F.col("line"), earlier["line"], max_edits) <= allowed
-    entry = F.struct("signature", "salt", "length", "parity", "first", "line").alias("earlier")
-    meets = [F.col(name) == earlier[name] for name in ("signature", "salt")]
-    near = probes.join(index.select(entry), [*meets, F.when(plausible, close)], "left_semi")
-    return near.select(F.col("first").alias("place")).distinct()
 
 
-def _bigram_parity(line: Column) -> Column:
-    """One bit flipped for each pair of neighbouring characters; an edit changes four at most."""
+def _probes(lines: DataFrame, allowance: _Allowance) -> DataFrame:
+    """Every substring that may be a segment of a partner. Segment i has moved by i at most."""
+    length, start, width = F.col("length"), F.col("start"), F.col("width")
+    reach = F.floor(length / (allowance.chars_per_edit - 1))
+    fewest = F.greatest(allowance.edits(length - reach), F.lit(1))
+    most = allowance.edits(length + reach)
+    widths = F.array_distinct(F.transform(F.sequence(fewest, most), allowance.width))
+    segment = F.floor(start / width)
+    return (
+        _with_points(lines.filter(most > 0).withColumn("width", F.explode(widths)))
+        .withColumn("start", _starts(F.lit(1)))
+        .filter((start % width <= segment) | (width - start % width <= segment + 1))
+        .select("id", "length", "start", F.explode(F.array(_signature(_class(start)))))
+        .withColumnRenamed("col", "signature")
+    )
+
+
+def _crowded_segments(lines: DataFrame, allowance: _Allowance, bucket_lines: int) -> DataFrame:
+    """How many ``salts`` the common signatures need. An estimate will do: it only spreads work."""
+    one_in = max(bucket_lines // 32, 1)
+    index = _index(lines.filter(F.hash("id") % one_in == 0), allowance, F.lit(True))
+    salts = F.ceil(F.count("*") * one_in / bucket_lines).cast("int").alias("salts")
+    return lookup(index.groupBy("signature").agg(salts).filter("salts > 1"), "crowded-segments")
+
 
-    def parity(characters: Column) -> Column:
-        def bit(character: Column, at: Column) -> Column:
-            position = F.hash(character, F.get(characters, at + 1))
-            return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+def _pairs_by_segments(probes: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``earlier`` line of which it holds enough segments in their places.
+
+    Within t edits, n - t unchanged segments have no more edits than segments on either side.
+    """
+    salts = F.coalesce("salts", F.lit(1))
+    probes, index = (rows.join(crowded, "signature", "left") for rows in (probes, index))
+    probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+    index = index.withColumn("salt", F.pmod(F.xxhash64("earlier"), salts).cast("int")).drop("salts")
+    met = join_bulky(probes, index, ["signature", "salt"], "inner", "segments")
+
+    edits, width, low, high = (F.col(name) for name in ("edits", "width", "low", "high"))
+    segments, growth = F.floor(F.col("size") / width), F.col("length") - F.col("size")
+    leftmost = low * width + F.greatest(-low, growth - (segments - 1 - low), (growth - edits) / 2)
+    rightmost = high * width + F.least(high, growth + (segments - 1 - high), (growth + edits) / 2)
+    in_place = (F.abs(growth) <= edits) & F.col("start").between(leftmost, rightmost)
+    most_held = F.least(F.sum("equal"), F.max(high) - F.min(low) + 1)
+    return (
+        met.filter((F.col("earlier") < F.col("id")) & in_place)
+        .groupBy("id", "earlier")
+        .agg((most_held >= F.min(segments - edits)).alias("enough"))
+        .filter("enough")
+        .drop("enough")
+    )
 
-        bits = F.transform(characters, bit)
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
 
-    return bind(F.split(line, ""), parity)
+def _verified(pairs: DataFrame, lines: DataFrame, allowance: _Allowance) -> DataFrame:
+    """The ``id`` and ``place`` of the lines near a partner; a semi-join stops at the first one."""
+    pairs = materialize(pairs, "pairs")
+    edits = allowance.edits(F.col("length")).alias("edits")
+    partners = lines.select(F.col("id").alias("earlier"), F.col("line").alias("partner"), edits)
+    partners = join_bulky(partners, pairs, ["earlier"], "inner", "partners")
+    partners = partners.withColumnRenamed("id", "later").hint("merge")
+    suspects = join_bulky(lines, pairs.select("id").distinct(), ["id"], "semi", "suspects")
+    close = within_edits(F.col("line"), F.col("partner"), F.col("edits"))
+    near = suspects.join(partners, [F.col("id") == F.col("later"), close], "left_semi")
+    return near.select("id", "place")
 
 
 def _without(documents: DataFrame, removed: DataFrame) -> DataFrame:

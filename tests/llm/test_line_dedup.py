@@ -1,10 +1,13 @@
 """Repeated lines against a comparison of all lines, and the edit distance behind it."""
 
+import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from rxmill.llm import line_dedup
 from rxmill.llm.edit_distance import banded_edit_distance
 from rxmill.llm.line_dedup import remove_repeated_lines
 from tests.helpers import bag
@@ -44,6 +47,31 @@ def test_removed_lines_equal_those_of_a_comparison_of_all(spark, max_edits, char
     assert got == bag((number, *row) for number, row in enumerate(expected))
 
 
+def test_the_allowance_grows_with_the_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PASS_CHARS", 15_000)
+    chance = random.Random(7)
+    lengths = [16, 31, 48, 57, 85, 112, 129, 194, 290]
+    stems = ["".join(chance.choices("abcé𝒳 ", k=length)) for length in lengths] + ["ab" * 40]
+    texts = [mistyped(chance, s, chance.randrange(len(s) // 10 + 2)) for s in stems * 16]
+    expected = brute_force.without_repeated_lines(texts, math.inf, 16)
+    cleaned = remove_repeated_lines(numbered(spark, texts))
+    got = bag(cleaned.select("doc_id", "text", "n_exact_lines", "n_near_lines"))
+    assert got == bag((number, *row) for number, row in enumerate(expected))
+
+
+def test_long_lines_go_at_their_allowance_and_stay_beyond_it(spark):
+    texts, gone = [], []
+    for length, (mark, skip), beyond in product([900, 5000], [("#", 0), ("#", 1), ("", 1)], [0, 1]):
+        # The copy is corrupted on purpose, with one made-up edit in each of its first segments.
+        line = copy = prose(len(texts), length)[:length]
+        for at in reversed(range(0, 14 * (length // 16 + beyond), 14)):
+            copy = copy[: at + 7] + mark + copy[at + 7 + skip :]
+        texts += [line, copy]
+        gone += [0, 1 - beyond]
+    cleaned = remove_repeated_lines(numbered(spark, texts))
+    assert bag(cleaned.select("doc_id", "n_near_lines")) == bag(enumerate(gone))
+
+
 def test_a_footer_that_counts_pages_stays_only_once(spark):
     bodies = [prose(n, 12) for n in range(100)]
     texts = [f"{bodies[n]}\n\nAll rights are reserved, page {n:02} of many" for n in range(100)]
