@@ -14,6 +14,9 @@ from rxmill.llm.spans import redact, span_finder
 
 MIN_BITS = 30.0
 
+# No shorter value can cost MIN_BITS, however random, so it needs only its share of them.
+FULL_LENGTH = 9
+
 # Well-known passwords and the placeholders of manuals; an attacker tries these before other words.
 FIRST_GUESSES = """
     password 123456 admin secret letmein welcome iloveyou monkey dragon sunshine football master
@@ -70,8 +73,9 @@ def find_secrets(
     ``dictionary`` (lower-case words, commonest first) as the attacker's words. Assignments, access
     keys and long hexadecimal strings are always reported, and their cost tells how much they
     matter. In looser contexts, such as "the password is ...", a value must cost ``min_bits`` or
-    more, which tells a credential from a placeholder or from the rest of a sentence. Such a
-    finding is left out if a certain one already ends where it ends.
+    more, which tells a credential from a placeholder or from the rest of a sentence. A value
+    shorter than ``FULL_LENGTH`` must cost as much for each character, unless it is a plain word
+    after a space, as in prose. Such a finding is left out if a certain one ends where it ends.
 
     Each kind is matched on its own, leftmost first and without overlap. Spans cover whole matches
     and are listed by kind and then by start. A null or empty text has none, and a long text or
@@ -105,8 +109,16 @@ def _secret_spans(text: Column, dictionary: Iterable[str], min_bits: float) -> C
                 guess = cheapest_guess(value, word_ranks)
                 if context.certain:
                     certain_ends.add(match.end())
-                elif guess.bits < min_bits or match.end() in certain_ends:
+                elif guess.bits < min_bits * _share_needed(match) or match.end() in certain_ends:
                     continue
                 yield context.kind, *match.span(), round(guess.bits, 2), guess.parts
 
     return span_finder(costed, TRIGGER, guess_bits=pa.float64(), parts=pa.list_(pa.string()))(text)
+
+
+def _share_needed(match: re.Match) -> float:
+    """How much of the threshold the value of a match must cost."""
+    value, start = match[match.re.groups], match.start(match.re.groups)
+    is_word = value.isalpha() and (value.islower() or value.isupper() or value.istitle())
+    is_prose = is_word and match.string[start - 1 : start] == " "
+    return 1.0 if is_prose else min(len(value) / FULL_LENGTH, 1.0)

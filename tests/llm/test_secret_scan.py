@@ -73,6 +73,21 @@ def test_the_guess_cost_tells_credentials_from_prose_and_placeholders(spark):
     assert bits["password = changeme"] < 10 < 30 < bits["password = q7Lm2Xv9Tb4"]
 
 
+def test_short_random_passwords_are_found(spark):
+    cases = {
+        "db://root:Zk8!wq2L@host": ["url_password"],
+        "db://root:xkqzvm@host": ["url_password"],
+        "pwd=x7#Kq9!z": ["password"],
+        "The password is x7#Kq9.": ["password"],
+        "run --password k4Vz8Qm": ["option"],
+        "db://root:qwerty@host": [],
+        "pwd=admin123": [],
+        "The password is stored elsewhere.": [],
+    }
+    found = find_secrets(numbered(spark, cases)).collect()
+    assert {row.text: [span.kind for span in row.spans] for row in found} == cases
+
+
 def test_redaction_covers_nested_findings_once(spark):
     texts = [f'a token = "{"0f" * 20}" b', None]
     assert bag(redact_secrets(numbered(spark, texts))) == bag([(0, 'a [ASSIGN]" b'), (1, None)])
