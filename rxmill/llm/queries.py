@@ -22,15 +22,14 @@ from rxmill.llm import (
 )
 from rxmill.llm.columns import text_of
 from rxmill.llm.tables import examples, read_documents, read_pages, read_table
-from rxmill.llm.words import common_words
+from rxmill.llm.words import count_words
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its address, with words learned from the pages' own text."""
     pages = read_pages(spark, folder)
     page_texts = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    costs = url_filter.unigram_costs(common_words(page_texts, recipe.DICTIONARY_WORDS))
-    urls = url_filter.split_urls(pages.select("page_id", "url"), costs)
+    urls = url_filter.split_urls_by_counts(pages.select("page_id", "url"), count_words(page_texts))
     model = url_filter.train_url_model(url_filter.label_by_words(urls))
     judged = url_filter.judge_urls(urls, model, recipe.URL_RULES)
     host_words = F.array_join("host_words", " ").alias("host_words")
@@ -52,8 +51,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the credentials in every document; the corpus's words count as guessable."""
-    documents = read_documents(spark, folder)
-    found = secret_scan.find_secrets(documents, common_words(documents, recipe.DICTIONARY_WORDS))
+    found = secret_scan.find_secrets_by_own_words(read_documents(spark, folder))
     kinds = [context.kind for context in secret_scan.CONTEXTS]
     certain = [context.kind for context in secret_scan.CONTEXTS if context.certain]
     hardest = F.array_max("spans.guess_bits").alias("max_guess_bits")

@@ -8,7 +8,6 @@ from rxmill.llm.shingles import Similarity
 from rxmill.llm.tables import examples
 from rxmill.llm.url_filter import Rule
 
-DICTIONARY_WORDS = 50_000
 NEAR_DUPLICATES = Similarity(words=4, percent=85)
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 MAX_LANGUAGE_EXAMPLES = 20_000

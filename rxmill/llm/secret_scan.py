@@ -5,12 +5,16 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.llm.columns import text_of, with_fields
-from rxmill.llm.guess_cost import cheapest_guess, rank_words
+from rxmill.llm.columns import bind, digest, spare_name, text_of, with_fields
+from rxmill.llm.guess_cost import LOOKALIKES, cheapest_guess, rank_words
 from rxmill.llm.spans import redact, span_finder
+from rxmill.llm.words import count_words, with_known_words
+from rxmill.sources.bulky import join_bulky
+from rxmill.sources.scratch import lookup, materialize, numbered
 
 MIN_BITS = 30.0
 
@@ -88,6 +92,42 @@ def find_secrets(
     return with_fields(documents, F.struct(spans.alias("spans")))
 
 
+def find_secrets_by_own_words(documents: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
+    """Like ``find_secrets``, with all words of the documents as the dictionary, however many.
+
+    Words are counted outside the values in question, or a secret of letters would vouch for itself.
+    """
+
+    def candidates(text: str) -> Iterator[tuple]:
+        for context, match, value in _matches(text):
+            yield context.kind, *match.span(), context.certain, _share_needed(match), value
+
+    finder = span_finder(
+        candidates, TRIGGER, certain=pa.bool_(), share=pa.float64(), name=pa.string()
+    )
+    key, spans = (spare_name(documents, stem) for stem in ("key", "spans"))
+    keyed = documents.withColumn(key, F.coalesce(digest(text_of()), F.lit(b"")))
+    found = keyed.select(key, F.posexplode(finder(text_of())).alias("number", "span"))
+    found = materialize(found.select(key, "number", "span.*").distinct(), "candidates")
+    found = found.join(lookup(_guesses(found, _ranked_words(documents)), "guesses"), "name")
+
+    def reported(every: Column) -> Column:
+        def chosen(certain_ends: Column) -> Column:
+            def is_new(span: Column) -> Column:
+                return span["certain"] | ~F.array_contains(certain_ends, span["end"])
+
+            return F.filter(every, is_new)["span"]
+
+        return bind(F.filter(every, lambda span: span["certain"])["end"], chosen)
+
+    found = found.filter(F.col("certain") | (F.col("bits") >= min_bits * F.col("share")))
+    span = F.struct("kind", "start", "end", F.round("bits", 2).alias("guess_bits"), "parts")
+    listed = F.sort_array(F.collect_list(F.struct("number", "certain", "end", span.alias("span"))))
+    by_text = found.groupBy(key).agg(listed.alias(spans)).withColumn(spans, reported(F.col(spans)))
+    joined = join_bulky(keyed, by_text, [key], "left", "secrets")
+    return joined.withColumn("spans", F.coalesce(spans, F.array())).drop(key, spans)
+
+
 def redact_secrets(
     documents: DataFrame, dictionary: Iterable[str] = (), min_bits: float = MIN_BITS
 ) -> DataFrame:
@@ -101,21 +141,63 @@ def _secret_spans(text: Column, dictionary: Iterable[str], min_bits: float) -> C
 
     def costed(text: str) -> Iterator[tuple]:
         certain_ends = set()
-        for context in CONTEXTS:
-            for match in re.finditer(context.pattern, text, re.ASCII):
-                value = match[match.re.groups]
-                if len(value) < context.min_length:
-                    continue
-                guess = cheapest_guess(value, word_ranks)
-                if context.certain:
-                    certain_ends.add(match.end())
-                elif guess.bits < min_bits * _share_needed(match) or match.end() in certain_ends:
-                    continue
-                yield context.kind, *match.span(), round(guess.bits, 2), guess.parts
+        for context, match, value in _matches(text):
+            guess = cheapest_guess(value, word_ranks)
+            if context.certain:
+                certain_ends.add(match.end())
+            elif guess.bits < min_bits * _share_needed(match) or match.end() in certain_ends:
+                continue
+            yield context.kind, *match.span(), round(guess.bits, 2), guess.parts
 
     return span_finder(costed, TRIGGER, guess_bits=pa.float64(), parts=pa.list_(pa.string()))(text)
 
 
+def _matches(text: str) -> Iterator[tuple[Context, re.Match, str]]:
+    """Each match whose value is long enough for its context, by kind and then by start."""
+    for context in CONTEXTS:
+        for match in re.finditer(context.pattern, text, re.ASCII):
+            value = match[match.re.groups]
+            if len(value) >= context.min_length:
+                yield context, match, value
+
+
+def _ranked_words(documents: DataFrame) -> DataFrame:
+    """Each ``word`` used outside the values, and its ``rank`` behind the first guesses."""
+
+    def without_values(text: str) -> str:
+        kept, done = [], 0
+        for start, end in sorted(match.span(match.re.groups) for _, match, _ in _matches(text)):
+            kept.append(text[done:start])
+            done = max(done, end)
+        return " ".join([*kept, text[done:]])
+
+    def prepare(texts: pa.Array) -> pa.Array:
+        triggered = pc.match_substring_regex(texts, TRIGGER)
+        encoded = texts.filter(triggered).cast(pa.large_binary()).to_pylist()
+        blanked = [without_values(text.decode(errors="replace")) for text in encoded]
+        return pc.replace_with_mask(texts, triggered, pa.array(blanked, texts.type))
+
+    counts = count_words(documents, prepare).filter(~F.col("word").isin(FIRST_GUESSES))
+    ordered = counts.orderBy(F.desc("uses"), "word").select("word")
+    return numbered(ordered, "rank", len(FIRST_GUESSES) + 1)
+
+
+def _guesses(values: DataFrame, ranked_words: DataFrame) -> DataFrame:
+    """The ``bits`` and ``parts`` of the cheapest guess at each distinct ``name``."""
+    first_ranks = {word: rank for rank, word in enumerate(FIRST_GUESSES, 1)}
+
+    def guess_all(names: pa.Array, known: pa.Array) -> pa.Array:
+        guesses = []
+        for name, rows in zip(names.to_pylist(), known):
+            ranks = first_ranks | {row["word"]: row["rank"] for row in rows.as_py()}
+            guesses.append(cheapest_guess(name, rank_words(ranks) | ranks)._asdict())
+        return pa.array(guesses, pa.struct({"bits": pa.float64(), "parts": pa.list_(pa.string())}))
+
+    names = with_known_words(values, ranked_words, lambda part: part.lower().translate(LOOKALIKES))
+    guess = F.arrow_udf(guess_all, "bits double, parts array<string>")("name", "known")
+    return names.select("name", guess.alias("guess")).select("name", "guess.*")
+
+
 def _share_needed(match: re.Match) -> float:
     """How much of the threshold the value of a match must cost."""
     value, start = match[match.re.groups], match.start(match.re.groups)

@@ -7,7 +7,7 @@ Host names run words together, so a unigram model first splits ``cheappills`` in
 import functools
 import math
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.llm.batches import text_function
-from rxmill.llm.columns import ascii_lower, text_of, with_fields
+from rxmill.llm.columns import ascii_lower, spare_name, text_of, with_fields
+from rxmill.llm.words import with_known_words
+from rxmill.sources.scratch import lookup, materialize
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 TOKEN_SLOTS = 2**18
@@ -62,10 +64,15 @@ class UrlModel(NamedTuple):
 
 
 def unigram_costs(
-    word_counts: Mapping[str, int], listed: Collection[str] = BLOCK_WORDS | NAME_WORDS
+    word_counts: Mapping[str, int],
+    listed: Collection[str] = BLOCK_WORDS | NAME_WORDS,
+    total: int | None = None,
 ) -> dict[str, float]:
-    """Each word's negative log probability. Listed words count as fairly common at least."""
-    total = sum(word_counts.values())
+    """Each word's negative log probability. Listed words count as fairly common at least.
+
+    If the counts are only part of a vocabulary, ``total`` gives the uses of all its words.
+    """
+    total = total or sum(word_counts.values())
     costs = {word: math.log(total / count) for word, count in word_counts.items()}
     return costs | {word: min(costs.get(word, math.inf), LISTED_WORD_COST) for word in listed}
 
@@ -97,11 +104,45 @@ def split_urls(pages: DataFrame, costs: Mapping[str, float]) -> DataFrame:
     def words_of(names: pa.Array) -> pa.Array:
         split = functools.cache(lambda run: segment(run, costs))
         distinct = names.dictionary_encode()
-        runs = (re.findall(r"[^\W\d_]+", name.lower()) for name in distinct.dictionary.to_pylist())
+        runs = map(_letter_runs, distinct.dictionary.to_pylist())
         words = [[word for run in name for word in split(run)] for name in runs]
         return pa.array(words, pa.list_(pa.string())).take(distinct.indices)
 
-    segmented = text_function(words_of, "array<string>")
+    return _with_parts(pages, text_function(words_of, "array<string>"))
+
+
+def split_urls_by_counts(pages: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Like ``split_urls``, with the costs of a table of ``word`` and ``uses`` of any size."""
+    total = word_counts.agg(F.sum("uses")).first()[0]
+
+    def letters_of(names: pa.Array) -> pa.Array:
+        return pa.array([" ".join(_letter_runs(name)) for name in names.to_pylist()], pa.string())
+
+    def words_of(names: pa.Array, known: pa.Array) -> pa.Array:
+        words = []
+        for name, rows in zip(names.to_pylist(), known):
+            costs = unigram_costs({row["word"]: row["uses"] for row in rows.as_py()}, total=total)
+            words.append([word for run in name.split() for word in segment(run, costs)])
+        return pa.array(words, pa.list_(pa.string()))
+
+    # The two columns hold the letters of host and path until their words take their place.
+    parts = ("host_words", "path_words")
+    urls = materialize(_with_parts(pages, text_function(letters_of, "string")), "urls")
+    names = with_known_words(urls.select(F.explode(F.array(*parts)).alias("name")), word_counts)
+    name, words = (spare_name(urls, stem) for stem in ("name", "words"))
+    segmented = F.arrow_udf(words_of, "array<string>")("name", "known")
+    splits = lookup(names.select(F.col("name").alias(name), segmented.alias(words)), "url-words")
+    for part in parts:
+        urls = urls.join(splits, F.col(part) == F.col(name), "left")
+        urls = urls.withColumn(part, F.col(words)).drop(name, words)
+    return urls
+
+
+def _letter_runs(name: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+", name.lower())
+
+
+def _with_parts(pages: DataFrame, segmented: Callable[[Column], Column]) -> DataFrame:
     host = ascii_lower(F.regexp_extract(text_of("url"), HOST_AND_PATH, 1))
     path = F.regexp_extract(text_of("url"), HOST_AND_PATH, 2)
     return pages.withColumns(

@@ -1,6 +1,7 @@
 """Splitting many texts into words at once, and counting the words of a corpus."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,13 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.llm.batches import pieces
-from rxmill.llm.columns import text_of
+from rxmill.llm.columns import digest, text_of
 from rxmill.sources.scratch import materialize
 
 # Which UTF-8 bytes belong to a word. Characters beyond ASCII always do.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
+LONGEST_WORD = 32
+SPELLINGS_PER_BATCH = 50_000
+
 
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
@@ -57,21 +61,62 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(words))
 
 
-def common_words(documents: DataFrame, size: int) -> dict[str, int]:
-    """The ``size`` commonest words of letters in all texts, in that order, with their counts.
-
-    A histogram of the counts tells the least that can qualify, so that the tasks do not each send
-    a list of that size.
-    """
+def count_words(
+    documents: DataFrame, prepare: Callable[[pa.Array], pa.Array] = lambda texts: texts
+) -> DataFrame:
+    """Every ``word`` of letters with its ``uses`` in all texts, as ``prepare`` leaves them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.concat_tables(_word_counts(piece) for piece in pieces(batch["text"]))
+            counts = pa.concat_tables(map(_word_counts, map(prepare, pieces(batch["text"]))))
             sums = counts.group_by("word").aggregate([("uses", "sum")])
             yield from sums.rename_columns(counts.column_names).to_batches()
 
     partial = documents.select(text_of().alias("text")).mapInArrow(count, "word string, uses long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
+    return materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
+
+
+def with_known_words(
+    names: DataFrame, dictionary: DataFrame, spelling: Callable[[str], str] = str
+) -> DataFrame:
+    """Each distinct ``name`` with ``known``: the rows of the dictionary whose ``word`` it holds.
+
+    Substrings are looked up by their ``spelling``. This is a join, so both sides may have any size.
+    """
+
+    def spellings(batch: pa.RecordBatch) -> Iterator[dict]:
+        for row in batch.to_pylist():
+            name, found = row["name"], set()
+            for start in range(len(name)):
+                for end in range(start + 1, min(start + LONGEST_WORD, len(name)) + 1):
+                    word = spelling(name[start:end])
+                    if not word.isalpha():
+                        break
+                    found.add(word)
+                if len(found) >= SPELLINGS_PER_BATCH or start == len(name) - 1:
+                    yield from ({"key": row["key"], "word": word} for word in found)
+                    found = set()
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = itertools.chain.from_iterable(map(spellings, batches))
+        while some := list(itertools.islice(rows, SPELLINGS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    names = names.select("name").distinct().withColumn("key", digest(F.col("name")))
+    names = materialize(names, "names")
+    held = names.mapInArrow(spell, "key binary, word string").join(dictionary, "word")
+    known = held.groupBy("key").agg(F.collect_set(F.struct(*dictionary.columns)).alias("known"))
+    names = names.join(known, "key", "left")
+    return names.select("name", F.coalesce("known", F.array()).alias("known"))
+
+
+def common_words(documents: DataFrame, size: int) -> dict[str, int]:
+    """The ``size`` commonest words of letters in all texts, in that order, with their counts.
+
+    A histogram of the counts tells the least that can qualify, so that the tasks do not each send
+    a list of that size.
+    """
+    counts = count_words(documents)
     as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
     histogram = counts.groupBy("uses").count().withColumn("as_common", as_common)
     least = histogram.filter(F.col("as_common") >= size).agg(F.max("uses")).first()[0] or 0
@@ -82,4 +127,5 @@ def common_words(documents: DataFrame, size: int) -> dict[str, int]:
 def _word_counts(texts: pa.Array) -> pa.Table:
     words = split_words(texts, ALPHANUMERIC)
     counts = pa.table({"word": words.vocabulary.cast(pa.string()), "uses": np.bincount(words.ids)})
-    return counts.filter(pc.match_substring_regex(counts["word"], r"^\pL{1,32}$"))
+    only_letters = rf"^\pL{{1,{LONGEST_WORD}}}$"
+    return counts.filter(pc.match_substring_regex(counts["word"], only_letters))

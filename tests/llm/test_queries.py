@@ -1,5 +1,6 @@
 """The named queries on a whole corpus folder, on one with odd rows and on an empty one."""
 
+import itertools
 import zlib
 from collections import Counter
 
@@ -101,6 +102,18 @@ def test_urls_without_a_rule_are_blocked_for_their_words(spark, sample):
     assert by_model == {(True, "block"), (False, "allow")}
 
 
+def test_the_rarest_word_of_a_large_vocabulary_is_known(spark, tmp_path):
+    # The words, the passwords and the address are made up for the test.
+    common = " ".join(map("".join, itertools.product("abcdefghijklmnop", repeat=4)))
+    text = f"{common} {common} zyrvoxuqtwys"
+    documents = enumerate([text, "The password is zyrvoxuqtwys.", "The password is qzxvtwrzuqsy."])
+    pages = [(0, "https://zyrvoxuqtwyszyrvoxuqtwys.org/", text)]
+    folder = corpora.write_corpus(tmp_path, documents=documents, pages=pages)
+    assert queries.url_verdicts(spark, folder).first().host_words == "zyrvoxuqtwys zyrvoxuqtwys org"
+    spans = queries.secret_report(spark, folder).select("doc_id", "spans")
+    assert bag(spans) == bag([(0, ""), (1, ""), (2, "password:4:28")])
+
+
 def test_no_line_is_left_twice(spark, sample, texts):
     rows = queries.deduplicated_lines(spark, sample).collect()
     lines = Counter(line for row in rows for line in row.text.split("\n") if line.strip())

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from rxmill.llm.guess_cost import CHARACTER_BITS, PART_BITS, cheapest_guess, rank_words
-from rxmill.llm.secret_scan import find_secrets, redact_secrets
+from rxmill.llm.secret_scan import find_secrets, find_secrets_by_own_words, redact_secrets
 from tests.helpers import bag
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame, numbered
@@ -88,6 +88,14 @@ def test_short_random_passwords_are_found(spark):
     assert {row.text: [span.kind for span in row.spans] for row in found} == cases
 
 
+def test_joined_words_cost_as_much_as_listed_ones(spark):
+    texts = ["horse " * 9 + "battery " * 8, "pwd=B4tteryhorse#k9Q!z", "password=H0rsebattery", None]
+    documents = corpora.with_clashing_columns(numbered(spark, texts * 2))
+    joined = find_secrets_by_own_words(documents).orderBy("doc_id").collect()
+    assert joined == find_secrets(documents, ["horse", "battery"]).orderBy("doc_id").collect()
+    assert [len(row.spans) for row in joined] == [0, 1, 1, 0] * 2
+
+
 def test_redaction_covers_nested_findings_once(spark):
     texts = [f'a token = "{"0f" * 20}" b', None]
     assert bag(redact_secrets(numbered(spark, texts))) == bag([(0, 'a [ASSIGN]" b'), (1, None)])
