@@ -6,6 +6,7 @@ the domains. Projected gradient descent finds the non-negative rates whose expec
 closest to the targets in least squares. All of it runs in built-in Spark functions.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -24,9 +25,11 @@ POSTERIOR_DIGITS = 3
 # counts as this many of its average word at most, which leaves mixed texts a share in each domain.
 EVIDENCE_WORDS = 12
 
-MAX_RATE = 4.0
 MAX_STEPS = 200
 TOLERANCE = 1e-4
+REPORTED_SHORTFALL = 0.01
+
+log = logging.getLogger(__name__)
 
 
 class DomainModel(NamedTuple):
@@ -66,16 +69,18 @@ def fit_rates(
     model: DomainModel,
     weights: Mapping[str, float],
     total_tokens: int | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``n_tokens``, ``posterior`` (a map by domain), ``rate`` and ``copies``.
 
     The targets are ``total_tokens``, by default as many as the corpus has, shared by ``weights``
-    among the model's domains that occur in the corpus. A domain without a weight has the target
-    zero. Rates start out equal and stay between 0 and ``max_rate``; targets beyond their reach are
-    met as closely as possible. ``copies`` is the rate, rounded up or down by a hash of the id, the
-    text and ``seed``, so that it equals the rate on average and repeated rows get the same number.
+    among the model's domains that occur in the corpus as more than traces. A domain without a
+    weight has the target zero. Rates start out equal, are never negative, and have no ceiling
+    unless ``max_rate`` gives one. Targets beyond their reach are met as closely as possible, and a
+    warning is logged for each domain that falls short. ``copies`` is the rate, rounded up or down
+    by a hash of the id, the text and ``seed``, so that it equals the rate on average and repeated
+    rows get the same number.
 
     Tokens are words between white space. A null or empty text has none and gets the rate zero. With
     a model that knows no domain, all other rates stay equal.
@@ -94,7 +99,7 @@ def mix_documents(
     model: DomainModel,
     weights: Mapping[str, float],
     total_tokens: int | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """Each row as often as the ``copies`` of ``fit_rates`` say, with its columns unchanged."""
@@ -121,7 +126,7 @@ def _rated(
     profiles = classified.select(f"{name}.*").filter("n_tokens > 0").groupBy("posterior")
     profiles = materialize(profiles.agg(F.sum("n_tokens").alias("tokens")), "profiles")
     shares = [weights.get(domain, 0.0) for domain in model.domains]
-    start, steps = _descend(profiles, shares, total_tokens, max_rate)
+    start, steps = _descend(profiles, model.domains, shares, total_tokens, max_rate)
 
     tokens, posterior = F.col(name)["n_tokens"], F.col(name)["posterior"]
     rate = F.when(tokens > 0, F.round(_rate(posterior, start, steps, max_rate), 6)).otherwise(0.0)
@@ -163,7 +168,11 @@ def _softmax(logits: Column) -> Column:
 
 
 def _descend(
-    profiles: DataFrame, shares: list[float], total_tokens: int | None, max_rate: float
+    profiles: DataFrame,
+    domains: list[str],
+    shares: list[float],
+    total_tokens: int | None,
+    max_rate: float,
 ) -> tuple[float, list[list[float]]]:
     """The common starting rate, and for each step of the descent the pull of each domain.
 
@@ -178,6 +187,7 @@ def _descend(
         return [total or 0.0 for total in rated.agg(*sums, F.sum("tokens")).first()]
 
     *supply, corpus_tokens = expected_tokens(F.lit(1.0))
+    supply = [tokens * occurs for tokens, occurs in zip(supply, _occurring(profiles, shares))]
     budget = corpus_tokens if total_tokens is None else total_tokens
     start = min(budget / corpus_tokens, max_rate) if corpus_tokens else 0.0
     reachable = sum(share for share, tokens in zip(shares, supply) if tokens)
@@ -188,9 +198,26 @@ def _descend(
         earlier, totals = totals, expected_tokens(_rate(F.col("posterior"), start, steps, max_rate))
         if all(abs(new - old) <= TOLERANCE * budget for new, old in zip(totals, earlier)):
             break
+    for domain, share, total in zip(domains, shares, totals):
+        target = budget * share / sum(shares) if share else 0.0
+        if total < (1 - REPORTED_SHORTFALL) * target:
+            log.warning("Domain %s gets %.0f of its %.0f target tokens", domain, total, target)
     return start, steps
 
 
+def _occurring(profiles: DataFrame, shares: list[float]) -> list[bool]:
+    """Whether any text gives a domain its target share, or an even one.
+
+    Otherwise no mix can reach that share, and chasing its traces would only repeat other domains.
+    """
+    peaks = [F.max(F.col("posterior")[at]) for at in range(len(shares))]
+    rounding = 10**-POSTERIOR_DIGITS / 2
+    return [
+        ((peak or 0.0) + rounding) * sum(shares) >= min(share, sum(shares) / len(shares))
+        for share, peak in zip(shares, profiles.agg(*peaks, F.count("*")).first())
+    ]
+
+
 def _rate(posterior: Column, start: float, steps: list[list[float]], max_rate: float) -> Column:
     """Replay the descent for one document, so that no rates are stored between steps."""
 

@@ -54,6 +54,21 @@ def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, model):
     assert {(r.text[:4] == "eels", r.rate) for r in rated.collect()} == {(True, 2), (False, 0)}
 
 
+def test_a_scarce_domain_is_repeated_until_it_meets_its_target(spark, model):
+    rows = mixing.fit_rates(numbered(spark, TEXTS[:910]), model, WEIGHTS).collect()
+    targets = [weight * sum(row.n_tokens for row in rows) for weight in WEIGHTS.values()]
+    assert expected_tokens(rows) == pytest.approx(targets, rel=1e-3)
+    assert max(row.copies for row in rows) > 15
+
+
+def test_traces_of_a_domain_are_reported_and_not_chased(spark, model, caplog):
+    texts = [*TEXTS[:900], "cats1"]
+    rows = mixing.fit_rates(numbered(spark, texts), model, WEIGHTS, 8000).collect()
+    assert 0 < max(row.posterior["eels"] for row in rows) < 0.1
+    assert expected_tokens(rows) == pytest.approx([3000, 5000, 0], abs=5)
+    assert "Domain eels gets 0 of its 1600 target tokens" in caplog.text
+
+
 def test_the_weight_of_an_absent_domain_goes_to_the_others(spark, model):
     rows = mixing.fit_rates(numbered(spark, TEXTS[:900]), model, WEIGHTS, 8000).collect()
     assert expected_tokens(rows) == pytest.approx([3000, 5000, 0], rel=1e-3)
