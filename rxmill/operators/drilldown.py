@@ -1,5 +1,7 @@
 """Breaking the national total down by drug, then region, then year, then month."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from rxmill.schemas import SUBSTANCE, stack
 
 LEVELS = (SUBSTANCE, "region_name", "year", "year_month")
 
+# Nearly every fact is a node that its task holds in memory, at many times its shuffled size.
+TASK_FACTS = 500_000
+
 
 def decomposition_tree(
     facts: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame
@@ -15,12 +20,15 @@ def decomposition_tree(
     """Items and cost of every node; level 0 is the total and level 4 a single month.
 
     Facts are shuffled once, by region and without names, and the levels within a region are summed
-    where they arrive. The two levels above come from partial sums.
+    where they arrive. The two levels above come from partial sums. More facts make more tasks,
+    not larger ones.
     """
     level = F.col("level")
-    dated = facts.join(dates, "date_id")
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(facts.count() / TASK_FACTS))
+    dated = facts.repartition(tasks, "region_id").join(F.broadcast(dates), "date_id")
     periods = (F.when(level >= LEVELS.index(n) + 1, F.col(n)).alias(n) for n in LEVELS[2:])
-    levels = dated.repartition("region_id").withColumn("level", F.explode(F.lit([2, 3, 4])))
+    levels = dated.withColumn("level", F.explode(F.lit([2, 3, 4])))
     lower = totals.by_region(levels, regions, "drug_id", "level", *periods).join(drugs, "drug_id")
     upper = (
         totals.by_region(dated, regions, "drug_id")

@@ -5,7 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rxmill.operators import combining, dashboard, discovery, downloads, forecasting, staging
+from rxmill.operators import (
+    combining,
+    dashboard,
+    discovery,
+    downloads,
+    drilldown,
+    forecasting,
+    staging,
+)
 from rxmill.plans import exploring, inputs, measures, reporting
 from rxmill.schemas import DIMENSIONS
 from rxmill.sources import scratch, tables
@@ -121,6 +129,21 @@ def test_the_dashboard_shuffles_facts_once_and_never_by_drug_alone(large, small,
         assert all("region" in join for join in joins)
 
 
+def test_more_facts_make_more_tasks_for_the_tree_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(drilldown, "TASK_FACTS", 1000, raising=False)
+    dates = spark.sql("SELECT 0L AS date_id, 2021 AS year, '2021-01' AS year_month")
+    drugs = spark.sql("SELECT 0L AS drug_id, 'A' AS bnf_chemical_substance")
+    for count in (10_000, 40_000):
+        regions = spark.range(count).selectExpr("id AS region_id", "string(id) AS region_name")
+        facts = spark.range(count).selectExpr(
+            "id AS region_id", "id % 1 AS date_id", "id % 1 AS drug_id", "1L AS items", "2.5 AS nic"
+        )
+        tree = drilldown.decomposition_tree(facts, dates, regions, drugs)
+        nodes = [size for _, size in tree.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(nodes) == 3 * count + 2
+        assert max(nodes) < 3 * 1200
+
+
 def test_an_intermediate_table_is_broadcast_only_with_few_bytes_and_rows(large, plan_of):
     def is_broadcast(rows):
         return "Broadcast" in plan_of(large.range(9).join(scratch.lookup(rows, "trial"), "id"))
