@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxmill.llm import line_dedup
-from rxmill.llm.edit_distance import banded_edit_distance
+from rxmill.llm.edit_distance import banded_edit_distance, within_edits
 from rxmill.llm.line_dedup import remove_repeated_lines
+from rxmill.sources import scratch
 from tests.helpers import bag
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame, numbered, prose
@@ -34,6 +36,18 @@ def test_the_banded_distance_equals_the_full_one_within_its_limit(spark, limit):
     assert rows.filter(~banded.eqNullSafe(F.when(full <= limit, full))).collect() == []
 
 
+def test_the_shortcuts_of_the_check_agree_with_the_full_distance(spark):
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("abé𝒳 ", k=length)) for length in [0, 1, 4, 9, 90] * 200]
+    texts += ["ab" * 50, "a " + "b" * 70] * 50
+    pairs = [(text, mistyped(chance, text, chance.randrange(9), "ab ")) for text in texts]
+    rows = frame(spark, pairs, one=corpora.TEXT, other=corpora.TEXT)
+    rows = rows.withColumn("edits", F.explode(F.lit([0, 1, 2, 3, 5, 80])))
+    within = within_edits(F.col("one"), F.col("other"), F.col("edits"))
+    expected = F.levenshtein("one", "other") <= F.col("edits")
+    assert rows.filter(~within.eqNullSafe(expected)).collect() == []
+
+
 @pytest.mark.parametrize(("max_edits", "chars_per_edit"), [(0, 2), (1, 4), (2, 16), (3, 6)])
 def test_removed_lines_equal_those_of_a_comparison_of_all(spark, max_edits, chars_per_edit):
     chance = random.Random(max_edits)
@@ -72,6 +86,41 @@ def test_long_lines_go_at_their_allowance_and_stay_beyond_it(spark):
     assert bag(cleaned.select("doc_id", "n_near_lines")) == bag(enumerate(gone))
 
 
+def test_segments_that_move_as_far_as_they_can_are_found(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FEWEST_TILES", 200)
+    chance, texts = random.Random(11), []
+    for length, (mark, skip), way in product(range(16, 400, 3), [("#", 0), ("", 1)], [1, -1]):
+        # The copy is corrupted on purpose: one made-up edit at an end, all others near the other.
+        line = "".join(chance.choices("abcdefghé𝒳", k=length))
+        copy = line[:-1] + "#"
+        for at in reversed(range(0, 14 * (length // 16 - 1), 14)):
+            copy = copy[: at + 7] + mark + copy[at + 7 + skip :]
+        texts += [line[::way], copy[::way]]
+    cleaned = remove_repeated_lines(numbered(spark, texts))
+    expected = bag((number, number % 2) for number in range(len(texts)))
+    assert bag(cleaned.select("doc_id", "n_near_lines")) == expected
+
+
+def test_segments_and_probes_are_neither_written_nor_shuffled(spark, monkeypatch):
+    written, write = [], scratch._written
+
+    def noted(rows, path):
+        written.append(rows)
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", noted)
+    texts = [f"{mark}{prose(n, 60)}{mark}" for n in range(50) for mark in "ab"]
+    with corpora.without_broadcasts(spark):
+        remove_repeated_lines(numbered(spark, texts))
+        assert not any("signature" in rows.columns for rows in written)
+        (pairs,) = (rows for rows in written if "signature" in corpora.plan_of(rows))
+        assert len(pairs.collect()) == 50
+    plan = corpora.plan_of(pairs).partition("== Initial Plan ==")[0]
+    keys = re.findall(r" Exchange \w+\((?:\w+\()?(\w+)", plan)
+    assert keys.count("tile") == 1 and "signature" not in keys
+    assert spark.conf.get(scratch.CLEANUP_SETTING) == "false"
+
+
 def test_a_footer_that_counts_pages_stays_only_once(spark):
     bodies = [prose(n, 12) for n in range(100)]
     texts = [f"{bodies[n]}\n\nAll rights are reserved, page {n:02} of many" for n in range(100)]
@@ -85,6 +134,11 @@ def test_repeated_rows_lose_the_same_lines(spark):
     assert bag(cleaned) == bag([(1, "a", 1, 0, 0), (2, "b", 3, 2, 0), (2, "b", 3, 2, 0)])
 
 
+def test_a_repeated_row_is_no_near_copy_of_itself(spark):
+    row = (1, prose(1, 40))
+    assert bag(remove_repeated_lines(frame(spark, [row, row]))) == bag([(*row, 1, 0, 0)] * 2)
+
+
 def test_odd_rows_and_tables(spark):
     rows = [*corpora.odd_rows(), (12, "a" * 150_000 + "b" + "a" * 150_000)]
     cleaned = remove_repeated_lines(corpora.with_clashing_columns(frame(spark, rows)))
