@@ -116,7 +116,7 @@ def test_segments_and_probes_are_neither_written_nor_shuffled(spark, monkeypatch
         (pairs,) = (rows for rows in written if "signature" in corpora.plan_of(rows))
         assert len(pairs.collect()) == 50
     plan = corpora.plan_of(pairs).partition("== Initial Plan ==")[0]
-    keys = re.findall(r" Exchange \w+\((?:\w+\()?(\w+)", plan)
+    keys = re.findall(r"- Exchange \w+\((?:\w+\()?(\w+)", plan)
     assert keys.count("tile") == 1 and "signature" not in keys
     assert spark.conf.get(scratch.CLEANUP_SETTING) == "false"
 
