@@ -42,9 +42,10 @@ def read_pieces(pieces: DataFrame, folder: str, tasks: int) -> DataFrame:
     """Add each piece's ``content``: its prefix and its lines, or null if they are not UTF-8.
 
     The number of tasks is given because, judged by their size, mere names would all go to one.
+    Pieces are dealt in turn, since a hash of a few of them may leave a task without any.
     """
     root = filesystem.uri(pieces.sparkSession, folder)
-    with_lines = pieces.repartition(tasks, *FILE_KEY, "start").mapInArrow(
+    with_lines = pieces.repartition(tasks).mapInArrow(
         partial(_read_pieces, root), concatenate(pieces.schema, struct(lines=BinaryType()))
     )
     content = F.concat("prefix", F.try_validate_utf8(F.col("lines").cast(TEXT)))
