@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from itertools import product
 
 import pytest
@@ -48,6 +49,30 @@ def test_the_shortcuts_of_the_check_agree_with_the_full_distance(spark):
     assert rows.filter(~within.eqNullSafe(expected)).collect() == []
 
 
+def test_longer_texts_are_within_their_distance_and_not_within_less(spark):
+    chance, pairs = random.Random(5), []
+    for length, letters, _ in product([150, 400, 1500], ["abéè©𝒳𝒴 ", "éè©ĩ", "ab"], range(40)):
+        text = "".join(chance.choices(letters, k=length))
+        start, end = chance.randrange(length // 8), length - chance.randrange(length // 8)
+        middle = mistyped(chance, text[start:end], chance.randrange(1, length // 10), letters)
+        pairs.append((text, text[:start] + middle[chance.choice([0, 0, 30]) :] + text[end:]))
+    pairs += [pair[::-1] for pair in pairs]
+    rows = frame(spark, pairs, one=corpora.TEXT, other=corpora.TEXT)
+    rows = rows.withColumn("distance", F.levenshtein("one", "other")).filter("distance > 0")
+    rows = rows.withColumn("spare", F.explode(F.lit([-1, 0, 20])))
+    within = within_edits(F.col("one"), F.col("other"), F.col("distance") + F.col("spare"))
+    assert set(bag(rows.select("spare", within))) == {(-1, False), (0, True), (20, True)}
+
+
+def test_a_very_long_copy_with_added_words_is_confirmed_quickly(spark):
+    words = prose(1, 36_000).split()
+    copy = [f"{word} too" if at % 300 == 0 else word for at, word in enumerate(words)]
+    rows = frame(spark, [(" ".join(words), " ".join(copy))], one=corpora.TEXT, other=corpora.TEXT)
+    began = time.monotonic()
+    assert rows.select(within_edits(F.col("one"), F.col("other"), F.lit(10_000))).first()[0]
+    assert time.monotonic() - began < 30
+
+
 @pytest.mark.parametrize(("max_edits", "chars_per_edit"), [(0, 2), (1, 4), (2, 16), (3, 6)])
 def test_removed_lines_equal_those_of_a_comparison_of_all(spark, max_edits, chars_per_edit):
     chance = random.Random(max_edits)
@@ -121,6 +146,58 @@ def test_segments_and_probes_are_neither_written_nor_shuffled(spark, monkeypatch
     assert spark.conf.get(scratch.CLEANUP_SETTING) == "false"
 
 
+def rows_into_joins(plan, joined=False):
+    """The number of rows on each side of every join of a plan that has run."""
+    if joined and plan.metrics().contains("numOutputRows"):
+        yield plan.metrics().apply("numOutputRows").value()
+        joined = False
+    if plan.nodeName().endswith("QueryStage"):
+        yield from rows_into_joins(plan.plan(), joined)
+    for at in range(plan.children().size()):
+        yield from rows_into_joins(plan.children().apply(at), joined or "Join" in plan.nodeName())
+
+
+def test_few_probes_reach_a_join_and_the_lines_are_not_sorted(spark, monkeypatch):
+    written, write = [], scratch._written
+
+    def noted(rows, path):
+        written.append(rows)
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", noted)
+    texts = [f"{mark}{prose(n, 60 + 5 * n)}{mark}" for n in range(50) for mark in "ab"]
+    remove_repeated_lines(numbered(spark, texts))
+    (pairs,) = (rows for rows in written if "signature" in corpora.plan_of(rows))
+    assert len(pairs.collect()) == 50
+    plan = pairs._jdf.queryExecution().executedPlan().executedPlan()
+    assert max(rows_into_joins(plan)) < sum(map(len, texts)) / 3
+    assert not any("rangepartitioning" in corpora.plan_of(rows) for rows in written)
+
+
+@pytest.mark.parametrize(("hashed", "generated"), [(0, "true"), (2**21, "false")])
+def test_every_way_of_joining_removes_the_same_lines(spark, monkeypatch, hashed, generated):
+    monkeypatch.setattr(line_dedup, "MOST_HASHED_SEGMENTS", hashed)
+    # Several of the letters end in the same byte.
+    chance, letters = random.Random(13), "aé©ĩжя中丩𝒳"
+    stems = ["".join(chance.choices(letters, k=length)) for length in [20, 50, 90, 170]]
+    texts = [mistyped(chance, s, chance.randrange(len(s) // 10 + 2), letters) for s in stems * 12]
+    texts += ["é" * 40, "©" * 40]
+    expected = brute_force.without_repeated_lines(texts, math.inf, 16)
+    spark.conf.set(line_dedup.GENERATED_CODE_SETTING, generated)
+    try:
+        cleaned = remove_repeated_lines(numbered(spark, texts))
+    finally:
+        spark.conf.unset(line_dedup.GENERATED_CODE_SETTING)
+    got = bag(cleaned.select("doc_id", "text", "n_exact_lines", "n_near_lines"))
+    assert got == bag((number, *row) for number, row in enumerate(expected))
+
+
+def test_the_later_near_copy_goes_within_a_document_and_without_an_id(spark):
+    (a, b), (c, d), (e, f) = ([f"{mark}{prose(n, 30)}{mark}" for mark in "xy"] for n in range(3))
+    cleaned = remove_repeated_lines(frame(spark, [(None, f"{a}\n{b}\n{c}"), (1, f"{d}\n{f}\n{e}")]))
+    assert bag(cleaned) == bag([(None, a, 3, 0, 2), (1, f"{d}\n{f}", 3, 0, 1)])
+
+
 def test_a_footer_that_counts_pages_stays_only_once(spark):
     bodies = [prose(n, 12) for n in range(100)]
     texts = [f"{bodies[n]}\n\nAll rights are reserved, page {n:02} of many" for n in range(100)]
