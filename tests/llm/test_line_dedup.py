@@ -192,6 +192,64 @@ def test_every_way_of_joining_removes_the_same_lines(spark, monkeypatch, hashed,
     assert got == bag((number, *row) for number, row in enumerate(expected))
 
 
+def rows_out_of_joins(plan):
+    """The number of rows that every join of a plan that has run has made."""
+    if "Join" in plan.nodeName():
+        yield plan.metrics().apply("numOutputRows").value()
+    if plan.nodeName().endswith("QueryStage"):
+        yield from rows_out_of_joins(plan.plan())
+    for at in range(plan.children().size()):
+        yield from rows_out_of_joins(plan.children().apply(at))
+
+
+@pytest.mark.parametrize("passage", [prose(1000, 30), "so on " * 30], ids=["plain", "periodic"])
+def test_lines_that_share_a_passage_make_no_row_for_each_pair(spark, monkeypatch, passage):
+    written, write = [], scratch._written
+
+    def noted(rows, path):
+        written.append((rows, write(rows, path)))
+        return written[-1][1]
+
+    monkeypatch.setattr(scratch, "_written", noted)
+    texts = [f"{prose(n, 5)} {passage} {prose(n + 400, 5)}" for n in range(400)]
+    texts += [f"#{text}#" for text in texts[::20]]
+    cleaned = remove_repeated_lines(numbered(spark, texts))
+    expected = bag((number, int(number >= 400)) for number in range(len(texts)))
+    assert bag(cleaned.select("doc_id", "n_near_lines")) == expected
+    assert max(stored.count() for _, stored in written) < 20 * len(texts)
+    (matches,) = (rows for rows, _ in written if "signature" in corpora.plan_of(rows))
+    matches.collect()
+    plan = matches._jdf.queryExecution().executedPlan().executedPlan()
+    assert max(rows_out_of_joins(plan)) < sum(map(len, texts))
+
+
+@pytest.mark.parametrize(("bucket_lines", "hashed"), [(1, 2**21), (4, 0)])
+def test_near_lines_are_found_in_crowds_outside_them_and_across(
+    spark, monkeypatch, bucket_lines, hashed
+):
+    monkeypatch.setattr(line_dedup, "MOST_HASHED_SEGMENTS", hashed)
+    chance, letters = random.Random(bucket_lines), "abcdAé©\x00𝒳 "
+    stems = ["".join(chance.choices(letters, k=length)) for length in [33, 70, 130, 240]]
+    stems += ["abc" * 30, "ab" * 20 + stems[1]]
+    texts = [mistyped(chance, stem, chance.randrange(len(stem) // 12)) for stem in stems * 14]
+    # The ends are made up to differ, so that no line has an obvious partner.
+    texts = [f"{chr(0x400 + n)}{text}{chr(0x400 + n)}" for n, text in enumerate(texts)]
+    expected = brute_force.without_repeated_lines(texts, math.inf, 16)
+    cleaned = remove_repeated_lines(numbered(spark, texts), bucket_lines=bucket_lines)
+    got = bag(cleaned.select("doc_id", "text", "n_exact_lines", "n_near_lines"))
+    assert got == bag((number, *row) for number, row in enumerate(expected))
+
+
+def test_a_copy_that_needs_both_a_crowded_and_a_rare_segment_is_found(spark):
+    common = prose(1000, 3)[:14]
+    texts = [prose(n, 50)[:112] + common + prose(n + 100, 50)[:98] for n in range(60)]
+    # The copy is corrupted on purpose, with a made-up edit in all segments but the 4th and 9th.
+    edited = {14 * segment + 7 for segment in range(16) if segment not in (3, 8)}
+    texts.append("".join("#" if at in edited else letter for at, letter in enumerate(texts[30])))
+    cleaned = remove_repeated_lines(numbered(spark, texts))
+    assert bag(cleaned.filter("n_near_lines > 0").select("doc_id")) == bag([(60,)])
+
+
 def test_the_later_near_copy_goes_within_a_document_and_without_an_id(spark):
     (a, b), (c, d), (e, f) = ([f"{mark}{prose(n, 30)}{mark}" for mark in "xy"] for n in range(3))
     cleaned = remove_repeated_lines(frame(spark, [(None, f"{a}\n{b}\n{c}"), (1, f"{d}\n{f}\n{e}")]))
