@@ -73,6 +73,31 @@ def test_a_very_long_copy_with_added_words_is_confirmed_quickly(spark):
     assert time.monotonic() - began < 30
 
 
+def test_texts_that_drift_apart_as_far_as_they_can_are_within_their_distance(spark):
+    pairs = []
+    for length, gone, added in product([200, 700, 2500], [0, 1, 7, 30, 70], [1, 8, 30, 90]):
+        # The copies are corrupted on purpose: they lose text at one end and gain some at the other.
+        text = prose(length, length)[:length]
+        pairs += [(text, text[gone:] + "#" * added), (text, "#" * added + text[: length - gone])]
+    pairs += [pair[::-1] for pair in pairs]
+    rows = frame(spark, pairs, one=corpora.TEXT, other=corpora.TEXT)
+    rows = rows.withColumn("spare", F.explode(F.lit([-1, 0, 1])))
+    limit = F.levenshtein("one", "other") + F.col("spare")
+    rows = scratch.materialize(rows.withColumn("edits", limit), "drifting")
+    within = within_edits(F.col("one"), F.col("other"), F.col("edits"))
+    assert set(bag(rows.select("spare", within))) == {(-1, False), (0, True), (1, True)}
+
+
+def test_a_very_long_text_that_is_only_alike_is_refused_quickly(spark):
+    words = prose(1, 36_000).split()
+    # The copy is corrupted on purpose, with a made-up word in place of every fifth.
+    alike = ["#" * len(word) if at % 5 == 0 else word for at, word in enumerate(words)]
+    rows = frame(spark, [(" ".join(words), " ".join(alike))], one=corpora.TEXT, other=corpora.TEXT)
+    began = time.monotonic()
+    assert not rows.select(within_edits(F.col("one"), F.col("other"), F.lit(2_000))).first()[0]
+    assert time.monotonic() - began < 30
+
+
 @pytest.mark.parametrize(("max_edits", "chars_per_edit"), [(0, 2), (1, 4), (2, 16), (3, 6)])
 def test_removed_lines_equal_those_of_a_comparison_of_all(spark, max_edits, chars_per_edit):
     chance = random.Random(max_edits)
