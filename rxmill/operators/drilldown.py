@@ -11,7 +11,8 @@ from rxmill.schemas import SUBSTANCE, stack
 LEVELS = (SUBSTANCE, "region_name", "year", "year_month")
 
 # Nearly every fact is a node that its task holds in memory, at many times its shuffled size.
-TASK_FACTS = 500_000
+# So many fill a hash table of about 16 MB; in larger tables each fact takes longer to add.
+TASK_FACTS = 125_000
 
 
 def decomposition_tree(
@@ -21,11 +22,13 @@ def decomposition_tree(
 
     Facts are shuffled once, by region and without names, and the levels within a region are summed
     where they arrive. The two levels above come from partial sums. More facts make more tasks,
-    not larger ones.
+    not larger ones. A task looks up the names of its own regions by hash, so nodes are never
+    sorted; regions count towards its size, which keeps that lookup small too.
     """
     level = F.col("level")
     cores = facts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(facts.count() / TASK_FACTS))
+    tasks = max(cores, math.ceil(stack([facts, regions]).count() / TASK_FACTS))
+    regions = regions.hint("shuffle_hash")
     dated = facts.repartition(tasks, "region_id").join(F.broadcast(dates), "date_id")
     periods = (F.when(level >= LEVELS.index(n) + 1, F.col(n)).alias(n) for n in LEVELS[2:])
     levels = dated.withColumn("level", F.explode(F.lit([2, 3, 4])))

@@ -144,6 +144,20 @@ def test_more_facts_make_more_tasks_for_the_tree_and_not_larger_ones(spark, monk
         assert max(nodes) < 3 * 1200
 
 
+def test_the_tree_names_its_regions_without_sorting_the_nodes(large, small, plan_of):
+    plan = plan_of(measures.decomposition_tree(large, small))
+    assert "ShuffledHashJoin [region_id" in plan and "Sort" not in plan
+
+
+def test_more_regions_make_more_tasks_for_the_tree_too(large, small, plan_of, monkeypatch):
+    monkeypatch.setattr(type(large.sparkContext), "defaultParallelism", 2)
+    facts, dates, drugs = tables.read_facts_with(large, small, "dates", "drugs")
+    ids = large.range(9 * drilldown.TASK_FACTS)
+    regions = ids.selectExpr("id AS region_id", "string(id) AS region_name")
+    plan = plan_of(drilldown.decomposition_tree(facts, dates, regions, drugs))
+    assert set(re.findall(r"hashpartitioning\(region_id#\w+, (\d+)", plan)) == {"10"}
+
+
 def test_an_intermediate_table_is_broadcast_only_with_few_bytes_and_rows(large, plan_of):
     def is_broadcast(rows):
         return "Broadcast" in plan_of(large.range(9).join(scratch.lookup(rows, "trial"), "id"))
