exploration_report_export: let the reports share their scans

Symptom: Exporting the 17 reports on 5.9 million lines read 50.0 million rows in 62 stages.
Evidence: The lines were scanned 3 times. The summary of 1.8 million rows was written twice and scanned 17 times, mostly to make the same sums again.
Fix: Count each column's values once for both profiles, write the Parquet summary straight to its report folder, and feed 13 reports from three smaller roll-ups of it. The histogram sums its cells once.
Effect: at 1 GB of input CPU 1254 -> 909 s, shuffle 1.60 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 1.90 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5090 -> 3446 s, shuffle 10.35 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 27.67 -> 12.00 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1220 -> 976 s, shuffle 1.63 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 1.90 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -73,37 +73,29 @@ def export_exploration(
 ) -> dict[str, DataFrame]:
     """Write the 17 reports on the combined extract like ``export_reports``.
 
-    Only the two profiles and the summary read the lines; the other reports read the summary.
+    The lines are read once for the summary, and once to count their values for both profiles.
     """
-    summary = exploration.summary(exploration.study_lines(lines, substances))
-    study = materialize(summary, "exploration-summary")
-    years = sorted(row.year for row in study.select("year").distinct().collect())
-    drug, regions, ends = subjects.drug, subjects.regions, (subjects.base_year, subjects.year)
-    changes = partial(exploration.region_change_table, study)
+    spark = lines.sparkSession
+    output = Output(f"{folder}/exploration_summary", file_format)
+
+    def write_summary() -> DataFrame:
+        summary = exploration.summary(exploration.study_lines(lines, substances))
+        if file_format == "parquet":
+            return _written(summary, output)
+        # Reading CSV back for each further step would cost more than a copy in Parquet.
+        copy = materialize(summary, "exploration-summary")
+        output.write(copy)
+        return copy
+
+    count_values = partial(materialize, profiling.value_counts(lines), "value-counts")
+    study, counts = run_together(spark, [write_summary, count_values])
     definitions = {
-        "profile_columns": partial(profiling.profile_columns, lines),
-        "profile_numeric": partial(profiling.profile_numeric, lines),
-        "exploration_summary": lambda: study,
-        "top_drugs_in_year": partial(exploration.top_drugs_in_year, study, subjects.year),
-        "drug_region_annual_cost": partial(
-            exploration.drug_region_annual_cost, study, drug, regions[0]
-        ),
-        "drug_monthly_cost_rounded": partial(exploration.drug_monthly_cost_rounded, study, drug),
-        "annual_cost_box_stats": partial(exploration.annual_cost_box_stats, study),
-        "cost_by_year_and_region": partial(exploration.by_year_and_region, study, "cost", regions),
-        "items_by_year_and_region": partial(
-            exploration.by_year_and_region, study, "items", regions
-        ),
-        "region_items_change_table": partial(changes, "items", years, *ends),
-        "region_cost_change_table": partial(changes, "cost", years, *ends),
-        "monthly_by_drug": partial(exploration.monthly_by_drug, study),
-        "driver_monthly_trends": partial(exploration.leading_drug_trends, study),
-        "drug_monthly_mean_cpi": partial(exploration.drug_monthly_mean_cpi, study, drug),
-        "drug_cpi_histogram": partial(exploration.drug_cpi_histogram, study, drug),
-        "drug_volume_vs_cpi": partial(exploration.drug_volume_vs_cpi, study, drug),
-        "drug_region_extremes": partial(exploration.drug_region_extremes, study),
+        "profile_columns": partial(profiling.profile_columns, lines, counts=counts),
+        "profile_numeric": partial(profiling.profile_numeric, lines, counts=counts),
+        **_study_definitions(study, subjects),
     }
-    return _write_all(lines.sparkSession, definitions, folder, file_format)
+    written = _write_all(spark, definitions, folder, file_format)
+    return {"exploration_summary": output.read(spark, study.schema), **written}
 
 
 def report_sizes(written: Mapping[str, DataFrame]) -> DataFrame:
@@ -165,6 +157,36 @@ def _written(rows: DataFrame, output: Output) -> DataFrame:
     return output.read(rows.sparkSession, rows.schema)
 
 
+def _study_definitions(study: DataFrame, subjects: Subjects) -> dict[str, Callable[[], DataFrame]]:
+    """Thirteen of the reports share three roll-ups instead of scanning the summary each."""
+    drug, regions, ends = subjects.drug, subjects.regions, (subjects.base_year, subjects.year)
+    writes = (partial(materialize, rollup, "rollup") for rollup in exploration.rollups(study, drug))
+    national, regional, of_drug = run_together(study.sparkSession, writes)
+    # Months times listed substances are few, and in one partition they need no further shuffle.
+    national = national.coalesce(1)
+    years = sorted(row.year for row in national.select("year").distinct().collect())
+    cross_table = partial(exploration.by_year_and_region, regional)
+    changes = partial(exploration.region_change_table, regional)
+    return {
+        "top_drugs_in_year": partial(exploration.top_drugs_in_year, national, subjects.year),
+        "drug_region_annual_cost": partial(
+            exploration.drug_region_annual_cost, of_drug, drug, regions[0]
+        ),
+        "drug_monthly_cost_rounded": partial(exploration.drug_monthly_cost_rounded, national, drug),
+        "annual_cost_box_stats": partial(exploration.annual_cost_box_stats, national),
+        "cost_by_year_and_region": partial(cross_table, "cost", regions),
+        "items_by_year_and_region": partial(cross_table, "items", regions),
+        "region_items_change_table": partial(changes, "items", years, *ends),
+        "region_cost_change_table": partial(changes, "cost", years, *ends),
+        "monthly_by_drug": partial(exploration.monthly_by_drug, national),
+        "driver_monthly_trends": partial(exploration.leading_drug_trends, national),
+        "drug_monthly_mean_cpi": partial(exploration.drug_monthly_mean_cpi, of_drug, drug),
+        "drug_cpi_histogram": partial(exploration.drug_cpi_histogram, of_drug, drug),
+        "drug_volume_vs_cpi": partial(exploration.drug_volume_vs_cpi, national, drug),
+        "drug_region_extremes": partial(exploration.drug_region_extremes, study),
+    }
+
+
 def _report_definitions(
     tables: Mapping[str, DataFrame], drug: str, base_year: int, target_year: int
 ) -> dict[str, Callable[[], DataFrame]]:

@@ -48,6 +48,15 @@ def summary(study: DataFrame) -> DataFrame:
     return _sum_by(study, "year", *GRAIN)
 
 
+def rollups(study: DataFrame, drug: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sums per month and substance, sums per year and region, and the rows of one substance.
+
+    Each stands in for the study in the reports that need no finer grain, or no other substance.
+    """
+    national = _sum_by(study, "year", "year_month", SUBSTANCE)
+    return national, _sum_by(study, "year", "region_name"), _of_drug(study, drug)
+
+
 def monthly_by_drug(study: DataFrame) -> DataFrame:
     """Items and cost per month and substance."""
     return _sum_by(study, "year_month", SUBSTANCE)
@@ -195,12 +204,10 @@ def drug_cpi_histogram(study: DataFrame, drug: str, bins: int = 20) -> DataFrame
 
     low, width = F.col("extent.low"), F.col("extent.high") - F.col("extent.low")
     place = F.round((value - low).cast("double") / width.cast("double") * bins, 12)
-    counts = (
-        values.dropna()
-        .withColumn("extent", extent.scalar())
-        .groupBy(F.least(F.floor(place) + 1, F.lit(bins)).cast("int").alias("bin"))
-        .count()
-    )
+    # Missing values go to an unlisted bin 0. With a filter, Spark would sum the cells twice.
+    number = F.when(value.isNull(), 0).otherwise(F.least(F.floor(place) + 1, F.lit(bins)))
+    placed = values.withColumn("extent", extent.scalar())
+    counts = placed.groupBy(number.cast("int").alias("bin")).count()
 
     def edge(index: Column) -> Column:
         return low.cast("double") + width.cast("double") * index / bins

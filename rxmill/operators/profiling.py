@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmill.functions import months
 from rxmill.operators import staging
-from rxmill.operators.totals import or_zero
+from rxmill.operators.totals import or_zero, sum_where
 from rxmill.schemas import LINE_COLUMNS, SUBSTANCE
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -19,39 +19,69 @@ BANDS_PER_LOG_UNIT = 1000
 SKETCH_BITS = 14
 
 
-def profile_columns(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """Type, row count, nulls and exact number of distinct values of each column, in one scan."""
+def value_counts(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """The ``occurrences`` of each value of each column, null included, in one scan.
+
+    A row has its value in the column that ``counted_column`` names, and null in the others.
+    """
+    names = [*dict.fromkeys(columns)]
+    counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
+    return lines.groupingSets([[name] for name in names], *names).agg(
+        counted.alias("counted_column"), F.count("*").alias("occurrences")
+    )
+
+
+def profile_columns(
+    lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS, counts: DataFrame | None = None
+) -> DataFrame:
+    """Type, row count, nulls and exact number of distinct values of each column, in one scan.
+
+    Given their ``value_counts`` as ``counts``, the lines are not read again.
+    """
     types = dict(lines.dtypes)
-    profiles = [
-        F.struct(
+    counts = value_counts(lines, columns) if counts is None else counts
+
+    def profile(name: str) -> Column:
+        own = F.col("counted_column") == name
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(types[name]).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            or_zero(sum_where(own, "occurrences")).alias("row_count"),
+            or_zero(sum_where(own & F.isnull(name), "occurrences")).alias("null_count"),
+            F.count(name).alias("distinct_count"),
         )
-        for name in columns
-    ]
-    return lines.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
+    profiles = F.array(*map(profile, columns))
+    return counts.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
-def profile_numeric(lines: DataFrame) -> DataFrame:
-    """Count, mean, standard deviation, extremes and exact quartiles of items, cost and year."""
-    return describe(_numeric_columns(lines))
 
+def profile_numeric(lines: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Count, mean, standard deviation, extremes and exact quartiles of items, cost and year.
 
-def describe(numbers: DataFrame) -> DataFrame:
+    Given their ``value_counts`` as ``counts``, the lines are not read again.
+    """
+    if counts is None:
+        return describe(_numeric_columns(lines))
+    return describe(_numeric_columns(counts, "occurrences"), weight="occurrences")
+
+
+def describe(numbers: DataFrame, weight: str | None = None) -> DataFrame:
     """Exact summary statistics of every column of a frame of doubles.
 
+    ``weight`` names a further column that tells how many rows each row stands for.
+
     The built-in exact percentile gathers a column's values in one task. Here equal values are
     counted first and the counts are summed per narrow band of values. The bands' running total
     tells which few bands hold the quartiles, and only the distinct values of those are sorted.
     """
     value = F.col("value")
-    stacked = numbers.unpivot([], numbers.columns, "column_name", "value").dropna()
+    columns = [name for name in numbers.columns if name != weight]
+    times = (F.col(weight) if weight else F.lit(1)).alias("times")
+    stacked = numbers.unpivot(times, columns, "column_name", "value").dropna()
+    counted = stacked.groupBy("column_name", "value").agg(F.sum("times").alias("count"))
     band = (F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).cast("long")
     # A join key that cannot be null adds no filter to the scan, so all three uses share one.
-    banded = stacked.groupBy("column_name", "value").count().withColumn("band", or_zero(band))
+    banded = counted.withColumn("band", or_zero(band))
     bands = _value_bands(banded)
 
     moments = bands.groupBy("column_name", "value_count", "mean").agg(
@@ -59,7 +89,7 @@ def describe(numbers: DataFrame) -> DataFrame:
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
     )
-    names = numbers.sparkSession.range(1).select(F.explode(F.lit(numbers.columns)))
+    names = numbers.sparkSession.range(1).select(F.explode(F.lit(columns)))
     return (
         names.toDF("column_name")
         .join(moments, "column_name", "left")
@@ -114,12 +144,13 @@ def _as_double(lines: DataFrame, name: str) -> Column:
     return staging.number(lines, name).cast("double")
 
 
-def _numeric_columns(lines: DataFrame) -> DataFrame:
+def _numeric_columns(lines: DataFrame, *kept: str) -> DataFrame:
     period = F.col("year_month")
     return lines.select(
         _as_double(lines, "items").alias("items"),
         _as_double(lines, "nic").alias("cost"),
         F.when(months.is_period(period), months.year_of(period)).cast("double").alias("year"),
+        *kept,
     )
 
 

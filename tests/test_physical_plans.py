@@ -11,7 +11,9 @@ from rxmill.operators import (
     discovery,
     downloads,
     drilldown,
+    exploration,
     forecasting,
+    profiling,
     staging,
 )
 from rxmill.plans import exploring, inputs, measures, reporting
@@ -53,6 +55,35 @@ def test_exact_quartiles_scan_the_extract_once(large, small, plan_of):
     assert plan_of(profile).partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_exact_quartiles_scan_given_counts_once_and_the_extract_never(large, small, plan_of):
+    lines = tables.read_table(large, small, "prescribing_rows")
+    counts = scratch.materialize(profiling.value_counts(lines), "counts")
+    profile = profiling.profile_numeric(lines, counts)
+    profile.collect()
+    plan = plan_of(profile).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "prescribing_rows" not in plan
+
+
+def test_the_histogram_reads_its_rows_once_for_extent_and_bins(large):
+    reads = large.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def region(number):
+        reads.add(1)
+        return str(number)
+
+    study = large.range(0, 5, 1, 1).select(
+        F.lit("2021-01").alias("year_month"),
+        region("id").alias("region_name"),
+        F.lit("A").alias("bnf_chemical_substance"),
+        F.col("id").alias("items"),
+        F.lit(12).cast("decimal(16,4)").alias("cost"),
+    )
+    bins = sorted(exploration.drug_cpi_histogram(study, "A", bins=3).collect())
+    assert [row.frequency for row in bins] == [2, 1, 1]
+    assert reads.value == 5
+
+
 def test_files_are_parsed_where_they_are_read(large, small, plan_of):
     plan = plan_of(combining.combine_files(tables.read_table(large, small, "landed_files")))
     assert "Exchange" not in plan and "Python" not in plan
