@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.operators.loading import FACT_KEY, with_ids
+from rxmill.operators.loading import FACT_KEY, is_resolved, with_ids
+from rxmill.operators.totals import or_zero, sum_where
 from rxmill.schemas import DIMENSIONS, ID_COLUMNS, NATURAL_KEYS, SUBSTANCE, TABLES, stack
 from rxmill.sources.scratch import materialize
 
@@ -33,64 +34,109 @@ _EXISTS_RULES = {"dates": "date_exists", "regions": "region_exists", "drugs": "d
 
 def check_constraints(tables: Mapping[str, DataFrame], staged: DataFrame) -> DataFrame:
     """Per rule, how many rows of the five stored tables and of a staged batch break it."""
-    repeats = _repeated_keys(tables)
+    repeats, batch = _repeated_keys(tables, _batch_breaches(staged, tables))
     stored = [_stored_breaches(name, tables, repeats) for name in NATURAL_KEYS]
-    batch = _batch_breaches(staged, tables).withColumn("in_batch", F.lit(True))
-    breaches = stack([batch, *stored])
+    breaches = stack([batch.withColumn("in_batch", F.lit(True)), *stored])
     in_batch = F.col("in_batch").isNotNull()
-    counts = [
-        F.struct(
+
+    def violations(rule: str) -> Column:
+        is_broken = F.find_in_set(F.lit(rule), "broken") > 0
+        return F.struct(
             F.lit(rule).alias("rule"),
-            F.count_if(F.col(rule) & ~in_batch).alias("stored_violations"),
-            F.count_if(F.col(rule) & in_batch).alias("batch_violations"),
+            or_zero(sum_where(is_broken & ~in_batch, "count")).alias("stored_violations"),
+            or_zero(sum_where(is_broken & in_batch, "count")).alias("batch_violations"),
         )
-        for rule in RULES
-    ]
-    return breaches.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+    counts = F.array(*map(violations, RULES))
+    return breaches.agg(counts.alias("counts")).select(F.inline("counts"))
 
 
 def _unique_keys(name: str) -> dict[str, list[str]]:
     return {"id_repeats": [ID_COLUMNS[name]], "key_repeats": NATURAL_KEYS[name]}
 
 
-def _repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids and natural keys that occur more than once. They are counted, never gathered.
+def _repeated_keys(
+    tables: Mapping[str, DataFrame], batch: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ids and natural keys that occur more than once, and the batch counted by broken rules.
 
-    Writing them shows Spark their size. While they are few, no table is shuffled to meet them.
+    Both come from one query, so the facts are shuffled by their key only once. Writing the keys
+    shows Spark their size. While they are few, no table is shuffled to meet them.
     """
-    counts = stack(
-        tables[name].groupBy(key).count().withColumn("kind", F.lit(f"{name} {flag}"))
+
+    def repeated(name: str, key: list[str]) -> DataFrame:
+        if key == FACT_KEY:
+            return _meet_batch(tables[name], batch)
+        return tables[name].groupBy(key).count().where(F.col("count") > 1)
+
+    found = stack(
+        repeated(name, key).withColumn("kind", F.lit(f"{name} {flag}"))
         for name in NATURAL_KEYS
         for flag, key in _unique_keys(name).items()
     )
-    return materialize(counts.where(F.col("count") > 1), "repeated-keys")
+    found = materialize(found, "repeated-keys")
+    return found.drop("broken", "count"), found.select("broken", "count").dropna()
+
+
+def _meet_batch(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Count the staged rows by their broken rules, to which a stored fact adds ``unique_key``.
+
+    Only a key that several facts share is kept. ``broken`` is null where facts met no staged row.
+    """
+    # With text among the aggregates, Spark counts by sorting. The join needs that order anyway,
+    # so a task does not hold a hash table of its keys as well.
+    clash = F.max(F.lit("unique_key")).alias("clash")
+    keys = facts.groupBy(FACT_KEY).agg(F.count("*").alias("facts"), clash)
+    shared_key = [F.when(F.col("facts") > 1, F.col(name)).alias(name) for name in FACT_KEY]
+    broken = F.when(F.isnotnull("broken"), F.concat_ws(",", "broken", "clash"))
+    return keys.join(batch, FACT_KEY, "full").groupBy(*shared_key, broken.alias("broken")).count()
 
 
 def _stored_breaches(name: str, tables: Mapping[str, DataFrame], repeats: DataFrame) -> DataFrame:
-    """One row of flags per stored row."""
+    """Lists of ``broken`` rules, each with the ``count`` of stored rows that it stands for."""
     rows = tables[name]
     for flag, key in _unique_keys(name).items():
-        repeated = repeats.where(F.col("kind") == f"{name} {flag}")
-        rows = rows.join(repeated.select(*key, F.lit(True).alias(flag)), key, "left")
+        repeated = repeats.where(F.col("kind") == f"{name} {flag}").select(key)
+        if key == FACT_KEY:
+            # Staged rows that break different rules can have met the same key.
+            repeated = repeated.distinct()
+        rows = rows.join(repeated.withColumn(flag, F.lit(True)), key, "left")
     rules = _value_rules(TABLES[name].names)
     rules["unique_key"] = F.col("id_repeats") | F.col("key_repeats")
-    if name == "prescriptions":
-        for dimension, rule in _EXISTS_RULES.items():
-            id_column = ID_COLUMNS[dimension]
-            known = tables[dimension].select(id_column, F.lit(True).alias(rule)).distinct()
-            rows = rows.join(known, id_column, "left")
-            rules[rule] = F.col(rule).isNull()
-    return rows.select(*(breach.alias(rule) for rule, breach in rules.items()))
+    rows = rows.withColumn("broken", _broken(rules))
+    if name != "prescriptions":
+        return rows.select("broken", F.lit(1).alias("count"))
+
+    def refer_to(dimension: str, facts: DataFrame) -> DataFrame:
+        id_column, rule = ID_COLUMNS[dimension], _EXISTS_RULES[dimension]
+        known = tables[dimension].select(id_column).distinct().withColumn(rule, F.lit(True))
+        looked_up = facts.join(known, id_column, "left")
+        return looked_up.withColumn("broken", _broken({rule: F.isnull(rule)}, "broken"))
+
+    # Regions grow with the data, so the facts are counted before they meet that table.
+    counts = refer_to("drugs", refer_to("dates", rows)).groupBy("region_id", "broken").count()
+    return refer_to("regions", counts).select("broken", "count")
 
 
 def _batch_breaches(staged: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of flags per staged row."""
-    loaded = tables["prescriptions"].select(*FACT_KEY, F.lit(True).alias("has_fact")).distinct()
-    rows = with_ids(staged, *(tables[name] for name in DIMENSIONS)).join(loaded, FACT_KEY, "left")
-    rules = _value_rules(staged.columns)
-    rules["unique_key"] = F.col("has_fact")
-    rules |= {rule: F.col(ID_COLUMNS[name]).isNull() for name, rule in _EXISTS_RULES.items()}
-    return rows.select(*(breach.alias(rule) for rule, breach in rules.items()))
+    """Each staged row's fact key, and its ``broken`` rules apart from ``unique_key``.
+
+    Names and figures are judged first, so that no join has to carry them along.
+    """
+    judged = staged.withColumn("broken", _broken(_value_rules(staged.columns)))
+    rules = {rule: F.col(ID_COLUMNS[name]).isNull() for name, rule in _EXISTS_RULES.items()}
+    # A hash spreads the rows of new regions over the tasks; without a date they match no fact.
+    return with_ids(judged, *(tables[name] for name in DIMENSIONS)).select(
+        F.when(is_resolved(), F.col("date_id")).alias("date_id"),
+        F.coalesce("region_id", F.hash("region_name")).alias("region_id"),
+        "drug_id",
+        _broken(rules, "broken").alias("broken"),
+    )
+
+
+def _broken(rules: Mapping[str, Column], *so_far: str) -> Column:
+    """The names of the rules that a row breaks, between commas; empty text for a sound row."""
+    return F.concat_ws(",", *so_far, *(F.when(breach, rule) for rule, breach in rules.items()))
 
 
 def _value_rules(columns: list[str]) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmill.operators import (
     combining,
+    constraints,
     dashboard,
     discovery,
     downloads,
@@ -33,9 +34,9 @@ def large(spark):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows):
+    def explain(rows, mode=None):
         capsys.readouterr()
-        rows.explain()
+        rows.explain(mode=mode)
         return capsys.readouterr().out
 
     return explain
@@ -189,6 +190,26 @@ def test_more_regions_make_more_tasks_for_the_tree_too(large, small, plan_of, mo
     assert set(re.findall(r"hashpartitioning\(region_id#\w+, (\d+)", plan)) == {"10"}
 
 
+def test_constraints_shuffle_keys_once_and_no_figures(large, small, plan_of, monkeypatch):
+    staged, plans = scratch.materialize(inputs.staged_rows(large, small), "staged"), []
+
+    def noting_materialize(rows, purpose):
+        plans.append(plan_of(rows, "formatted"))
+        return F.broadcast(scratch.materialize(rows, purpose))
+
+    monkeypatch.setattr(constraints, "materialize", noting_materialize)
+    result = constraints.check_constraints(tables.read_warehouse(large, small), staged)
+    plans.append(plan_of(result, "formatted"))
+    plain = re.sub(r"#\w+", "", "".join(plans))
+    shuffles = re.findall(r"Input .*: \[(.*)\]\nArguments: hashpartitioning\((.*)", plain)
+    assert not any({"items", "nic"} & {*columns.split(", ")} for columns, _ in shuffles)
+    key = "date_id, region_id, drug_id"
+    by_key = [columns for columns, dealt in shuffles if re.match(rf"{key}, \d", dealt)]
+    of_facts, of_batch, of_repeats = f"{key}, count, max", f"{key}, broken", key
+    assert by_key == [of_facts, of_batch, of_repeats]
+    assert "SortAggregate" in plans[0]
+
+
 def test_an_intermediate_table_is_broadcast_only_with_few_bytes_and_rows(large, plan_of):
     def is_broadcast(rows):
         return "Broadcast" in plan_of(large.range(9).join(scratch.lookup(rows, "trial"), "id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmill import schemas
 from rxmill.jobs import load
-from rxmill.operators import totals
+from rxmill.operators import constraints, totals
 from rxmill.plans import forecasting, warehousing
 from rxmill.plans.ingestion_sql import STAGE_PRESCRIBING
 from rxmill.plans.inputs import write_regional_forecast
@@ -18,7 +18,7 @@ from rxmill.plans.warehousing_sql import CHECK_WAREHOUSE_CONSTRAINTS
 from rxmill.schemas import DIMENSIONS, ID_COLUMNS, LINE_COLUMNS, NATURAL_KEYS, STAGED
 from rxmill.sources import filesystem
 from rxmill.sources.outputs import Output
-from rxmill.sources.tables import table_in
+from rxmill.sources.tables import read_warehouse, table_in
 from rxmill.sources.warehouse import Warehouse
 from tests.awkward_tables import month_row
 from tests.helpers import assert_matches_sql, bag, frame, records, sql_rows, write_folder
@@ -253,3 +253,45 @@ def test_broken_keys_and_nulls_are_counted(spark, tmp_path):
     assert_matches_sql(result, broken, CHECK_WAREHOUSE_CONSTRAINTS)
     breaches = {rule: stored for rule, stored, _ in result.collect() if stored}
     assert breaches == {"not_null": 2, "unique_key": 8, "region_exists": 1, "drug_width": 1}
+
+
+def test_a_batch_is_checked_against_null_and_repeated_keys(spark, tmp_path):
+    # The rows are made up for this test.
+    wide, (hashed,) = "W" * 101, spark.sql("SELECT hash('New')").first()
+    folder = write_folder(
+        tmp_path,
+        dates=[month_row(1, 2021, 1)],
+        regions=[(1, "North"), (1, wide), (2, "Twin"), (3, "Twin"), (None, "No Id")],
+        drugs=[(1, "A")],
+        prescriptions=[
+            (1, 1, 1, 1, 1, 1),
+            (2, 1, 1, 1, 1, 1),
+            (2, 1, 2, 1, 1, 1),
+            (3, 1, hashed, 1, 1, 1),
+            (None, None, 1, 1, 1, 1),
+            (None, None, 1, 1, 1, 1),
+            (4, 1, None, None, 2**31, 1),
+        ],
+    )
+    batch = [
+        (2021, "2021-01", "North", "A", 1, 1),
+        (2021, "2021-01", "North", "A", 1, 1),
+        (2021, "2021-01", wide, "A", 1, 10**10),
+        (2021, "2021-01", "Twin", "A", 2**31, 1),
+        (2021, "2021-01", "New", "A", 1, 1),
+        (2021, "2021-01", "No Id", "B" * 201, 1, 1),
+        (2021, "2021-02", "North", "A", 1, 1),
+        (None, None, None, None, None, None),
+    ]
+    stored, staged = read_warehouse(spark, folder), frame(spark, STAGED, batch)
+    assert constraints.check_constraints(stored, staged).collect() == [
+        ("not_null", 4, 1),
+        ("unique_key", 7, 4),
+        ("date_exists", 2, 2),
+        ("region_exists", 2, 3),
+        ("drug_exists", 1, 2),
+        ("region_width", 1, 1),
+        ("drug_width", 0, 1),
+        ("items_range", 1, 2),
+        ("nic_range", 0, 1),
+    ]
